@@ -1,0 +1,34 @@
+"""Cut logs into batches by the calendar, so that a batch means the same rows on every run."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Period:
+    """Some consecutive calendar months. ``number`` counts the months before them since the year 0."""
+
+    number: int
+    months: int
+    column: str
+
+    @property
+    def first_day(self) -> date:
+        return date(self.number // 12, self.number % 12 + 1, 1)
+
+    def rows(self, log: DataFrame) -> DataFrame:
+        """The rows that arrived in this period, by a filter that reaches the file scan."""
+        start, end = (F.add_months(F.lit(self.first_day), n).cast("timestamp_ntz") for n in (0, self.months))
+        return log.where((F.col(self.column) >= start) & (F.col(self.column) < end))
+
+
+def arrival_periods(logs: Iterable[DataFrame], column: str, months: int) -> list[Period]:
+    """The periods in which any row arrived according to ``column``, oldest first."""
+    month = F.year(column) * 12 + F.month(column) - 1
+    numbers = reduce(DataFrame.union, (log.select(month - month % months) for log in logs)).distinct()
+    return [Period(number, months, column) for (number,) in sorted(numbers.collect())]
