@@ -10,6 +10,7 @@ from perkwise.functions.numbers import finite, sum_or_zero
 from perkwise.scale.hot_keys import lookup
 from perkwise.scale.running import running, sum_of_all, sum_so_far
 from perkwise.sources.storage import checkpoint
+from perkwise.sources.tables import small_table
 
 
 def _observations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,11 +26,8 @@ def _observations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _for_every_pair(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Name the pairs, and add those without observations."""
-    names = [
-        F.struct(F.lit(pair).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
-        for pair, (a, b) in enumerate(combinations(sorted(columns), 2))
-    ]
-    pairs = figures.sparkSession.tvf.inline(F.array(*names))
+    names = ((pair, a, b) for pair, (a, b) in enumerate(combinations(sorted(columns), 2)))
+    pairs = small_table(figures.sparkSession, names, "pair int, col_a string, col_b string")
     return pairs.join(figures, "pair", "left").fillna(0, "n").drop("pair")
 
 

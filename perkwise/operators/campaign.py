@@ -50,6 +50,11 @@ class Campaign:
         """The campaign with only the windows that meet the condition."""
         return replace(self, windows=self.windows.where(condition))
 
+    def until(self, cutoff: Column) -> "Campaign":
+        """The campaign as it stood just before an instant, without the later exposures and purchases."""
+        begun = self.where(F.col("start_ts") < cutoff)
+        return replace(begun, purchases=self.purchases.where(F.col("ts") < cutoff))
+
     def with_columns(self, columns: Mapping[str, Column]) -> "Campaign":
         """The campaign with further columns on its windows."""
         return replace(self, windows=self.windows.withColumns(dict(columns)))

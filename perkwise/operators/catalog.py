@@ -54,6 +54,11 @@ def _broken_rules() -> dict[str, Column]:
     }
 
 
+def flawless_offers(offers: DataFrame) -> DataFrame:
+    """The usable offers that raise no warning either, and so are fit to be sent out."""
+    return usable_offers(offers).where(~F.greatest(*_broken_rules().values()))
+
+
 def validate_offers(offers: DataFrame) -> DataFrame:
     """One ``(id, rule, severity)`` row for each catalog row and each rule it breaks.
 

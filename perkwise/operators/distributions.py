@@ -16,6 +16,7 @@ from perkwise.functions.numbers import finite, sum_or_zero
 from perkwise.scale.hot_keys import lookup
 from perkwise.scale.running import Measure, running, sum_of_all, sum_so_far
 from perkwise.sources.storage import checkpoint
+from perkwise.sources.tables import small_table
 
 QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.50"), "q3": Decimal("0.75")}
 
@@ -63,13 +64,14 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], exact: bool = False
 
     Unless ``exact``, the distinct count and the quartiles come from sketches, in a single pass.
     """
-    return _profile(_stacked(rows, columns, prefix=""), exact)
+    return _profile(_stacked(rows, columns, prefix=""), columns, exact)
 
 
 def profile_tables(tables: Mapping[str, DataFrame], exact: bool = False) -> DataFrame:
     """``profile_columns`` of all columns of several tables in one job, named ``table.column``."""
     stacks = (_stacked(rows, rows.columns, prefix=f"{name}.") for name, rows in tables.items())
-    return _profile(reduce(DataFrame.union, stacks), exact)
+    names = [f"{table}.{column}" for table, rows in tables.items() for column in rows.columns]
+    return _profile(reduce(DataFrame.union, stacks), names, exact)
 
 
 def _stacked(rows: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
@@ -86,7 +88,7 @@ def _stacked(rows: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
     return rows.select(F.inline(F.array(*cells)))
 
 
-def _profile(cells: DataFrame, exact: bool) -> DataFrame:
+def _profile(cells: DataFrame, names: Sequence[str], exact: bool) -> DataFrame:
     value = F.col("value")
     if exact:
         cells = cumulative_counts(cells, ["column_name"], ["whole"], total=sum_of_all(value * F.col("n")))
@@ -109,9 +111,11 @@ def _profile(cells: DataFrame, exact: bool) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("n_distinct"),
             *_approximate_quartiles(),
         ]
+    extremes = F.min(value).alias("min_value"), F.max(value).alias("max_value")
     return (
-        cells.groupBy("column_name")
-        .agg(*figures, F.min(value).alias("min_value"), F.max(value).alias("max_value"))
+        small_table(cells.sparkSession, zip(names), "column_name string")
+        .join(cells.groupBy("column_name").agg(*figures, *extremes), "column_name", "left")
+        .fillna(0, ["n_values", "n_missing", "n_distinct"])
         .select(
             *("column_name", "n_values", "n_missing", "n_distinct", "mean", "stddev"),
             *("min_value", *QUARTILES, "max_value"),

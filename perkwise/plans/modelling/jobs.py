@@ -1 +1,212 @@
+"""Prepare features, fit and apply models, and evaluate scores. Splits and folds keep each user whole."""
 
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from perkwise.functions.numbers import MONEY_TOTAL, log_size
+from perkwise.models import budget, effects, evaluation, features, journeys, lapse, preparation, response, segments
+from perkwise.models.features import LONG_HISTORY, backtest_cutoff
+from perkwise.models.pipelines import predict
+from perkwise.models.preparation import train_side
+from perkwise.models.recommendations import recommend_offers
+from perkwise.models.uplift import offer_uplift
+from perkwise.operators.buyers import member_totals
+from perkwise.operators.campaign import campaign_summary, offer_outcomes
+from perkwise.plans.shared import load_campaign
+from perkwise.sources.storage import checkpoint, output_folder
+from perkwise.sources.tables import Tables, small_table
+
+PER_EXPOSURE = {"n": "n_exposures", "positives": "completions"}
+
+
+def _split_by_user(rows: DataFrame) -> DataFrame:
+    """Split the rows and store them, since fitting and scoring read them many times."""
+    return checkpoint(preparation.split_by_key(rows, "user_id"))
+
+
+def _with_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response features with a simple score: by how much last month's spend exceeds the difficulty."""
+    return response_features(spark, data_dir).withColumn("headroom", F.col("prior_spend") - F.col("difficulty"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def response_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leak-free table of features and labels from which completion is predicted."""
+    return features.response_features(load_campaign(spark, data_dir))
+
+
+def split_by_key(spark: SparkSession, data_dir: str, test_percent: int = 20) -> DataFrame:
+    """Each exposure's side of a repeatable train and test split by user."""
+    exposures = Tables(spark, data_dir).exposures.select("exposure_id", "user_id").distinct()
+    return preparation.split_by_key(exposures, "user_id", test_percent)
+
+
+def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with missing ages and incomes filled in from the training users alone."""
+    members = preparation.split_by_key(Tables(spark, data_dir).members, "user_id")
+    filled = preparation.impute_missing(members, ["age"], "median", fit_on=train_side(members))
+    filled = preparation.impute_missing(filled, ["income"], "mean", fit_on=train_side(members))
+    return filled.select("user_id", "split", "age", "income", "age_missing", "income_missing")
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' age, income and spend as z-scores on the scale of the training users."""
+    tables = Tables(spark, data_dir)
+    members = _split_by_user(member_totals(tables.members, tables.purchases))
+    scaled = preparation.standardize(members, ["age", "income", "spend"], fit_on=train_side(members))
+    return scaled.select("user_id", "split", "age_z", "income_z", "spend_z")
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rule "easy offers get completed" does at several thresholds."""
+    outcomes = load_campaign(spark, data_dir).rewarded().measure("difficulty")
+    scored = outcomes.withColumn("ease", (100 - F.col("difficulty")) / 100)
+    metrics = evaluation.classification_metrics(scored, "completed", "ease", (0.5, 0.8, 0.9, 0.95))
+    return metrics.withColumn("threshold", F.col("threshold").cast("decimal(3,2)"))
+
+
+def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ROC AUC and average precision of recent spend minus difficulty as a score."""
+    quality = evaluation.ranking_quality(_with_headroom(spark, data_dir), "label", "headroom")
+    return quality.withColumnsRenamed(PER_EXPOSURE)
+
+
+def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By decile of that score, the completions a campaign would capture by targeting only the best."""
+    deciles = evaluation.gains(_with_headroom(spark, data_dir), "label", "headroom", tie_break="exposure_id")
+    return deciles.withColumn("min_score", F.col("min_score").cast(MONEY_TOTAL)).withColumnsRenamed(PER_EXPOSURE)
+
+
+def response_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score every exposure with a logistic model of the training users; save it and its test metrics."""
+    folder = output_folder(spark, output, "response-model")
+    rows = _split_by_user(response_features(spark, data_dir))
+    model = response.fit_response_model(train_side(rows))
+    model.save(f"{folder}/model")
+    scored = predict(model, rows).select("exposure_id", "split", "label", "score")
+    test_metrics = evaluation.classification_metrics(scored.where(F.col("split") == "test"), "label", "score")
+    test_metrics.write.parquet(f"{folder}/test_metrics")
+    return scored
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logistic model's probabilities come true for unseen users, as cost forecasts assume."""
+    rows = _split_by_user(response_features(spark, data_dir))
+    scored = predict(response.fit_response_model(train_side(rows)), rows.where(F.col("split") == "test"))
+    return evaluation.calibration(scored, "label", "score").withColumnsRenamed(PER_EXPOSURE)
+
+
+def fit_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each offer term and past buying weigh in on completion, as odds ratios."""
+    rows = checkpoint(response_features(spark, data_dir).select(*response.CORE_INPUTS, "label"))
+    return small_table(spark, response.odds_ratios(rows).items(), "term string, odds_ratio double")
+
+
+def response_model_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cross-validate the logistic model's penalty, then refit with the best one and save the model."""
+    rows = checkpoint(response.with_folds(response_features(spark, data_dir)))
+    trials = response.cross_validate(rows)
+    if (penalty := response.best_penalty(trials)) is not None:
+        response.fit_ridge_logistic(rows, penalty).save(f"{output_folder(spark, output, 'tuned-model')}/model")
+    return small_table(spark, trials, "penalty decimal(4,3), fold int, n_exposures bigint, log_loss double")
+
+
+def response_tree_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score every exposure with a random forest that also sees members; write its feature importances."""
+    campaign = load_campaign(spark, data_dir)
+    exposures = features.response_features(campaign, "channel", "start_ts", history=LONG_HISTORY)
+    rows = _split_by_user(campaign.with_users(exposures, Tables(spark, data_dir).members))
+    model, importances = response.fit_response_forest(train_side(rows))
+    table = small_table(spark, importances.items(), "feature string, importance double")
+    table.write.parquet(f"{output_folder(spark, output, 'response-forest')}/importances")
+    return predict(model, rows).select("exposure_id", "split", "label", "score")
+
+
+def score_open_exposures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecast the reward cost of the exposures that were open 30 days before the log ends.
+
+    The model learns from the windows that had ended by then. ``label`` is there for backtesting.
+    """
+    folder = output_folder(spark, output, "open-exposures")
+    campaign = load_campaign(spark, data_dir)
+    cutoff = backtest_cutoff(campaign.purchases)
+    begun = campaign.where(F.col("start_ts") <= cutoff)
+    rows = checkpoint(features.response_features(begun, "end_ts"))
+    response.fit_response_model(rows.where(F.col("end_ts") <= cutoff)).save(f"{folder}/model")
+
+    scored = predict(PipelineModel.load(f"{folder}/model"), rows.where(F.col("end_ts") > cutoff))
+    expected_cost = (F.col("score") * F.col("reward")).alias("expected_cost")
+    return _stored(scored.select("exposure_id", "reward", "label", "score", expected_cost), f"{folder}/scores")
+
+
+def window_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the logarithm of what a user will spend while an offer is valid."""
+    exposures = features.exposure_features(load_campaign(spark, data_dir), "window_spend", history=LONG_HISTORY)
+    rows = _split_by_user(exposures.withColumn("log_spend", log_size("window_spend")))
+    predicted = predict(response.fit_spend_model(train_side(rows)), rows, "prediction")
+    return predicted.select("exposure_id", "split", "log_spend", "prediction")
+
+
+def lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's chance of buying nothing in the last 30 days of the log, judged from before them."""
+    purchases = Tables(spark, data_dir).purchases
+    rows = _split_by_user(lapse.lapse_features(purchases, backtest_cutoff(purchases)))
+    return predict(lapse.fit_lapse_model(train_side(rows)), rows).select("user_id", "split", "label", "score")
+
+
+def segment_users(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+    """Segment buyers by how often and how much they buy; save the segments, scales and centres."""
+    folder = output_folder(spark, output, "segments")
+    buyers = checkpoint(segments.buying_habits(Tables(spark, data_dir).purchases))
+    segmented = segments.segment_users(buyers, segments.BUYING_HABITS, k, save_to=folder)
+    return _stored(segmented.drop(*segments.BUYING_HABITS), f"{folder}/segments")
+
+
+def segment_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare segmentations of buyers into two to six segments."""
+    buyers = checkpoint(segments.buying_habits(Tables(spark, data_dir).purchases))
+    return segments.compare_segment_counts(buyers, segments.BUYING_HABITS, range(2, 7))
+
+
+def segment_response(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """How each buyer segment responds to each offer type; users who never bought have no segment."""
+    campaign = load_campaign(spark, data_dir).rewarded()
+    buyers = checkpoint(segments.buying_habits(campaign.purchases))
+    segmented = segments.segment_users(buyers, segments.BUYING_HABITS, k).select("user_id", "segment")
+    outcomes = campaign.with_users(offer_outcomes(campaign, "offer_type"), segmented)
+    return campaign_summary(outcomes, "segment", "offer_type")
+
+
+def offer_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Further offers for each user, learned from the completions until 30 days before the log ends."""
+    campaign = load_campaign(spark, data_dir).rewarded()
+    cutoff = backtest_cutoff(campaign.purchases)
+    return recommend_offers(campaign.until(cutoff).measure("offer_id").where("completed"), k)
+
+
+def adjusted_offer_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offer's own pull on completion, adjusted for the eagerness of the users who saw it."""
+    return effects.offer_effects(load_campaign(spark, data_dir).rewarded().measure("offer_id"))
+
+
+def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit for purchases that each channel earns in a Markov model of user journeys."""
+    tables = Tables(spark, data_dir)
+    return journeys.channel_removal_effects(tables.exposures, tables.purchases)
+
+
+def offer_uplift_model(spark: SparkSession, data_dir: str, margin: float = 1.0) -> DataFrame:
+    """The extra spend that an offer causes for each user, and whether it is worth the reward."""
+    return offer_uplift(load_campaign(spark, data_dir), Tables(spark, data_dir).members, margin)
+
+
+def reward_budget_allocation(spark: SparkSession, data_dir: str, budget_per_member: float = 1.0) -> DataFrame:
+    """The next campaign: at most one offer per member, for the most completions within the budget."""
+    tables = Tables(spark, data_dir)
+    total = budget_per_member * tables.members.count()
+    return budget.plan_campaign(load_campaign(spark, data_dir), tables.offers, tables.members, total)

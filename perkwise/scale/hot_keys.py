@@ -7,7 +7,7 @@ every row is processed either way, and the result is the same.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.sources.storage import checkpoint
@@ -22,6 +22,7 @@ MAX_LISTED_KEYS = 4_096
 SALTS_PER_TASK = 2
 
 IS_HOT = "_is_hot"
+SALT = "_salt"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -62,20 +63,30 @@ class HotKeys:
             flagged = rows.join(self.table.withColumn(IS_HOT, F.lit(True)), self.column, "left")
         return flagged.select(*rows.columns, (F.col(IS_HOT).isNotNull() & F.col(IS_HOT)).alias(IS_HOT))
 
+    def scattered(self, facts: DataFrame, scatter_by: str) -> DataFrame:
+        """Add ``SALT``, which spreads the rows of a hot key by a hash of ``scatter_by`` and is else 0."""
+        salt = F.pmod(F.hash(scatter_by), self._n_salts(facts))
+        return self.flag(facts).select(*facts.columns, salt.alias(SALT))
+
+    def copied(self, other: DataFrame) -> DataFrame:
+        """Add ``SALT``, repeating each row of a hot key for every value that ``scattered`` gives."""
+        salts = F.explode(F.sequence(F.lit(0), self._n_salts(other) - 1))
+        return self.flag(other).select(*other.columns, salts.alias(SALT))
+
     def salted_join(
         self, facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, scatter_by: str
     ) -> DataFrame:
         """Join ``facts`` to a table with few rows per key; ``how`` is inner, left, semi or anti.
 
-        The facts of a hot key are scattered over all tasks by a hash of ``scatter_by``, and only that
-        key's rows of ``other`` are copied to each. No broadcast is forced, so it may be of any size.
+        No broadcast is forced, so ``other`` may be of any size.
         """
         if not self:
             return facts.join(other, list(on), how)
-        n_salts = F.when(F.col(IS_HOT), SALTS_PER_TASK * shuffle_width(facts.sparkSession)).otherwise(1)
-        scattered = self.flag(facts).withColumn("_salt", F.pmod(F.hash(scatter_by), n_salts))
-        copied = self.flag(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return scattered.drop(IS_HOT).join(copied.drop(IS_HOT), [*on, "_salt"], how).drop("_salt")
+        return self.scattered(facts, scatter_by).join(self.copied(other), [*on, SALT], how).drop(SALT)
+
+    @staticmethod
+    def _n_salts(rows: DataFrame) -> Column:
+        return F.when(F.col(IS_HOT), SALTS_PER_TASK * shuffle_width(rows.sparkSession)).otherwise(1)
 
 
 def find_hot_keys(column: str, rows: DataFrame, partners: DataFrame | None = None) -> HotKeys:

@@ -4,10 +4,12 @@ The logs are delivered at least once: rows that share an ``exposure_id`` or ``pu
 exact copies. Apart from ids and arrival times any value may be null, and the catalog is unvalidated.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 SCHEMAS = {
     "offers": (
@@ -44,6 +46,13 @@ def require_schema(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*declared.names)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as fitted parameters, as literals; ``createDataFrame`` would start Python workers."""
+    record = StructType.fromDDL(schema)
+    records = F.array(*(F.struct(*map(F.lit, row)).cast(record) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(records.cast(ArrayType(record))))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The raw tables, stored as ``<folder>/<name>.parquet``."""
