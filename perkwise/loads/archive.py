@@ -5,15 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.functions.clock import instant
 from perkwise.operators.campaign import Campaign
 from perkwise.operators.catalog import usable_offers
 from perkwise.operators.windows import attach_terms
+from perkwise.scale.hot_keys import is_broadcastable
 from perkwise.session import map_concurrently
 from perkwise.sources.batch_tables import BatchLog
 
-MAX_BROADCAST_USERS = 1_000_000
-
 WINDOW_SCHEMA = (
     "exposure_id bigint, user_id bigint, offer_id string, offer_type string, reward bigint, "
     "difficulty bigint, start_ts timestamp_ntz, end_ts timestamp_ntz"
@@ -24,19 +22,19 @@ PURCHASE_SCHEMA = "purchase_id bigint, user_id bigint, ts timestamp_ntz, amount
 def vicinity(batch: DataFrame, first: Column | str, last: Column | str) -> Callable[..., DataFrame]:
     """A filter ``(stored, first, last)`` for the stored rows whose time span may meet one of the batch.
 
-    Its time bounds reach the file scan, which skips the history that the batch cannot touch. A small
-    batch also narrows the rows to its own users; a large one has too many to broadcast. Either way
-    the filter may keep more rows than needed, but never fewer.
+    Its time bounds reach the file scan, which skips the history that the batch cannot touch. When a
+    small batch meets a large history, the rows are also narrowed to the batch's users. The filter
+    may keep more rows than needed, but never fewer.
     """
-    since, until, n_rows = batch.agg(F.min(first), F.max(last).cast("string"), F.count("*")).first()
-    # The upper bound travels as text, since a window may end later than Python's calendar does.
-    since, until = instant(since), F.lit(until).cast("timestamp_ntz")
+    # The bounds travel as text, since a window may end later than Python's calendar does.
+    bounds = batch.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()
+    since, until = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
 
     def nearby(stored: DataFrame, stored_first: str, stored_last: str) -> DataFrame:
-        stored = stored.where((F.col(stored_last) >= since) & (F.col(stored_first) <= until))
-        if n_rows > MAX_BROADCAST_USERS:
-            return stored
-        return stored.join(F.broadcast(batch.select("user_id")), "user_id", "semi")
+        users = batch.select("user_id")
+        if not is_broadcastable(stored) and is_broadcastable(users):
+            stored = stored.join(F.broadcast(users), "user_id", "semi")
+        return stored.where((F.col(stored_last) >= since) & (F.col(stored_first) <= until))
 
     return nearby
 

@@ -1,31 +1,28 @@
 """Give each member at most one offer, so that expected completions are greatest within a budget.
 
-This is a multiple-choice knapsack. At a given *price* per unit of expected reward, each member's best
-choice is independent of everyone else's: the offer with the greatest ``p * (1 - price * reward)``.
-A search finds the lowest price at which the choices fit the budget, and what is left of the budget
-goes to the members who would choose differently just below that price.
+This is a multiple-choice knapsack. A member's efficient options form a ladder of *upgrades*, each
+buying fewer completions per unit of expected reward than the one before. All members' upgrades are
+sorted by that yield and granted until the budget is spent, which falls short of the optimum by less
+than one completion.
 
 The response model adds an offer's pull to a member's eagerness. So whatever the member, an offer is
 never better than a cheaper one with more pull, and the catalog shrinks to a short *menu*.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from perkwise.functions.clock import instant, interval
 from perkwise.functions.terms import is_rewarded, offer_flags
-from perkwise.models.features import FLAGGED_TYPES, RECENT_HISTORY, response_features
+from perkwise.models.features import FLAGGED_TYPES, HISTORY_DAYS, response_features
 from perkwise.models.pipelines import fit_logistic, has_learned, linear_part
-from perkwise.models.response import OFFER_INPUTS, buyer_inputs
+from perkwise.models.response import BUYER_INPUTS, OFFER_INPUTS
 from perkwise.operators.buyers import member_totals
 from perkwise.operators.campaign import Campaign
 from perkwise.operators.catalog import flawless_offers
 from perkwise.scale.running import running, sum_so_far
 from perkwise.sources.storage import checkpoint
 
-PRICES_PER_PASS = 16
-SEARCH_PASSES = 5
 # Rewards within 1% of each other share a place on the menu, which bounds it to about 4,400 offers.
 REWARD_STEP = 1.01
 MENU_TYPE = "array<struct<offer_id string, reward bigint, pull double>>"
@@ -34,15 +31,14 @@ MENU_TYPE = "array<struct<offer_id string, reward bigint, pull double>>"
 def plan_campaign(campaign: Campaign, offers: DataFrame, members: DataFrame, budget: float) -> DataFrame:
     """Learn response from the finished windows, and ``allocate`` the flawless offers as of the log's end."""
     now = instant(campaign.purchases.agg(F.max("ts")).first()[0])
-    member_inputs = buyer_inputs(RECENT_HISTORY)
     finished = checkpoint(response_features(campaign.where(F.col("end_ts") <= now)))
-    model = fit_logistic(finished, OFFER_INPUTS | member_inputs)
+    model = fit_logistic(finished, OFFER_INPUTS | BUYER_INPUTS)
     pull = eagerness = F.lit(0.0)
     if has_learned(model):
         pull = linear_part(model, OFFER_INPUTS)
-        eagerness = model.stages[-1].intercept + linear_part(model, member_inputs)
+        eagerness = model.stages[-1].intercept + linear_part(model, BUYER_INPUTS)
 
-    recent = campaign.purchases.where(F.col("ts") > now - interval(f"{RECENT_HISTORY['prior']} days"))
+    recent = campaign.purchases.where(F.col("ts") > now - interval(f"{HISTORY_DAYS} days"))
     audience = member_totals(members, recent).withColumnsRenamed({"n_purchases": "prior_count", "spend": "prior_spend"})
     catalog = flawless_offers(offers).where(is_rewarded()).withColumns(offer_flags(types=FLAGGED_TYPES))
     return allocate(
@@ -60,16 +56,19 @@ def allocate(members: DataFrame, offers: DataFrame, budget: float) -> DataFrame:
     """
     if budget < 0:
         raise ValueError("the budget cannot be negative")
-    members = members.withColumn("options", _options(_menu(offers)))
-    too_low, affordable, spent = _find_price(members, budget)
-
-    both = members.select("user_id", _best(F.lit(affordable)).alias("choice"), _best(F.lit(too_low)).alias("wish"))
-    both = checkpoint(both.withColumn("extra", F.col("wish.expected_cost") - F.col("choice.expected_cost")))
-    marginal = running(both.where(F.col("extra") > 0), [], ["user_id"], extra_so_far=sum_so_far("extra"))
-    fits = F.col("extra_so_far") <= budget - spent
-    upgraded = marginal.select("user_id", F.when(fits, F.col("wish")).otherwise(F.col("choice")))
-    chosen = both.where(F.col("extra") <= 0).select("user_id", "choice").union(upgraded)
-    return chosen.select("user_id", "choice.offer_id", "choice.reward", "choice.expected_response", "choice.expected_cost")
+    upgrades = (
+        members.select("user_id", F.explode(F.array(_options(_menu(offers)))).alias("options"))
+        .select("user_id", F.inline(_ladder(F.col("options"))))
+        .withColumn("best_first", -F.col("gain"))
+    )
+    ranked = running(upgrades, [], ["best_first", "user_id"], spent=sum_so_far("extra_cost"))
+    # Steps that cost nothing are always granted, and sending nothing is one of them.
+    return (
+        ranked.where(F.col("spent") <= budget)
+        .groupBy("user_id")
+        .agg(F.max_by("option", "option.expected_response").alias("option"))
+        .select("user_id", "option.*")
+    )
 
 
 def _menu(offers: DataFrame) -> list[Row]:
@@ -90,40 +89,30 @@ def _options(menu: list[Row]) -> Column:
     def option(offer: Column) -> Column:
         chance = 1 / (1 + F.exp(-(offer["pull"] + F.col("eagerness"))))
         return F.struct(
-            (chance * offer["reward"]).alias("expected_cost"),
-            chance.alias("expected_response"),
             offer["offer_id"].alias("offer_id"),
             offer["reward"].alias("reward"),
+            chance.alias("expected_response"),
+            (chance * offer["reward"]).alias("expected_cost"),
         )
 
     return F.transform(offers.cast(MENU_TYPE), option)
 
 
-def _best(price: Column) -> Column:
-    """The member's best option at this price; ties go to the cheaper one."""
-
-    def with_loss(option: Column) -> Column:
-        return F.struct((price * option["expected_cost"] - option["expected_response"]), option.alias("option"))
+def _ladder(options: Column) -> Column:
+    """The options on the upper convex hull of response over cost, given in order of cost.
 
-    return F.array_min(F.transform("options", with_loss))["option"]
+    Each step has its ``extra_cost`` over the step before and its ``gain`` in response per unit of that.
+    """
 
+    def step(option: Column, previous: Column) -> Column:
+        extra_cost = option["expected_cost"] - previous["expected_cost"]
+        gain = F.try_divide(option["expected_response"] - previous["expected_response"], extra_cost)
+        gain = F.coalesce(gain, F.lit(float("inf")))
+        return F.struct(option.alias("option"), extra_cost.alias("extra_cost"), gain.alias("gain"))
 
-def _find_price(members: DataFrame, budget: float) -> tuple[float, float, float]:
-    """A price that overspends, a barely higher one that does not, and what the latter spends.
+    def climb(ladder: Column, option: Column) -> Column:
+        kept = F.filter(ladder, lambda rung, i: (i == 0) | (rung["gain"] > step(option, rung["option"])["gain"]))
+        return F.array_append(kept, step(option, F.element_at(kept, -1)["option"]))
 
-    Both prices are 0 if the budget covers everyone's strongest offer.
-    """
-    # Rewards are whole numbers, so at a price above 1 only offers without a reward are worth sending.
-    too_low, affordable, spent = 0.0, 2.0, 0.0
-    for _ in range(SEARCH_PASSES):
-        prices = np.linspace(too_low, affordable, PRICES_PER_PASS, endpoint=False).tolist()
-        priced = members.withColumn("price", F.explode(F.lit(prices)))
-        costs = dict(priced.groupBy("price").agg(F.sum(_best(F.col("price"))["expected_cost"])).collect())
-        for price in prices:
-            if costs.get(price, 0.0) <= budget:
-                affordable, spent = price, costs.get(price, 0.0)
-                break
-            too_low = price
-        if affordable == 0.0:
-            break
-    return too_low, affordable, spent
+    nothing, offers = options[0], F.slice(options, 2, F.size(options))
+    return F.aggregate(offers, F.array(step(nothing, nothing)), climb)

@@ -8,6 +8,8 @@ the offer effects, the best user effects have a closed form. What remains is a l
 which preconditioned conjugate gradients solve with the vectors kept as columns of a table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +39,12 @@ class _Side:
 
 
 def offer_effects(outcomes: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9) -> DataFrame:
-    """Per offer: ``n_exposures``, ``completions`` and ``effect_index``, where 1 is an average offer.
-
-    The solver stops once a further step on any single effect would move it by less than ``tolerance``.
-    """
+    """Per offer: ``n_exposures``, ``completions`` and ``effect_index``, where 1 is an average offer."""
+    n = F.col("n")
     pairs = checkpoint(
         outcomes.groupBy("user_id", "offer_id").agg(F.count("*").alias("n"), F.count_if("completed").alias("ones"))
     )
-    n, direction, residual, image = map(F.col, ("n", "direction", "residual", "image"))
-    diagonal = F.col("n_exposures") + penalty
-    surplus = F.col("ones") - n * pairs.agg(F.coalesce(F.sum("ones") / F.sum(n), F.lit(0.0))).first()[0]
+    surplus = F.col("ones") - n * (pairs.agg(F.sum("ones") / F.sum(n)).first()[0] or 0.0)
 
     with _Side(pairs, "offer_id", "user_id") as by_offer, _Side(pairs, "user_id", "offer_id") as by_user:
 
@@ -54,36 +52,51 @@ def offer_effects(outcomes: DataFrame, penalty: float = 10.0, tolerance: float =
             """The pairs with ``u``, the user effect that best absorbs what is unexplained."""
             return by_user.join(rows.groupBy("user_id").agg((F.sum(unexplained) / (F.sum(n) + penalty)).alias("u")))
 
-        state = checkpoint(
+        def absorbed_by_users(directions: DataFrame) -> DataFrame:
+            moved = with_best_users(by_offer.join(directions), n * F.col("direction"))
+            return moved.select("offer_id", (n * F.col("u")).alias("coupling"))
+
+        offers = (
             with_best_users(pairs, surplus)
             .groupBy("offer_id")
             .agg(
                 F.sum(n).alias("n_exposures"),
                 F.sum("ones").alias("completions"),
+                (F.sum(n) + penalty).alias("diagonal"),
                 F.sum(surplus - n * F.col("u")).alias("residual"),
             )
-            .withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
         )
-        for _ in range(MAX_STEPS):
-            moved = with_best_users(by_offer.join(state.select("offer_id", "direction")), n * direction)
-            state = checkpoint(
-                state.unionByName(moved.select("offer_id", (n * F.col("u")).alias("absorbed")), True)
-                .groupBy("offer_id")
-                .agg(*(F.sum(name).alias(name) for name in (*state.columns[1:], "absorbed")))
-                .select(*state.columns, (diagonal * direction - F.col("absorbed")).alias("image"))
-            )
-            # One pass yields all products, including those that give the next residual's length.
-            largest, length, curvature, cross, image_length = state.agg(
-                F.max(F.abs(residual) / diagonal),
-                F.sum(residual * residual / diagonal),
-                F.sum(direction * image),
-                F.sum(residual * image / diagonal),
-                F.sum(image * image / diagonal),
-            ).first()
-            if (largest or 0.0) < tolerance:
-                return state.select("offer_id", "n_exposures", "completions", (1 + F.col("effect")).alias("effect_index"))
-            step = length / curvature
-            keep = 1 + step * (step * image_length - 2 * cross) / length
-            state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
-            state = state.withColumn("direction", residual / diagonal + keep * direction).drop("image")
+        solved = _conjugate_gradients(offers, absorbed_by_users, tolerance)
+    return solved.select("offer_id", "n_exposures", "completions", (1 + F.col("effect")).alias("effect_index"))
+
+
+def _conjugate_gradients(offers: DataFrame, couple: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
+    """Add the ``effect`` that solves ``diagonal * effect - coupling(effect) = residual``.
+
+    ``couple`` turns a ``direction`` per offer into rows whose ``coupling`` is to be summed per offer.
+    The solver stops once no effect, adjusted on its own, would move by ``tolerance``.
+    """
+    effect, direction, residual, diagonal, image = map(F.col, ("effect", "direction", "residual", "diagonal", "image"))
+    state = checkpoint(offers.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}))
+    for _ in range(MAX_STEPS):
+        state = checkpoint(
+            state.unionByName(couple(state.select("offer_id", "direction")), allowMissingColumns=True)
+            .groupBy("offer_id")
+            .agg(*(F.sum(name).alias(name) for name in (*state.columns[1:], "coupling")))
+            .select(*state.columns, (diagonal * direction - F.col("coupling")).alias("image"))
+        )
+        # One pass yields all products, including those that give the next residual's length.
+        largest, length, curvature, cross, image_length = state.agg(
+            F.max(F.abs(residual) / diagonal),
+            F.sum(residual * residual / diagonal),
+            F.sum(direction * image),
+            F.sum(residual * image / diagonal),
+            F.sum(image * image / diagonal),
+        ).first()
+        if (largest or 0.0) < tolerance:
+            return state
+        step = length / curvature
+        keep = 1 + step * (step * image_length - 2 * cross) / length
+        state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
+        state = state.withColumn("direction", residual / diagonal + keep * direction).drop("image")
     raise RuntimeError(f"the offer effects did not converge within {MAX_STEPS} steps")

@@ -3,8 +3,6 @@
 Purchases at or after ``start_ts`` reach only the outcome columns, never the features.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +13,28 @@ from perkwise.operators.campaign import Campaign
 FLAGGED_TYPES = ("bogo", "discount")
 OFFER_FLAGS = (*(f"channel_{name}" for name in CHANNELS), *(f"type_{name}" for name in FLAGGED_TYPES))
 
-# Look-back periods in days, by the prefix of their columns.
-RECENT_HISTORY = {"prior": 30}
-LONG_HISTORY = {"prior": 30, "quarter": 90}
-
+HISTORY_DAYS = 30
 HOLDOUT_DAYS = 30
 
 
-def exposure_features(campaign: Campaign, *keep: str, history: Mapping[str, int] = RECENT_HISTORY) -> DataFrame:
-    """Per window: its terms and flags, the user's count and spend over each period before it, and ``label``.
+def exposure_features(campaign: Campaign, *keep: str) -> DataFrame:
+    """Per window: its terms and flags, the user's count and spend in the 30 days before it, and ``label``.
 
     ``keep`` names further columns of the window or of ``Campaign.measure``.
     """
-    lookbacks = {name: F.col("start_ts") - interval(f"{days} days") for name, days in history.items()}
+    history = {"prior": F.col("start_ts") - interval(f"{HISTORY_DAYS} days")}
     campaign = campaign.with_columns(offer_flags(types=FLAGGED_TYPES))
     carried = [name for name in keep if name in campaign.windows.columns]
-    return campaign.measure(*NUMERIC_TERMS, *OFFER_FLAGS, *carried, lookbacks=lookbacks).select(
-        *("exposure_id", "user_id", *NUMERIC_TERMS, *OFFER_FLAGS),
-        *(f"{name}_{figure}" for name in history for figure in ("count", "spend")),
+    return campaign.measure(*NUMERIC_TERMS, *OFFER_FLAGS, *carried, lookbacks=history).select(
+        *("exposure_id", "user_id", *NUMERIC_TERMS, *OFFER_FLAGS, "prior_count", "prior_spend"),
         F.col("completed").cast("int").alias("label"),
         *keep,
     )
 
 
-def response_features(campaign: Campaign, *keep: str, history: Mapping[str, int] = RECENT_HISTORY) -> DataFrame:
+def response_features(campaign: Campaign, *keep: str) -> DataFrame:
     """``exposure_features`` of the offers that can be completed."""
-    return exposure_features(campaign.rewarded(), *keep, history=history)
+    return exposure_features(campaign.rewarded(), *keep)
 
 
 def backtest_cutoff(purchases: DataFrame, days: int = HOLDOUT_DAYS) -> Column:

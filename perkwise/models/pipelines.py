@@ -40,12 +40,17 @@ def build_pipeline(inputs: Mapping[str, str], learner: Estimator, preparation: S
     return Pipeline(stages=[compute, *preparation, assemble, learner])
 
 
+def formula_model(sql: str) -> PipelineModel:
+    """A model whose estimate is one SQL expression."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {sql} AS prediction FROM __THIS__")])
+
+
 def fit_pipeline(train: DataFrame, pipeline: Pipeline) -> PipelineModel:
     """Fit the pipeline. If the label never varies, the model predicts that label, or 0 without rows."""
     label = pipeline.getStages()[-1].getLabelCol()
     n_rows, least, greatest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
     if least == greatest:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({least or 0}) AS prediction FROM __THIS__")])
+        return formula_model(f"double({least or 0})")
     return pipeline.fit(packed(train, n_rows))
 
 

@@ -1,36 +1,27 @@
 """Models of how users respond to an offer, over the rows of ``features.exposure_features``."""
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import product
-from statistics import fmean
-from typing import NamedTuple
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.functions.terms import CHANNELS, NUMERIC_TERMS
-from perkwise.models.features import LONG_HISTORY, OFFER_FLAGS, RECENT_HISTORY
-from perkwise.models.pipelines import (
-    build_pipeline,
-    fit_logistic,
-    fit_pipeline,
-    has_learned,
-    input_column,
-    linear_part,
-    log_inputs,
-)
-from perkwise.models.preparation import SEED, key_bucket
-from perkwise.session import map_concurrently
-
-PENALTIES = (0.001, 0.01, 0.1)
+from perkwise.models.features import HISTORY_DAYS, OFFER_FLAGS
+from perkwise.models.pipelines import build_pipeline, fit_logistic, fit_pipeline, has_learned, input_column, log_inputs
+from perkwise.models.preparation import SEED
 
 OFFER_INPUTS = log_inputs(NUMERIC_TERMS) | {flag: flag for flag in OFFER_FLAGS}
-CORE_INPUTS = log_inputs([*NUMERIC_TERMS, "prior_count", "prior_spend"])
+BUYER_INPUTS = log_inputs(["prior_count", "prior_spend"]) | {"idle": "int(prior_count = 0)"}
+
+# What the buyer's usual pace would bring while the offer lasts: visits, and spend relative to the difficulty.
+_PERIODS = f"(least(duration, 1e6) / {HISTORY_DAYS})"
+PACE_INPUTS = {
+    "usual_visits": f"log1p(prior_count * {_PERIODS})",
+    "usual_progress": f"log1p(greatest(double(prior_spend), 0) * {_PERIODS} / (difficulty + 1e0))",
+}
+EXPOSURE_INPUTS = OFFER_INPUTS | BUYER_INPUTS | PACE_INPUTS
 
 # Self-reported attributes; impossible values count as missing.
 MEMBER_NUMBERS = {
@@ -40,90 +31,9 @@ MEMBER_NUMBERS = {
 GENDER_FLAGS = {f"gender_{code.lower()}": f"int(upper(trim(gender)) <=> '{code}')" for code in "FMX"}
 
 
-def buyer_inputs(history: Mapping[str, int]) -> dict[str, str]:
-    """How much the user bought in each look-back period, and whether at all."""
-    inputs = log_inputs(f"{name}_{figure}" for name in history for figure in ("count", "spend"))
-    return inputs | {f"{name}_idle": f"int({name}_count = 0)" for name in history}
-
-
-def exposure_inputs(history: Mapping[str, int] = RECENT_HISTORY) -> dict[str, str]:
-    """The offer, the buyer, and what the buyer's usual pace would bring within the offer's duration."""
-    inputs = OFFER_INPUTS | buyer_inputs(history)
-    for name, days in history.items():
-        share = f"least(duration, 1e6) / {days}"
-        inputs[f"{name}_visits"] = f"log1p({name}_count * {share})"
-        inputs[f"{name}_reach"] = f"log1p(greatest(double({name}_spend), 0) * {share} / (difficulty + 1e0))"
-    return inputs
-
-
-def fit_response_model(train: DataFrame, history: Mapping[str, int] = RECENT_HISTORY) -> PipelineModel:
+def fit_response_model(train: DataFrame) -> PipelineModel:
     """A logistic model of completion, for scoring."""
-    return fit_logistic(train, exposure_inputs(history))
-
-
-def fit_ridge_logistic(train: DataFrame, penalty: float) -> PipelineModel:
-    """Minimize mean logistic loss plus ``penalty / 2`` times the squared coefficients, to convergence.
-
-    The five core inputs are not scaled and the intercept is free, so the coefficients can be read.
-    """
-    learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-9, maxIter=1_000)
-    return fit_pipeline(train, build_pipeline(CORE_INPUTS, learner))
-
-
-def odds_ratios(features: DataFrame) -> dict[str, float]:
-    """The factor by which one unit of each core input multiplies the odds of completion.
-
-    The penalty weighs as much as one row. The result is empty unless both labels occur.
-    """
-    model = fit_ridge_logistic(features, penalty=1 / max(features.count(), 1))
-    if not has_learned(model):
-        return {}
-    fitted = model.stages[-1]
-    coefficients = {**dict(zip(CORE_INPUTS, fitted.coefficients)), "intercept": fitted.intercept}
-    return {term: math.exp(value) for term, value in coefficients.items()}
-
-
-class Trial(NamedTuple):
-    """A penalty judged on one held-out fold. There is no loss if the other folds lack a label."""
-
-    penalty: float
-    fold: int
-    n_exposures: int
-    log_loss: float | None
-
-
-def with_folds(features: DataFrame, n_folds: int = 3) -> DataFrame:
-    """The core inputs and the label, with a ``fold`` that keeps every user in one piece."""
-    return features.select(*CORE_INPUTS, "label", key_bucket("user_id", n_folds).alias("fold"))
-
-
-def cross_validate(folded: DataFrame, penalties: Sequence[float] = PENALTIES) -> list[Trial]:
-    """Try each penalty of ``fit_ridge_logistic`` on each fold. All trials are judged in one pass."""
-    sizes = dict(folded.groupBy("fold").count().collect())
-    trials = list(product(penalties, sorted(sizes)))
-    if not trials:
-        return []
-
-    def held_out_loss(trial: tuple[float, int]) -> Column:
-        penalty, fold = trial
-        model = fit_ridge_logistic(folded.where(F.col("fold") != fold), penalty)
-        if not has_learned(model):
-            return F.lit(None)
-        against_label = (1 - 2 * F.col("label")) * (model.stages[-1].intercept + linear_part(model, CORE_INPUTS))
-        loss = F.greatest(against_label, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against_label)))
-        return F.avg(F.when(F.col("fold") == fold, loss))
-
-    losses = folded.agg(*map_concurrently(folded.sparkSession, held_out_loss, trials)).first()
-    return [Trial(penalty, fold, sizes[fold], loss) for (penalty, fold), loss in zip(trials, losses)]
-
-
-def best_penalty(trials: Sequence[Trial]) -> float | None:
-    """The penalty with the lowest mean held-out loss; ``None`` if no fold could be judged."""
-    losses: dict[float, list[float]] = {}
-    for penalty, _, _, loss in trials:
-        if loss is not None:
-            losses.setdefault(penalty, []).append(loss)
-    return min(losses, key=lambda penalty: fmean(losses[penalty]), default=None)
+    return fit_logistic(train, EXPOSURE_INPUTS)
 
 
 def fit_response_forest(train: DataFrame) -> tuple[PipelineModel, dict[str, float]]:
@@ -135,7 +45,7 @@ def fit_response_forest(train: DataFrame) -> tuple[PipelineModel, dict[str, floa
     counts = train.agg(*(F.count(F.expr(sql)) for sql in numbers.values())).first()
     numbers = {name: sql for (name, sql), count in zip(numbers.items(), counts) if count}
     inputs = (
-        exposure_inputs(LONG_HISTORY)
+        EXPOSURE_INPUTS
         | {f"shown_by_{name}": f"int(lower(trim(channel)) <=> '{name}')" for name in CHANNELS}
         | GENDER_FLAGS
         | numbers
@@ -152,4 +62,4 @@ def fit_response_forest(train: DataFrame) -> tuple[PipelineModel, dict[str, floa
 def fit_spend_model(train: DataFrame, label: str = "log_spend") -> PipelineModel:
     """A ridge regression of the spend during an offer, solved in one pass over the rows."""
     learner = LinearRegression(labelCol=label, regParam=1e-3, solver="normal")
-    return fit_pipeline(train, build_pipeline(exposure_inputs(LONG_HISTORY), learner))
+    return fit_pipeline(train, build_pipeline(EXPOSURE_INPUTS, learner))

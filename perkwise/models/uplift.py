@@ -3,11 +3,13 @@
 Offers are not assigned at random, so users are compared with themselves: daily spend under a
 rewarded offer against daily spend in the gaps between offers. That removes lasting differences
 between users, but not the effect of timing offers to a user's or the season's peaks; only a held-out
-control group could. A user's own difference is noisy, so it is blended with what a regression across
-users expects from such a member and buyer. Users without any gap get the regression's estimate.
-"""
+control group could.
 
-from dataclasses import replace
+A user's own contrast is noisy. So a regression across users says what to expect from such a member
+and buyer, and the user's contrast moves that only as far as users differ by more than chance
+(empirical Bayes). Uplift is modelled relative to what a user spends anyway, so that a huge account
+cannot dominate.
+"""
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -18,82 +20,91 @@ from perkwise.models.pipelines import build_pipeline, fit_pipeline, predict
 from perkwise.models.preparation import standardize
 from perkwise.models.response import GENDER_FLAGS, MEMBER_NUMBERS
 from perkwise.operators.attribution import promoted_periods
-from perkwise.operators.buyers import user_totals
+from perkwise.operators.buyers import distinct_purchases
 from perkwise.operators.campaign import Campaign, campaign_summary, offer_outcomes
 from perkwise.sources.storage import checkpoint
 
-# The regression counts as much as this many days of a user's own evidence.
-PRIOR_DAYS = 120.0
-# The average reward per offer counts as much as this many of a user's own exposures.
-PRIOR_EXPOSURES = 5.0
-
-# Uplift is modelled relative to what the user spends anyway, so that a huge account cannot dominate.
-UPLIFT_INPUTS = GENDER_FLAGS | {
-    "age": "coalesce(age_z, 0)",
-    "income": "least(greatest(coalesce(income_z, 0), -3), 3)",
-    "light_buyer": "1 / spend_scale",
-}
+TRAITS = (*MEMBER_NUMBERS, "log_spend")
+# Traits are held within two deviations, so that the regression is not stretched to unusual users.
+UPLIFT_INPUTS = GENDER_FLAGS | {name: f"least(greatest(coalesce({name}_z, 0), -2), 2)" for name in TRAITS}
 
 
 def promotion_contrasts(campaign: Campaign) -> DataFrame:
-    """Per user, from the start of the first rewarded offer to the end of the last or of the log:
+    """Each user's spending with and without an offer, from the first rewarded offer to the last.
 
-    ``days_on`` and ``spend_on`` under some offer, and ``days_off`` and ``spend_off`` in the gaps.
+    ``contrast`` is daily spend under an offer minus daily spend in the gaps, and ``evidence_days``
+    its weight; both are 0 without a day of each. ``daily_spend`` and ``daily_squares`` are the sums of
+    the amounts and of their squares per day of the whole log.
     """
-    log_end = instant(campaign.purchases.agg(F.max("ts")).first()[0]) + interval("1 microsecond")
+    purchases = campaign.purchases.dropna(subset=["user_id", "ts", "amount"])
+    last_ts, log_days = purchases.agg(F.max("ts"), F.greatest(in_days(F.max("ts") - F.min("ts")), F.lit(1.0))).first()
+    log_end = instant(last_ts) + interval("1 microsecond")
     period_end = F.least("period_end", log_end)
     spans = checkpoint(
-        promoted_periods(campaign.rewarded().where(F.col("start_ts") < log_end))
+        promoted_periods(campaign.rewarded().until(log_end))
         .groupBy("user_id")
         .agg(
-            F.min("period_start").alias("start_ts"),
-            F.max(period_end).alias("end_ts"),
-            F.sum(in_days(period_end - F.col("period_start"))).alias("days_on"),
-            F.sum("spend").cast("double").alias("spend_on"),
+            F.min("period_start").alias("since"),
+            F.max(period_end).alias("until"),
+            in_days(F.sum(period_end - F.col("period_start"))).alias("days_on"),
+            F.sum("spend").alias("spend_on"),
         )
     )
-    # Each user's whole span is measured like one long window without an offer behind it.
-    as_window = {"exposure_id": F.col("user_id"), "offer_type": F.lit("informational"), "difficulty": F.lit(0)}
-    measured = replace(campaign, windows=spans.withColumns(as_window)).measure("days_on", "spend_on")
-    return measured.select(
-        *("user_id", "days_on", "spend_on"),
-        (in_days(F.col("end_ts") - F.col("start_ts")) - F.col("days_on")).alias("days_off"),
-        (F.col("window_spend") - F.col("spend_on")).alias("spend_off"),
+    amount, ts = F.col("amount"), F.col("ts")
+    purchases = distinct_purchases(purchases, "user_id", "ts", "amount")
+    buying = (
+        campaign.busy.salted_join(purchases, spans, ["user_id"], "left", scatter_by="purchase_id")
+        .groupBy("user_id")
+        .agg(
+            F.sum(F.when((ts >= F.col("since")) & (ts < F.col("until")), amount)).alias("spend_in_span"),
+            (F.sum(amount) / log_days).alias("daily_spend"),
+            (F.sum(amount**2) / log_days).alias("daily_squares"),
+        )
+    )
+    on, spend_on = F.col("days_on"), F.col("spend_on")
+    off, spend_off = in_days(F.col("until") - F.col("since")) - on, F.coalesce("spend_in_span", F.lit(0)) - spend_on
+    comparable = (on >= 1) & (off >= 1)
+    return spans.join(buying, "user_id", "full").select(
+        *("user_id", "days_on", "daily_spend", "daily_squares"),
+        F.when(comparable, spend_on / on - spend_off / off).otherwise(0.0).alias("contrast"),
+        F.when(comparable, on * off / (on + off)).otherwise(0.0).alias("evidence_days"),
     )
 
 
 def offer_uplift(campaign: Campaign, members: DataFrame, margin: float = 1.0) -> DataFrame:
-    """One row per member or rewarded user.
+    """One row per member, buyer or user of a rewarded offer.
 
-    ``daily_uplift`` is the extra spend per day under an offer, and ``evidence_days`` the weight of the
-    user's own history in it. ``uplift`` and ``expected_reward`` are for one offer of average length.
-    ``worth_rewarding`` tells whether the ``margin`` earned on the uplift exceeds that reward.
+    ``daily_uplift`` is the extra spend per day under an offer, and ``evidence_days`` how much history
+    of the user's own there is for it. ``uplift`` and ``expected_reward`` are for one offer of average
+    length. ``worth_rewarding`` tells whether the ``margin`` earned on the uplift exceeds that reward.
     """
-    log_days = campaign.purchases.agg(F.greatest(in_days(F.max("ts") - F.min("ts")), F.lit(1.0))).first()[0]
-    on, off = F.col("days_on"), F.col("days_off")
-    comparable = (on >= 1) & (off >= 1)
-    own_uplift = F.when(comparable, F.col("spend_on") / on - F.col("spend_off") / off).otherwise(0.0)
+    scale, evidence = F.col("scale"), F.col("evidence_days")
     users = checkpoint(
         members.withColumns({name: F.expr(sql) for name, sql in MEMBER_NUMBERS.items()})
         .join(campaign_summary(offer_outcomes(campaign.rewarded()), "user_id"), "user_id", "full")
-        .join(promotion_contrasts(campaign), "user_id", "left")
-        .join(user_totals(campaign.purchases), "user_id", "left")
-        .withColumn("spend_scale", 1 + F.greatest(F.col("spend") / log_days, F.lit(0.0)))
-        .withColumn("evidence_days", F.when(comparable, on * off / (on + off)).otherwise(0.0))
-        .withColumn("own_ratio", own_uplift / F.col("spend_scale"))
-        .fillna(0, ["n_exposures", "reward_paid"])
+        .join(promotion_contrasts(campaign), "user_id", "full")
+        .fillna(0, ["n_exposures", "reward_paid", "contrast", "evidence_days"])
+        .withColumn("scale", 1 + F.greatest("daily_spend", F.lit(0.0)))
+        .withColumns({"own": F.col("contrast") / scale, "log_spend": F.log(scale)})
+    )
+    users = standardize(users, TRAITS, fit_on=users.where(evidence > 0))
+    learner = LinearRegression(labelCol="own", weightCol="evidence_days", regParam=1e-3, solver="normal")
+    users = predict(fit_pipeline(users.where(evidence > 0), build_pipeline(UPLIFT_INPUTS, learner)), users, "usual")
+
+    # If purchases come at random, a day's spend has the variance daily_squares.
+    surprise = F.col("own") - F.col("usual")
+    by_chance = F.when(evidence > 0, F.coalesce("daily_squares", F.lit(0.0)) / scale**2)
+    pooled = users.agg(
+        F.try_divide(F.sum(evidence * surprise**2 - by_chance), F.sum(evidence)),
+        F.sum("daily_squares") / F.sum(scale),
+        *(F.try_divide(F.sum(total), F.sum("n_exposures")) for total in ("days_on", "reward_paid")),
     )
-    users = standardize(users, list(MEMBER_NUMBERS))
-    learner = LinearRegression(labelCol="own_ratio", weightCol="evidence_days", regParam=0.01, solver="normal")
-    model = fit_pipeline(users.where(comparable), build_pipeline(UPLIFT_INPUTS, learner))
+    true_variance, noise, days_per_offer, usual_reward = (max(value or 0.0, 0.0) for value in pooled.first())
 
-    averages = (F.try_divide(F.sum(total), F.sum("n_exposures")) for total in ("days_on", "reward_paid"))
-    days_per_offer, reward_per_offer = (value or 0.0 for value in users.agg(*averages).first())
-    evidence = F.col("evidence_days")
-    ratio = (evidence * F.col("own_ratio") + PRIOR_DAYS * F.col("usual_ratio")) / (evidence + PRIOR_DAYS)
-    reward = (F.col("reward_paid") + PRIOR_EXPOSURES * reward_per_offer) / (F.col("n_exposures") + PRIOR_EXPOSURES)
-    daily_uplift = ratio * F.col("spend_scale")
-    return predict(model, users, "usual_ratio").select(
+    signal = true_variance * evidence * scale
+    daily_uplift = scale * (F.col("usual") + surprise * F.when(signal > 0, signal / (signal + noise)).otherwise(0.0))
+    reward = (F.col("reward_paid") + usual_reward) / (F.col("n_exposures") + 1)
+    return users.select(
         *("user_id", "n_exposures", "evidence_days"),
         daily_uplift.alias("daily_uplift"),
         (daily_uplift * days_per_offer).alias("uplift"),

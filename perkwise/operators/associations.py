@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import finite, sum_or_zero
@@ -12,6 +12,9 @@ from perkwise.scale.running import running, sum_of_all, sum_so_far
 from perkwise.sources.storage import checkpoint
 from perkwise.sources.tables import small_table
 
+# Beyond this size a sum of squares can overflow, and the values are scaled down in a second pass.
+LARGEST_SQUARABLE = 1e140
+
 
 def _observations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A row ``(pair, x, y)`` for each input row and each pair of columns that are both present in it."""
@@ -24,19 +27,30 @@ def _observations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _for_every_pair(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Name the pairs, and add those without observations."""
-    names = ((pair, a, b) for pair, (a, b) in enumerate(combinations(sorted(columns), 2)))
-    pairs = small_table(figures.sparkSession, names, "pair int, col_a string, col_b string")
-    return pairs.join(figures, "pair", "left").fillna(0, "n").drop("pair")
+def _for_every_pair(spark: SparkSession, figures: Sequence[Row], columns: Sequence[str], name: str) -> DataFrame:
+    """Name the pairs in rows of ``(pair, n, <name>)``, and add the pairs without observations."""
+    found = {row.pair: (row.n, row[name]) for row in figures}
+    rows = ((*names, *found.get(pair, (0, None))) for pair, names in enumerate(combinations(sorted(columns), 2)))
+    return small_table(spark, rows, f"col_a string, col_b string, n bigint, {name} double")
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` over the ``n`` complete rows of each pair of columns; null if one is constant."""
+    observations = _observations(rows, columns)
+    figures = _pearson(observations)
+    if any(max(row.x_size, row.y_size) > LARGEST_SQUARABLE for row in figures):
+        sizes = ((row.pair, row.x_size or 1.0, row.y_size or 1.0) for row in figures)
+        sizes = small_table(rows.sparkSession, sizes, "pair int, x_size double, y_size double")
+        scaled = {axis: F.col(axis) / F.col(f"{axis}_size") for axis in "xy"}
+        figures = _pearson(observations.join(sizes, "pair").withColumns(scaled))
+    return _for_every_pair(rows.sparkSession, figures, columns, "r")
+
+
+def _pearson(observations: DataFrame) -> list[Row]:
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = F.when(varies, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
-    figures = _observations(rows, columns).groupBy("pair").agg(F.count("*").alias("n"), r.alias("r"))
-    return _for_every_pair(figures, columns)
+    sizes = (F.greatest(F.max(axis), -F.min(axis)).alias(f"{axis}_size") for axis in "xy")
+    return observations.groupBy("pair").agg(F.count("*").alias("n"), r.alias("r"), *sizes).collect()
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,7 +73,8 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     x, y = F.col("rank_x"), F.col("rank_y")
     rho = F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x) * F.sum(n * y * y)))
-    return _for_every_pair(ranked.groupBy("pair").agg(F.sum(n).alias("n"), rho.alias("rho")), columns)
+    figures = ranked.groupBy("pair").agg(F.sum(n).alias("n"), rho.alias("rho")).collect()
+    return _for_every_pair(rows.sparkSession, figures, columns, "rho")
 
 
 def chi_square(rows: DataFrame, a: str, b: str) -> DataFrame:

@@ -107,7 +107,8 @@ def _profile(cells: DataFrame, names: Sequence[str], exact: bool) -> DataFrame:
             F.count(value).alias("n_values"),
             F.count_if(value.isNull()).alias("n_missing"),
             F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("stddev"),
+            # A variance too large for a double can come out as NaN; the exact profile calls it infinite.
+            F.nanvl(F.stddev_samp(value), F.lit(float("inf"))).alias("stddev"),
             F.hll_sketch_estimate(sketch).alias("n_distinct"),
             *_approximate_quartiles(),
         ]

@@ -66,21 +66,18 @@ def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.01) -> Dat
     most_reported = int(1 / (0.8 * share)) + 1
     counters = int(80 / share)
 
-    def sketch_columns(table: str, rows: DataFrame) -> DataFrame:
-        sketches = [
-            F.struct(
-                F.lit(f"{table}.{name}").alias("column_name"),
-                F.count(name).alias("n_values"),
-                F.call_function("approx_top_k", F.col(name), F.lit(most_reported), F.lit(counters))
-                .cast("array<struct<key_value string, n_rows bigint>>")
-                .alias("top"),
-            )
-            for name in rows.columns
-        ]
-        return rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+    def sketch(table: str, column: str) -> DataFrame:
+        top = F.call_function("approx_top_k", F.col(column), F.lit(most_reported), F.lit(counters))
+        # Nulls are removed first: the sketch would count them, and its error grows with all it counts.
+        present = tables[table].where(F.col(column).isNotNull())
+        return present.agg(
+            F.lit(f"{table}.{column}").alias("column_name"),
+            F.count("*").alias("n_values"),
+            top.cast("array<struct<key_value string, n_rows bigint>>").alias("top"),
+        )
 
     return (
-        reduce(DataFrame.union, (sketch_columns(table, rows) for table, rows in tables.items()))
+        reduce(DataFrame.union, (sketch(table, column) for table, rows in tables.items() for column in rows.columns))
         .select("column_name", "n_values", F.inline("top"))
         .where(F.col("n_rows") >= 0.9 * share * F.col("n_values"))
         .drop("n_values")

@@ -1,12 +1,25 @@
 """Prepare features, fit and apply models, and evaluate scores. Splits and folds keep each user whole."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import MONEY_TOTAL, log_size
-from perkwise.models import budget, effects, evaluation, features, journeys, lapse, preparation, response, segments
-from perkwise.models.features import LONG_HISTORY, backtest_cutoff
+from perkwise.models import (
+    budget,
+    effects,
+    evaluation,
+    features,
+    journeys,
+    lapse,
+    preparation,
+    response,
+    ridge_logistic,
+    segments,
+)
+from perkwise.models.features import backtest_cutoff
 from perkwise.models.pipelines import predict
 from perkwise.models.preparation import train_side
 from perkwise.models.recommendations import recommend_offers
@@ -103,23 +116,25 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each offer term and past buying weigh in on completion, as odds ratios."""
-    rows = checkpoint(response_features(spark, data_dir).select(*response.CORE_INPUTS, "label"))
-    return small_table(spark, response.odds_ratios(rows).items(), "term string, odds_ratio double")
+    rows = checkpoint(ridge_logistic.design(response_features(spark, data_dir)))
+    return small_table(spark, ridge_logistic.odds_ratios(rows).items(), "term string, odds_ratio double")
 
 
-def response_model_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def response_model_tuning(
+    spark: SparkSession, data_dir: str, output: str | None = None, penalties: Sequence[float] = (0.001, 0.01, 0.1)
+) -> DataFrame:
     """Cross-validate the logistic model's penalty, then refit with the best one and save the model."""
-    rows = checkpoint(response.with_folds(response_features(spark, data_dir)))
-    trials = response.cross_validate(rows)
-    if (penalty := response.best_penalty(trials)) is not None:
-        response.fit_ridge_logistic(rows, penalty).save(f"{output_folder(spark, output, 'tuned-model')}/model")
+    rows = checkpoint(ridge_logistic.design(response_features(spark, data_dir)))
+    trials = ridge_logistic.cross_validate(rows, penalties)
+    if (penalty := ridge_logistic.best_penalty(trials)) is not None:
+        ridge_logistic.fit(rows, penalty).save(f"{output_folder(spark, output, 'tuned-model')}/model")
     return small_table(spark, trials, "penalty decimal(4,3), fold int, n_exposures bigint, log_loss double")
 
 
 def response_tree_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every exposure with a random forest that also sees members; write its feature importances."""
     campaign = load_campaign(spark, data_dir)
-    exposures = features.response_features(campaign, "channel", "start_ts", history=LONG_HISTORY)
+    exposures = features.response_features(campaign, "channel", "start_ts")
     rows = _split_by_user(campaign.with_users(exposures, Tables(spark, data_dir).members))
     model, importances = response.fit_response_forest(train_side(rows))
     table = small_table(spark, importances.items(), "feature string, importance double")
@@ -146,7 +161,7 @@ def score_open_exposures(spark: SparkSession, data_dir: str, output: str | None
 
 def window_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the logarithm of what a user will spend while an offer is valid."""
-    exposures = features.exposure_features(load_campaign(spark, data_dir), "window_spend", history=LONG_HISTORY)
+    exposures = features.exposure_features(load_campaign(spark, data_dir), "window_spend")
     rows = _split_by_user(exposures.withColumn("log_spend", log_size("window_spend")))
     predicted = predict(response.fit_spend_model(train_side(rows)), rows, "prediction")
     return predicted.select("exposure_id", "split", "log_spend", "prediction")

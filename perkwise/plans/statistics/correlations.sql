@@ -2,7 +2,7 @@
 WITH names AS (
     SELECT unnest(['age', 'difficulty', 'duration', 'income', 'reward', 'window_spend']) AS name
 ), cells AS (
-    SELECT * FROM (
+    SELECT exposure_id, name, x / greatest(max(abs(x)) OVER (PARTITION BY name), 1) AS x FROM (
         SELECT exposure_id, unnest(['age', 'difficulty', 'duration', 'income', 'reward', 'window_spend']) AS name,
             unnest([age, difficulty, duration, income, reward, window_spend::DOUBLE]) AS x
         FROM outcomes LEFT JOIN members USING (user_id)

@@ -35,6 +35,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of one column: a short list, or a stored table when they are many."""
@@ -122,15 +128,18 @@ def lookup(
     scatter_by: str,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Find the hot keys of ``facts`` and make a salted join. Null keys match each other.
+    """Join ``facts`` to a table with few rows per key, whatever its size. Null keys match each other.
 
-    Finding them reads ``facts``. If that is costly, ``sized_like`` names a cheaper frame in which
-    the keys are about as frequent.
+    If ``other`` is small enough it is broadcast, and skew does no harm. Otherwise the hot keys of
+    ``facts`` are salted. Finding them reads ``facts``; if that is costly, ``sized_like`` names a
+    cheaper frame in which the keys are about as frequent.
     """
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"_key": F.struct(*on), "_key_hash": F.xxhash64(*on)})
-
-    hot = find_hot_keys("_key_hash", keyed(facts if sized_like is None else sized_like))
-    joined = hot.salted_join(keyed(facts), keyed(other).drop(*on), ["_key_hash", "_key"], how, scatter_by)
-    return joined.drop("_key_hash", "_key")
+    key = F.struct(*on).alias("_key")
+    keyed_facts, keyed_other = facts.select("*", key), other.select("*", key).drop(*on)
+    if is_broadcastable(other):
+        return keyed_facts.join(F.broadcast(keyed_other), "_key", how).drop("_key")
+
+    digest = F.xxhash64("_key").alias("_key_hash")
+    hot = find_hot_keys("_key_hash", (facts if sized_like is None else sized_like).select(key).select(digest))
+    sides = keyed_facts.select("*", digest), keyed_other.select("*", digest)
+    return hot.salted_join(*sides, ["_key_hash", "_key"], how, scatter_by).drop("_key_hash", "_key")

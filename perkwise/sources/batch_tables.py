@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perkwise.sources.storage import find
+from perkwise.sources.tables import small_table
 
 SNAPSHOT_EVERY = 16
 _COMPLETE_BATCH = re.compile(r"(?P<folder>.*/batch=(?P<id>\d+)/write=[^/]+)/_SUCCESS")
@@ -44,7 +45,7 @@ class BatchLog:
         """The rows of the complete batches from ``first`` to ``last``."""
         folders = [folder for batch_id, folder in self.batches().items() if first <= batch_id <= last]
         if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return small_table(self._spark, [], self._schema.toDDL()).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*folders).drop("write")
 
@@ -76,10 +77,7 @@ class KeyedTable:
         """The current rows. ``narrow`` may keep just some keys, before the changes are shuffled."""
         live = self._live_batches()
         changes = narrow(self._log.read(first=live[0] if live else 0))
-        if len(live) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return changes.where(~F.col("removed")).drop("batch", "removed", "_age")
+        return self._current(changes, several_batches=len(live) > 1).drop("batch", "removed")
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows stored with one batch: its changes or, for a snapshot, the whole table."""
@@ -96,14 +94,16 @@ class KeyedTable:
         if len(live) < self._snapshot_every:
             self._log.append(batch_id, changes, "changes")
             return
-        untouched = self.read(lambda stored: self._match(stored, changes, "anti"))
-        snapshot = untouched.unionByName(changes.where(~F.col("removed")).select(*untouched.columns))
-        self._log.append(batch_id, snapshot.withColumn("removed", F.lit(False)), "snapshot")
+        stored = self._log.read(first=live[0])
+        everything = stored.unionByName(changes.withColumn("batch", F.lit(batch_id)).select(*stored.columns))
+        self._log.append(batch_id, self._current(everything, several_batches=True), "snapshot")
 
     def merge(self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``combine`` of the new rows and the stored rows of the same keys."""
         if not self.has(batch_id):
-            stored = self.read(lambda changes: self._match(changes, rows, "semi"))
+            key = F.struct(*self._keys)
+            named = rows.select(key.alias("_key")).distinct()
+            stored = self.read(lambda changes: changes.join(named, key == F.col("_key"), "semi"))
             self.upsert(batch_id, combine(stored.unionByName(rows)))
 
     def replace(self, batch_id: int, stored: DataFrame, rows: DataFrame) -> None:
@@ -120,9 +120,11 @@ class KeyedTable:
         )
         self.upsert(batch_id, differences.select("record.*", "is_gone"), removed=F.col("is_gone"))
 
-    def _match(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        key = F.struct(*self._keys)
-        return stored.join(rows.select(key.alias("_key")).distinct(), key == F.col("_key"), how)
+    def _current(self, changes: DataFrame, several_batches: bool) -> DataFrame:
+        if several_batches:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return changes.where(~F.col("removed"))
 
     def _live_batches(self) -> list[int]:
         """The latest snapshot and the batches after it."""

@@ -5,13 +5,15 @@ a batch number they have seen. Together these make a restart lose and repeat not
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perkwise.session import temporary_settings
-from perkwise.sources.storage import checkpoint
+from perkwise.functions.clock import instant
+from perkwise.session import fallback_settings
+from perkwise.sources.batch_tables import KeyedTable
 from perkwise.sources.tables import SCHEMAS
 
 MAX_BATCH_BYTES = 64 << 30
@@ -47,28 +49,39 @@ class LiveTable(ABC):
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._max_disorder = max_disorder
 
+    @property
+    @abstractmethod
+    def table(self) -> KeyedTable:
+        """The stored table. A batch is done once it is in here."""
+
     @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
+        """The result as of the last finished batch."""
+        return self.table.read()
+
+    def _apply(self, batch_id: int, batch: DataFrame) -> None:
+        self.table.upsert(batch_id, batch)
 
     def _without_copies(self, stream: DataFrame, id_column: str) -> DataFrame:
         if self._max_disorder is None:
             return stream.dropDuplicates([id_column])
-        return stream.withWatermark("logged_ts", self._max_disorder).dropDuplicatesWithinWatermark([id_column])
+        # A watermark needs a zoned time; reading the log's clock as UTC keeps it free of daylight saving.
+        arrival = F.timestamp_micros(F.lit(0)) + (F.col("logged_ts") - instant(datetime(1970, 1, 1)))
+        marked = stream.withColumn("_arrival", arrival).withWatermark("_arrival", self._max_disorder)
+        return marked.dropDuplicatesWithinWatermark([id_column]).drop("_arrival")
 
-    def _write(
-        self, stream: DataFrame, apply: Callable[[int, DataFrame], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def _write(self, stream: DataFrame, mode: str = "append") -> StreamingQuery:
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            # Computing the batch exactly once also commits Spark's state when the table skips a replay.
-            apply(batch_id, checkpoint(batch))
+            if self.table.has(batch_id):
+                # The job stopped between the table's commit and Spark's, whose state must still catch up.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self._apply(batch_id, batch)
 
         writer = stream.writeStream.outputMode(mode).trigger(**self._trigger).foreachBatch(apply_batch)
-        wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        unset = {name: value for name, value in wanted.items() if self.spark.conf.get(name, None) is None}
-        with temporary_settings(self.spark, unset):
+        one_store_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with fallback_settings(self.spark, STATE_SETTINGS | one_store_per_core):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

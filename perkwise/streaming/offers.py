@@ -13,6 +13,7 @@ from perkwise.loads.catalog import CatalogStore
 from perkwise.loads.outcomes import OutcomeStore
 from perkwise.operators.catalog import usable_offers
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
+from perkwise.sources.storage import checkpoint
 from perkwise.streaming.live_table import LiveTable
 
 
@@ -23,16 +24,23 @@ class LiveCatalog(LiveTable):
     def store(self) -> CatalogStore:
         return CatalogStore(self.spark, self.folder)
 
+    @property
+    def table(self) -> KeyedTable:
+        return self.store.offers
+
     def start(self, lines: DataFrame) -> StreamingQuery:
-        return self._write(lines, self.store.merge)
+        return self._write(lines)
 
     def read(self) -> DataFrame:
-        return self.store.offers.read().select(
+        return self.table.read().select(
             *("id", "n_lines", "first_delivered_ts"),
             F.col("delivered_ts").alias("last_delivered_ts"),
             *("offer_type", *NUMERIC_TERMS, "channels"),
         )
 
+    def _apply(self, batch_id: int, batch: DataFrame) -> None:
+        self.store.merge(batch_id, batch)
+
 
 class WeeklyExposures(LiveTable):
     """Usable exposures and promised rewards per offer type, over seven days from every midnight."""
@@ -43,24 +51,25 @@ class WeeklyExposures(LiveTable):
     def __init__(self, offers: DataFrame, folder: str, **options: str):
         super().__init__(offers.sparkSession, folder, **options)
         self._catalog = usable_offers(offers).withColumnRenamed("id", "offer_id")
-        self._spans = KeyedTable(self.spark, f"{folder}/spans", self.SCHEMA, self.KEYS)
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/spans", self.SCHEMA, self.KEYS)
 
     def start(self, exposures: DataFrame) -> StreamingQuery:
         shown = self._without_copies(exposures.dropna(subset=["user_id", "offer_id", "start_ts"]), "exposure_id")
-        return self._write(shown.select("offer_id", day_of("start_ts").alias("day")), self._add)
-
-    def read(self) -> DataFrame:
-        return self._spans.read()
+        return self._write(shown.select("offer_id", day_of("start_ts").alias("day")))
 
-    def _add(self, batch_id: int, shown: DataFrame) -> None:
+    def _apply(self, batch_id: int, batch: DataFrame) -> None:
         # Counting before the join leaves even a mass offer with one row per day.
-        increments = self._catalog.join(shown.groupBy("offer_id", "day").count(), "offer_id").select(
+        daily = checkpoint(batch.groupBy("offer_id", "day").count())
+        increments = self._catalog.join(daily, "offer_id").select(
             F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")["start"].alias("span_start"),
             "offer_type",
             F.col("count").alias("n_exposures"),
             (F.col("count") * F.col("reward")).alias("reward_promised"),
         )
-        self._spans.merge(batch_id, self._add_up(increments), self._add_up)
+        self.table.merge(batch_id, checkpoint(self._add_up(increments)), self._add_up)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.KEYS).agg(*(F.sum(n).alias(n) for n in ("n_exposures", "reward_promised")))
@@ -86,15 +95,19 @@ class RewardLedger(LiveTable):
         super().__init__(offers.sparkSession, folder, **options)
         self.store = OutcomeStore(offers, folder)
 
+    @property
+    def table(self) -> KeyedTable:
+        return self.store.outcomes
+
     def start(self, exposures: DataFrame, purchases: DataFrame) -> StreamingQuery:
-        return self._write(_both_logs(exposures, purchases), self._absorb)
+        return self._write(_both_logs(exposures, purchases))
 
     def read(self) -> DataFrame:
-        completed = self.store.outcomes.read().where("completed").withColumnRenamed("completed_by", "purchase_id")
+        completed = self.table.read().where("completed").withColumnRenamed("completed_by", "purchase_id")
         return completed.select("exposure_id", "user_id", "purchase_id", "completed_ts", "reward_paid")
 
-    def _absorb(self, batch_id: int, events: DataFrame) -> None:
-        self.store.absorb(batch_id, *_each_log(events))
+    def _apply(self, batch_id: int, batch: DataFrame) -> None:
+        self.store.absorb(batch_id, *_each_log(batch))
 
 
 class UnansweredExposures(LiveTable):
@@ -110,18 +123,16 @@ class UnansweredExposures(LiveTable):
         super().__init__(offers.sparkSession, folder, **options)
         self._archive = ActivityArchive(offers, f"{folder}/archive")
         self._clock = BatchLog(self.spark, f"{folder}/clock", "latest_ts timestamp_ntz")
-        self._unanswered = KeyedTable(self.spark, f"{folder}/unanswered", self.SCHEMA, ["exposure_id"])
 
-    def start(self, exposures: DataFrame, purchases: DataFrame) -> StreamingQuery:
-        return self._write(_both_logs(exposures, purchases), self._absorb)
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/unanswered", self.SCHEMA, ["exposure_id"])
 
-    def read(self) -> DataFrame:
-        return self._unanswered.read()
+    def start(self, exposures: DataFrame, purchases: DataFrame) -> StreamingQuery:
+        return self._write(_both_logs(exposures, purchases))
 
-    def _absorb(self, batch_id: int, events: DataFrame) -> None:
-        if self._unanswered.has(batch_id):
-            return
-        exposures, purchases = _each_log(events)
+    def _apply(self, batch_id: int, batch: DataFrame) -> None:
+        exposures, purchases = _each_log(batch)
         self._archive.add(batch_id, exposures, purchases.where(F.col("amount") > 0))
         before, now = self._advance_clock(batch_id, purchases)
 
@@ -130,7 +141,7 @@ class UnansweredExposures(LiveTable):
         due = just_over.where(is_over).unionByName(self._archive.touched_windows(batch_id).where(was_over))
         answered = F.col("window_count") > 0
         verdicts = self._archive.campaign(due, batch_id).measure("offer_id").where(~answered | was_over)
-        self._unanswered.upsert(batch_id, verdicts, removed=answered)
+        self.table.upsert(batch_id, verdicts, removed=answered)
 
     def _advance_clock(self, batch_id: int, purchases: DataFrame) -> tuple[Column, Column]:
         """The latest purchase time before this batch and with it."""

@@ -26,7 +26,7 @@ class HourlyRevenue(LiveTable):
     SCHEMA = "hour_start timestamp_ntz, n_purchases bigint, revenue decimal(22,2), n_refunds bigint, n_late bigint"
 
     @cached_property
-    def _hours(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/hours", self.SCHEMA, ["hour_start"])
 
     def start(self, purchases: DataFrame) -> StreamingQuery:
@@ -41,10 +41,7 @@ class HourlyRevenue(LiveTable):
             )
             .withColumn("hour_start", F.col("window.start"))
         )
-        return self._write(hours, self._hours.upsert, "update")
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
+        return self._write(hours, "update")
 
 
 class UserTotals(LiveTable):
@@ -56,7 +53,7 @@ class UserTotals(LiveTable):
     )
 
     @cached_property
-    def _users(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/users", self.SCHEMA, ["user_id"])
 
     def start(self, purchases: DataFrame) -> StreamingQuery:
@@ -71,10 +68,7 @@ class UserTotals(LiveTable):
                 F.max_by("amount", F.struct("ts", "purchase_id")).alias("last_amount"),
             )
         )
-        return self._write(users, self._users.upsert, "update")
-
-    def read(self) -> DataFrame:
-        return self._users.read()
+        return self._write(users, "update")
 
 
 class PurchaseVisits(LiveTable):
@@ -87,23 +81,19 @@ class PurchaseVisits(LiveTable):
     SCHEMA = "user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_purchases bigint, spend decimal(22,2)"
 
     @cached_property
-    def _visits(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/visits", self.SCHEMA, ["user_id", "first_ts"])
 
     def start(self, purchases: DataFrame) -> StreamingQuery:
         paid = self._without_copies(purchases.dropna(subset=["user_id", "ts", "amount"]), "purchase_id")
-        return self._write(paid.select("purchase_id", "user_id", "ts", "amount"), self._merge)
-
-    def read(self) -> DataFrame:
-        return self._visits.read()
+        return self._write(paid.select("purchase_id", "user_id", "ts", "amount"))
 
-    def _merge(self, batch_id: int, purchases: DataFrame) -> None:
-        if self._visits.has(batch_id):
-            return
+    def _apply(self, batch_id: int, batch: DataFrame) -> None:
+        purchases = checkpoint(batch)
         ts, gap = F.col("ts"), interval(VISIT_GAP)
         nearby = vicinity(purchases, ts - gap, ts + gap)
         # A visit only grows, so a filter that keeps an outdated row of it keeps the current one too.
-        stored = checkpoint(self._visits.read(lambda visits: nearby(visits, "first_ts", "last_ts")))
+        stored = checkpoint(self.table.read(lambda visits: nearby(visits, "first_ts", "last_ts")))
         single = {"first_ts": ts, "last_ts": ts, "n_purchases": F.lit(1), "spend": F.col("amount")}
         parts = stored.unionByName(purchases.withColumns(single).drop("ts", "amount"), allowMissingColumns=True)
 
@@ -119,4 +109,4 @@ class PurchaseVisits(LiveTable):
                 )
             )
 
-        self._visits.replace(batch_id, stored, by_lane(find_hot_keys("user_id", parts), visits))
+        self.table.replace(batch_id, stored, by_lane(find_hot_keys("user_id", parts), visits))

@@ -2,9 +2,11 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from perkwise.plans.sql import sql_for
 from perkwise.sources.tables import SCHEMAS
 
 
@@ -15,6 +17,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of one of the library's SQL statements."""
+    return run_sql(sql_for(name), data_dir).to_pandas()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that last-digit noise in doubles cannot reorder rows."""
     names = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
