@@ -26,7 +26,11 @@ from perkwise.sources.storage import checkpoint
 
 TRAITS = (*MEMBER_NUMBERS, "log_spend")
 # Traits are held within two deviations, so that the regression is not stretched to unusual users.
-UPLIFT_INPUTS = GENDER_FLAGS | {name: f"least(greatest(coalesce({name}_z, 0), -2), 2)" for name in TRAITS}
+_MAIN_INPUTS = GENDER_FLAGS | {name: f"least(greatest(coalesce({name}_z, 0), -2), 2)" for name in TRAITS}
+# A trait may add a share of the usual spend or a fixed amount, so its weight may vary with the spend.
+UPLIFT_INPUTS = _MAIN_INPUTS | {
+    f"{name}_by_spend": f"{sql} * {_MAIN_INPUTS['log_spend']}" for name, sql in _MAIN_INPUTS.items()
+}
 
 
 def promotion_contrasts(campaign: Campaign) -> DataFrame:

@@ -8,6 +8,7 @@ range is then covered by at most two partial pages per level, which are fetched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkwise.functions.numbers import whole_quotient
 from perkwise.scale.hot_keys import shuffle_width
 from perkwise.sources.storage import checkpoint
 
@@ -55,31 +56,29 @@ class RangeMaxima:
 
     def first_reaching(self, ranges: DataFrame, value: str) -> DataFrame:
         """``range_id`` and the first ``position`` where ``value`` is at least the range's ``target``."""
-        target, level, node = F.col("target"), F.col("level"), F.col("node")
-        piece = self._piece(value)
-        first_hit = F.col("first") + F.array_position(F.transform(piece, lambda v: v >= target), True) - 1
-        hit = F.struct(_shift_left(node, level * PAGE_BITS).alias("starts_at"), level, node)
-        hits = (
+        target, level, first = F.col("target"), F.col("level"), F.col("first")
+        # The answer lies in the earliest piece that reaches the target. A piece's start and level are
+        # packed into one number, which keeps this a hash aggregate.
+        n_levels = len(self._levels)
+        packed = _shift_left(first, level * PAGE_BITS) * n_levels + level
+        searches = (
             self._with_pages(self._cover(ranges), "inner")
-            .where(F.array_max(piece) >= target)
-            .withColumn("node", first_hit)
+            .where(F.array_max(self._piece(value)) >= target)
             .groupBy("range_id", self._key, "target")
-            .agg(F.min(hit).alias("hit"))
-            .select("range_id", self._key, "target", "hit.level", "hit.node")
+            .agg(F.min(packed).alias("earliest"))
+            .withColumn("level", (F.col("earliest") % n_levels).cast("int"))
+            .withColumn("first", _shift_right(whole_quotient(F.col("earliest"), F.lit(n_levels)), level * PAGE_BITS))
         )
-        # A hit above the lowest level stands for a whole page: open that page, one level at a time.
-        for _ in self._levels[1:]:
-            children = {
-                "level": level - 1,
-                "first": F.shiftleft(node, PAGE_BITS),
-                "last": F.shiftleft(node + 1, PAGE_BITS) - 1,
-            }
-            hits = (
-                self._with_pages(hits.withColumns(children), "left")
-                .withColumn("first", F.greatest("first", "first_node"))
-                .select("range_id", self._key, "target", "level", F.coalesce(first_hit, node).alias("node"))
+        # A hit above the lowest level stands for a whole page, which the next step opens. A search that
+        # has passed the lowest level finds no page and keeps its answer.
+        rest_of_page = F.slice(value, (first - F.col("first_node") + 1).cast("int"), 1 << PAGE_BITS)
+        hit = first + F.array_position(F.transform(rest_of_page, lambda v: v >= target), True) - 1
+        below = F.when(level > 0, F.shiftleft(hit, PAGE_BITS)).when(level == 0, hit).otherwise(first)
+        for _ in self._levels:
+            searches = self._with_pages(searches, "left").select(
+                "range_id", self._key, "target", (level - 1).alias("level"), below.alias("first")
             )
-        return hits.select("range_id", self._key, node.alias("position"))
+        return searches.select("range_id", self._key, first.alias("position"))
 
     def _cover(self, ranges: DataFrame) -> DataFrame:
         """Replace each range by its pieces: the whole nodes at its two ends, on every level."""
