@@ -8,11 +8,11 @@ range is then covered by at most two partial pages per level, which are fetched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.functions.numbers import whole_quotient
 from perkwise.scale.hot_keys import shuffle_width
 from perkwise.sources.storage import checkpoint
 
 PAGE_BITS = 7
+LEVEL_BITS = 4
 
 
 def _shift_right(value: Column, bits: Column) -> Column:
@@ -59,20 +59,20 @@ class RangeMaxima:
         target, level, first = F.col("target"), F.col("level"), F.col("first")
         # The answer lies in the earliest piece that reaches the target. A piece's start and level are
         # packed into one number, which keeps this a hash aggregate.
-        n_levels = len(self._levels)
-        packed = _shift_left(first, level * PAGE_BITS) * n_levels + level
+        packed = _shift_left(first, level * PAGE_BITS + LEVEL_BITS) + level
         searches = (
             self._with_pages(self._cover(ranges), "inner")
             .where(F.array_max(self._piece(value)) >= target)
             .groupBy("range_id", self._key, "target")
             .agg(F.min(packed).alias("earliest"))
-            .withColumn("level", (F.col("earliest") % n_levels).cast("int"))
-            .withColumn("first", _shift_right(whole_quotient(F.col("earliest"), F.lit(n_levels)), level * PAGE_BITS))
+            .withColumn("level", F.pmod("earliest", F.lit(1 << LEVEL_BITS)).cast("int"))
+            .withColumn("first", _shift_right(F.col("earliest"), level * PAGE_BITS + LEVEL_BITS))
         )
         # A hit above the lowest level stands for a whole page, which the next step opens. A search that
         # has passed the lowest level finds no page and keeps its answer.
-        rest_of_page = F.slice(value, (first - F.col("first_node") + 1).cast("int"), 1 << PAGE_BITS)
-        hit = first + F.array_position(F.transform(rest_of_page, lambda v: v >= target), True) - 1
+        start = F.greatest(first, "first_node")
+        rest_of_page = F.slice(value, (start - F.col("first_node") + 1).cast("int"), 1 << PAGE_BITS)
+        hit = start + F.array_position(F.transform(rest_of_page, lambda v: v >= target), True) - 1
         below = F.when(level > 0, F.shiftleft(hit, PAGE_BITS)).when(level == 0, hit).otherwise(first)
         for _ in self._levels:
             searches = self._with_pages(searches, "left").select(

@@ -325,7 +325,8 @@ def test_uplift_finds_a_planted_effect_despite_targeting(spark, tmp_path):
     data_dir = write_tables(tmp_path, offers=offers, members=members, exposures=exposures, purchases=purchases)
 
     found = run("offer_uplift_model", spark, data_dir).sort_values("user_id")
-    women, men = found[::2], found[1::2]
+    women, men, inactive = found[:200:2], found[1:200:2], found[200:]
+    assert list(inactive.evidence_days) == [0, 0] and not inactive.worth_rewarding.any()
     assert women.daily_uplift.mean() == pytest.approx(6, abs=0.5) and men.daily_uplift.abs().mean() < 0.5
     assert women.worth_rewarding.all() and not men.worth_rewarding.any()
 
