@@ -18,6 +18,9 @@ from perkwise.sources.tables import small_table
 
 BUYING_HABITS = ("log_frequency", "log_basket")
 
+# With fewer points than this, k-means has many poor local optima, and more starts cost little.
+FEW_POINTS = 500
+
 
 def buying_habits(purchases: DataFrame) -> DataFrame:
     """Per buyer: the count and sum of positive amounts, and the logarithms of that count and their mean."""
@@ -70,13 +73,16 @@ def fit_segmentations(
     rows: DataFrame, features: Sequence[str], sizes: Sequence[int], restarts: int = 3, seed: int = SEED
 ) -> dict[int, Segmentation]:
     """For each number of segments, the best of several k-means starts; one start can get stuck."""
-    scales = fit_scales(rows, features)
-    points = packed(_points(rows, scales).select("features"), rows.count())
+    scales, n_rows = fit_scales(rows, features), rows.count()
+    points = packed(_points(rows, scales).select("features"), n_rows)
+    seeding_passes = 2
+    if n_rows < FEW_POINTS:
+        restarts, seeding_passes = 4 * restarts, max(sizes, default=seeding_passes)
 
     def fit(start: tuple[int, int]) -> Segmentation:
         k, attempt = start
-        learner = KMeans(k=k, seed=seed + attempt, maxIter=200, tol=2e-3, predictionCol="segment")
-        return Segmentation(scales, learner.fit(points))
+        learner = KMeans(k=k, seed=seed + attempt, initSteps=seeding_passes, maxIter=200, tol=2e-3)
+        return Segmentation(scales, learner.setPredictionCol("segment").fit(points))
 
     fits = map_concurrently(rows.sparkSession, fit, product(sizes, range(restarts)))
     return {k: min((fit for fit in fits if fit.model.getK() == k), key=lambda fit: fit.inertia) for k in sizes}

@@ -33,9 +33,13 @@ class BatchLog:
         markers = map(_COMPLETE_BATCH.fullmatch, find(self._spark, f"{self._path}/batch=*/write=*/_SUCCESS"))
         return dict(sorted((int(marker["id"]), marker["folder"]) for marker in markers))
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch is complete."""
+        return bool(find(self._spark, f"{self._path}/batch={batch_id}/write=*/_SUCCESS"))
+
     def append(self, batch_id: int, rows: DataFrame, label: str = "rows") -> None:
         """Store the rows as this batch, unless it is already stored."""
-        if batch_id in self.batches():
+        if self.has(batch_id):
             return
         folder = f"{self._path}/batch={batch_id}/write={label}-{uuid.uuid4().hex}"
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema.fields[:-1]])
@@ -71,7 +75,7 @@ class KeyedTable:
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
-        return batch_id in self._log.batches()
+        return self._log.has(batch_id)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may keep just some keys, before the changes are shuffled."""
