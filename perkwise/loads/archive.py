@@ -1,6 +1,6 @@
 """The windows and purchases seen so far, for jobs that revise earlier results as events arrive."""
 
-from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from perkwise.operators.windows import attach_terms
 from perkwise.scale.hot_keys import is_broadcastable
 from perkwise.session import map_concurrently
 from perkwise.sources.batch_tables import BatchLog
+from perkwise.sources.storage import checkpoint
 
 WINDOW_SCHEMA = (
     "exposure_id bigint, user_id bigint, offer_id string, offer_type string, reward bigint, "
@@ -19,24 +20,24 @@ WINDOW_SCHEMA = (
 PURCHASE_SCHEMA = "purchase_id bigint, user_id bigint, ts timestamp_ntz, amount decimal(12,2)"
 
 
-def vicinity(batch: DataFrame, first: Column | str, last: Column | str) -> Callable[..., DataFrame]:
-    """A filter ``(stored, first, last)`` for the stored rows whose time span may meet one of the batch.
+class Vicinity:
+    """The stretch of time and the users that a batch of rows concerns."""
 
-    Its time bounds reach the file scan, which skips the history that the batch cannot touch. When a
-    small batch meets a large history, the rows are also narrowed to the batch's users. The filter
-    may keep more rows than needed, but never fewer.
-    """
-    # The bounds travel as text, since a window may end later than Python's calendar does.
-    bounds = batch.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()
-    since, until = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+    def __init__(self, batch: DataFrame, first: Column | str, last: Column | str):
+        # The bounds travel as text, since a window may end later than Python's calendar does.
+        bounds = batch.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()
+        self._since, self._until = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        self._users = batch.select("user_id")
 
-    def nearby(stored: DataFrame, stored_first: str, stored_last: str) -> DataFrame:
-        users = batch.select("user_id")
-        if not is_broadcastable(stored) and is_broadcastable(users):
-            stored = stored.join(F.broadcast(users), "user_id", "semi")
-        return stored.where((F.col(stored_last) >= since) & (F.col(stored_first) <= until))
+    def rows(self, stored: DataFrame, first: str, last: str) -> DataFrame:
+        """The stored rows whose time span may meet one in the batch: maybe more, but never fewer.
 
-    return nearby
+        The time bounds reach the file scan, which skips the history that the batch cannot touch.
+        When a small batch meets a large history, the rows are also narrowed to the batch's users.
+        """
+        if not is_broadcastable(stored) and is_broadcastable(self._users):
+            stored = stored.join(F.broadcast(self._users), "user_id", "semi").select(*stored.columns)
+        return stored.where((F.col(last) >= self._since) & (F.col(first) <= self._until))
 
 
 class ActivityArchive:
@@ -44,10 +45,14 @@ class ActivityArchive:
 
     def __init__(self, offers: DataFrame, folder: str):
         self._spark = offers.sparkSession
-        self._catalog = usable_offers(offers)
+        self._offers = offers
         self.windows = BatchLog(self._spark, f"{folder}/windows", WINDOW_SCHEMA)
         self.purchases = BatchLog(self._spark, f"{folder}/purchases", PURCHASE_SCHEMA)
 
+    @cached_property
+    def _catalog(self) -> DataFrame:
+        return checkpoint(usable_offers(self._offers).drop("channels"))
+
     def add(self, batch_id: int, exposures: DataFrame, purchases: DataFrame) -> None:
         """Store one batch of both logs."""
         batch = {
@@ -58,11 +63,11 @@ class ActivityArchive:
 
     def touched_windows(self, batch_id: int) -> DataFrame:
         """The batch's own windows, and the earlier ones that may hold one of its purchases."""
-        nearby = vicinity(self.purchases.read(batch_id, batch_id), "ts", "ts")
-        earlier = nearby(self.windows.read(last=batch_id - 1), "start_ts", "end_ts")
+        nearby = Vicinity(self.purchases.read(batch_id, batch_id), "ts", "ts")
+        earlier = nearby.rows(self.windows.read(last=batch_id - 1), "start_ts", "end_ts")
         return self.windows.read(batch_id, batch_id).unionByName(earlier)
 
-    def campaign(self, windows: DataFrame, batch_id: int) -> Campaign:
-        """The windows with all purchases up to this batch that may lie in them."""
-        nearby = vicinity(windows, "start_ts", "end_ts")
-        return Campaign.from_windows(windows, nearby(self.purchases.read(last=batch_id), "ts", "ts"))
+    def campaign(self, windows: DataFrame, batch_id: int, nearby: Vicinity | None = None) -> Campaign:
+        """The windows with all purchases up to this batch that lie in their vicinity."""
+        nearby = nearby or Vicinity(windows, "start_ts", "end_ts")
+        return Campaign.from_windows(windows, nearby.rows(self.purchases.read(last=batch_id), "ts", "ts"))

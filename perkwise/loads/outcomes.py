@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import sum_or_zero
-from perkwise.loads.archive import ActivityArchive
+from perkwise.loads.archive import ActivityArchive, Vicinity
 from perkwise.loads.periods import Period, arrival_periods
 from perkwise.operators.campaign import offer_outcomes
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
@@ -34,10 +34,10 @@ class OutcomeStore:
         self._archive.add(batch_id, exposures, purchases)
         windows = self._archive.touched_windows(batch_id)
         result = F.struct("window_spend", "completed_ts", "completed_by")
-        earliest_end = windows.agg(F.min("end_ts")).scalar()
-        stored = self.outcomes.read(lambda rows: rows.where(F.col("end_ts") >= earliest_end))
+        nearby = Vicinity(windows, "start_ts", "end_ts")
+        stored = self.outcomes.read(lambda rows: nearby.rows(rows, "end_ts", "end_ts"))
         changed = (
-            offer_outcomes(self._archive.campaign(windows, batch_id))
+            offer_outcomes(self._archive.campaign(windows, batch_id, nearby))
             .join(stored.select("exposure_id", result.alias("earlier")), "exposure_id", "left")
             .where(~result.eqNullSafe(F.col("earlier")))
         )

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from itertools import product
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -34,35 +35,39 @@ def buying_habits(purchases: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The scales of the features and the segment centres on those scales."""
+    """The scales of the features, and the segment centres on those scales."""
 
     scales: Sequence[Scale]
-    model: KMeansModel
-
-    @property
-    def inertia(self) -> float:
-        """The summed squared distance of the training rows to their centres."""
-        return self.model.summary.trainingCost
+    centres: Sequence[Sequence[float]]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's nearest centre as ``segment``."""
-        return self.model.transform(_points(rows, self.scales)).select(*rows.columns, "segment")
+        point = [scale.z_score() for scale in self.scales]
+        distances = F.array(*(sum((z - c) ** 2 for z, c in zip(point, centre)) for centre in self.centres))
+        return rows.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
     def silhouette(self, rows: DataFrame) -> float:
         """How well the segments stand apart, from -1 to 1, by squared distances."""
-        return ClusteringEvaluator(predictionCol="segment").evaluate(self.model.transform(_points(rows, self.scales)))
+        return ClusteringEvaluator(predictionCol="segment").evaluate(_points(self.assign(rows), self.scales))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the table ``scales`` and the MLlib model ``centres``."""
-        scales = small_table(spark, map(astuple, self.scales), "feature string, mean double, deviation double")
-        scales.write.parquet(f"{folder}/scales")
-        self.model.save(f"{folder}/centres")
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per feature: its scale, and its value at each segment's centre."""
+        axes = [(*astuple(scale), list(values)) for scale, values in zip(self.scales, zip(*self.centres))]
+        schema = "feature string, mean double, deviation double, centres array<double>"
+        small_table(spark, axes, schema).write.parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Segmentation":
+    def load(cls, spark: SparkSession, path: str) -> "Segmentation":
         """Read what ``save`` wrote."""
-        scales = [Scale(*row) for row in spark.read.parquet(f"{folder}/scales").collect()]
-        return cls(scales, KMeansModel.load(f"{folder}/centres"))
+        axes = spark.read.parquet(path).collect()
+        return cls([Scale(*axis[:3]) for axis in axes], list(zip(*(axis.centres for axis in axes))))
+
+
+class Fit(NamedTuple):
+    """A segmentation and the summed squared distance of its training rows to their centres."""
+
+    segmentation: Segmentation
+    inertia: float
 
 
 def _points(rows: DataFrame, scales: Sequence[Scale]) -> DataFrame:
@@ -71,30 +76,36 @@ def _points(rows: DataFrame, scales: Sequence[Scale]) -> DataFrame:
 
 def fit_segmentations(
     rows: DataFrame, features: Sequence[str], sizes: Sequence[int], restarts: int = 3, seed: int = SEED
-) -> dict[int, Segmentation]:
-    """For each number of segments, the best of several k-means starts; one start can get stuck."""
+) -> dict[int, Fit]:
+    """For each number of segments, the best of several k-means starts, since one start can get stuck.
+
+    Segments are numbered by their first feature, from low to high.
+    """
     scales, n_rows = fit_scales(rows, features), rows.count()
+    if not any(scale.deviation for scale in scales):
+        return dict.fromkeys(sizes, Fit(Segmentation(scales, [[0.0] * len(scales)]), inertia=0.0))
     points = packed(_points(rows, scales).select("features"), n_rows)
-    seeding_passes = 2
-    if n_rows < FEW_POINTS:
-        restarts, seeding_passes = 4 * restarts, max(sizes, default=seeding_passes)
+    is_few = n_rows < FEW_POINTS
 
-    def fit(start: tuple[int, int]) -> Segmentation:
+    def fit(start: tuple[int, int]) -> Fit:
         k, attempt = start
-        learner = KMeans(k=k, seed=seed + attempt, initSteps=seeding_passes, maxIter=200, tol=2e-3)
-        return Segmentation(scales, learner.setPredictionCol("segment").fit(points))
+        model = KMeans(k=k, seed=seed + attempt, initSteps=k if is_few else 2, maxIter=200, tol=2e-3).fit(points)
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        return Fit(Segmentation(scales, centres), model.summary.trainingCost)
 
-    fits = map_concurrently(rows.sparkSession, fit, product(sizes, range(restarts)))
-    return {k: min((fit for fit in fits if fit.model.getK() == k), key=lambda fit: fit.inertia) for k in sizes}
+    starts = list(product(sizes, range(4 * restarts if is_few else restarts)))
+    best: dict[int, Fit] = {}
+    for (k, _), result in zip(starts, map_concurrently(rows.sparkSession, fit, starts)):
+        if k not in best or result.inertia < best[k].inertia:
+            best[k] = result
+    return best
 
 
 def segment_users(
     rows: DataFrame, features: Sequence[str], k: int, seed: int = SEED, save_to: str | None = None
 ) -> DataFrame:
-    """Add a k-means ``segment`` from 0 to ``k - 1`` to each row of a per-user table."""
-    if rows.isEmpty():
-        return rows.withColumn("segment", F.lit(0))
-    segmentation = fit_segmentations(rows, features, [k], seed=seed)[k]
+    """Add a k-means ``segment`` from 0 to ``k - 1`` to each row of a per-user table without gaps."""
+    segmentation = fit_segmentations(rows, features, [k], seed=seed)[k].segmentation
     if save_to is not None:
         segmentation.save(rows.sparkSession, save_to)
     return segmentation.assign(rows)
@@ -107,7 +118,8 @@ def compare_segment_counts(rows: DataFrame, features: Sequence[str], sizes: Sequ
     """
     n_users, n_points = rows.agg(F.count("*"), F.count_distinct(*features)).first()
     fits = fit_segmentations(rows, features, sorted(k for k in sizes if k <= n_points), restarts=2)
-    silhouettes = dict(zip(fits, map_concurrently(rows.sparkSession, lambda k: fits[k].silhouette(rows), fits)))
+    scores = map_concurrently(rows.sparkSession, lambda fit: fit.segmentation.silhouette(rows), fits.values())
+    silhouettes = dict(zip(fits, scores))
     best = max(silhouettes, key=silhouettes.get, default=None)
     return small_table(
         rows.sparkSession,

@@ -15,7 +15,6 @@ from perkwise.functions.clock import interval, within_calendar
 from perkwise.functions.numbers import from_cents, sum_or_zero, to_cents, whole_quotient
 from perkwise.functions.terms import holds
 from perkwise.operators.campaign import WINDOW_COLUMNS, Campaign
-from perkwise.scale.hot_keys import lookup
 from perkwise.scale.lanes import Lane, by_lane
 from perkwise.scale.range_maxima import RangeMaxima
 from perkwise.scale.running import max_before, sum_so_far
@@ -90,8 +89,7 @@ def _last_touch_by_search(lane: Lane, windows: DataFrame, purchases: DataFrame)
         F.lit(-1).cast("bigint").alias("last"),
         (F.col("ts") + interval("1 microsecond")).alias("target"),
     )
-    found = checkpoint(RangeMaxima(starts, "user_id", "end_ts").first_reaching(ranges, "end_ts"))
-    credited = lookup(found, starts, ["user_id", "position"], "inner", scatter_by="range_id")
+    credited = RangeMaxima(starts, ranges, "user_id", "end_ts").first_reaching("end_ts")
     credited = credited.select(F.col("range_id").alias("purchase_id"), "exposure_id", "offer_id")
     return bought.select("purchase_id", "amount", "open_windows").join(credited, "purchase_id", "left")
 

@@ -26,7 +26,7 @@ def offer_audience_overlap(exposures: DataFrame, k: int = 5, wide_above: int = W
     """
     seen = checkpoint(exposures.select("user_id", "offer_id").dropna().distinct())
     sizes = seen.groupBy("offer_id").agg(F.count("*").alias("audience"))
-    wide = HotKeys.of(seen.groupBy("user_id").count().where(F.col("count") > wide_above).select("user_id"))
+    wide = HotKeys.of(seen.groupBy("user_id").count().where(F.col("count") > wide_above))
     # From here on an offer carries its audience size, which spares joining it to every pair.
     seen = lookup(seen, sizes, ["offer_id"], "inner", scatter_by="user_id")
 

@@ -22,8 +22,8 @@ QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.50"), "q3": Decimal("0.
 
 # Approximate quartiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 5_000
-# Distinct-count sketches have 2 ** SKETCH_BITS registers, for a standard error of about 0.4%.
-SKETCH_BITS = 16
+# Distinct-count sketches have 2 ** SKETCH_BITS registers, for a standard error of about 0.8%.
+SKETCH_BITS = 14
 
 
 def cumulative_counts(

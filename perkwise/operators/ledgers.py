@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import sum_or_zero
-from perkwise.scale.hot_keys import shuffle_width
+from perkwise.scale.hot_keys import lookup
 from perkwise.scale.range_maxima import RangeMaxima
 from perkwise.scale.running import Measure, running, sum_so_far
 from perkwise.sources.storage import checkpoint
 
-BLOCK_BITS = 8
+# Pairs are fetched in runs of 32 purchases, so that a window reads at most two runs too many.
+RUN_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -39,18 +40,20 @@ class JoinedLedger:
 
     def pairs(self) -> DataFrame:
         """One row per window and purchase inside it."""
-        return self._join(F.col("start_ts"), "inner")
+        return self._join(self.windows, "start_ts", "inner")
 
     def measure(self, lookbacks: Mapping[str, Column]) -> DataFrame:
         """The windows with the measures listed at the top of this module."""
         ts, start, cents = F.col("ts"), F.col("start_ts"), F.col("cents")
         spans = {"window": F.when(ts >= start, cents)}
-        spans |= {name: F.when((ts >= since) & (ts < start), cents) for name, since in lookbacks.items()}
+        spans |= {name: F.when((ts >= F.col(name)) & (ts < start), cents) for name in lookbacks}
+        # The instants become columns first, or they would be worked out again for every comparison.
+        instants = {**lookbacks, "earliest": F.least(start, "end_ts", *lookbacks.values())}
         in_order = Window.partitionBy("user_id", "exposure_id").orderBy("ts", "purchase_id")
         so_far = F.sum(spans["window"]).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         reached = F.col("so_far") >= F.col("target")
         return (
-            self._join(F.least(start, *lookbacks.values()) if lookbacks else start, "left")
+            self._join(self.windows.withColumns(instants), "earliest", "left")
             .withColumn("so_far", so_far)
             .groupBy(*self.windows.columns)
             .agg(
@@ -63,11 +66,11 @@ class JoinedLedger:
             )
         )
 
-    def _join(self, since: Column, how: str) -> DataFrame:
+    def _join(self, windows: DataFrame, since: str, how: str) -> DataFrame:
         purchases = self.purchases.withColumnRenamed("user_id", "buyer_id").hint("merge")
-        in_span = (F.col("ts") >= since) & (F.col("ts") < F.col("end_ts"))
+        in_span = (F.col("ts") >= F.col(since)) & (F.col("ts") < F.col("end_ts"))
         same_user = F.col("user_id") == F.col("buyer_id")
-        return self.windows.join(purchases, same_user & in_span, how).drop("buyer_id")
+        return windows.join(purchases, same_user & in_span, how).drop("buyer_id")
 
 
 @dataclass(frozen=True)
@@ -78,37 +81,33 @@ class IndexedLedger:
     purchases: DataFrame
 
     def pairs(self) -> DataFrame:
-        """One row per window and purchase inside it, joined block by block of positions."""
-        numbered, edges = self._locate({})
+        """One row per window and purchase inside it."""
+        numbered, located = self._locate({})
         first, last = F.col("start.position") + 1, F.col("end.position")
-        blocks = F.sequence(F.shiftright(first, BLOCK_BITS), F.shiftright(last, BLOCK_BITS))
-        wanted = self.windows.join(edges.where(first <= last), "exposure_id")
-        # The output can dwarf the input, so the width is fixed rather than sized by the input.
+        runs = F.explode(F.sequence(F.shiftright(first, RUN_BITS), F.shiftright(last, RUN_BITS)))
+        wanted = located.where(first <= last).withColumn("run", runs)
+        offered = numbered.withColumn("run", F.shiftright("position", RUN_BITS))
         return (
-            wanted.withColumn("block", F.explode(blocks))
-            .repartition(shuffle_width(edges.sparkSession), "user_id", "block")
-            .join(numbered.withColumn("block", F.shiftright("position", BLOCK_BITS)), ["user_id", "block"])
+            lookup(wanted, offered, ["user_id", "run"], "inner", scatter_by="exposure_id")
             .where(F.col("position").between(first, last))
-            .drop("start", "end", "block", "position")
+            .drop("start", "end", "run", "position")
         )
 
     def measure(self, lookbacks: Mapping[str, Column]) -> DataFrame:
         """The windows with the measures listed at the top of this module."""
-        numbered, edges = self._locate(lookbacks, balance=sum_so_far("cents"))
-        located = checkpoint(self.windows.join(edges, "exposure_id"))
+        numbered, located = self._locate(lookbacks, balance=sum_so_far("cents"))
+        located = checkpoint(located).withColumn("range_id", F.col("exposure_id"))
         ranges = located.select(
-            F.col("exposure_id").alias("range_id"),
-            "user_id",
+            *("range_id", "user_id"),
             (F.col("start.position") + 1).alias("first"),
             F.col("end.position").alias("last"),
             F.try_add("start.balance", "target").alias("target"),
         )
-        maxima = RangeMaxima(numbered, "user_id", "balance", "cents")
+        maxima = RangeMaxima(numbered, ranges, "user_id", "balance", "cents")
         # Grouping tells Spark that there is one row per window, so it can drop the join if unused.
         reached = (
-            maxima.first_reaching(ranges, "balance")
-            .join(numbered, ["user_id", "position"])
-            .groupBy(F.col("range_id").alias("exposure_id"))
+            maxima.first_reaching("balance")
+            .groupBy("range_id")
             .agg(F.min("ts").alias("reached_ts"), F.min("purchase_id").alias("reached_by"))
         )
         spans = {"window": ("start", "end")} | {name: (name, "start") for name in lookbacks}
@@ -118,39 +117,42 @@ class IndexedLedger:
             for field, suffix in (("position", "count"), ("balance", "cents"))
         ]
         return (
-            located.join(maxima.greatest(ranges, "balance").toDF("exposure_id", "peak"), "exposure_id", "left")
-            .join(maxima.greatest(ranges, "cents").toDF("exposure_id", "largest_cents"), "exposure_id", "left")
-            .join(reached, "exposure_id", "left")
+            located.join(maxima.greatest("balance").toDF("range_id", "peak_balance"), "range_id", "left")
+            .join(maxima.greatest("cents").toDF("range_id", "largest_cents"), "range_id", "left")
+            .join(reached, "range_id", "left")
             .select(
                 *self.windows.columns,
                 *differences,
-                (F.col("peak") - F.col("start.balance")).alias("peak_cents"),
+                (F.col("peak_balance") - F.col("start.balance")).alias("peak_cents"),
                 *("largest_cents", "reached_ts", "reached_by"),
             )
         )
 
     def _locate(self, lookbacks: Mapping[str, Column], **totals: Measure) -> tuple[DataFrame, DataFrame]:
-        """Sort the windows' instants in among the purchases and take running totals over both.
+        """Sort a mark for each instant of each window in among the purchases, and take running totals.
 
-        Returns the purchases with their ``position`` (from 1) and ``totals``, and one row per window
-        with a struct of the same figures as they stood just before each of its instants.
+        Returns the purchases with their ``position`` (from 1) and ``totals``, and the windows with one
+        struct per instant that holds the same figures as they stood just before it.
         """
         instants = {"start": F.col("start_ts"), "end": F.col("end_ts"), **lookbacks}
-        marks = self.windows.select(
-            "user_id", "exposure_id", F.posexplode(F.array(*instants.values())).alias("mark", "ts")
+        mark = F.col("mark")
+        marks = self.windows.select("*", F.posexplode(F.array(*instants.values())).alias("mark", "ts")).select(
+            *("user_id", "exposure_id", "mark", "ts"),
+            F.when(mark == 0, F.struct(*self.windows.columns)).alias("window"),
         )
-        is_purchase = F.col("purchase_id").isNotNull()
-        totals["position"] = sum_so_far(is_purchase.cast("int"))
+        totals["position"] = sum_so_far(mark.isNull().cast("int"))
         # A mark has no purchase id, and so sorts before the purchases of the same instant.
         timeline = self.purchases.unionByName(marks, allowMissingColumns=True)
         timeline = checkpoint(running(timeline, ["user_id"], ["ts", "purchase_id", "exposure_id"], **totals))
 
-        def figures_at(mark: int) -> Column:
-            return F.struct(*(F.max(F.when(F.col("mark") == mark, F.col(n))).alias(n) for n in totals))
-
-        edges = (
-            timeline.where(~is_purchase)
+        figures = [
+            F.struct(*(F.max(F.when(mark == number, F.col(total))).alias(total) for total in totals)).alias(name)
+            for number, name in enumerate(instants)
+        ]
+        located = (
+            timeline.where(mark.isNotNull())
             .groupBy("exposure_id")
-            .agg(*(figures_at(mark).alias(name) for mark, name in enumerate(instants)))
+            .agg(F.first("window", ignorenulls=True).alias("window"), *figures)
+            .select("window.*", *instants)
         )
-        return timeline.where(is_purchase).drop("exposure_id", "mark"), edges
+        return timeline.where(mark.isNull()).select(*self.purchases.columns, *totals), located

@@ -13,7 +13,7 @@ from perkwise.operators.distributions import SKETCH_BITS
 
 
 def daily_reach_sketches(exposures: DataFrame) -> DataFrame:
-    """One sketch of the users reached per ``shown_day`` and channel, of at most about 64 KB."""
+    """One sketch of the users reached per ``shown_day`` and channel, of at most about 16 KB."""
     return (
         exposures.dropna(subset=["user_id", "start_ts"])
         .groupBy(day_of("start_ts").alias("shown_day"), "channel")

@@ -178,7 +178,7 @@ def segment_users(spark: SparkSession, data_dir: str, output: str | None = None,
     """Segment buyers by how often and how much they buy; save the segments, scales and centres."""
     folder = output_folder(spark, output, "segments")
     buyers = checkpoint(segments.buying_habits(Tables(spark, data_dir).purchases))
-    segmented = segments.segment_users(buyers, segments.BUYING_HABITS, k, save_to=folder)
+    segmented = segments.segment_users(buyers, segments.BUYING_HABITS, k, save_to=f"{folder}/model")
     return _stored(segmented.drop(*segments.BUYING_HABITS), f"{folder}/segments")
 
 

@@ -4,10 +4,10 @@ Key sizes are estimated from a sample. The estimate only chooses how a key's row
 every row is processed either way, and the result is the same.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.sources.storage import checkpoint
@@ -18,11 +18,14 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Comparing two rows inside a join costs about a hundredth of shuffling and sorting one.
 PAIRS_PER_ROW = 100
 SAMPLED_ROWS_PER_HOT_KEY = 2_000
-MAX_LISTED_KEYS = 4_096
-SALTS_PER_TASK = 2
+# A key that is barely hot is cut into this many parts, and larger keys into proportionally more.
+SALTS_PER_HOT_KEY = 8
+
+MAX_LISTED_KEYS = 256
+MAX_BROADCAST_KEYS = 1_000_000
 
-IS_HOT = "_is_hot"
 SALT = "_salt"
+_N_SALTS = "_n_salts"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -43,41 +46,49 @@ def is_broadcastable(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of one column: a short list, or a stored table when they are many."""
+    """The hot values of one column, each with the number of parts to cut it into.
+
+    A few are ``listed`` as literals, so that filters on them reach the file scan. More are kept in a
+    ``table``, which is broadcast only if its counted size allows.
+    """
 
     column: str
-    listed: tuple = ()
+    listed: Mapping[object, int] = field(default_factory=dict)
     table: DataFrame | None = None
 
     @classmethod
-    def of(cls, keys: DataFrame) -> "HotKeys":
-        """Freeze a one-column frame of distinct keys, so that all its users see the same set."""
-        (column,) = keys.columns
+    def of(cls, sizes: DataFrame) -> "HotKeys":
+        """Freeze a frame of distinct keys and their row counts, so that all its users see the same set."""
+        spark, (column, n_rows) = sizes.sparkSession, sizes.columns
+        n_salts = F.ceil(F.col(n_rows) * SALTS_PER_HOT_KEY / hot_key_rows(spark))
+        keys = sizes.select(column, F.least(n_salts, F.lit(4 * shuffle_width(spark))).cast("int").alias(_N_SALTS))
         first = keys.take(MAX_LISTED_KEYS + 1)
-        if len(first) > MAX_LISTED_KEYS:
-            return cls(column, table=checkpoint(keys))
-        return cls(column, tuple(sorted(key for (key,) in first)))
+        if len(first) <= MAX_LISTED_KEYS:
+            return cls(column, dict(sorted(first)))
+        table = checkpoint(keys)
+        return cls(column, table=F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table)
 
     def __bool__(self) -> bool:
         return bool(self.listed) or self.table is not None
 
-    def flag(self, rows: DataFrame) -> DataFrame:
-        """Add the boolean column ``IS_HOT``, which is false for a null key."""
-        if self.table is None:
-            flagged = rows.withColumn(IS_HOT, F.col(self.column).isin(list(self.listed)))
-        else:
-            flagged = rows.join(self.table.withColumn(IS_HOT, F.lit(True)), self.column, "left")
-        return flagged.select(*rows.columns, (F.col(IS_HOT).isNotNull() & F.col(IS_HOT)).alias(IS_HOT))
+    def select(self, rows: DataFrame, hot: bool) -> DataFrame:
+        """The rows with a hot key, or else those with any other non-null key."""
+        key = F.col(self.column)
+        rows = rows.where(key.isNotNull())
+        if self.table is not None:
+            return rows.join(self.table, self.column, "semi" if hot else "anti").select(*rows.columns)
+        is_listed = key.isin(list(self.listed))
+        return rows.where(is_listed if hot else ~is_listed)
 
     def scattered(self, facts: DataFrame, scatter_by: str) -> DataFrame:
         """Add ``SALT``, which spreads the rows of a hot key by a hash of ``scatter_by`` and is else 0."""
-        salt = F.pmod(F.hash(scatter_by), self._n_salts(facts))
-        return self.flag(facts).select(*facts.columns, salt.alias(SALT))
+        salt = F.pmod(F.hash(scatter_by), F.col(_N_SALTS))
+        return self._with_salt_counts(facts).select(*facts.columns, salt.alias(SALT))
 
     def copied(self, other: DataFrame) -> DataFrame:
         """Add ``SALT``, repeating each row of a hot key for every value that ``scattered`` gives."""
-        salts = F.explode(F.sequence(F.lit(0), self._n_salts(other) - 1))
-        return self.flag(other).select(*other.columns, salts.alias(SALT))
+        salts = F.explode(F.sequence(F.lit(0), F.col(_N_SALTS) - 1))
+        return self._with_salt_counts(other).select(*other.columns, salts.alias(SALT))
 
     def salted_join(
         self, facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, scatter_by: str
@@ -90,9 +101,13 @@ class HotKeys:
             return facts.join(other, list(on), how)
         return self.scattered(facts, scatter_by).join(self.copied(other), [*on, SALT], how).drop(SALT)
 
-    @staticmethod
-    def _n_salts(rows: DataFrame) -> Column:
-        return F.when(F.col(IS_HOT), SALTS_PER_TASK * shuffle_width(rows.sparkSession)).otherwise(1)
+    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        if self.table is not None:
+            return rows.join(self.table, self.column, "left").fillna(1, _N_SALTS)
+        if not self.listed:
+            return rows.withColumn(_N_SALTS, F.lit(1))
+        counts = F.map_from_arrays(F.lit(list(self.listed)), F.lit(list(self.listed.values())))
+        return rows.withColumn(_N_SALTS, F.coalesce(F.try_element_at(counts, F.col(self.column)), F.lit(1)))
 
 
 def find_hot_keys(column: str, rows: DataFrame, partners: DataFrame | None = None) -> HotKeys:
@@ -106,18 +121,15 @@ def find_hot_keys(column: str, rows: DataFrame, partners: DataFrame | None = Non
     sides = rows.select(column, F.lit(False).alias("partner"))
     if partners is not None:
         sides = sides.union(partners.select(column, F.lit(True)))
-    sizes = (
+    n_pairs = (F.count_if("partner") / fraction) * (F.count_if(~F.col("partner")) / fraction)
+    return HotKeys.of(
         sides.where(F.col(column).isNotNull())
         .sample(fraction, seed=0)
         .groupBy(column)
-        .agg(
-            (F.count_if(~F.col("partner")) / fraction).alias("n_rows"),
-            (F.count_if("partner") / fraction).alias("n_partners"),
-        )
+        .agg((F.count("*") / fraction).alias("n_rows"), n_pairs.alias("n_pairs"))
+        .where((F.col("n_rows") > limit) | (F.col("n_pairs") > limit * PAIRS_PER_ROW))
+        .drop("n_pairs")
     )
-    n_rows, n_partners = F.col("n_rows"), F.col("n_partners")
-    too_large = (n_rows + n_partners > limit) | (n_rows * n_partners > limit * PAIRS_PER_ROW)
-    return HotKeys.of(sizes.where(too_large).select(column))
 
 
 def lookup(

@@ -8,9 +8,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from perkwise.scale.hot_keys import IS_HOT, HotKeys
+from perkwise.scale.hot_keys import HotKeys
 from perkwise.scale.running import Measure, running, running_in_place
 
 
@@ -23,10 +22,7 @@ class Lane:
 
     def rows(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key is in this lane."""
-        table = table.where(F.col(self.keys.column).isNotNull())
-        if not self.keys:
-            return table
-        return self.keys.flag(table).where(F.col(IS_HOT) == self.is_hot).drop(IS_HOT)
+        return self.keys.select(table, self.is_hot)
 
     def distinct_rows(self, table: DataFrame) -> DataFrame:
         """Like ``rows``, with copies removed."""

@@ -1,17 +1,17 @@
 """Answer many "greatest value" and "first value to reach" questions about long sequences.
 
 Joining each range to all the values inside it is quadratic when a key has many of both. Instead the
-values are packed into pages of fixed size, the pages' maxima into further pages, and so on. Any
-range is then covered by at most two partial pages per level, which are fetched by an equi-join.
+values are grouped into blocks of 128, the blocks' maxima into further blocks, and so on. Any range is
+then covered by at most two pieces of a block per level, and the pieces are fetched by an equi-join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.scale.hot_keys import shuffle_width
+from perkwise.scale.hot_keys import find_hot_keys
 from perkwise.sources.storage import checkpoint
 
-PAGE_BITS = 7
+BLOCK_BITS = 7
 LEVEL_BITS = 4
 
 
@@ -24,69 +24,78 @@ def _shift_left(value: Column, bits: Column) -> Column:
 
 
 class RangeMaxima:
-    """Paged maxima of the columns ``values``, over rows numbered without gaps by ``position`` per key.
+    """Maxima of the columns ``values`` over ranges of ``rows``.
 
-    Questions are asked with a frame of ``range_id``, the key, and the inclusive positions ``first``
-    and ``last``. An empty range gets no answer.
+    Each key's rows are numbered without gaps by ``position``. ``ranges`` has a ``range_id``, the key,
+    and the inclusive positions ``first`` and ``last``. An empty range gets no answer. Both frames are
+    read several times, so they should be checkpointed.
     """
 
-    def __init__(self, rows: DataFrame, key: str, *values: str):
-        self._key = key
-        self._width = shuffle_width(rows.sparkSession)
-        longest = rows.agg(F.max(F.abs("position"))).first()[0] or 1
-        self._levels = range(-(-longest.bit_length() // PAGE_BITS))
+    def __init__(self, rows: DataFrame, ranges: DataFrame, key: str, *values: str):
+        self._rows, self._key = rows, key
+        furthest = rows.agg(F.max(F.abs("position"))).first()[0] or 1
+        self._levels = range(-(-furthest.bit_length() // BLOCK_BITS))
+        self._blocks = checkpoint(self._build_blocks(values))
+        self._pieces = self._cover(ranges)
+        # Most long ranges want the same few upper blocks, and ranges can start together.
+        self._hot = find_hot_keys("block_hash", self._addressed(self._pieces, "first"))
 
-        nodes = (
-            rows.withColumn("level", F.explode(F.lit(list(self._levels))))
-            .groupBy(key, "level", _shift_right(F.col("position"), F.col("level") * PAGE_BITS).alias("node"))
-            .agg(*(F.max(name).alias(name) for name in values))
-        )
-        pages = nodes.groupBy(key, "level", F.shiftright("node", PAGE_BITS).alias("page")).agg(
-            F.min("node").alias("first_node"),
-            F.sort_array(F.collect_list(F.struct("node", *values))).alias("nodes"),
-        )
-        self._pages = checkpoint(
-            pages.withColumns({name: F.col("nodes")[name] for name in values}).drop("nodes")
-        )
-
-    def greatest(self, ranges: DataFrame, value: str) -> DataFrame:
+    def greatest(self, value: str) -> DataFrame:
         """``range_id`` and, as ``greatest``, the maximum of ``value`` within the range."""
-        pieces = self._with_pages(self._cover(ranges), "inner")
-        return pieces.groupBy("range_id").agg(F.max(F.array_max(self._piece(value))).alias("greatest"))
+        pieces = self._with_blocks(self._pieces, "inner")
+        return pieces.groupBy("range_id").agg(F.max(self._piece_maximum(value)).alias("greatest"))
 
-    def first_reaching(self, ranges: DataFrame, value: str) -> DataFrame:
-        """``range_id`` and the first ``position`` where ``value`` is at least the range's ``target``."""
+    def first_reaching(self, value: str) -> DataFrame:
+        """``range_id`` with the first row of the range whose ``value`` is at least the range's ``target``."""
         target, level, first = F.col("target"), F.col("level"), F.col("first")
         # The answer lies in the earliest piece that reaches the target. A piece's start and level are
         # packed into one number, which keeps this a hash aggregate.
-        packed = _shift_left(first, level * PAGE_BITS + LEVEL_BITS) + level
+        packing = level * BLOCK_BITS + LEVEL_BITS
         searches = (
-            self._with_pages(self._cover(ranges), "inner")
-            .where(F.array_max(self._piece(value)) >= target)
+            self._with_blocks(self._pieces, "inner")
+            .where(self._piece_maximum(value) >= target)
             .groupBy("range_id", self._key, "target")
-            .agg(F.min(packed).alias("earliest"))
+            .agg(F.min(_shift_left(first, packing) + level).alias("earliest"))
             .withColumn("level", F.pmod("earliest", F.lit(1 << LEVEL_BITS)).cast("int"))
-            .withColumn("first", _shift_right(F.col("earliest"), level * PAGE_BITS + LEVEL_BITS))
+            .withColumn("first", _shift_right(F.col("earliest"), packing))
         )
-        # A hit above the lowest level stands for a whole page, which the next step opens. A search that
-        # has passed the lowest level finds no page and keeps its answer.
+        # A hit above the lowest level stands for a whole block, which the next step opens. A search that
+        # has passed the lowest level finds no block and keeps its answer.
         start = F.greatest(first, "first_node")
-        rest_of_page = F.slice(value, (start - F.col("first_node") + 1).cast("int"), 1 << PAGE_BITS)
-        hit = start + F.array_position(F.transform(rest_of_page, lambda v: v >= target), True) - 1
-        below = F.when(level > 0, F.shiftleft(hit, PAGE_BITS)).when(level == 0, hit).otherwise(first)
+        rest_of_block = F.slice(value, (start - F.col("first_node") + 1).cast("int"), 1 << BLOCK_BITS)
+        hit = start + F.array_position(F.transform(rest_of_block, lambda v: v >= target), True) - 1
+        below = F.when(level > 0, F.shiftleft(hit, BLOCK_BITS)).when(level == 0, hit).otherwise(first)
         for _ in self._levels:
-            searches = self._with_pages(searches, "left").select(
+            searches = self._with_blocks(searches, "left").select(
                 "range_id", self._key, "target", (level - 1).alias("level"), below.alias("first")
             )
-        return searches.select("range_id", self._key, first.alias("position"))
+
+        found = searches.select("range_id", self._key, first.alias("position"))
+        found, rows = (self._addressed(side.withColumn("level", F.lit(0)), "position") for side in (found, self._rows))
+        return self._join(found, rows, "inner", "position").select("range_id", *self._rows.columns)
+
+    def _build_blocks(self, values: tuple[str, ...]) -> DataFrame:
+        """A node is a row on level 0, and above that the maximum of a block one level down."""
+        node = _shift_right(F.col("position"), F.col("level") * BLOCK_BITS).alias("node")
+        nodes = (
+            self._rows.withColumn("level", F.explode(F.lit(list(self._levels))))
+            .groupBy(self._key, "level", node)
+            .agg(*(F.max(name).alias(name) for name in values))
+        )
+        return (
+            self._addressed(nodes, "node")
+            .groupBy(*self._address)
+            .agg(F.sort_array(F.collect_list(F.struct("node", *values))).alias("nodes"))
+            .select(*self._address, F.col("nodes")[0]["node"].alias("first_node"), *(f"nodes.{v}" for v in values))
+        )
 
     def _cover(self, ranges: DataFrame) -> DataFrame:
         """Replace each range by its pieces: the whole nodes at its two ends, on every level."""
-        last_slot = (1 << PAGE_BITS) - 1
+        last_slot = (1 << BLOCK_BITS) - 1
         pieces = []
         for level in self._levels:
-            first = F.shiftright(F.col("first") - 1, level * PAGE_BITS) + 1
-            last = F.shiftright(F.col("last") + 1, level * PAGE_BITS) - 1
+            first = F.shiftright(F.col("first") - 1, level * BLOCK_BITS) + 1
+            last = F.shiftright(F.col("last") + 1, level * BLOCK_BITS) - 1
             head_end = F.least(last, first.bitwiseOR(last_slot))
             tail_start = F.greatest(head_end + 1, last.bitwiseAND(~last_slot))
             for start, end in ((first, head_end), (tail_start, last)):
@@ -94,15 +103,21 @@ class RangeMaxima:
         others = [name for name in ranges.columns if name not in ("first", "last")]
         return ranges.select(*others, F.inline(F.array(*pieces))).where(F.col("first") <= F.col("last"))
 
-    def _with_pages(self, pieces: DataFrame, how: str) -> DataFrame:
-        # The few upper pages are wanted by most ranges, so they are copied and the demand is salted.
-        copies = F.least(F.pow(F.lit(1 << PAGE_BITS), F.greatest("level", F.lit(0))), F.lit(self._width))
-        copies = copies.cast("int")
-        pages = self._pages.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        wanted = {"page": F.shiftright("first", PAGE_BITS), "salt": F.pmod(F.hash("range_id"), copies)}
-        return pieces.withColumns(wanted).join(pages, [self._key, "level", "page", "salt"], how)
+    @property
+    def _address(self) -> list[str]:
+        return ["block_hash", self._key, "level", "block"]
+
+    def _addressed(self, rows: DataFrame, node: str) -> DataFrame:
+        block = F.shiftright(node, BLOCK_BITS)
+        return rows.withColumns({"block": block, "block_hash": F.xxhash64(self._key, "level", block)})
+
+    def _with_blocks(self, pieces: DataFrame, how: str) -> DataFrame:
+        return self._join(self._addressed(pieces, "first"), self._blocks, how)
+
+    def _join(self, asking: DataFrame, answering: DataFrame, how: str, *also_on: str) -> DataFrame:
+        return self._hot.salted_join(asking, answering, [*self._address, *also_on], how, scatter_by="range_id")
 
     @staticmethod
-    def _piece(value: str) -> Column:
+    def _piece_maximum(value: str) -> Column:
         start = (F.col("first") - F.col("first_node") + 1).cast("int")
-        return F.slice(value, start, (F.col("last") - F.col("first") + 1).cast("int"))
+        return F.array_max(F.slice(value, start, (F.col("last") - F.col("first") + 1).cast("int")))

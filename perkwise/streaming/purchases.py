@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perkwise.functions.clock import interval
 from perkwise.functions.numbers import money_sum
 from perkwise.loads.activity import is_late
-from perkwise.loads.archive import vicinity
+from perkwise.loads.archive import Vicinity
 from perkwise.operators.attribution import number_islands
 from perkwise.scale.hot_keys import find_hot_keys
 from perkwise.scale.lanes import Lane, by_lane
@@ -91,9 +91,9 @@ class PurchaseVisits(LiveTable):
     def _apply(self, batch_id: int, batch: DataFrame) -> None:
         purchases = checkpoint(batch)
         ts, gap = F.col("ts"), interval(VISIT_GAP)
-        nearby = vicinity(purchases, ts - gap, ts + gap)
+        nearby = Vicinity(purchases, ts - gap, ts + gap)
         # A visit only grows, so a filter that keeps an outdated row of it keeps the current one too.
-        stored = checkpoint(self.table.read(lambda visits: nearby(visits, "first_ts", "last_ts")))
+        stored = checkpoint(self.table.read(lambda visits: nearby.rows(visits, "first_ts", "last_ts")))
         single = {"first_ts": ts, "last_ts": ts, "n_purchases": F.lit(1), "spend": F.col("amount")}
         parts = stored.unionByName(purchases.withColumns(single).drop("ts", "amount"), allowMissingColumns=True)
 

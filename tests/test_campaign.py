@@ -48,7 +48,7 @@ def campaign_of(request, strained_spark):
     def build(exposures, purchases):
         logs = {"offers": OFFERS, "exposures": exposures, "purchases": purchases}
         campaign = Campaign.from_logs(*(frame(strained_spark, rows * 2, name) for name, rows in logs.items()))
-        busy = tuple({row[1] for row in exposures}) if request.param == "indexed" else ()
+        busy = {row[1]: 2 for row in exposures} if request.param == "indexed" else {}
         return Campaign(campaign.windows, campaign.purchases, HotKeys("user_id", busy))
 
     return build

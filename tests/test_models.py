@@ -259,7 +259,7 @@ def test_segments_are_near_the_best(spark, data_dir, tmp_path):
     assert (distances.argmin(axis=1) == found).mean() >= 0.99
     assert distances[np.arange(len(found)), found].sum() <= 1.1 * least_inertia(points, 3)
 
-    saved = segments.Segmentation.load(spark, str(tmp_path))
+    saved = segments.Segmentation.load(spark, str(tmp_path / "model"))
     again = saved.assign(segments.buying_habits(Tables(spark, data_dir).purchases)).orderBy("user_id")
     assert [row.segment for row in again.collect()] == list(found)
 
@@ -271,6 +271,10 @@ def test_every_number_of_segments_is_fitted_well(spark, data_dir):
     assert list(found.index[found.chosen]) == [found.silhouette.idxmax()]
 
 
+def test_identical_buyers_share_one_segment(spark):
+    assert segments.segment_users(frame(spark, [(0.1,)] * 3, "x double"), ["x"], k=3).collect() == [(0.1, 0)] * 3
+
+
 def test_silhouette_by_hand(spark):
     points = frame(spark, [(0.0,), (0.0,), (1.0,), (10.0,)], "x double")
     found = segments.compare_segment_counts(points, ["x"], range(2, 7)).collect()

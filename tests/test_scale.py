@@ -54,20 +54,17 @@ def test_running_spreads_a_single_key_over_all_tasks(strained_spark):
     assert len(tasks) == 4 and max(tasks.values()) < 7_000
 
 
-@pytest.mark.parametrize("page_bits", [2, 7])
+@pytest.mark.parametrize("block_bits", [2, 7])
 @pytest.mark.parametrize("first_position", [1, -300])
-def test_range_maxima_match_a_scan(strained_spark, monkeypatch, page_bits, first_position):
-    monkeypatch.setattr(range_maxima, "PAGE_BITS", page_bits)
+def test_range_maxima_match_a_scan(strained_spark, monkeypatch, block_bits, first_position):
+    monkeypatch.setattr(range_maxima, "BLOCK_BITS", block_bits)
     rng = random.Random(2)
     positions = range(first_position, first_position + 300)
     values = {(key, position): rng.randrange(1000) for key in (1, 2) for position in positions}
     ranges = [(n, rng.choice([1, 2]), *rng.choices(positions, k=2), rng.randrange(900, 1001)) for n in range(900)]
-    maxima = range_maxima.RangeMaxima(
-        frame(strained_spark, ((*at, value) for at, value in values.items()), "key bigint, position bigint, v bigint"),
-        "key",
-        "v",
-    )
+    rows = frame(strained_spark, ((*at, value) for at, value in values.items()), "key bigint, position bigint, v int")
     asked = frame(strained_spark, ranges, "range_id bigint, key bigint, first bigint, last bigint, target bigint")
+    maxima = range_maxima.RangeMaxima(rows, asked, "key", "v")
 
     greatest, first_hits = {}, {}
     for number, key, first, last, target in ranges:
@@ -75,8 +72,8 @@ def test_range_maxima_match_a_scan(strained_spark, monkeypatch, page_bits, first
             greatest[number] = max(greatest.get(number, 0), values[key, position])
             if values[key, position] >= target:
                 first_hits.setdefault(number, position)
-    assert dict(maxima.greatest(asked, "v").collect()) == greatest
-    assert dict(maxima.first_reaching(asked, "v").select("range_id", "position").collect()) == first_hits
+    assert dict(maxima.greatest("v").collect()) == greatest
+    assert dict(maxima.first_reaching("v").select("range_id", "position").collect()) == first_hits
 
 
 def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):
@@ -85,13 +82,19 @@ def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):
         return keys.select("key", F.explode(F.sequence(F.lit(1), "n")))
 
     rows, partners = log(large=300_000, paired=9_000, lopsided=20_000, small=50), log(paired=9_000, lopsided=3)
-    assert find_hot_keys("key", rows).listed == ("large",)
-    assert find_hot_keys("key", rows, partners).listed == ("large", "paired")
+    assert find_hot_keys("key", rows).listed.keys() == {"large"}
+    assert find_hot_keys("key", rows, partners).listed.keys() == {"large", "paired"}
+
+
+@pytest.fixture(params=[(100, 100), (0, 100), (0, 0)], ids=["listed", "broadcast", "shuffled"])
+def max_listed(request, monkeypatch):
+    """Each of the three ways in which a set of hot keys is kept."""
+    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", request.param[0])
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", request.param[1])
+    return request.param[0]
 
 
-@pytest.mark.parametrize("max_listed", [0, 100])
-def test_lanes_divide_the_rows_whether_hot_keys_are_listed_or_stored(strained_spark, monkeypatch, max_listed):
-    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", max_listed)
+def test_lanes_divide_the_rows(strained_spark, max_listed):
     rows = frame(strained_spark, [(key,) for key in [1] * 150 + [2] * 3 + [None] * 200], "key bigint")
     hot = find_hot_keys("key", rows)
     assert (hot.table is None) == bool(max_listed)
@@ -107,7 +110,9 @@ def test_lookup_equals_a_null_safe_join(any_spark, how):
     assert Counter(lookup(facts, other, ["key"], how, scatter_by="id").collect()) == Counter(plain.collect())
 
 
-def test_only_hot_keys_are_salted(strained_spark):
-    facts = frame(strained_spark, enumerate([1] * 500 + [2] * 50), "id bigint, key bigint")
-    salted = find_hot_keys("key", facts).scattered(facts, "id")
-    assert dict(salted.groupBy("key").agg(F.count_distinct(SALT)).collect()) == {1: 8, 2: 1}
+def test_keys_are_salted_in_proportion_to_their_size(strained_spark, max_listed):
+    facts = frame(strained_spark, enumerate([1] * 900 + [2] * 125 + [2**40] * 50), "id bigint, key bigint")
+    hot = find_hot_keys("key", facts)
+    scattered = hot.scattered(facts, "id").select("key", SALT).distinct().collect()
+    assert Counter(key for key, _ in scattered) == {1: 16, 2: 10, 2**40: 1}
+    assert sorted(hot.copied(facts.select("key").distinct()).collect()) == sorted(scattered)
