@@ -41,7 +41,10 @@ class Vicinity:
 
 
 class ActivityArchive:
-    """Append-only logs of usable windows and of purchases. Copies are kept, and ignored when read."""
+    """Append-only logs of usable windows and of purchases. Copies are kept, and ignored when read.
+
+    A window keeps the terms it was stored with, so the catalog may grow but must not revise an offer.
+    """
 
     def __init__(self, offers: DataFrame, folder: str):
         self._spark = offers.sparkSession
@@ -61,13 +64,15 @@ class ActivityArchive:
         }
         map_concurrently(self._spark, lambda log: log.append(batch_id, batch[log]), batch)
 
-    def touched_windows(self, batch_id: int) -> DataFrame:
-        """The batch's own windows, and the earlier ones that may hold one of its purchases."""
-        nearby = Vicinity(self.purchases.read(batch_id, batch_id), "ts", "ts")
-        earlier = nearby.rows(self.windows.read(last=batch_id - 1), "start_ts", "end_ts")
-        return self.windows.read(batch_id, batch_id).unionByName(earlier)
+    def touched_windows(self, done: int | None) -> DataFrame:
+        """The windows added after batch ``done``, and the earlier ones that may hold a purchase added since."""
+        if done is None:
+            return self.windows.read()
+        nearby = Vicinity(self.purchases.read(first=done + 1), "ts", "ts")
+        earlier = nearby.rows(self.windows.read(last=done), "start_ts", "end_ts")
+        return self.windows.read(first=done + 1).unionByName(earlier)
 
-    def campaign(self, windows: DataFrame, batch_id: int, nearby: Vicinity | None = None) -> Campaign:
-        """The windows with all purchases up to this batch that lie in their vicinity."""
+    def campaign(self, windows: DataFrame, nearby: Vicinity | None = None) -> Campaign:
+        """The windows with all purchases that lie in their vicinity."""
         nearby = nearby or Vicinity(windows, "start_ts", "end_ts")
-        return Campaign.from_windows(windows, nearby.rows(self.purchases.read(last=batch_id), "ts", "ts"))
+        return Campaign.from_windows(windows, nearby.rows(self.purchases.read(), "ts", "ts"))

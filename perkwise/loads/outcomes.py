@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import sum_or_zero
 from perkwise.loads.archive import ActivityArchive, Vicinity
-from perkwise.loads.periods import Period, arrival_periods
+from perkwise.loads.arrivals import ArrivalBatch, arrival_batches
 from perkwise.operators.campaign import offer_outcomes
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
 
@@ -32,12 +32,12 @@ class OutcomeStore:
         if self.outcomes.has(batch_id):
             return
         self._archive.add(batch_id, exposures, purchases)
-        windows = self._archive.touched_windows(batch_id)
+        windows = self._archive.touched_windows(self.outcomes.last_batch())
         result = F.struct("window_spend", "completed_ts", "completed_by")
         nearby = Vicinity(windows, "start_ts", "end_ts")
         stored = self.outcomes.read(lambda rows: nearby.rows(rows, "end_ts", "end_ts"))
         changed = (
-            offer_outcomes(self._archive.campaign(windows, batch_id, nearby))
+            offer_outcomes(self._archive.campaign(windows, nearby))
             .join(stored.select("exposure_id", result.alias("earlier")), "exposure_id", "left")
             .where(~result.eqNullSafe(F.col("earlier")))
         )
@@ -50,10 +50,7 @@ class OutcomeStore:
 
 
 class MonthlyRefresh:
-    """Feeds an ``OutcomeStore`` one month of logged rows per run, and records the runs that are done.
-
-    A month is taken in once, so run it only after it has ended.
-    """
+    """Feeds an ``OutcomeStore`` one month of logged rows per run, and records the runs that are done."""
 
     RUN_SCHEMA = "run_month date, n_inserted bigint, n_revised bigint, completions bigint, reward_paid bigint"
 
@@ -62,16 +59,15 @@ class MonthlyRefresh:
         self._runs = BatchLog(offers.sparkSession, f"{folder}/runs", self.RUN_SCHEMA)
 
     def catch_up(self, exposures: DataFrame, purchases: DataFrame) -> None:
-        """Run every month of the logs that is not done yet."""
-        done = self._runs.batches()
-        for month in arrival_periods([exposures, purchases], "logged_ts", months=1):
-            if month.number not in done:
-                self.store.absorb(month.number, month.rows(exposures), month.rows(purchases))
-                self._runs.append(month.number, self._net_changes(month))
+        """Take in whatever was logged since the last run, one run per month."""
+        last_run = max(self._runs.batches(), default=None)
+        for run in arrival_batches([exposures, purchases], "logged_ts", months=1, after=last_run):
+            self.store.absorb(run.batch_id, run.rows(exposures), run.rows(purchases))
+            self._runs.append(run.batch_id, self._net_changes(run))
 
     def report(self) -> DataFrame:
         """Per run: the totals of the table after it, and how many outcomes it inserted and revised."""
-        so_far = Window.orderBy("run_month")
+        so_far = Window.orderBy("batch")
         return self._runs.read().select(
             "run_month",
             F.sum("n_inserted").over(so_far).alias("n_exposures"),
@@ -81,15 +77,16 @@ class MonthlyRefresh:
             "n_revised",
         )
 
-    def _net_changes(self, month: Period) -> DataFrame:
+    def _net_changes(self, run: ArrivalBatch) -> DataFrame:
         def is_set(name: str) -> Column:
             return F.col(name).isNotNull().cast("int")
 
         gained = is_set("completed_ts") - is_set("earlier_completed_ts")
         revised = ~F.col("is_new") & ~F.col("completed_ts").eqNullSafe(F.col("earlier_completed_ts"))
-        changes = self.store.outcomes.written_by(month.number).where(F.col("changed_in") == month.number)
+        written = self.store.outcomes.written_after(run.previous_id)
+        changes = written.where(F.col("changed_in") == F.col("batch"))
         return changes.agg(
-            F.lit(month.first_day).alias("run_month"),
+            F.lit(run.month).alias("run_month"),
             F.count_if("is_new").alias("n_inserted"),
             F.count_if(revised).alias("n_revised"),
             sum_or_zero(gained).alias("completions"),

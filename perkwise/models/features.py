@@ -26,7 +26,12 @@ def exposure_features(campaign: Campaign, *keep: str) -> DataFrame:
     campaign = campaign.with_columns(offer_flags(types=FLAGGED_TYPES))
     carried = [name for name in keep if name in campaign.windows.columns]
     return campaign.measure(*NUMERIC_TERMS, *OFFER_FLAGS, *carried, lookbacks=history).select(
-        *("exposure_id", "user_id", *NUMERIC_TERMS, *OFFER_FLAGS, "prior_count", "prior_spend"),
+        "exposure_id",
+        "user_id",
+        *NUMERIC_TERMS,
+        *OFFER_FLAGS,
+        "prior_count",
+        "prior_spend",
         F.col("completed").cast("int").alias("label"),
         *keep,
     )

@@ -1,5 +1,7 @@
 """Models of how users respond to an offer, over the rows of ``features.exposure_features``."""
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer
@@ -31,9 +33,11 @@ MEMBER_NUMBERS = {
 GENDER_FLAGS = {f"gender_{code.lower()}": f"int(upper(trim(gender)) <=> '{code}')" for code in "FMX"}
 
 
-def fit_response_model(train: DataFrame) -> PipelineModel:
+def fit_response_model(
+    train: DataFrame, inputs: Mapping[str, str] = EXPOSURE_INPUTS, label: str = "label"
+) -> PipelineModel:
     """A logistic model of completion, for scoring."""
-    return fit_logistic(train, EXPOSURE_INPUTS)
+    return fit_logistic(train, inputs, label)
 
 
 def fit_response_forest(train: DataFrame) -> tuple[PipelineModel, dict[str, float]]:

@@ -69,7 +69,10 @@ def promotion_contrasts(campaign: Campaign) -> DataFrame:
     off, spend_off = in_days(F.col("until") - F.col("since")) - on, F.coalesce("spend_in_span", F.lit(0)) - spend_on
     comparable = (on >= 1) & (off >= 1)
     return spans.join(buying, "user_id", "full").select(
-        *("user_id", "days_on", "daily_spend", "daily_squares"),
+        "user_id",
+        "days_on",
+        "daily_spend",
+        "daily_squares",
         F.when(comparable, spend_on / on - spend_off / off).otherwise(0.0).alias("contrast"),
         F.when(comparable, on * off / (on + off)).otherwise(0.0).alias("evidence_days"),
     )
@@ -109,7 +112,9 @@ def offer_uplift(campaign: Campaign, members: DataFrame, margin: float = 1.0) ->
     daily_uplift = scale * (F.col("usual") + surprise * F.when(signal > 0, signal / (signal + noise)).otherwise(0.0))
     reward = (F.col("reward_paid") + usual_reward) / (F.col("n_exposures") + 1)
     return users.select(
-        *("user_id", "n_exposures", "evidence_days"),
+        "user_id",
+        "n_exposures",
+        "evidence_days",
         daily_uplift.alias("daily_uplift"),
         (daily_uplift * days_per_offer).alias("uplift"),
         reward.alias("expected_reward"),

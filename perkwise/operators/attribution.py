@@ -5,19 +5,18 @@ Window edges have no purchase id, so they sort before the purchases of the same
 holds a purchase at its start, but not one at its end.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.functions.clock import interval, within_calendar
 from perkwise.functions.numbers import from_cents, sum_or_zero, to_cents, whole_quotient
-from perkwise.functions.terms import holds
 from perkwise.operators.campaign import WINDOW_COLUMNS, Campaign
+from perkwise.operators.islands import number_islands
 from perkwise.scale.lanes import Lane, by_lane
 from perkwise.scale.range_maxima import RangeMaxima
-from perkwise.scale.running import max_before, sum_so_far
+from perkwise.scale.running import sum_so_far
 from perkwise.sources.storage import checkpoint
 
 SWEEP_ORDER = ("ts", "purchase_id", "exposure_id")
@@ -124,17 +123,6 @@ def shared_revenue_by_offer(campaign: Campaign) -> DataFrame:
     )
 
 
-def number_islands(lane: Lane, spans: DataFrame, order: Sequence[str], reach: Column) -> DataFrame:
-    """Number each key's chains of spans that overlap or touch, in the column ``island``.
-
-    A span runs from the first column of ``order`` to ``reach``. A row with a null reach is a point
-    that opens no island. ``covered_until`` is the furthest reach of the rows before.
-    """
-    spans = lane.running(spans, order, covered_until=max_before(reach))
-    opens = reach.isNotNull() & ~holds(F.col(order[0]) <= F.col("covered_until"))
-    return lane.running(spans, order, island=sum_so_far(opens.cast("int")))
-
-
 def promoted_periods(campaign: Campaign) -> DataFrame:
     """Each user's windows merged into unbroken periods, with the purchases that fell into each."""
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.functions.clock import day_of, week_of
-from perkwise.functions.numbers import from_cents, money_sum, sum_or_zero, to_cents
+from perkwise.functions.clock import day_of, interval, week_of
+from perkwise.functions.numbers import finite, from_cents, money_sum, sum_or_zero, to_cents
 from perkwise.operators.calendars import every_day
 from perkwise.operators.distributions import cumulative_counts
 from perkwise.sources.storage import checkpoint
@@ -34,6 +34,22 @@ def member_totals(members: DataFrame, purchases: DataFrame) -> DataFrame:
     return totals.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_purchases", "spend")})
 
 
+def signup_cohorts(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per year of sign-up: the members, how many gave their age and income, and what they buy."""
+    has_profile = F.col("age").isNotNull() & finite("income").isNotNull()
+    return (
+        member_totals(members, purchases)
+        .groupBy(F.year("joined_on").alias("joined_year"))
+        .agg(
+            F.count("*").alias("n_members"),
+            F.count_if(has_profile).alias("n_with_profile"),
+            F.count_if(F.col("n_purchases") > 0).alias("n_buyers"),
+            money_sum("spend").alias("spend"),
+        )
+        .withColumn("spend_per_member", F.col("spend").cast("double") / F.col("n_members"))
+    )
+
+
 def user_rfm(purchases: DataFrame) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend.
 
@@ -84,6 +100,7 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
         .groupBy("cohort_week", "week")
         .agg(F.count("*").alias("n_users"), F.sum("cents").alias("cents"))
     )
+    # One row per pair of weeks is left, so the remaining windows are bounded by the calendar.
     cohort = Window.partitionBy("cohort_week").orderBy("week")
     last_week = F.max("week").over(Window.partitionBy())
     gaps = activity.withColumns(
@@ -94,7 +111,7 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     )
     is_active = F.col("listed_week") == F.col("week")
     return (
-        gaps.withColumn("listed_week", F.explode(F.sequence("week", "quiet_until", F.expr("INTERVAL 7 days"))))
+        gaps.withColumn("listed_week", F.explode(F.sequence("week", "quiet_until", interval("7 days"))))
         .select(
             "cohort_week",
             (F.datediff("listed_week", "cohort_week") / 7).cast("int").alias("weeks_since"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perkwise.functions.clock import interval, started_hours
 from perkwise.functions.numbers import sum_or_zero
-from perkwise.functions.terms import holds
+from perkwise.functions.terms import NUMERIC_TERMS, holds, is_rewarded
 from perkwise.operators.calendars import every_day
 from perkwise.operators.campaign import Campaign, campaign_summary, offer_outcomes, response_figures
 from perkwise.scale.lanes import Lane, by_lane
@@ -16,6 +16,45 @@ from perkwise.scale.running import running, sum_so_far
 THRESHOLD_PERCENTS = (50, 75, 100, 125, 150, 200)
 
 
+def offer_funnel(campaign: Campaign, *by: str) -> DataFrame:
+    """Where exposures drop out: how many saw any purchase, got halfway to the difficulty, and completed.
+
+    Each stage lies within the one before. Informational offers stop at the first.
+    """
+    halfway = is_rewarded() & (F.col("peak_spend") * 2 >= F.col("difficulty"))
+    return (
+        campaign.measure("offer_type", "difficulty", *by)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_exposures"),
+            F.count_if(F.col("window_count") > 0).alias("n_active"),
+            F.count_if(halfway).alias("n_halfway"),
+            F.count_if("completed").alias("completions"),
+        )
+    )
+
+
+def windfall_rewards(campaign: Campaign, history_days: int = 30) -> DataFrame:
+    """Per offer, the rewards paid to users whose recent pace of spending would have earned them anyway.
+
+    A high ``windfall_share`` suggests raising the difficulty or narrowing the audience.
+    """
+    history = {"prior": F.col("start_ts") - interval(f"{history_days} days")}
+    on_pace = F.col("prior_spend") * F.col("duration") >= F.col("difficulty") * float(history_days)
+    paid = F.when(F.col("completed"), F.col("reward"))
+    return (
+        campaign.rewarded()
+        .measure("offer_id", *NUMERIC_TERMS, lookbacks=history)
+        .groupBy("offer_id")
+        .agg(
+            F.count(paid).alias("completions"),
+            sum_or_zero(paid).alias("reward_paid"),
+            sum_or_zero(F.when(on_pace, paid)).alias("windfall_paid"),
+        )
+        .withColumn("windfall_share", F.try_divide("windfall_paid", "reward_paid"))
+    )
+
+
 def reward_liability_daily(campaign: Campaign) -> DataFrame:
     """A ledger of rewards from the first promise to the last, quiet days included.
 
@@ -58,6 +97,7 @@ def completion_curve(campaign: Campaign, by: str = "offer_type") -> DataFrame:
         .groupBy(by, "elapsed_hours")
         .agg(F.count("*").alias("leaving"), F.count("completed_ts").alias("completions"))
     )
+    # A group has one row per hour by now, so these windows are bounded by the length of the log.
     group = Window.partitionBy(by)
     still_open = F.product(1 - F.col("completions") / F.col("at_risk")).over(group.orderBy("elapsed_hours"))
     return (

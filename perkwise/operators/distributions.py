@@ -118,8 +118,15 @@ def _profile(cells: DataFrame, names: Sequence[str], exact: bool) -> DataFrame:
         .join(cells.groupBy("column_name").agg(*figures, *extremes), "column_name", "left")
         .fillna(0, ["n_values", "n_missing", "n_distinct"])
         .select(
-            *("column_name", "n_values", "n_missing", "n_distinct", "mean", "stddev"),
-            *("min_value", *QUARTILES, "max_value"),
+            "column_name",
+            "n_values",
+            "n_missing",
+            "n_distinct",
+            "mean",
+            "stddev",
+            "min_value",
+            *QUARTILES,
+            "max_value",
         )
     )
 

@@ -98,7 +98,8 @@ class IndexedLedger:
         numbered, located = self._locate(lookbacks, balance=sum_so_far("cents"))
         located = checkpoint(located).withColumn("range_id", F.col("exposure_id"))
         ranges = located.select(
-            *("range_id", "user_id"),
+            "range_id",
+            "user_id",
             (F.col("start.position") + 1).alias("first"),
             F.col("end.position").alias("last"),
             F.try_add("start.balance", "target").alias("target"),
@@ -124,7 +125,9 @@ class IndexedLedger:
                 *self.windows.columns,
                 *differences,
                 (F.col("peak_balance") - F.col("start.balance")).alias("peak_cents"),
-                *("largest_cents", "reached_ts", "reached_by"),
+                "largest_cents",
+                "reached_ts",
+                "reached_by",
             )
         )
 
@@ -137,7 +140,10 @@ class IndexedLedger:
         instants = {"start": F.col("start_ts"), "end": F.col("end_ts"), **lookbacks}
         mark = F.col("mark")
         marks = self.windows.select("*", F.posexplode(F.array(*instants.values())).alias("mark", "ts")).select(
-            *("user_id", "exposure_id", "mark", "ts"),
+            "user_id",
+            "exposure_id",
+            "mark",
+            "ts",
             F.when(mark == 0, F.struct(*self.windows.columns)).alias("window"),
         )
         totals["position"] = sum_so_far(mark.isNull().cast("int"))

@@ -26,7 +26,13 @@ def offer_windows(exposures: DataFrame, offers: DataFrame) -> DataFrame:
     return (
         attach_terms(exposures, usable_offers(offers))
         .select(
-            *("exposure_id", "user_id", "offer_id", "offer_type", "reward", "difficulty", "duration"),
+            "exposure_id",
+            "user_id",
+            "offer_id",
+            "offer_type",
+            "reward",
+            "difficulty",
+            "duration",
             "start_ts",
             within_calendar(F.col("end_ts")).alias("end_ts"),
         )

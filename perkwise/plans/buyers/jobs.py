@@ -17,6 +17,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.cohort_retention(Tables(spark, data_dir).purchases)
 
 
+def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members joined in each year, how much they disclose, and what they spend."""
+    tables = Tables(spark, data_dir)
+    return buyers.signup_cohorts(tables.members, tables.purchases)
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue beside the number of offers shown, with its weekly average and change."""
     tables = Tables(spark, data_dir)

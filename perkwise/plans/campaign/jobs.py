@@ -81,6 +81,16 @@ def promoted_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.promoted_periods(load_campaign(spark, data_dir))
 
 
+def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer type and channel, how many exposures saw a purchase, got halfway, and were completed."""
+    return campaign_reports.offer_funnel(load_campaign(spark, data_dir), "offer_type", "channel")
+
+
+def windfall_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offer's rewards that went to users who would probably have spent enough anyway."""
+    return campaign_reports.windfall_rewards(load_campaign(spark, data_dir))
+
+
 def reward_liability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ledger of rewards promised, paid, expired and outstanding."""
     return campaign_reports.reward_liability_daily(load_campaign(spark, data_dir))

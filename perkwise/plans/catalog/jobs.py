@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.functions.terms import NUMERIC_TERMS, channel_text, offer_flags
+from perkwise.loads.arrivals import arrival_batches
 from perkwise.loads.catalog import CatalogHistory, CatalogStore, load_catalog, load_sound_files
-from perkwise.loads.periods import arrival_periods
 from perkwise.operators import catalog, deliveries
 from perkwise.session import map_concurrently
 from perkwise.sources import catalog_files
@@ -65,8 +65,8 @@ def catalog_upsert(
     tables = Tables(spark, data_dir)
     store = CatalogStore(spark, output_folder(spark, output, "merged-catalog"))
     store.seed(tables.offers)
-    for period in arrival_periods([tables.offer_lines], "delivered_ts", months_per_batch):
-        store.merge(period.number, period.rows(tables.offer_lines))
+    for batch in arrival_batches([tables.offer_lines], "delivered_ts", months_per_batch, store.offers.last_batch()):
+        store.merge(batch.batch_id, batch.rows(tables.offer_lines))
     action = F.when(F.col("line_id").isNull(), "kept").when(F.col("seeded"), "replaced").otherwise("inserted")
     return _flat(store.offers.read().withColumn("action", action), "id", "action", "line_id")
 
@@ -77,8 +77,8 @@ def catalog_history(
     """Keep every version of each offer's terms, with the period in which it applied."""
     lines = Tables(spark, data_dir).offer_lines
     history = CatalogHistory(spark, output_folder(spark, output, "catalog-history"))
-    for period in arrival_periods([lines], "delivered_ts", months_per_batch):
-        history.extend(period.number, period.rows(lines))
+    for batch in arrival_batches([lines], "delivered_ts", months_per_batch, history.versions.last_batch()):
+        history.extend(batch.batch_id, batch.rows(lines))
     return _flat(history.versions.read(), "id", "version", "valid_from", "valid_to")
 
 

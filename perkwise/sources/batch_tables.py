@@ -77,15 +77,20 @@ class KeyedTable:
         """Whether the batch has been applied."""
         return self._log.has(batch_id)
 
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that has been applied."""
+        return max(self._log.batches(), default=None)
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may keep just some keys, before the changes are shuffled."""
         live = self._live_batches()
         changes = narrow(self._log.read(first=live[0] if live else 0))
         return self._current(changes, several_batches=len(live) > 1).drop("batch", "removed")
 
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows stored with one batch: its changes or, for a snapshot, the whole table."""
-        return self._log.read(batch_id, batch_id).where(~F.col("removed")).drop("batch", "removed")
+    def written_after(self, batch_id: int | None) -> DataFrame:
+        """The rows that each later ``batch`` stored: its changes or, for a snapshot, the whole table."""
+        later = self._log.read(first=0 if batch_id is None else batch_id + 1)
+        return later.where(~F.col("removed")).drop("removed")
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``removed`` delete their key."""

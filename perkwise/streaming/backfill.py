@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from perkwise.loads.periods import arrival_periods
+from perkwise.loads.arrivals import ArrivalBatch, arrival_batches
 from perkwise.session import map_concurrently
 from perkwise.sources.batch_tables import BatchLog
 from perkwise.sources.tables import SCHEMAS
@@ -14,14 +14,24 @@ MONTHS_PER_BATCH = 2
 def backfill(
     live: LiveTable, arrival: str = "logged_ts", months: int = MONTHS_PER_BATCH, **logs: DataFrame
 ) -> DataFrame:
-    """Feed the named logs to the job period by period, in order of arrival, and return its table.
+    """Feed the named logs to the job in order of arrival, some months at a time, and return its table.
 
-    Each period's rows are put in the job's inbox, and the job is resumed from its checkpoint to take
-    them in. A backfill that was interrupted can simply be run again.
+    Each batch is put in the job's inbox, and the job is resumed from its checkpoint to take it in.
+    Run again, a backfill finishes what was interrupted and adds what has arrived since.
     """
-    spark, inbox = live.spark, f"{live.folder}/inbox"
-    inboxes = {table: BatchLog(spark, f"{inbox}/{table}", SCHEMAS[table]) for table in logs}
-    for period in arrival_periods(logs.values(), arrival, months):
-        map_concurrently(spark, lambda table, p=period: inboxes[table].append(p.number, p.rows(logs[table])), logs)
-        live.start(*(read_log_stream(spark, f"{inbox}/{table}", table) for table in logs)).awaitTermination()
+    spark, paths = live.spark, {table: f"{live.folder}/inbox/{table}" for table in logs}
+    inboxes = {table: BatchLog(spark, path, SCHEMAS[table]) for table, path in paths.items()}
+
+    def deliver(batch: ArrivalBatch) -> None:
+        map_concurrently(spark, lambda table: inboxes[table].append(batch.batch_id, batch.rows(logs[table])), logs)
+
+    def take_in() -> None:
+        live.start(*(read_log_stream(spark, path, table) for table, path in paths.items())).awaitTermination()
+
+    delivered = set.intersection(*(set(inbox.batches()) for inbox in inboxes.values()))
+    if delivered:
+        take_in()
+    for batch in arrival_batches(logs.values(), arrival, months, after=max(delivered, default=None)):
+        deliver(batch)
+        take_in()
     return live.read()

@@ -6,6 +6,7 @@ a batch number they have seen. Together these make a restart lose and repeat not
 
 from abc import ABC, abstractmethod
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +39,24 @@ class LiveTable(ABC):
     """A table under ``folder`` that a stream keeps current.
 
     By default a started job takes in what has arrived and stops; ``every`` (such as ``"1 minute"``)
-    keeps it running. By default no event is too late, so ids are remembered for good in order to
-    drop copies. If events arrive in ``logged_ts`` order to within ``max_disorder``, saying so lets
-    older ids be forgotten.
+    keeps it running. By default no event is too late, so a job that drops copies in stream state
+    remembers every id. If events arrive in ``logged_ts`` order to within ``max_disorder``, saying so
+    lets it forget the older ones.
     """
 
+    SCHEMA: str
+    KEYS: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None, max_disorder: str | None = None):
         self.spark = spark
         self.folder = folder
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._max_disorder = max_disorder
 
-    @property
-    @abstractmethod
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored table. A batch is done once it is in here."""
+        return KeyedTable(self.spark, f"{self.folder}/table", self.SCHEMA, self.KEYS)
 
     @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:

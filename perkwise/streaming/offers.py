@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perkwise.functions.clock import day_of, instant
-from perkwise.functions.terms import NUMERIC_TERMS, holds
+from perkwise.functions.terms import TERMS, holds
 from perkwise.loads.archive import ActivityArchive
 from perkwise.loads.catalog import CatalogStore
 from perkwise.loads.outcomes import OutcomeStore
@@ -32,11 +32,8 @@ class LiveCatalog(LiveTable):
         return self._write(lines)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
-            *("id", "n_lines", "first_delivered_ts"),
-            F.col("delivered_ts").alias("last_delivered_ts"),
-            *("offer_type", *NUMERIC_TERMS, "channels"),
-        )
+        offers = self.table.read().withColumnRenamed("delivered_ts", "last_delivered_ts")
+        return offers.select("id", "n_lines", "first_delivered_ts", "last_delivered_ts", *TERMS)
 
     def _apply(self, batch_id: int, batch: DataFrame) -> None:
         self.store.merge(batch_id, batch)
@@ -52,10 +49,6 @@ class WeeklyExposures(LiveTable):
         super().__init__(offers.sparkSession, folder, **options)
         self._catalog = usable_offers(offers).withColumnRenamed("id", "offer_id")
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/spans", self.SCHEMA, self.KEYS)
-
     def start(self, exposures: DataFrame) -> StreamingQuery:
         shown = self._without_copies(exposures.dropna(subset=["user_id", "offer_id", "start_ts"]), "exposure_id")
         return self._write(shown.select("offer_id", day_of("start_ts").alias("day")))
@@ -91,8 +84,8 @@ class RewardLedger(LiveTable):
     account would overflow. A late purchase or refund revises the ledger.
     """
 
-    def __init__(self, offers: DataFrame, folder: str, **options: str):
-        super().__init__(offers.sparkSession, folder, **options)
+    def __init__(self, offers: DataFrame, folder: str, every: str | None = None):
+        super().__init__(offers.sparkSession, folder, every)
         self.store = OutcomeStore(offers, folder)
 
     @property
@@ -118,16 +111,13 @@ class UnansweredExposures(LiveTable):
     """
 
     SCHEMA = "exposure_id bigint, user_id bigint, offer_id string, end_ts timestamp_ntz"
+    KEYS = ("exposure_id",)
 
-    def __init__(self, offers: DataFrame, folder: str, **options: str):
-        super().__init__(offers.sparkSession, folder, **options)
+    def __init__(self, offers: DataFrame, folder: str, every: str | None = None):
+        super().__init__(offers.sparkSession, folder, every)
         self._archive = ActivityArchive(offers, f"{folder}/archive")
         self._clock = BatchLog(self.spark, f"{folder}/clock", "latest_ts timestamp_ntz")
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/unanswered", self.SCHEMA, ["exposure_id"])
-
     def start(self, exposures: DataFrame, purchases: DataFrame) -> StreamingQuery:
         return self._write(_both_logs(exposures, purchases))
 
@@ -137,15 +127,16 @@ class UnansweredExposures(LiveTable):
         before, now = self._advance_clock(batch_id, purchases)
 
         was_over, is_over = holds(F.col("end_ts") <= before), F.col("end_ts") <= now
-        just_over = self._archive.windows.read(last=batch_id).where(before.isNull() | (F.col("end_ts") > before))
-        due = just_over.where(is_over).unionByName(self._archive.touched_windows(batch_id).where(was_over))
+        just_over = self._archive.windows.read().where(before.isNull() | (F.col("end_ts") > before))
+        reopened = self._archive.touched_windows(self.table.last_batch()).where(was_over)
+        due = just_over.where(is_over).unionByName(reopened)
         answered = F.col("window_count") > 0
-        verdicts = self._archive.campaign(due, batch_id).measure("offer_id").where(~answered | was_over)
+        verdicts = self._archive.campaign(due).measure("offer_id").where(~answered | was_over)
         self.table.upsert(batch_id, verdicts, removed=answered)
 
     def _advance_clock(self, batch_id: int, purchases: DataFrame) -> tuple[Column, Column]:
         """The latest purchase time before this batch and with it."""
         self._clock.append(batch_id, purchases.agg(F.max("ts").alias("latest_ts")))
         earlier = F.when(F.col("batch") < batch_id, F.col("latest_ts"))
-        before, now = self._clock.read(last=batch_id).agg(F.max(earlier), F.max("latest_ts")).first()
+        before, now = self._clock.read().agg(F.max(earlier), F.max("latest_ts")).first()
         return instant(before), instant(now)

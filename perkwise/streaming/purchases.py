@@ -1,7 +1,5 @@
 """Live tables fed by the purchase stream. A late purchase counts at its own time; none is dropped."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +8,9 @@ from perkwise.functions.clock import interval
 from perkwise.functions.numbers import money_sum
 from perkwise.loads.activity import is_late
 from perkwise.loads.archive import Vicinity
-from perkwise.operators.attribution import number_islands
+from perkwise.operators.islands import number_islands
 from perkwise.scale.hot_keys import find_hot_keys
 from perkwise.scale.lanes import Lane, by_lane
-from perkwise.sources.batch_tables import KeyedTable
 from perkwise.sources.storage import checkpoint
 from perkwise.streaming.live_table import LiveTable
 
@@ -24,10 +21,7 @@ class HourlyRevenue(LiveTable):
     """Purchases, revenue, refunds and late arrivals per clock hour, anonymous sales included."""
 
     SCHEMA = "hour_start timestamp_ntz, n_purchases bigint, revenue decimal(22,2), n_refunds bigint, n_late bigint"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/hours", self.SCHEMA, ["hour_start"])
+    KEYS = ("hour_start",)
 
     def start(self, purchases: DataFrame) -> StreamingQuery:
         hours = (
@@ -51,10 +45,7 @@ class UserTotals(LiveTable):
         "user_id bigint, n_purchases bigint, spend decimal(22,2), first_ts timestamp_ntz, "
         "last_ts timestamp_ntz, last_amount decimal(12,2)"
     )
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/users", self.SCHEMA, ["user_id"])
+    KEYS = ("user_id",)
 
     def start(self, purchases: DataFrame) -> StreamingQuery:
         users = (
@@ -79,10 +70,7 @@ class PurchaseVisits(LiveTable):
     """
 
     SCHEMA = "user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_purchases bigint, spend decimal(22,2)"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/visits", self.SCHEMA, ["user_id", "first_ts"])
+    KEYS = ("user_id", "first_ts")
 
     def start(self, purchases: DataFrame) -> StreamingQuery:
         paid = self._without_copies(purchases.dropna(subset=["user_id", "ts", "amount"]), "purchase_id")

@@ -12,7 +12,7 @@ class Outage(Exception):
 
 
 @contextmanager
-def outage_after(writes: int, label: str | None = None):
+def outage_after(writes: int | None, label: str | None = None):
     """Fail right after that many batches were committed, counting all or just those with a label."""
     append, counter = BatchLog.append, count(1)
 

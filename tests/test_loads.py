@@ -1,5 +1,6 @@
 """Stored tables survive stops, replays and late input."""
 
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from perkwise.sources.batch_tables import BatchLog, KeyedTable
 from perkwise.sources.storage import output_folder, shared_folder
 from perkwise.sources.tables import SchemaMismatchError, Tables
 from tests.outages import Outage, outage_after
-from tests.sample_data import at, exposure, frame, offer_line, purchase
+from tests.sample_data import at, awkward_tables, exposure, frame, offer_line, purchase, write_tables
 from tests.sql_check import assert_same_rows, run_sql
 
 PAIRS = "key string, value bigint"
@@ -92,7 +93,7 @@ def test_history_absorbs_late_and_resent_deliveries(spark, tmp_path):
         history.extend(batch_id, delivery(spark, hour, reward))
     versions = history.versions.read().select("version", "reward", "valid_from", "valid_to")
     assert sorted(versions.collect()) == [(1, 1, at(10), at(20)), (2, 2, at(20), at(30)), (3, 1, at(30), None)]
-    assert history.versions.written_by(3).isEmpty()
+    assert history.versions.written_after(2).isEmpty()
 
 
 @pytest.mark.parametrize(("job", "writes"), [("catalog_upsert", 4), ("catalog_history", 3), ("outcomes_refresh", 7)])
@@ -106,6 +107,23 @@ def test_a_stopped_job_resumes_and_a_repeated_one_changes_nothing(spark, awkward
     assert files_in(tmp_path) == files
 
 
+@pytest.mark.parametrize(
+    ("job", "writes"),
+    [("catalog_upsert", None), ("outcomes_refresh", 2), ("outcomes_refresh", 3), ("stream_user_totals", 1)],
+)
+def test_a_rerun_takes_in_the_rest_of_an_unfinished_month(spark, awkward_dir, tmp_path, job, writes):
+    tables, output = awkward_tables(), str(tmp_path / "output")
+    for table, arrival in (("offer_lines", 2), ("exposures", -1), ("purchases", -1)):
+        tables[table] = [row for row in tables[table] if row[arrival] < at(1200)]
+    with outage_after(writes), pytest.raises(Outage) if writes else nullcontext():
+        JOBS[job](spark, write_tables(tmp_path / "early", **tables), output=output)
+
+    found, expected = JOBS[job](spark, awkward_dir, output=output).toArrow(), run_sql(sql_for(job), awkward_dir)
+    # An outcome stored early in a month can be revised later in it, which a single run never sees.
+    comparable = [name for name in found.column_names if name != "n_revised"]
+    assert_same_rows(found.select(comparable), expected.select(comparable))
+
+
 def test_a_late_refund_takes_a_completion_back(spark, tmp_path):
     refresh = MonthlyRefresh(frame(spark, [("b", "bogo", 8, 8, 2.0, ["web"])], "offers"), str(tmp_path))
     purchases = [purchase(1, 1, 12, "8"), purchase(2, 1, 11, "-1", logged=2000)]
