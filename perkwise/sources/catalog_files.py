@@ -13,12 +13,12 @@ from perkwise.sources.tables import SCHEMAS
 
 # Each field's declared type, and the JSON shapes that may stand for it.
 FIELD_TYPES = {
-    "id": ("string", "STRING"),
-    "offer_type": ("string", "STRING"),
-    "reward": ("bigint", "BIGINT"),
-    "difficulty": ("bigint", "BIGINT"),
-    "duration": ("double", "BIGINT|DOUBLE|DECIMAL.*"),
-    "channels": ("array<string>", "ARRAY<STRING>|ARRAY<VOID>"),
+    "id": ("string", ["STRING"]),
+    "offer_type": ("string", ["STRING"]),
+    "reward": ("bigint", ["BIGINT"]),
+    "difficulty": ("bigint", ["BIGINT"]),
+    "duration": ("double", ["BIGINT", "DECIMAL", "DOUBLE"]),
+    "channels": ("array<string>", ["ARRAY<STRING>", "ARRAY<VOID>"]),
 }
 OFFER_FIELDS = tuple(FIELD_TYPES)
 
@@ -55,7 +55,8 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
         & F.try_variant_get(closing["reward"], "$", "bigint").eqNullSafe(seal)
     )
     for name, (_, shapes) in FIELD_TYPES.items():
-        well_formed &= offer[name].isNull() | F.schema_of_variant(offer[name]).rlike(f"^(VOID|{shapes})$")
+        shape = F.substring_index(F.schema_of_variant(offer[name]), "(", 1)
+        well_formed &= offer[name].isNull() | shape.isin("VOID", *shapes)
     fields = [F.try_variant_get(offer[name], "$", kind).alias(name) for name, (kind, _) in FIELD_TYPES.items()]
 
     # Generators, unlike projections, keep later filters from parsing and checking the line again.
