@@ -1,22 +1,24 @@
-"""Which offers compete for the same users.
+"""Which offers compete for the same users: an exact top-k similarity join.
 
 Counting shared users means pairing the offers of each user. That is cheap for a *narrow* user, who
-saw a bounded number of offers, but not for a *wide* account that saw much of the catalog. Wide
-accounts are therefore never paired in full. Offers seen by the same wide accounts form a *class*,
-and to an offer that shares no narrow user with them, the members of a class differ only in audience
-size: the smaller, the more similar. So just the ``k + 1`` smallest of each class, its *leaders*, can
-enter a top ``k`` through wide accounts alone, and the result is exact.
+saw a bounded number of offers, but not for a *wide* account that saw much of the catalog. The offers
+of wide accounts are therefore never paired in full. Some likely pairs are counted first, and set the
+*bar* that any further neighbour of an offer must reach. Only pairs that provably could reach it are
+then formed, by prefix filtering (Xiao, Wang, Lin and Shang, "Top-k Set Similarity Joins", 2009).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.scale.hot_keys import HotKeys, lookup
-from perkwise.scale.lanes import Lane
+from perkwise.scale.hot_keys import HotKeys, lookup, shuffle_width
+from perkwise.scale.running import running, sum_so_far
 from perkwise.sources.storage import checkpoint
 
-WIDE_USER_OFFERS = 256
-PAIR = ("offer_id", "other_offer_id")
+WIDE_USER_OFFERS = 128
+
+# An offer travels with its audience size, which spares joining the size to every pair.
+OFFER = ("offer_id", "audience")
+OTHER = ("other_offer_id", "other_audience")
 
 
 def offer_audience_overlap(exposures: DataFrame, k: int = 5, wide_above: int = WIDE_USER_OFFERS) -> DataFrame:
@@ -25,59 +27,121 @@ def offer_audience_overlap(exposures: DataFrame, k: int = 5, wide_above: int = W
     ``wide_above`` only decides how a user's offers are counted, and does not change the result.
     """
     seen = checkpoint(exposures.select("user_id", "offer_id").dropna().distinct())
+    widths = seen.groupBy("user_id").agg(F.count("*").alias("width")).where(F.col("width") > wide_above)
     sizes = seen.groupBy("offer_id").agg(F.count("*").alias("audience"))
-    wide = HotKeys.of(seen.groupBy("user_id").count().where(F.col("count") > wide_above))
-    # From here on an offer carries its audience size, which spares joining it to every pair.
-    seen = lookup(seen, sizes, ["offer_id"], "inner", scatter_by="user_id")
+    seen, wide = lookup(seen, sizes, ["offer_id"], "inner", scatter_by="user_id"), HotKeys.of(widths)
 
-    shared = _shared_narrow_users(Lane(wide, is_hot=False).rows(seen))
+    shared = _shared_narrow_users(wide.select(seen, hot=False))
     if wide:
-        shared = _add_wide_users(checkpoint(shared), checkpoint(Lane(wide, is_hot=True).rows(seen)), wide, k)
+        accounts = _WideAccounts(wide.salted_join(seen, widths, ["user_id"], "inner", "offer_id"), wide, k)
+        shared = accounts.complete(checkpoint(shared))
+    return _nearest(shared, k).select("offer_id", "place", "other_offer_id", "shared_users", "jaccard")
+
+
+def _jaccard(shared_users: Column) -> Column:
+    return shared_users / (F.col("audience") + F.col("other_audience") - shared_users)
+
 
-    in_either = F.col("audience") + F.col("other_audience") - F.col("shared_users")
-    nearest_first = Window.partitionBy("offer_id").orderBy(F.desc("jaccard"), "other_offer_id")
-    return (
-        shared.where(F.col("offer_id") != F.col("other_offer_id"))
-        .withColumn("jaccard", F.col("shared_users") / in_either)
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
-        .select("offer_id", "place", "other_offer_id", "shared_users", "jaccard")
-    )
+def _first(rows: DataFrame, n: int, within: str, *order: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(within).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
+
+
+def _nearest(shared: DataFrame, k: int) -> DataFrame:
+    others = shared.where(F.col("offer_id") != F.col("other_offer_id"))
+    scored = others.withColumn("jaccard", _jaccard(F.col("shared_users")))
+    return _first(scored, k, "offer_id", F.desc("jaccard"), "other_offer_id")
 
 
 def _as_other(offers: DataFrame) -> DataFrame:
-    return offers.withColumnsRenamed({"offer_id": "other_offer_id", "audience": "other_audience"})
+    return offers.withColumnsRenamed(dict(zip((*OFFER, "remaining"), (*OTHER, "other_remaining"))))
+
 
+def _per_pair(pairs: DataFrame, shared_users: Column) -> DataFrame:
+    return pairs.groupBy(*OFFER, *OTHER).agg(shared_users.alias("shared_users"))
 
-def _count_pairs(pairs: DataFrame, weight: str | None = None) -> DataFrame:
-    total = F.count("*") if weight is None else F.sum(weight)
-    return pairs.groupBy(*PAIR, "audience", "other_audience").agg(total.alias("shared_users"))
+
+def _spread(rows: DataFrame, by: str) -> DataFrame:
+    """Use all tasks for a step that multiplies its rows, however few they are beforehand."""
+    return rows.repartition(shuffle_width(rows.sparkSession), by)
 
 
 def _shared_narrow_users(seen: DataFrame) -> DataFrame:
-    """Count shared users per pair of offers. No user's list is longer than ``wide_above``."""
-    lists = seen.groupBy("user_id").agg(F.collect_list(F.struct("offer_id", "audience")).alias("offers"))
-    return _count_pairs(_as_other(lists.select("offers", F.inline("offers"))).select("*", F.inline("offers")))
-
-
-def _add_wide_users(shared: DataFrame, seen: DataFrame, wide: HotKeys, k: int) -> DataFrame:
-    """Count the wide accounts in ``seen`` for every pair with a leader, and for the other known pairs."""
-    # A class is named by a 128-bit digest of its wide accounts, so that they need not be listed.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")) for half in (1, 2)))
-    smallest_first = Window.partitionBy("class").orderBy("audience", "offer_id")
-    leaders = checkpoint(
-        seen.groupBy("offer_id", "audience")
-        .agg(digest.alias("class"))
-        .withColumn("rank", F.row_number().over(smallest_first))
-        .where(F.col("rank") <= k + 1)
-        .select("offer_id")
-    )
-    leaders_seen = _as_other(seen.join(leaders, "offer_id", "semi"))
-    with_leaders = wide.salted_join(seen, leaders_seen, ["user_id"], "inner", scatter_by="offer_id")
-
-    rest_seen = _as_other(seen.join(leaders, "offer_id", "anti")).drop("other_audience")
-    with_rest = lookup(shared, rest_seen, ["other_offer_id"], "inner", scatter_by="offer_id")
-    with_rest = with_rest.join(seen, ["offer_id", "user_id"], "semi")
-
-    parts = shared.unionByName(_count_pairs(with_leaders)).unionByName(_count_pairs(with_rest))
-    return _count_pairs(parts, weight="shared_users")
+    """Count shared users once per pair of offers, and list each pair in both directions."""
+    lists = _spread(seen, "user_id").groupBy("user_id").agg(F.collect_list(F.struct(*OFFER)).alias("offers"))
+    pairs = _as_other(lists.select("offers", F.inline("offers"))).select(*OTHER, F.inline("offers"))
+    counts = _per_pair(pairs.where(F.col("offer_id") < F.col("other_offer_id")), F.count("*"))
+    return counts.select(F.stack(F.lit(2), *OFFER, *OTHER, *OTHER, *OFFER).alias(*OFFER, *OTHER), "shared_users")
+
+
+class _WideAccounts:
+    """The offers that wide accounts saw.
+
+    Offers seen by the same wide accounts form a *class*. To an offer that shares no narrow user with
+    them, the members of a class differ only in audience size: the smaller, the more similar. So only
+    the ``k + 1`` smallest, its *leaders*, can become anyone's neighbours through wide accounts alone.
+    """
+
+    def __init__(self, seen: DataFrame, wide: HotKeys, k: int):
+        self._wide, self._k = wide, k
+        # "remaining" counts an offer's accounts that are at least as wide as this one.
+        widest_first = seen.withColumn("width", -F.col("width"))
+        self._seen = checkpoint(
+            running(widest_first, ["offer_id"], ["width", "user_id"], remaining=sum_so_far(F.lit(1))).drop("width")
+        )
+        # A class is named by a 128-bit digest of its accounts, so that they need not be listed.
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")) for half in (1, 2)))
+        self._classes = self._seen.groupBy(*OFFER).agg(digest.alias("class"))
+        self._leaders = checkpoint(self._smallest(self._classes, "class"))
+
+    def complete(self, narrow: DataFrame) -> DataFrame:
+        """Turn the counts of narrow users into full counts for all pairs that are among the nearest."""
+        likely = narrow.unionByName(self._likely_pairs(), allowMissingColumns=True)
+        likely = checkpoint(_per_pair(likely, F.sum("shared_users")))
+        best = checkpoint(_nearest(_per_pair(likely.union(self._count(likely)), F.sum("shared_users")), self._k))
+        bars = best.where(F.col("place") == self._k).select("offer_id", F.col("jaccard").alias("bar"))
+        # A challenger that also shares narrow users is undercounted here, but was counted in full above.
+        challengers = self._count(checkpoint(self._challengers(bars)))
+        return _per_pair(challengers.union(best.select(*challengers.columns)), F.max("shared_users"))
+
+    def _smallest(self, offers: DataFrame, within: str) -> DataFrame:
+        return _first(offers, self._k + 1, within, "audience", "offer_id").select(within, *OFFER)
+
+    def _likely_pairs(self) -> DataFrame:
+        """Each offer with the leaders of its class and with the smallest offers of each of its accounts.
+
+        That gives an offer ``k`` neighbours, and so a bar, unless it has fewer altogether.
+        """
+        in_class = lookup(self._classes, _as_other(self._leaders), ["class"], "inner", scatter_by="offer_id")
+        smallest = _as_other(self._smallest(self._seen, "user_id"))
+        by_account = self._wide.salted_join(self._seen, smallest, ["user_id"], "inner", "offer_id")
+        return in_class.select(*OFFER, *OTHER).union(by_account.select(*OFFER, *OTHER))
+
+    def _challengers(self, bars: DataFrame) -> DataFrame:
+        """The pairs of an offer and a leader that could reach the offer's bar.
+
+        Two offers share no more accounts than remain to either from their narrowest common one. That
+        bound is tested against each account's distinct sizes first, before any leader is paired.
+        """
+        size = ["user_id", "other_audience", "other_remaining"]
+        leaders = _as_other(lookup(self._seen, self._leaders, ["offer_id"], "semi", scatter_by="user_id"))
+        hopeful = lookup(self._seen, bars, ["offer_id"], "inner", scatter_by="user_id")
+        hopeful = hopeful.where(F.col("remaining") / F.col("audience") >= F.col("bar"))
+        in_reach = checkpoint(
+            self._wide.salted_join(hopeful, leaders.select(*size).distinct(), ["user_id"], "inner", "offer_id")
+            .where(_jaccard(F.least("remaining", "other_remaining")) >= F.col("bar"))
+            .transform(_spread, "offer_id")
+        )
+        return lookup(in_reach, leaders, size, "inner", scatter_by="offer_id").select(*OFFER, *OTHER).distinct()
+
+    def _count(self, pairs: DataFrame) -> DataFrame:
+        """The wide accounts that each pair shares, by looking up those of its smaller offer in the other."""
+        is_smaller = F.col("audience") <= F.col("other_audience")
+        sides = {
+            "smaller": F.when(is_smaller, F.col("offer_id")).otherwise(F.col("other_offer_id")),
+            "larger": F.when(is_smaller, F.col("other_offer_id")).otherwise(F.col("offer_id")),
+        }
+        of_smaller, of_larger = (self._seen.select("user_id", F.col("offer_id").alias(side)) for side in sides)
+        accounts = lookup(pairs.withColumns(sides), of_smaller, ["smaller"], "inner", scatter_by="larger")
+        shared = lookup(accounts, of_larger, ["user_id", "larger"], "semi", scatter_by="smaller")
+        return _per_pair(shared, F.count("*"))
