@@ -55,6 +55,11 @@ def started_hours(span: Column) -> Column:
     return F.greatest(F.call_function("div", padded, interval("1 hour")), F.lit(0))
 
 
+def in_micros(span: Column) -> Column:
+    """A span of time as a whole number of microseconds."""
+    return F.call_function("div", span, interval("1 microsecond"))
+
+
 def in_days(span: Column) -> Column:
     """A span of time as a fractional number of days."""
-    return F.call_function("div", span, interval("1 microsecond")) / MICROS_PER_DAY
+    return in_micros(span) / MICROS_PER_DAY

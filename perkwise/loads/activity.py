@@ -11,7 +11,7 @@ from perkwise.functions.clock import day_of, interval
 from perkwise.functions.numbers import MONEY_TOTAL
 from perkwise.session import map_concurrently
 from perkwise.sources.storage import checkpoint, exists
-from perkwise.sources.tables import require_schema
+from perkwise.sources.tables import LOG_IDS, require_schema
 
 LATE_AFTER = "24 hours"
 LOADED_STATUSES = ("on_time", "late")
@@ -19,18 +19,15 @@ LOADED_STATUSES = ("on_time", "late")
 
 @dataclass(frozen=True)
 class LogRules:
-    """A log's id and event time, and the status of a row that lacks each required column, in order."""
+    """A log's event time, and the status of a row that lacks each required column, in order."""
 
-    id_column: str
     time_column: str
     required: Mapping[str, str]
 
 
 RULES = {
-    "exposures": LogRules(
-        "exposure_id", "start_ts", {"user_id": "no_user", "start_ts": "no_time", "offer_id": "no_offer"}
-    ),
-    "purchases": LogRules("purchase_id", "ts", {"user_id": "no_user", "ts": "no_time", "amount": "no_amount"}),
+    "exposures": LogRules("start_ts", {"user_id": "no_user", "start_ts": "no_time", "offer_id": "no_offer"}),
+    "purchases": LogRules("ts", {"user_id": "no_user", "ts": "no_time", "amount": "no_amount"}),
 }
 
 
@@ -63,9 +60,9 @@ def _load(source: str, rows: DataFrame, folder: str) -> DataFrame:
 
     loaded = F.col("status").isin(*LOADED_STATUSES)
     clean = events.where(loaded).select(*rows.columns, "status", day_of(rules.time_column).alias("event_day"))
-    _append_new(clean, f"{folder}/clean/{source}", rules.id_column, "event_day")
+    _append_new(clean, f"{folder}/clean/{source}", LOG_IDS[source], "event_day")
     rejected = events.where(~loaded).select(*rows.columns, "status")
-    _append_new(rejected, f"{folder}/quarantine/{source}", rules.id_column, "status")
+    _append_new(rejected, f"{folder}/quarantine/{source}", LOG_IDS[source], "status")
 
     amount = F.sum("amount") if "amount" in rows.columns else F.lit(None)
     return events.groupBy(F.lit(source).alias("source"), "logged_day", "status").agg(

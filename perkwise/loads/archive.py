@@ -2,13 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkwise.loads.vicinity import Vicinity
 from perkwise.operators.campaign import Campaign
 from perkwise.operators.catalog import usable_offers
 from perkwise.operators.windows import attach_terms
-from perkwise.scale.hot_keys import is_broadcastable
 from perkwise.session import map_concurrently
 from perkwise.sources.batch_tables import BatchLog
 from perkwise.sources.storage import checkpoint
@@ -20,26 +20,6 @@ WINDOW_SCHEMA = (
 PURCHASE_SCHEMA = "purchase_id bigint, user_id bigint, ts timestamp_ntz, amount decimal(12,2)"
 
 
-class Vicinity:
-    """The stretch of time and the users that a batch of rows concerns."""
-
-    def __init__(self, batch: DataFrame, first: Column | str, last: Column | str):
-        # The bounds travel as text, since a window may end later than Python's calendar does.
-        bounds = batch.agg(F.min(first).cast("string"), F.max(last).cast("string")).first()
-        self._since, self._until = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-        self._users = batch.select("user_id")
-
-    def rows(self, stored: DataFrame, first: str, last: str) -> DataFrame:
-        """The stored rows whose time span may meet one in the batch: maybe more, but never fewer.
-
-        The time bounds reach the file scan, which skips the history that the batch cannot touch.
-        When a small batch meets a large history, the rows are also narrowed to the batch's users.
-        """
-        if not is_broadcastable(stored) and is_broadcastable(self._users):
-            stored = stored.join(F.broadcast(self._users), "user_id", "semi").select(*stored.columns)
-        return stored.where((F.col(last) >= self._since) & (F.col(first) <= self._until))
-
-
 class ActivityArchive:
     """Append-only logs of usable windows and of purchases. Copies are kept, and ignored when read.
 

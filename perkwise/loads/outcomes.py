@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import sum_or_zero
-from perkwise.loads.archive import ActivityArchive, Vicinity
+from perkwise.loads.archive import ActivityArchive
 from perkwise.loads.arrivals import ArrivalBatch, arrival_batches
+from perkwise.loads.vicinity import Vicinity
 from perkwise.operators.campaign import offer_outcomes
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import finite, sum_or_zero
-from perkwise.scale.hot_keys import lookup
+from perkwise.scale.hot_keys import lookup, with_group_figures
 from perkwise.scale.running import running, sum_of_all, sum_so_far
 from perkwise.sources.storage import checkpoint
 from perkwise.sources.tables import small_table
@@ -88,7 +88,7 @@ def chi_square(rows: DataFrame, a: str, b: str) -> DataFrame:
     table = cells.withColumn("n", cells.agg(F.sum("observed")).scalar())
     for axis, other in ("ab", "ba"):
         margin = cells.groupBy(axis).agg(F.sum("observed").alias(f"n_{axis}"))
-        table = lookup(table, margin, [axis], "inner", scatter_by=other, sized_like=cells)
+        table = with_group_figures(table, margin, [axis], scatter_by=other, sized_like=cells)
 
     def exactly(count: Column) -> Column:
         return count.cast("decimal(18,0)")

@@ -142,6 +142,8 @@ class _WideAccounts:
             "larger": F.when(is_smaller, F.col("other_offer_id")).otherwise(F.col("offer_id")),
         }
         of_smaller, of_larger = (self._seen.select("user_id", F.col("offer_id").alias(side)) for side in sides)
-        accounts = lookup(pairs.withColumns(sides), of_smaller, ["smaller"], "inner", scatter_by="larger")
-        shared = lookup(accounts, of_larger, ["user_id", "larger"], "semi", scatter_by="smaller")
+        pairs = pairs.withColumns(sides)
+        hot_smaller, hot_larger = (find_hot_keys(side, pairs) for side in sides)
+        accounts = hot_smaller.salted_join(pairs, of_smaller, ["smaller"], "inner", scatter_by="larger")
+        shared = hot_larger.salted_join(accounts, of_larger, ["user_id", "larger"], "semi", scatter_by="smaller")
         return _per_pair(shared, F.count("*"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from perkwise.functions.clock import month_of
 from perkwise.functions.numbers import finite, sum_or_zero
-from perkwise.scale.hot_keys import lookup
+from perkwise.scale.hot_keys import with_group_figures
 from perkwise.scale.running import Measure, running, sum_of_all, sum_so_far
 from perkwise.sources.storage import checkpoint
 from perkwise.sources.tables import small_table
@@ -170,18 +170,14 @@ def box_stats(rows: DataFrame, column: str, by: Sequence[str], exact: bool = Fal
     """
     value = F.col("value")
     values = rows.where(finite(column).isNotNull()).select(*by, F.col(column).alias("value"))
-    if exact:
-        counts = checkpoint(cumulative_counts(values, by))
-        quartiles = counts.groupBy(*by).agg(*_exact_quartiles())
-    else:
-        values = checkpoint(values)
-        counts = checkpoint(values.groupBy(*by, "value").agg(F.count("*").alias("n")))
-        quartiles = values.groupBy(*by).agg(*_approximate_quartiles())
+    counts = cumulative_counts(values, by) if exact else checkpoint(values).withColumn("n", F.lit(1))
+    quartiles = counts.groupBy(*by).agg(*(_exact_quartiles() if exact else _approximate_quartiles()))
+    counts = counts.withColumn("task", F.spark_partition_id())
 
     reach = (F.col("q3") - F.col("q1")) * F.lit(Decimal("1.5"))
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup(counts, quartiles, by, "inner", scatter_by="value")
+        with_group_figures(counts, quartiles, by, scatter_by="task")
         .groupBy(*by, *QUARTILES)
         .agg(
             F.sum("n").alias("n_values"),

@@ -22,7 +22,7 @@ SAMPLED_ROWS_PER_HOT_KEY = 2_000
 SALTS_PER_HOT_KEY = 8
 
 MAX_LISTED_KEYS = 256
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEYS = 200_000
 
 SALT = "_salt"
 _N_SALTS = "_n_salts"
@@ -132,6 +132,17 @@ def find_hot_keys(column: str, rows: DataFrame, partners: DataFrame | None = Non
     )
 
 
+def _keyed(facts: DataFrame, other: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``on`` as one struct, in which nulls compare as equal."""
+    key = F.struct(*on).alias("_key")
+    return facts.select("*", key), other.select("*", key).drop(*on)
+
+
+def _broadcast_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    facts, other = _keyed(facts, other, on)
+    return facts.join(F.broadcast(other), "_key", how).drop("_key")
+
+
 def lookup(
     facts: DataFrame,
     other: DataFrame,
@@ -146,12 +157,21 @@ def lookup(
     ``facts`` are salted. Finding them reads ``facts``; if that is costly, ``sized_like`` names a
     cheaper frame in which the keys are about as frequent.
     """
-    key = F.struct(*on).alias("_key")
-    keyed_facts, keyed_other = facts.select("*", key), other.select("*", key).drop(*on)
     if is_broadcastable(other):
-        return keyed_facts.join(F.broadcast(keyed_other), "_key", how).drop("_key")
+        return _broadcast_join(facts, other, on, how)
+    hot = find_hot_keys("_hash", (facts if sized_like is None else sized_like).select(F.xxhash64(*on).alias("_hash")))
+    sides = _keyed(*(side.withColumn("_hash", F.xxhash64(*on)) for side in (facts, other)), on)
+    return hot.salted_join(*sides, ["_hash", "_key"], how, scatter_by).drop("_hash", "_key")
+
 
-    digest = F.xxhash64("_key").alias("_key_hash")
-    hot = find_hot_keys("_key_hash", (facts if sized_like is None else sized_like).select(key).select(digest))
-    sides = keyed_facts.select("*", digest), keyed_other.select("*", digest)
-    return hot.salted_join(*sides, ["_key_hash", "_key"], how, scatter_by).drop("_key_hash", "_key")
+def with_group_figures(
+    facts: DataFrame, figures: DataFrame, on: Sequence[str], scatter_by: str, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Join each group's aggregates back to its rows.
+
+    Spark cannot tell how few groups there are, so they are stored and counted, and broadcast if few.
+    """
+    figures = checkpoint(figures)
+    if figures.count() <= MAX_BROADCAST_KEYS:
+        return _broadcast_join(facts, figures, on, "inner")
+    return lookup(facts, figures, on, "inner", scatter_by, sized_like)

@@ -1,9 +1,7 @@
-"""Start a Spark session, adjust its settings, and run independent jobs in it side by side."""
+"""Start a Spark session, and run independent jobs in it side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,8 +20,6 @@ DEFAULT_SETTINGS = {
 }
 CONCURRENT_JOBS = 8
 
-_SETTINGS_LOCK = RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -31,20 +27,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside a ``with`` block, apply those of the settings that the session has left unset."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def map_concurrently(spark: SparkSession, job: Callable, inputs: Iterable) -> list:
     """Call ``job`` on each input, submitting the Spark jobs together so that they fill the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -26,6 +26,7 @@ SCHEMAS = {
         "purchase_id bigint, user_id bigint, ts timestamp_ntz, amount decimal(12,2), logged_ts timestamp_ntz"
     ),
 }
+LOG_IDS = {"exposures": "exposure_id", "purchases": "purchase_id"}
 
 
 class SchemaMismatchError(ValueError):

@@ -8,26 +8,18 @@ from abc import ABC, abstractmethod
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perkwise.functions.clock import instant
-from perkwise.session import fallback_settings
-from perkwise.sources.batch_tables import KeyedTable
-from perkwise.sources.tables import SCHEMAS
+from perkwise.functions.clock import in_micros, instant
+from perkwise.loads.vicinity import Vicinity
+from perkwise.sources.batch_tables import BatchLog, KeyedTable
+from perkwise.sources.storage import checkpoint
+from perkwise.sources.tables import LOG_IDS, SCHEMAS
 
 MAX_BATCH_BYTES = 64 << 30
 
-# State is kept on disk rather than on the heap, and only its changes go to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_log_stream(spark: SparkSession, path: str, table: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive anywhere under ``path``, with the declared schema of ``table``."""
@@ -39,53 +31,95 @@ class LiveTable(ABC):
     """A table under ``folder`` that a stream keeps current.
 
     By default a started job takes in what has arrived and stops; ``every`` (such as ``"1 minute"``)
-    keeps it running. By default no event is too late, so a job that drops copies in stream state
-    remembers every id. If events arrive in ``logged_ts`` order to within ``max_disorder``, saying so
-    lets it forget the older ones.
+    keeps it running.
     """
 
     SCHEMA: str
     KEYS: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, max_disorder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
         self.spark = spark
         self.folder = folder
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
-        self._max_disorder = max_disorder
 
     @cached_property
     def table(self) -> KeyedTable:
         """The stored table. A batch is done once it is in here."""
         return KeyedTable(self.spark, f"{self.folder}/table", self.SCHEMA, self.KEYS)
 
-    @abstractmethod
-    def start(self, *streams: DataFrame) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint."""
+    def start(self, stream: DataFrame, *more_streams: DataFrame) -> StreamingQuery:
+        """Start the job, or resume it. Several logs are read as one stream, with one checkpoint."""
+        for other in more_streams:
+            stream = stream.unionByName(other, allowMissingColumns=True)
+        writer = stream.writeStream.trigger(**self._trigger).foreachBatch(self._apply_once)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self.table.read()
 
+    @abstractmethod
+    def _apply(self, batch_id: int, batch: DataFrame) -> None:
+        """Bring ``table`` up to date with one batch."""
+
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # The job stopped between the table's commit and Spark's, whose state must still catch up.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._apply(batch_id, batch)
+
+
+class LogSummary(LiveTable):
+    """A live table to which each event of the log ``LOG`` is added exactly once.
+
+    By default no event or copy is too late. The ids seen would then outgrow any stream state, so they
+    are kept in Parquet, and a batch is checked only against those logged at the same times. If events
+    arrive in ``logged_ts`` order to within ``max_disorder``, a watermark does the job instead.
+    """
+
+    LOG: str
+
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, max_disorder: str | None = None):
+        super().__init__(spark, folder, every)
+        self._max_disorder = max_disorder
+        self._seen = BatchLog(spark, f"{folder}/events", SCHEMAS[self.LOG])
+
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        if self._max_disorder is not None:
+            # A watermark needs a zoned time; reading the log's clock as UTC keeps it free of daylight saving.
+            arrival = F.timestamp_micros(in_micros(F.col("logged_ts") - instant(datetime(1970, 1, 1))))
+            stream = stream.withColumn("arrival", arrival).withWatermark("arrival", self._max_disorder)
+            stream = stream.dropDuplicatesWithinWatermark([LOG_IDS[self.LOG]])
+        return super().start(stream)
+
+    @abstractmethod
+    def _add(self, batch_id: int, events: DataFrame) -> None:
+        """Add events to ``table`` that it has not seen before."""
+
     def _apply(self, batch_id: int, batch: DataFrame) -> None:
-        self.table.upsert(batch_id, batch)
-
-    def _without_copies(self, stream: DataFrame, id_column: str) -> DataFrame:
-        if self._max_disorder is None:
-            return stream.dropDuplicates([id_column])
-        # A watermark needs a zoned time; reading the log's clock as UTC keeps it free of daylight saving.
-        arrival = F.timestamp_micros(F.lit(0)) + (F.col("logged_ts") - instant(datetime(1970, 1, 1)))
-        marked = stream.withColumn("_arrival", arrival).withWatermark("_arrival", self._max_disorder)
-        return marked.dropDuplicatesWithinWatermark([id_column]).drop("_arrival")
-
-    def _write(self, stream: DataFrame, mode: str = "append") -> StreamingQuery:
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            if self.table.has(batch_id):
-                # The job stopped between the table's commit and Spark's, whose state must still catch up.
-                batch.write.format("noop").mode("append").save()
-            else:
-                self._apply(batch_id, batch)
-
-        writer = stream.writeStream.outputMode(mode).trigger(**self._trigger).foreachBatch(apply_batch)
-        one_store_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with fallback_settings(self.spark, STATE_SETTINGS | one_store_per_core):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        self._add(batch_id, checkpoint(batch) if self._max_disorder else self._unseen(batch_id, batch))
+
+    def _unseen(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        logged_alike = Vicinity(batch, "logged_ts", "logged_ts").overlaps("logged_ts", "logged_ts")
+        earlier = self._seen.read(last=batch_id - 1).where(logged_alike)
+        self._seen.append(batch_id, batch.distinct().join(earlier, LOG_IDS[self.LOG], "anti"))
+        return self._seen.read(batch_id, batch_id)
+
+
+class LogAggregate(LogSummary):
+    """A summary whose rows can be combined, so that a batch's own summary is merged into the stored one."""
+
+    @abstractmethod
+    def _rows(self, events: DataFrame) -> DataFrame:
+        """What the events contribute, as rows of the table."""
+
+    @abstractmethod
+    def _aggregates(self) -> dict[str, Column]:
+        """How each column of the rows with one key is combined."""
+
+    def _add(self, batch_id: int, events: DataFrame) -> None:
+        def combine(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.KEYS).agg(*(how.alias(name) for name, how in self._aggregates().items()))
+
+        self.table.merge(batch_id, checkpoint(combine(self._rows(events))), combine)

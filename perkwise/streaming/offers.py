@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from perkwise.functions.clock import day_of, instant
 from perkwise.functions.terms import TERMS, holds
@@ -13,8 +12,7 @@ from perkwise.loads.catalog import CatalogStore
 from perkwise.loads.outcomes import OutcomeStore
 from perkwise.operators.catalog import usable_offers
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
-from perkwise.sources.storage import checkpoint
-from perkwise.streaming.live_table import LiveTable
+from perkwise.streaming.live_table import LiveTable, LogAggregate
 
 
 class LiveCatalog(LiveTable):
@@ -28,9 +26,6 @@ class LiveCatalog(LiveTable):
     def table(self) -> KeyedTable:
         return self.store.offers
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        return self._write(lines)
-
     def read(self) -> DataFrame:
         offers = self.table.read().withColumnRenamed("delivered_ts", "last_delivered_ts")
         return offers.select("id", "n_lines", "first_delivered_ts", "last_delivered_ts", *TERMS)
@@ -39,46 +34,39 @@ class LiveCatalog(LiveTable):
         self.store.merge(batch_id, batch)
 
 
-class WeeklyExposures(LiveTable):
+class WeeklyExposures(LogAggregate):
     """Usable exposures and promised rewards per offer type, over seven days from every midnight."""
 
+    LOG = "exposures"
     SCHEMA = "span_start timestamp_ntz, offer_type string, n_exposures bigint, reward_promised bigint"
     KEYS = ("span_start", "offer_type")
 
-    def __init__(self, offers: DataFrame, folder: str, **options: str):
-        super().__init__(offers.sparkSession, folder, **options)
+    def __init__(self, offers: DataFrame, folder: str, every: str | None = None, max_disorder: str | None = None):
+        super().__init__(offers.sparkSession, folder, every, max_disorder)
         self._catalog = usable_offers(offers).withColumnRenamed("id", "offer_id")
 
-    def start(self, exposures: DataFrame) -> StreamingQuery:
-        shown = self._without_copies(exposures.dropna(subset=["user_id", "offer_id", "start_ts"]), "exposure_id")
-        return self._write(shown.select("offer_id", day_of("start_ts").alias("day")))
-
-    def _apply(self, batch_id: int, batch: DataFrame) -> None:
+    def _rows(self, events: DataFrame) -> DataFrame:
         # Counting before the join leaves even a mass offer with one row per day.
-        daily = checkpoint(batch.groupBy("offer_id", "day").count())
-        increments = self._catalog.join(daily, "offer_id").select(
-            F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")["start"].alias("span_start"),
+        midnight = day_of("start_ts").cast("timestamp_ntz").alias("midnight")
+        daily = events.dropna(subset=["user_id", "start_ts"]).groupBy("offer_id", midnight).count()
+        return self._catalog.join(daily, "offer_id").select(
+            F.window("midnight", "7 days", "1 day")["start"].alias("span_start"),
             "offer_type",
             F.col("count").alias("n_exposures"),
             (F.col("count") * F.col("reward")).alias("reward_promised"),
         )
-        self.table.merge(batch_id, checkpoint(self._add_up(increments)), self._add_up)
-
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.KEYS).agg(*(F.sum(n).alias(n) for n in ("n_exposures", "reward_promised")))
 
-
-def _both_logs(exposures: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One stream of both logs, so that one checkpoint records the progress through each."""
-    return exposures.unionByName(purchases, allowMissingColumns=True).drop("channel", "logged_ts")
+    def _aggregates(self) -> dict[str, Column]:
+        return {name: F.sum(name) for name in ("n_exposures", "reward_promised")}
 
 
 def _each_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The exposures and the purchases in a batch of both logs."""
     return events.where(F.col("exposure_id").isNotNull()), events.where(F.col("purchase_id").isNotNull())
 
 
 class RewardLedger(LiveTable):
-    """One reward per completed exposure, with the purchase that completed it.
+    """One reward per completed exposure, with the purchase that completed it, from both logs.
 
     The progress of open offers lives in stored tables, not in per-user stream state, which a shared
     account would overflow. A late purchase or refund revises the ledger.
@@ -92,9 +80,6 @@ class RewardLedger(LiveTable):
     def table(self) -> KeyedTable:
         return self.store.outcomes
 
-    def start(self, exposures: DataFrame, purchases: DataFrame) -> StreamingQuery:
-        return self._write(_both_logs(exposures, purchases))
-
     def read(self) -> DataFrame:
         completed = self.table.read().where("completed").withColumnRenamed("completed_by", "purchase_id")
         return completed.select("exposure_id", "user_id", "purchase_id", "completed_ts", "reward_paid")
@@ -104,7 +89,7 @@ class RewardLedger(LiveTable):
 
 
 class UnansweredExposures(LiveTable):
-    """The exposures whose window ran out without any positive purchase, for follow-up.
+    """The exposures whose window ran out without any positive purchase, for follow-up; from both logs.
 
     The clock is the latest purchase time seen. An answer that arrives late takes its exposure off
     the list again.
@@ -118,9 +103,6 @@ class UnansweredExposures(LiveTable):
         self._archive = ActivityArchive(offers, f"{folder}/archive")
         self._clock = BatchLog(self.spark, f"{folder}/clock", "latest_ts timestamp_ntz")
 
-    def start(self, exposures: DataFrame, purchases: DataFrame) -> StreamingQuery:
-        return self._write(_both_logs(exposures, purchases))
-
     def _apply(self, batch_id: int, batch: DataFrame) -> None:
         exposures, purchases = _each_log(batch)
         self._archive.add(batch_id, exposures, purchases.where(F.col("amount") > 0))

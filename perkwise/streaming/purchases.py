@@ -1,100 +1,103 @@
 """Live tables fed by the purchase stream. A late purchase counts at its own time; none is dropped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from perkwise.functions.clock import interval
 from perkwise.functions.numbers import money_sum
 from perkwise.loads.activity import is_late
-from perkwise.loads.archive import Vicinity
+from perkwise.loads.vicinity import Vicinity
 from perkwise.operators.islands import number_islands
 from perkwise.scale.hot_keys import find_hot_keys
 from perkwise.scale.lanes import Lane, by_lane
 from perkwise.sources.storage import checkpoint
-from perkwise.streaming.live_table import LiveTable
+from perkwise.streaming.live_table import LogAggregate, LogSummary
 
 VISIT_GAP = "30 minutes"
 
 
-class HourlyRevenue(LiveTable):
+def _as_spans(purchases: DataFrame) -> DataFrame:
+    """Each purchase with a user, time and amount, as a span of buying of its own."""
+    ts = F.col("ts")
+    single = {"first_ts": ts, "last_ts": ts, "n_purchases": F.lit(1), "spend": F.col("amount")}
+    complete = purchases.dropna(subset=["user_id", "ts", "amount"])
+    return complete.withColumns(single).select("user_id", "purchase_id", *single)
+
+
+def _span_aggregates() -> dict[str, Column]:
+    return {
+        "first_ts": F.min("first_ts"),
+        "last_ts": F.max("last_ts"),
+        "n_purchases": F.sum("n_purchases"),
+        "spend": money_sum("spend"),
+    }
+
+
+class HourlyRevenue(LogAggregate):
     """Purchases, revenue, refunds and late arrivals per clock hour, anonymous sales included."""
 
+    LOG = "purchases"
     SCHEMA = "hour_start timestamp_ntz, n_purchases bigint, revenue decimal(22,2), n_refunds bigint, n_late bigint"
     KEYS = ("hour_start",)
 
-    def start(self, purchases: DataFrame) -> StreamingQuery:
-        hours = (
-            self._without_copies(purchases.dropna(subset=["ts", "amount"]), "purchase_id")
-            .groupBy(F.window("ts", "1 hour"))
-            .agg(
-                F.count("*").alias("n_purchases"),
-                money_sum("amount").alias("revenue"),
-                F.count_if(F.col("amount") < 0).alias("n_refunds"),
-                F.count_if(is_late("ts")).alias("n_late"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
+    def _rows(self, events: DataFrame) -> DataFrame:
+        return events.dropna(subset=["ts", "amount"]).select(
+            F.window("ts", "1 hour")["start"].alias("hour_start"),
+            F.lit(1).alias("n_purchases"),
+            F.col("amount").alias("revenue"),
+            (F.col("amount") < 0).cast("int").alias("n_refunds"),
+            is_late("ts").cast("int").alias("n_late"),
         )
-        return self._write(hours, "update")
+
+    def _aggregates(self) -> dict[str, Column]:
+        counts = {name: F.sum(name) for name in ("n_purchases", "n_refunds", "n_late")}
+        return counts | {"revenue": money_sum("revenue")}
 
 
-class UserTotals(LiveTable):
+class UserTotals(LogAggregate):
     """Per user: purchases and spend with refunds included, first and last time, and the last amount."""
 
+    LOG = "purchases"
     SCHEMA = (
         "user_id bigint, n_purchases bigint, spend decimal(22,2), first_ts timestamp_ntz, "
-        "last_ts timestamp_ntz, last_amount decimal(12,2)"
+        "last_ts timestamp_ntz, last_amount decimal(12,2), last_id bigint"
     )
     KEYS = ("user_id",)
 
-    def start(self, purchases: DataFrame) -> StreamingQuery:
-        users = (
-            self._without_copies(purchases.dropna(subset=["user_id", "ts", "amount"]), "purchase_id")
-            .groupBy("user_id")
-            .agg(
-                F.count("*").alias("n_purchases"),
-                money_sum("amount").alias("spend"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.max_by("amount", F.struct("ts", "purchase_id")).alias("last_amount"),
-            )
-        )
-        return self._write(users, "update")
+    def read(self) -> DataFrame:
+        return self.table.read().drop("last_id")
+
+    def _rows(self, events: DataFrame) -> DataFrame:
+        return _as_spans(events).withColumns({"last_amount": F.col("spend"), "last_id": F.col("purchase_id")})
 
+    def _aggregates(self) -> dict[str, Column]:
+        latest = {name: F.max_by(name, F.struct("last_ts", "last_id")) for name in ("last_amount", "last_id")}
+        return _span_aggregates() | latest
 
-class PurchaseVisits(LiveTable):
+
+class PurchaseVisits(LogSummary):
     """Each user's purchases grouped into visits, which end after a pause of more than 30 minutes.
 
     Spark's session windows would need a watermark, which drops late purchases, and would hold a
     shared account in one task. So each batch is merged into the stored visits around it instead.
     """
 
+    LOG = "purchases"
     SCHEMA = "user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_purchases bigint, spend decimal(22,2)"
     KEYS = ("user_id", "first_ts")
 
-    def start(self, purchases: DataFrame) -> StreamingQuery:
-        paid = self._without_copies(purchases.dropna(subset=["user_id", "ts", "amount"]), "purchase_id")
-        return self._write(paid.select("purchase_id", "user_id", "ts", "amount"))
-
-    def _apply(self, batch_id: int, batch: DataFrame) -> None:
-        purchases = checkpoint(batch)
-        ts, gap = F.col("ts"), interval(VISIT_GAP)
-        nearby = Vicinity(purchases, ts - gap, ts + gap)
+    def _add(self, batch_id: int, events: DataFrame) -> None:
+        purchases, gap = _as_spans(events), interval(VISIT_GAP)
+        nearby = Vicinity(purchases, F.col("first_ts") - gap, F.col("last_ts") + gap)
         # A visit only grows, so a filter that keeps an outdated row of it keeps the current one too.
         stored = checkpoint(self.table.read(lambda visits: nearby.rows(visits, "first_ts", "last_ts")))
-        single = {"first_ts": ts, "last_ts": ts, "n_purchases": F.lit(1), "spend": F.col("amount")}
-        parts = stored.unionByName(purchases.withColumns(single).drop("ts", "amount"), allowMissingColumns=True)
+        parts = stored.unionByName(purchases, allowMissingColumns=True)
 
         def visits(lane: Lane) -> DataFrame:
             return (
                 number_islands(lane, lane.rows(parts), ["first_ts", "purchase_id"], F.col("last_ts") + gap)
                 .groupBy("user_id", "island")
-                .agg(
-                    F.min("first_ts").alias("first_ts"),
-                    F.max("last_ts").alias("last_ts"),
-                    F.sum("n_purchases").alias("n_purchases"),
-                    money_sum("spend").alias("spend"),
-                )
+                .agg(*(how.alias(name) for name, how in _span_aggregates().items()))
             )
 
         self.table.replace(batch_id, stored, by_lane(find_hot_keys("user_id", parts), visits))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkwise.scale import hot_keys, range_maxima
-from perkwise.scale.hot_keys import SALT, find_hot_keys, lookup
+from perkwise.scale.hot_keys import SALT, find_hot_keys, lookup, with_group_figures
 from perkwise.scale.lanes import by_lane
 from perkwise.scale.running import (
     last_before,
@@ -116,3 +116,9 @@ def test_keys_are_salted_in_proportion_to_their_size(strained_spark, max_listed)
     scattered = hot.scattered(facts, "id").select("key", SALT).distinct().collect()
     assert Counter(key for key, _ in scattered) == {1: 16, 2: 10, 2**40: 1}
     assert sorted(hot.copied(facts.select("key").distinct()).collect()) == sorted(scattered)
+
+
+def test_group_figures_reach_every_row(strained_spark, max_listed):
+    facts = frame(strained_spark, enumerate([1] * 200 + [None] * 2 + [3]), "id bigint, key bigint")
+    joined = with_group_figures(facts, facts.groupBy("key").count(), ["key"], scatter_by="id")
+    assert Counter(joined.select("key", "count").collect()) == {(1, 200): 200, (None, 2): 2, (3, 1): 1}
