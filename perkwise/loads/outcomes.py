@@ -19,9 +19,9 @@ class OutcomeStore:
     """
 
     SCHEMA = (
-        "exposure_id bigint, user_id bigint, end_ts timestamp_ntz, reward bigint, window_spend decimal(22,2), "
-        "completed boolean, completed_ts timestamp_ntz, completed_by bigint, reward_paid bigint, "
-        "changed_in bigint, is_new boolean, earlier_completed_ts timestamp_ntz"
+        "exposure_id bigint, user_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, reward bigint, "
+        "window_spend decimal(22,2), completed boolean, completed_ts timestamp_ntz, completed_by bigint, "
+        "reward_paid bigint, changed_in bigint, is_new boolean, earlier_completed_ts timestamp_ntz"
     )
 
     def __init__(self, offers: DataFrame, folder: str):
@@ -36,7 +36,7 @@ class OutcomeStore:
         windows = self._archive.touched_windows(self.outcomes.last_batch())
         result = F.struct("window_spend", "completed_ts", "completed_by")
         nearby = Vicinity(windows, "start_ts", "end_ts")
-        stored = self.outcomes.read(lambda rows: nearby.rows(rows, "end_ts", "end_ts"))
+        stored = self.outcomes.read(lambda rows: nearby.rows(rows, "start_ts", "end_ts"))
         changed = (
             offer_outcomes(self._archive.campaign(windows, nearby))
             .join(stored.select("exposure_id", result.alias("earlier")), "exposure_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.functions.clock import instant, month_of
-from perkwise.scale.hot_keys import is_broadcastable
+from perkwise.sources.storage import is_small
 
 
 class Vicinity:
@@ -32,6 +32,6 @@ class Vicinity:
 
     def rows(self, stored: DataFrame, first: str, last: str) -> DataFrame:
         """The overlapping stored rows; when a small batch meets a large history, just those of its users."""
-        if not is_broadcastable(stored) and is_broadcastable(self._users):
+        if not is_small(stored) and is_small(self._users):
             stored = stored.join(F.broadcast(self._users), "user_id", "semi").select(*stored.columns)
         return stored.where(self.overlaps(first, last))

@@ -10,7 +10,7 @@ then formed, by prefix filtering (Xiao, Wang, Lin and Shang, "Top-k Set Similari
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.scale.hot_keys import HotKeys, lookup, shuffle_width
+from perkwise.scale.hot_keys import HotKeys, find_hot_keys, lookup, shuffle_width
 from perkwise.scale.running import running, sum_so_far
 from perkwise.sources.storage import checkpoint
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.sources.storage import checkpoint
+from perkwise.sources.storage import checkpoint, is_small
 
 HOT_KEY_ROWS_SETTING = "spark.perkwise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -38,12 +38,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of one column, each with the number of parts to cut it into.
@@ -157,7 +151,7 @@ def lookup(
     ``facts`` are salted. Finding them reads ``facts``; if that is costly, ``sized_like`` names a
     cheaper frame in which the keys are about as frequent.
     """
-    if is_broadcastable(other):
+    if is_small(other):
         return _broadcast_join(facts, other, on, how)
     hot = find_hot_keys("_hash", (facts if sized_like is None else sized_like).select(F.xxhash64(*on).alias("_hash")))
     sides = _keyed(*(side.withColumn("_hash", F.xxhash64(*on)) for side in (facts, other)), on)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perkwise.sources.storage import find
+from perkwise.sources.storage import checkpoint, find, is_small
 from perkwise.sources.tables import small_table
 
 SNAPSHOT_EVERY = 16
@@ -94,11 +94,9 @@ class KeyedTable:
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``removed`` delete their key."""
-        if self.has(batch_id):
+        if not self._is_next(batch_id):
             return
         live = self._live_batches()
-        if live and batch_id < live[-1]:
-            raise ValueError(f"batch {batch_id} is older than batch {live[-1]}, which is already applied")
         changes = rows.withColumn("removed", F.lit(False) if removed is None else removed)
         if len(live) < self._snapshot_every:
             self._log.append(batch_id, changes, "changes")
@@ -108,12 +106,17 @@ class KeyedTable:
         self._log.append(batch_id, self._current(everything, several_batches=True), "snapshot")
 
     def merge(self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``combine`` of the new rows and the stored rows of the same keys."""
-        if not self.has(batch_id):
-            key = F.struct(*self._keys)
-            named = rows.select(key.alias("_key")).distinct()
-            stored = self.read(lambda changes: changes.join(named, key == F.col("_key"), "semi"))
-            self.upsert(batch_id, combine(stored.unionByName(rows)))
+        """Fold ``rows`` into the table with ``combine``, which reduces any rows of a key to one."""
+        if not self._is_next(batch_id):
+            return
+        if is_small(table := self.read()):
+            # Rewriting a small table costs less than finding the keys that change.
+            self._log.append(batch_id, combine(table.unionByName(rows)).withColumn("removed", F.lit(False)), "snapshot")
+            return
+        key, rows = F.struct(*self._keys), checkpoint(combine(rows))
+        named = rows.select(key.alias("_key"))
+        stored = self.read(lambda changes: changes.join(named, key == F.col("_key"), "semi"))
+        self.upsert(batch_id, combine(stored.unionByName(rows)))
 
     def replace(self, batch_id: int, stored: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of some ``stored`` rows, writing only the differences."""
@@ -129,6 +132,13 @@ class KeyedTable:
         )
         self.upsert(batch_id, differences.select("record.*", "is_gone"), removed=F.col("is_gone"))
 
+    def _is_next(self, batch_id: int) -> bool:
+        """False for a replay. A batch that was skipped cannot be applied later."""
+        applied = self._log.batches()
+        if batch_id not in applied and batch_id < max(applied, default=0):
+            raise ValueError(f"batch {batch_id} is older than batch {max(applied)}, which is already applied")
+        return batch_id not in applied
+
     def _current(self, changes: DataFrame, several_batches: bool) -> DataFrame:
         if several_batches:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))

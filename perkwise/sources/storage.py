@@ -31,6 +31,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(plan.stats().sizeInBytes())) <= limit
+
+
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """Where a job keeps its tables and models: as requested, or else a new folder in shared storage."""
     return requested or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"

@@ -12,13 +12,13 @@ class Outage(Exception):
 
 
 @contextmanager
-def outage_after(writes: int | None, label: str | None = None):
-    """Fail right after that many batches were committed, counting all or just those with a label."""
+def outage_after(writes: int | None, only_results: bool = False):
+    """Fail right after that many batches were committed, counting all or just those of keyed tables."""
     append, counter = BatchLog.append, count(1)
 
     def append_then_fail(log, batch_id, rows, *given_label):
         append(log, batch_id, rows, *given_label)
-        if (label is None or label in given_label) and next(counter) == writes:
+        if (given_label or not only_results) and next(counter) == writes:
             raise Outage
 
     with patch.object(BatchLog, "append", append_then_fail):

@@ -48,7 +48,7 @@ def test_shuffled_arrival_with_an_outage_between_the_two_commits(spark, awkward_
         return live.read()
 
     take_in(0)
-    with outage_after(1, "changes"), pytest.raises(StreamingQueryException, match="Outage"):
+    with outage_after(1, only_results=True), pytest.raises(StreamingQueryException, match="Outage"):
         take_in(1)
     result = take_in(2)
     if "channels" in result.columns:
