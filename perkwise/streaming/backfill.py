@@ -1,4 +1,7 @@
-"""Bring a live table up to date from archived logs."""
+"""Bring a live table up to date from archived logs, whatever their file layout.
+
+A log whose files are already laid out by arrival needs no inbox: pass it to ``read_log_stream``.
+"""
 
 from pyspark.sql import DataFrame
 

@@ -122,4 +122,4 @@ class LogAggregate(LogSummary):
         def combine(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*self.KEYS).agg(*(how.alias(name) for name, how in self._aggregates().items()))
 
-        self.table.merge(batch_id, checkpoint(combine(self._rows(events))), combine)
+        self.table.merge(batch_id, self._rows(events), combine)

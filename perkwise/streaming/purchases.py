@@ -68,7 +68,7 @@ class UserTotals(LogAggregate):
         return self.table.read().drop("last_id")
 
     def _rows(self, events: DataFrame) -> DataFrame:
-        return _as_spans(events).withColumns({"last_amount": F.col("spend"), "last_id": F.col("purchase_id")})
+        return _as_spans(events).withColumn("last_amount", F.col("spend")).withColumnRenamed("purchase_id", "last_id")
 
     def _aggregates(self) -> dict[str, Column]:
         latest = {name: F.max_by(name, F.struct("last_ts", "last_id")) for name in ("last_amount", "last_id")}
