@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from perkwise.functions.clock import instant, month_of
 from perkwise.sources.storage import is_small
 
+# Neighbouring stretches are joined beyond this many, to keep the filter short.
+MAX_STRETCHES = 16
+
 
 class Vicinity:
     """The stretches of time, and the users, that the rows of a batch concern.
@@ -20,13 +23,18 @@ class Vicinity:
         spans = batch.select(
             F.greatest(first, instant(datetime.min)).alias("first"), F.least(last, instant(datetime.max)).alias("last")
         )
-        self._stretches = spans.groupBy(month_of("first")).agg(F.min("first"), F.max("last")).collect()
+        months = sorted(spans.groupBy(month_of("first")).agg(F.min("first"), F.max("last")).collect())
+        step = len(months) // MAX_STRETCHES + 1
+        self._stretches = [
+            (months[start][1], max(until for *_, until in months[start : start + step]))
+            for start in range(0, len(months), step)
+        ]
         self._users = batch.select("user_id")
 
     def overlaps(self, first: str, last: str) -> Column:
         """A stored span of time meets one of the stretches. This filter reaches the file scan."""
         meets = F.lit(False)
-        for _, since, until in self._stretches:
+        for since, until in self._stretches:
             meets |= (F.col(last) >= instant(since)) & (F.col(first) <= instant(until))
         return meets
 

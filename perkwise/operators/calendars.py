@@ -21,8 +21,8 @@ def every_day(rows: DataFrame, day: str, counts: Column | None = None) -> DataFr
     )
     is_own_day = F.col("_day") == F.col(day)
     return (
-        spans.withColumn("_day", F.explode(F.sequence(day, "_until")))
-        .where(F.col("_day").between(F.col("_first"), F.col("_last")))
+        spans.where(F.col(day).between(F.col("_first"), F.col("_last")))
+        .withColumn("_day", F.explode(F.sequence(day, F.least("_until", "_last"))))
         .select(
             F.col("_day").alias(day),
             *(F.when(is_own_day, F.col(name)).alias(name) for name in rows.columns if name != day),

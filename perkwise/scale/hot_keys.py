@@ -153,8 +153,11 @@ def lookup(
     """
     if is_small(other):
         return _broadcast_join(facts, other, on, how)
-    hot = find_hot_keys("_hash", (facts if sized_like is None else sized_like).select(F.xxhash64(*on).alias("_hash")))
-    sides = _keyed(*(side.withColumn("_hash", F.xxhash64(*on)) for side in (facts, other)), on)
+    # Equal keys hash alike only if their types are the same.
+    common = facts.select(*on).union(other.select(*on)).schema
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common)).alias("_hash")
+    hot = find_hot_keys("_hash", (facts if sized_like is None else sized_like).select(digest))
+    sides = _keyed(facts.select("*", digest), other.select("*", digest), on)
     return hot.salted_join(*sides, ["_hash", "_key"], how, scatter_by).drop("_hash", "_key")
 
 

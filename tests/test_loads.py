@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from perkwise.loads.activity import load_activity
 from perkwise.loads.catalog import CatalogHistory, CatalogStore, load_catalog
 from perkwise.loads.outcomes import MonthlyRefresh
+from perkwise.loads.vicinity import Vicinity
 from perkwise.plans.registry import JOBS
 from perkwise.plans.sql import sql_for
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
@@ -37,6 +38,21 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_result_depends_on_no_block_that_an_executor_holds(strained_spark, awkward_dir):
+    result = JOBS["offer_leaderboard"](strained_spark, awkward_dir)
+    for cached in strained_spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, run_sql(sql_for("offer_leaderboard"), awkward_dir))
+
+
+@pytest.mark.parametrize("n_months", [2, 40])
+def test_a_vicinity_keeps_what_a_batch_touches_and_skips_the_gaps(spark, n_months):
+    history = frame(spark, [purchase(n, 1, 800 * n, "1") for n in range(2 * n_months)], "purchases")
+    batch = history.where(F.col("purchase_id") % 2 == 0)
+    kept = set(Vicinity(batch, "ts", "ts").rows(history, "ts", "ts").collect())
+    assert set(batch.collect()) <= kept and len(kept) < 2 * n_months - 1
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path / "a log"), PAIRS), frame(spark, [("a", 1)], PAIRS)
     with pytest.raises(PySparkException):

@@ -282,10 +282,11 @@ def test_silhouette_by_hand(spark):
     assert [row.silhouette for row in found] == pytest.approx([(2 * (1 - 0.5 / 100) + (1 - 1 / 81)) / 4, 0.5])
 
 
-def test_segment_response_covers_every_rewarded_exposure(spark, awkward_dir):
-    found, truth = run("segment_response", spark, awkward_dir), stated("rewarded_outcomes", awkward_dir)
-    assert (found.n_exposures.sum(), found.completions.sum()) == (len(truth), truth.label.sum())
-    assert found[found.segment.isna()].completions.sum() == 0
+def test_segment_response_groups_the_outcomes_by_segment(spark, awkward_dir):
+    keys = ["segment", "offer_type"]
+    outcomes = stated("rewarded_outcomes", awkward_dir).merge(run("segment_users", spark, awkward_dir), how="left")
+    truth = outcomes.groupby(keys, dropna=False).agg({"label": ["count", "sum", "mean"], "reward_paid": "sum"})
+    np.testing.assert_allclose(run("segment_response", spark, awkward_dir).sort_values(keys).drop(columns=keys), truth)
 
 
 def test_recommendations_beat_popularity(spark, small_dir):

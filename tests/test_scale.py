@@ -105,7 +105,7 @@ def test_lanes_divide_the_rows(strained_spark, max_listed):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_null_safe_join(any_spark, how):
     facts = frame(any_spark, enumerate([1] * 200 + [None] * 200 + [2, 2, 3]), "id bigint, key bigint")
-    other = frame(any_spark, [(1, "a"), (1, "b"), (None, "c"), (2, "d"), (4, "e")], "key bigint, label string")
+    other = frame(any_spark, [(1, "a"), (1, "b"), (None, "c"), (2, "d"), (4, "e")], "key int, label string")
     plain = facts.join(other.toDF("k", "label"), F.col("key").eqNullSafe(F.col("k")), how).drop("k")
     assert Counter(lookup(facts, other, ["key"], how, scatter_by="id").collect()) == Counter(plain.collect())
 
