@@ -13,8 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkwise.scale.hot_keys import shuffle_width
+from perkwise.sources.storage import checkpoint
+
 # Iterative solvers pay per task and pass, so small inputs are packed into fewer tasks.
-MIN_ROWS_PER_TASK = 32_768
+MIN_ROWS_PER_TASK = 16_384
 
 
 def log_inputs(columns: Iterable[str]) -> dict[str, str]:
@@ -32,6 +35,12 @@ def packed(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.coalesce(min(n_rows // MIN_ROWS_PER_TASK + 1, 2**30))
 
 
+def in_fixed_order(rows: DataFrame, *by: str) -> DataFrame:
+    """The rows in a layout that depends only on their content, so that a seeded learner is repeatable."""
+    n_tasks = min(rows.count() // MIN_ROWS_PER_TASK + 1, shuffle_width(rows.sparkSession))
+    return checkpoint(rows.repartition(n_tasks, *by).sortWithinPartitions(*by))
+
+
 def build_pipeline(inputs: Mapping[str, str], learner: Estimator, preparation: Sequence[Estimator] = ()) -> Pipeline:
     """Compute the inputs, let ``preparation`` rework them in place, and hand them to the learner."""
     expressions = ", ".join(f"{sql} AS {input_column(name)}" for name, sql in inputs.items())

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from perkwise.functions.terms import CHANNELS, NUMERIC_TERMS
 from perkwise.models.features import HISTORY_DAYS, OFFER_FLAGS
-from perkwise.models.pipelines import build_pipeline, fit_logistic, fit_pipeline, has_learned, input_column, log_inputs
+from perkwise.models.pipelines import (
+    build_pipeline,
+    fit_logistic,
+    fit_pipeline,
+    has_learned,
+    in_fixed_order,
+    input_column,
+    log_inputs,
+)
 from perkwise.models.preparation import SEED
 
 OFFER_INPUTS = log_inputs(NUMERIC_TERMS) | {flag: flag for flag in OFFER_FLAGS}
@@ -45,6 +53,7 @@ def fit_response_forest(train: DataFrame) -> tuple[PipelineModel, dict[str, floa
 
     Missing attributes get the training median and a flag. One that no training row has is left out.
     """
+    train = in_fixed_order(train, "exposure_id")
     numbers = MEMBER_NUMBERS | {"tenure": "double(datediff(start_ts, joined_on))"}
     counts = train.agg(*(F.count(F.expr(sql)) for sql in numbers.values())).first()
     numbers = {name: sql for (name, sql), count in zip(numbers.items(), counts) if count}

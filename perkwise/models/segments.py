@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.models.pipelines import packed
+from perkwise.models.pipelines import in_fixed_order
 from perkwise.models.preparation import SEED, Scale, fit_scales
 from perkwise.operators.buyers import user_totals
 from perkwise.session import map_concurrently
@@ -81,11 +81,11 @@ def fit_segmentations(
 
     Segments are numbered by their first feature, from low to high.
     """
-    scales, n_rows = fit_scales(rows, features), rows.count()
+    scales = fit_scales(rows, features)
     if not any(scale.deviation for scale in scales):
         return dict.fromkeys(sizes, Fit(Segmentation(scales, [[0.0] * len(scales)]), inertia=0.0))
-    points = packed(_points(rows, scales).select("features"), n_rows)
-    is_few = n_rows < FEW_POINTS
+    points = _points(in_fixed_order(rows, *rows.columns), scales).select("features")
+    is_few = points.count() < FEW_POINTS
 
     def fit(start: tuple[int, int]) -> Fit:
         k, attempt = start

@@ -126,6 +126,16 @@ def test_purchases_after_the_cutoff_never_reach_the_scores(spark, awkward_dir, t
     np.testing.assert_allclose(before.score, after.score, atol=1e-9)
 
 
+@pytest.mark.parametrize("name", ["response_model", "response_tree_model", "window_spend_model"])
+def test_held_out_users_never_reach_the_fitted_model(spark, awkward_dir, tmp_path, name):
+    tables = awkward_tables()
+    for table, user in (("purchases", 1), ("members", 0)):
+        tables[table] = [row for row in reversed(tables[table]) if row[user] is None or bucket(row[user], 100) >= 20]
+    before, after = (run(name, spark, folder) for folder in (awkward_dir, write_tables(tmp_path, **tables)))
+    before, after = (sides(rows)[0].sort_values("exposure_id").iloc[:, -1] for rows in (before, after))
+    np.testing.assert_allclose(before, after, atol=1e-9)
+
+
 def test_purchases_from_the_start_on_change_only_the_label(spark):
     offers = frame(spark, [("b", "bogo", 8, 8, 2.0, ["web"])], "offers")
     exposures = frame(spark, [exposure(1, 1, "b", 730)], "exposures")
