@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.sources.storage import checkpoint
+from perkwise.sources.storage import checkpoint, partition_count
 
 _RANGE = "_range"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -92,7 +92,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     """
     ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
     piece = [_RANGE, *keys]
-    n_ranges = ranged.rdd.getNumPartitions()
+    n_ranges = partition_count(ranged)
     if n_ranges <= 1:
         return running_in_place(ranged, piece, order, **measures).drop(_RANGE)
 

@@ -38,6 +38,12 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= limit
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of tasks that read the files, checkpoints and other inputs of ``rows``. Runs no job."""
+    inputs = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(inputs.apply(i).execute().getNumPartitions() for i in range(inputs.size()))
+
+
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """Where a job keeps its tables and models: as requested, or else a new folder in shared storage."""
     return requested or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
