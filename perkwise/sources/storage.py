@@ -4,12 +4,14 @@ Executors can be lost at any time, so whatever must outlive a task goes to the f
 cluster names in ``spark.checkpoint.dir``. Nothing here deletes or overwrites a file.
 """
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_STEPS_THAT_ADD_NO_ROWS = {"Aggregate", "Filter", "Project", "Sort", "Union", "Window", "WindowGroupLimit"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="perkwise-")
     if context.getCheckpointDir() is None:
@@ -32,10 +34,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
+    """Whether the rows are known to fit ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
+
+    Spark's own estimate does not grow through steps that multiply rows, and a checkpoint inherits it.
+    So checkpoints are measured, and a plan with such a step is never small: store it first.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(plan.stats().sizeInBytes())) <= limit
+    return _size_bound(rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def _size_bound(spark: SparkSession, plan) -> float:
+    def estimate(step) -> int:
+        return int(str(step.stats().sizeInBytes()))
+
+    name, children = plan.nodeName(), plan.children()
+    inputs = [children.apply(i) for i in range(children.size())]
+    if name == "LogicalRDD" and (stored := plan.rdd().getCheckpointFile()).isDefined():
+        file_system, location = _file_system(spark, stored.get())
+        return file_system.getContentSummary(location).getLength()
+    if not inputs:
+        return estimate(plan)
+    if name not in _STEPS_THAT_ADD_NO_ROWS:
+        return math.inf
+    narrowing = max(estimate(plan), 1) / max(sum(map(estimate, inputs)), 1)
+    return narrowing * sum(_size_bound(spark, step) for step in inputs)
 
 
 def partition_count(rows: DataFrame) -> int:
@@ -61,6 +83,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    file_system, location = _file_system(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _file_system(spark, pattern)
