@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.llm.arrays import gathered, numbers
+from perkwise.scale.hot_keys import lookup
 from perkwise.sources.storage import checkpoint
 
 FOREST_SCHEMA = "node long, root long"
@@ -52,6 +53,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = forest.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
 
 
+def least_of_component(nodes: DataFrame, key: str, value: str, edges: DataFrame) -> DataFrame:
+    """``nodes``, one row per ``key``, with ``value`` replaced by the least among the nodes that edges connect."""
+    roots = connected_components(edges).withColumnRenamed("node", key)
+    rooted = checkpoint(nodes.select(key, value).join(roots, key, "left").withColumn("root", F.coalesce("root", key)))
+    least = rooted.groupBy("root").agg(F.min(value).alias("least"), F.count("*").alias("size")).where("size > 1")
+    linked = lookup(rooted, least, ["root"], "inner", scatter_by=key).select(key, "least")
+    return nodes.join(linked, key, "left").withColumn(value, F.coalesce("least", value)).drop("least")
+
+
 def _is_settled(forest: DataFrame) -> bool:
     """All edges name the same root for each node, a root counting as its own."""
     claims = forest.select(F.explode(F.array("node", "root")).alias("member"), "root")

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.llm import mixing, packing, secret_scan, simhash, tokenizing, toxicity
+from perkwise.llm import (
+    embedding_dedup,
+    maxscore,
+    mixing,
+    packing,
+    repeated_spans,
+    secret_scan,
+    simhash,
+    tokenizing,
+    toxicity,
+)
 
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
@@ -17,6 +27,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    cleaned = repeated_spans.remove_repeated_spans(read_table(spark, data_dir, "documents"), min_length=50)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_step: int = 20, k: int = 20) -> DataFrame:
+    """For each vector whose id is divisible by ``query_step``, the ``k`` others with the highest inner product."""
+    vectors = maxscore.quantize(read_table(spark, data_dir, "embeddings"), scale=64)
+    return maxscore.top_k(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the smallest id among its near duplicates."""
+    return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, with its source's size and target."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), **MIX)
