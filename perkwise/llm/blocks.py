@@ -24,7 +24,9 @@ def search_in_blocks(
 
     def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         every_other = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        return side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own))).withColumn(other, every_other)
+        # Both sides may come from one table, and Spark confuses their columns unless they are named anew.
+        renamed = side.toDF(*side.columns)
+        return renamed.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own))).withColumn(other, every_other)
 
     sides = dealt(queries, "block", n_blocks, "shard", n_shards), dealt(rows, "shard", n_shards, "block", n_blocks)
     # A meeting takes long for its few bytes, so Spark must not put many into one task for being small.

@@ -74,11 +74,13 @@ def remove_repeated_spans(
         # The three uses have the same plan, so the texts are shuffled once.
         return by("lot", texts.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_lots)).cast("int")))
 
-    anchors = lots().applyInArrow(partial(_Search.announce_anchors, search), _ANCHORS)
-    replies = by("bucket", anchors).applyInArrow(partial(_Search.compare_anchors, search), _REPLIES)
-    stretches = lots().cogroup(by("lot", replies)).applyInArrow(partial(_Search.send_stretches, search), _STRETCHES)
-    spans = by("bucket", stretches).applyInArrow(partial(_Search.find_repeats, search), _SPANS)
-    return lots().cogroup(by("lot", spans)).applyInArrow(partial(_Search.remove_spans, search), _RESULT)
+    # Spark counts a function's parameters, and would count ``self`` in a method.
+    anchors = lots().applyInArrow(lambda key, lot: search.announce_anchors(key, lot), _ANCHORS)
+    replies = by("bucket", anchors).applyInArrow(lambda bucket: search.compare_anchors(bucket), _REPLIES)
+    answered = lots().cogroup(by("lot", replies))
+    stretches = answered.applyInArrow(lambda key, lot, news: search.send_stretches(key, lot, news), _STRETCHES)
+    spans = by("bucket", stretches).applyInArrow(lambda bucket: search.find_repeats(bucket), _SPANS)
+    return lots().cogroup(by("lot", spans)).applyInArrow(lambda lot, news: search.remove_spans(lot, news), _RESULT)
 
 
 def _crowded_slots(texts: DataFrame, window: int, crowd: int) -> np.ndarray:

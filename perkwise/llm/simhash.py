@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from perkwise.llm.arrays import numbers, portions, ranges
 from perkwise.llm.columns import as_id, spread, text_or_empty, utf8
-from perkwise.llm.components import FOREST_SCHEMA, connected_components, star_forest
+from perkwise.llm.components import FOREST_SCHEMA, least_of_component, star_forest
 from perkwise.llm.golay import REACH, fuzzy_keys
+from perkwise.scale.hot_keys import lookup
 from perkwise.sources.storage import checkpoint
 
 BITS = 64
@@ -90,11 +91,9 @@ def _grouped(
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *prints.columns[:-1])
     distinct = prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"))
 
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance, bucket_size))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
-    rooted = checkpoint(rooted.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return prints.join(rooted.drop("first").join(firsts, "root"), "fingerprint")
+    links = fingerprint_links(distinct.select("fingerprint"), max_distance, bucket_size)
+    firsts = least_of_component(distinct, "fingerprint", "first", links)
+    return lookup(prints, firsts, ["fingerprint"], "inner", scatter_by="doc_id")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = REACH, bucket_size: int = BUCKET_SIZE) -> DataFrame:
