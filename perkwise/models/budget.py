@@ -1,35 +1,43 @@
 """Give each member at most one offer, so that expected completions are greatest within a budget.
 
-This is a multiple-choice knapsack. A member's efficient options form a ladder of *upgrades*, each
-buying fewer completions per unit of expected reward than the one before. All members' upgrades are
-sorted by that yield and granted until the budget is spent, which falls short of the optimum by less
-than one completion.
+This is a multiple-choice knapsack. A member's efficient options form a ladder of *upgrades*, each with
+a higher *price*, in expected reward per extra completion, than the one before. All members' upgrades
+are granted in order of price until the budget is spent, which falls short of the optimum by less than
+one completion.
 
-The response model adds an offer's pull to a member's eagerness. So whatever the member, an offer is
-never better than a cheaper one with more pull, and the catalog shrinks to a short *menu*.
+The response model adds an offer's pull to a member's eagerness. It follows that every member has the
+same ladder: the lower convex hull of the offers' *resistance*, ``exp(-pull)``, over their rewards.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.functions.clock import instant, interval
-from perkwise.functions.terms import is_rewarded, offer_flags
+from perkwise.functions.numbers import sum_or_zero
+from perkwise.functions.terms import holds, is_rewarded, offer_flags
 from perkwise.models.features import FLAGGED_TYPES, HISTORY_DAYS, response_features
 from perkwise.models.pipelines import fit_logistic, has_learned, linear_part
 from perkwise.models.response import BUYER_INPUTS, OFFER_INPUTS
 from perkwise.operators.buyers import member_totals
 from perkwise.operators.campaign import Campaign
-from perkwise.operators.catalog import flawless_offers
-from perkwise.scale.running import running, sum_so_far
+from perkwise.operators.catalog import flawless_offers, usable_offers
+from perkwise.scale.hot_keys import lookup
+from perkwise.scale.running import last_before, max_before, next_value, running, sum_so_far
 from perkwise.sources.storage import checkpoint
 
-# Rewards within 1% of each other share a place on the menu, which bounds it to about 4,400 offers.
-REWARD_STEP = 1.01
-MENU_TYPE = "array<struct<offer_id string, reward bigint, pull double>>"
+# The search for the last price goes on until the upgrades still in doubt are about this many per member.
+RANKED_PER_MEMBER = 16
+
 
+def plan_campaign(
+    campaign: Campaign, offers: DataFrame, members: DataFrame, budget: float, flawless_only: bool = False
+) -> DataFrame:
+    """Learn response from the finished windows, and ``allocate`` the usable offers as of the log's end.
 
-def plan_campaign(campaign: Campaign, offers: DataFrame, members: DataFrame, budget: float) -> DataFrame:
-    """Learn response from the finished windows, and ``allocate`` the flawless offers as of the log's end."""
+    With ``flawless_only``, the offers that raise a validation warning are not sent either.
+    """
     now = instant(campaign.purchases.agg(F.max("ts")).first()[0])
     finished = checkpoint(response_features(campaign.where(F.col("end_ts") <= now)))
     model = fit_logistic(finished, OFFER_INPUTS | BUYER_INPUTS)
@@ -40,7 +48,8 @@ def plan_campaign(campaign: Campaign, offers: DataFrame, members: DataFrame, bud
 
     recent = campaign.purchases.where(F.col("ts") > now - interval(f"{HISTORY_DAYS} days"))
     audience = member_totals(members, recent).withColumnsRenamed({"n_purchases": "prior_count", "spend": "prior_spend"})
-    catalog = flawless_offers(offers).where(is_rewarded()).withColumns(offer_flags(types=FLAGGED_TYPES))
+    catalog = flawless_offers(offers) if flawless_only else usable_offers(offers)
+    catalog = catalog.where(is_rewarded()).withColumns(offer_flags(types=FLAGGED_TYPES))
     return allocate(
         checkpoint(audience.select("user_id", eagerness.alias("eagerness"))),
         catalog.select(F.col("id").alias("offer_id"), "reward", pull.alias("pull")),
@@ -56,63 +65,90 @@ def allocate(members: DataFrame, offers: DataFrame, budget: float) -> DataFrame:
     """
     if budget < 0:
         raise ValueError("the budget cannot be negative")
-    upgrades = (
-        members.select("user_id", F.explode(F.array(_options(_menu(offers)))).alias("options"))
-        .select("user_id", F.inline(_ladder(F.col("options"))))
-        .withColumn("best_first", -F.col("gain"))
+    ladder = _ladder(offers)
+    in_doubt = _rungs_in_doubt(members, ladder, budget).withColumn("rung", F.explode(F.sequence("low", "high")))
+    is_certain = F.col("rung") == F.col("low")
+    option, fallback = _option(F.col("offer")), _option(F.when(~is_certain, F.col("below")))
+    upgrades = lookup(in_doubt, ladder, ["rung"], "left", scatter_by="user_id").select(
+        "user_id",
+        "rung",
+        option.alias("option"),
+        fallback.alias("fallback"),
+        F.when(is_certain, -1.0).otherwise(F.col("base") + F.col("slope") * _odds("eagerness")).alias("price"),
     )
-    ranked = running(upgrades, [], ["best_first", "user_id"], spent=sum_so_far("extra_cost"))
-    # Steps that cost nothing are always granted, and sending nothing is one of them.
-    return (
-        ranked.where(F.col("spent") <= budget)
-        .groupBy("user_id")
-        .agg(F.max_by("option", "option.expected_response").alias("option"))
-        .select("user_id", "option.*")
+    extra_cost = F.col("option.expected_cost") - F.col("fallback.expected_cost")
+    ranked = running(checkpoint(upgrades), [], ["price", "rung", "user_id"], spent=sum_so_far(extra_cost))
+    at_first_refusal = F.min_by("fallback", F.when(F.col("spent") > budget, F.col("rung")))
+    chosen = F.coalesce(at_first_refusal, F.max_by("option", "rung")).alias("option")
+    return ranked.groupBy("user_id").agg(chosen).select("user_id", "option.*")
+
+
+def _odds(margin: Column | str) -> Column:
+    """``exp(margin)``, held where products of it stay finite."""
+    return F.exp(F.least(F.greatest(margin, F.lit(-200.0)), F.lit(200.0)))
+
+
+def _option(offer: Column) -> Column:
+    """A member's expected response and cost for an offer, or with null for sending nothing."""
+    chance = 1 / (1 + F.exp(-(offer["pull"] + F.col("eagerness"))))
+    return F.struct(
+        offer["offer_id"].alias("offer_id"),
+        F.zeroifnull(offer["reward"]).alias("reward"),
+        F.zeroifnull(chance).alias("expected_response"),
+        F.zeroifnull(chance * offer["reward"]).alias("expected_cost"),
     )
 
 
-def _menu(offers: DataFrame) -> list[Row]:
-    """The offers that have more pull than every cheaper one, from the cheapest up."""
-    strongest = F.max_by(F.struct("offer_id", "reward", "pull"), F.struct("pull", "offer_id")).alias("offer")
-    levels = offers.groupBy(F.floor(F.log(REWARD_STEP, "reward"))).agg(strongest).select("offer.*")
-    menu: list[Row] = []
-    for offer in sorted(levels.collect(), key=lambda offer: offer.reward):
-        if not menu or offer.pull > menu[-1].pull:
-            menu.append(offer)
-    return menu
+def _ladder(offers: DataFrame) -> DataFrame:
+    """The efficient offers as ``rung`` 1, 2, ... from the cheapest up, each with the one ``below`` it.
 
+    The price of stepping onto a rung is its ``base`` plus its ``slope`` times the odds of the member's eagerness.
+    """
+    entry = F.struct("offer_id", "reward", "pull", _odds(-F.col("pull")).alias("resistance"))
+    strongest = offers.groupBy("reward").agg(F.max_by(entry, F.struct("pull", "offer_id")).alias("offer"))
+    offer, below, above = F.col("offer"), F.col("below"), F.col("above")
+    compared = running(strongest, [], ["reward"], best=max_before(-offer["resistance"]))
+    rungs = compared.where(~holds(-offer["resistance"] <= F.col("best")))
 
-def _options(menu: list[Row]) -> Column:
-    """A member's expected response and cost for each offer on the menu, and for sending nothing."""
-    offers = F.array(*(F.struct(*map(F.lit, offer)) for offer in [(None, 0, float("-inf")), *menu]))
-
-    def option(offer: Column) -> Column:
-        chance = 1 / (1 + F.exp(-(offer["pull"] + F.col("eagerness"))))
-        return F.struct(
-            offer["offer_id"].alias("offer_id"),
-            offer["reward"].alias("reward"),
-            chance.alias("expected_response"),
-            (chance * offer["reward"]).alias("expected_cost"),
-        )
+    def slope(lower: Column, upper: Column) -> Column:
+        return (upper["reward"] - lower["reward"]) / (lower["resistance"] - upper["resistance"])
 
-    return F.transform(offers.cast(MENU_TYPE), option)
+    is_dent = holds(slope(below, offer) >= slope(offer, above))
+    neighbours = {"below": last_before("offer"), "above": next_value("offer"), "rung": sum_so_far(F.lit(1))}
+    while not (rungs := running(rungs.select("reward", "offer"), [], ["reward"], **neighbours)).where(is_dent).isEmpty():
+        rungs = rungs.where(~is_dent)
+    steepness = F.zeroifnull(slope(below, offer))
+    base = offer["reward"] + steepness * offer["resistance"]
+    return checkpoint(rungs.select("rung", "offer", "below", base.alias("base"), steepness.alias("slope")))
 
 
-def _ladder(options: Column) -> Column:
-    """The options on the upper convex hull of response over cost, given in order of cost.
+def _rungs_in_doubt(members: DataFrame, ladder: DataFrame, budget: float) -> DataFrame:
+    """The members with ``low``, a rung that they reach for sure, and ``high``, one that they cannot pass.
 
-    Each step has its ``extra_cost`` over the step before and its ``gain`` in response per unit of that.
+    Bisecting on the last price granted brings these together, so that no member meets the whole ladder.
     """
-
-    def step(option: Column, previous: Column) -> Column:
-        extra_cost = option["expected_cost"] - previous["expected_cost"]
-        gain = F.try_divide(option["expected_response"] - previous["expected_response"], extra_cost)
-        gain = F.coalesce(gain, F.lit(float("inf")))
-        return F.struct(option.alias("option"), extra_cost.alias("extra_cost"), gain.alias("gain"))
-
-    def climb(ladder: Column, option: Column) -> Column:
-        kept = F.filter(ladder, lambda rung, i: (i == 0) | (rung["gain"] > step(option, rung["option"])["gain"]))
-        return F.array_append(kept, step(option, F.element_at(kept, -1)["option"]))
-
-    nothing, offers = options[0], F.slice(options, 2, F.size(options))
-    return F.aggregate(offers, F.array(step(nothing, nothing)), climb)
+    n_members, keenest = members.agg(F.count("*"), F.max(_odds("eagerness"))).first()
+    n_rungs, dearest = ladder.agg(F.count("*"), F.max(F.col("base") + F.col("slope") * (keenest or 0.0))).first()
+    members = members.withColumns({"low": F.lit(0).cast("long"), "high": F.lit(n_rungs).cast("long")})
+    n_in_doubt, affordable, too_dear = n_members * n_rungs, 0.5, 2 * (dearest or 1.0)
+    while n_in_doubt > RANKED_PER_MEMBER * n_members and not math.isclose(affordable, too_dear):
+        price = math.sqrt(affordable) * math.sqrt(too_dear)
+        tried = checkpoint(_climbed(members, ladder, price))
+        within_budget = tried.agg(sum_or_zero("cost")).first()[0] <= budget
+        affordable, too_dear = (price, too_dear) if within_budget else (affordable, price)
+        members = tried.withColumn("low" if within_budget else "high", F.col("rung")).drop("rung", "cost")
+        n_in_doubt = members.agg(F.sum(F.col("high") - F.col("low"))).first()[0]
+    return members
+
+
+def _climbed(members: DataFrame, ladder: DataFrame, price: float) -> DataFrame:
+    """Add the ``rung`` and the expected ``cost`` of each member if every upgrade below ``price`` is granted.
+
+    A rung is cheap enough for the members below some odds, so one sorted pass counts each member's rungs.
+    """
+    limit = F.coalesce(F.try_divide(price - F.col("base"), "slope"), F.lit(math.inf))
+    steps = ladder.where(F.col("base") < price).select((-limit).alias("keenest_first"), F.lit(1).alias("step"))
+    line = members.withColumn("keenest_first", -_odds("eagerness")).unionByName(steps, allowMissingColumns=True)
+    counted = running(line, [], ["keenest_first", "user_id"], rung=sum_so_far("step")).where(F.col("step").isNull())
+    cost = _option(F.col("offer"))["expected_cost"].alias("cost")
+    return lookup(counted, ladder, ["rung"], "left", scatter_by="user_id").select(*members.columns, "rung", cost)

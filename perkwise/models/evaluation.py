@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perkwise.functions.numbers import sum_or_zero, whole_quotient
 from perkwise.scale.running import running, sum_of_all, sum_so_far
+from perkwise.sources.storage import checkpoint
 
 
 def _scored(rows: DataFrame, label: str, score: str, *keep: str) -> DataFrame:
@@ -64,12 +65,26 @@ def ranking_quality(rows: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def gains(rows: DataFrame, label: str, score: str, tie_break: str) -> DataFrame:
-    """Cut the rows into exact deciles from the best score down, with each one's lift and gains so far."""
-    scored = _scored(rows, label, score, tie_break).withColumn("best_first", -F.col("score"))
-    ranked = running(scored, [], ["best_first", tie_break], rank=sum_so_far(F.lit(1)), n=sum_of_all(F.lit(1)))
-    decile = (whole_quotient(10 * (F.col("rank") - 1), F.col("n")) + 1).cast("int")
-    deciles = ranked.groupBy(decile.alias("decile")).agg(
-        F.count("*").alias("n"), F.min("score").alias("min_score"), F.sum("label").alias("positives")
+    """Cut the rows into exact deciles from the best score down, with each one's lift and gains so far.
+
+    Only the distinct scores are ranked, and the rows of the at most nine scores that lie on a boundary.
+    """
+
+    def decile(rank: Column) -> Column:
+        return (whole_quotient(10 * rank, F.col("total")) + 1).cast("int").alias("decile")
+
+    scored = checkpoint(_scored(rows, label, score, tie_break))
+    by_score = scored.groupBy("score").agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
+    by_score = by_score.withColumn("best_first", -F.col("score"))
+    swept = running(by_score, [], ["best_first"], so_far=sum_so_far("n"), total=sum_of_all("n"))
+    first = F.col("so_far") - F.col("n")
+    is_whole = decile(first) == decile(F.col("so_far") - 1)
+    on_boundaries = F.broadcast(checkpoint(swept.where(~is_whole).select("score", first.alias("first"), "total")))
+    ties = running(scored.join(on_boundaries, "score"), ["score"], [tie_break], place=sum_so_far(F.lit(1)))
+    parts = swept.where(is_whole).select(decile(first), "score", "n", "positives")
+    parts = parts.union(ties.select(decile(F.col("first") + F.col("place") - 1), "score", F.lit(1), "label"))
+    deciles = parts.groupBy("decile").agg(
+        F.sum("n").alias("n"), F.min("score").alias("min_score"), F.sum("positives").alias("positives")
     )
     all_positives, all_rows = (F.sum(name).over(Window.partitionBy()) for name in ("positives", "n"))
     return deciles.withColumns(

@@ -1,22 +1,20 @@
 """Credit purchases to channels with a first-order Markov model of user journeys.
 
 A journey is an unbroken run of a user's exposures. It ends in ``bought`` if a purchase follows and
-in ``lost`` otherwise. Spark reduces the logs to one count per pair of channels; only that square
-table, whose size is checked, is solved on one machine.
+in ``lost`` otherwise. The logs are reduced to one count per pair of channels, and the chain is solved
+as a distributed matrix, so there may be any number of channels.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkwise.functions.numbers import sum_or_zero
 from perkwise.operators.buyers import buying
-from perkwise.scale.hot_keys import find_hot_keys
+from perkwise.scale.block_matrix import BLOCK_SIZE, inverse
+from perkwise.scale.hot_keys import find_hot_keys, lookup
 from perkwise.scale.lanes import Lane, by_lane
-from perkwise.scale.running import next_value
+from perkwise.scale.running import next_value, running, sum_so_far
 from perkwise.sources.storage import checkpoint
-from perkwise.sources.tables import small_table
-
-MAX_CHANNELS = 2_000
 
 
 def channel_transitions(exposures: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -33,41 +31,30 @@ def channel_transitions(exposures: DataFrame, purchases: DataFrame) -> DataFrame
     return by_lane(find_hot_keys("user_id", events), steps).groupBy("channel", "next_channel", "bought").count()
 
 
-def channel_removal_effects(exposures: DataFrame, purchases: DataFrame) -> DataFrame:
+def channel_removal_effects(exposures: DataFrame, purchases: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per channel, the share of conversion lost without it, and its share of all such losses.
 
     Both are null if no journey converts.
     """
     transitions = checkpoint(channel_transitions(exposures, purchases))
-    channels = [channel for (channel,) in transitions.select("channel").distinct().take(MAX_CHANNELS + 1)]
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} different channels: group them before modelling journeys")
-
-    state = {channel: number for number, channel in enumerate(channels)}
-    moves = np.zeros((len(state), len(state)))
-    shown, bought = np.zeros(len(state), dtype=np.int64), np.zeros(len(state))
-    for channel, next_channel, did_buy, count in transitions.collect():
-        shown[state[channel]] += count
-        if did_buy:
-            bought[state[channel]] = count
-        elif next_channel is not None:
-            moves[state[channel], state[next_channel]] = count
-
-    effects = shares = [None] * len(channels)
-    if bought.any():
-        removal = _removal_effects(shown, moves, bought)
-        effects, shares = removal.tolist(), (removal / removal.sum()).tolist()
-    return small_table(
-        exposures.sparkSession,
-        zip(channels, shown.tolist(), effects, shares),
-        "channel string, n_exposures bigint, removal_effect double, credit_share double",
-    )
-
-
-def _removal_effects(shown: np.ndarray, moves: np.ndarray, bought: np.ndarray) -> np.ndarray:
-    """Removing a channel loses the journeys that ever enter it and would have converted from there."""
-    starts = shown - moves.sum(axis=0)
-    visits = np.linalg.inv(np.eye(len(shown)) - moves / shown[:, None])
-    converts_from = visits @ (bought / shown)
-    ever_entered = (starts @ visits) / np.diag(visits)
-    return ever_entered * converts_from / (starts @ converts_from)
+    n_bought = sum_or_zero(F.when(F.col("bought"), F.col("count"))).alias("n_bought")
+    channels = transitions.groupBy("channel").agg(F.sum("count").alias("n_exposures"), n_bought)
+    # With the rarest channels first, elimination keeps the matrix sparse for longest. State 0 is the purchase.
+    states = checkpoint(running(channels, [], ["n_exposures", "channel"], i=sum_so_far(F.lit(1))))
+    n_channels, conversions = states.agg(F.count("*"), sum_or_zero("n_bought")).first()
+
+    targets = states.select(F.col("channel").alias("next_channel"), F.col("i").alias("j"))
+    moves = lookup(transitions.where(F.col("bought").isNotNull()), states, ["channel"], "inner", "next_channel")
+    moves = lookup(moves, targets, ["next_channel"], "left", "channel")
+    leaving = moves.select("i", F.zeroifnull("j").alias("j"), (-F.col("count") / F.col("n_exposures")).alias("value"))
+    identity = exposures.sparkSession.range(n_channels + 1).select("id", "id", F.lit(1.0))
+    visits = inverse(leaving.union(identity), n_channels + 1, block_size).where("j = i OR j = 0")
+
+    # Removing a channel loses the journeys that ever enter it and would have converted from there. Those
+    # that enter it are its exposures, divided by the visits that one entry leads to.
+    converts, stays = (sum_or_zero(F.when(F.expr(place), F.col("value"))) for place in ("j = 0", "j = i"))
+    per_exposure = visits.groupBy("i").agg((converts / stays).alias("lost"))
+    effect = F.try_divide(F.col("n_exposures") * F.col("lost"), F.lit(conversions)).alias("removal_effect")
+    effects = checkpoint(states.join(per_exposure, "i").select("channel", "n_exposures", effect))
+    total = effects.agg(sum_or_zero("removal_effect")).first()[0]
+    return effects.withColumn("credit_share", F.try_divide("removal_effect", F.lit(total)))

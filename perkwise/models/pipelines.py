@@ -13,11 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.scale.hot_keys import shuffle_width
 from perkwise.sources.storage import checkpoint
 
 # Iterative solvers pay per task and pass, so small inputs are packed into fewer tasks.
 MIN_ROWS_PER_TASK = 16_384
+MAX_ROWS_PER_TASK = 1_048_576
+USUAL_TASKS = 255
 
 
 def log_inputs(columns: Iterable[str]) -> dict[str, str]:
@@ -37,7 +38,8 @@ def packed(rows: DataFrame, n_rows: int) -> DataFrame:
 
 def in_fixed_order(rows: DataFrame, *by: str) -> DataFrame:
     """The rows in a layout that depends only on their content, so that a seeded learner is repeatable."""
-    n_tasks = min(rows.count() // MIN_ROWS_PER_TASK + 1, shuffle_width(rows.sparkSession))
+    n_rows = rows.count()
+    n_tasks = max(min(n_rows // MIN_ROWS_PER_TASK, USUAL_TASKS), n_rows // MAX_ROWS_PER_TASK) + 1
     return checkpoint(rows.repartition(n_tasks, *by).sortWithinPartitions(*by))
 
 

@@ -15,8 +15,6 @@ from perkwise.sources.storage import checkpoint
 
 # Communities start from offers with about this many users, and popularity weighs as much as that many members.
 TYPICAL_COMMUNITY = 30
-# An offer completed by more than this share of all users says nothing about taste.
-MASS_OFFER_SHARE = 0.05
 RANKS_PER_BLOCK = 1_024
 
 
@@ -77,10 +75,11 @@ def _communities(completions: _Completions, popularity: DataFrame, n_users: int,
     users = join_strongest(completions.join(seeds, "offer_id").withColumn("n_offers", F.lit(1)))
 
     # An offer speaks for the community that most of its users are in: the more of them, and the
-    # larger their share, the louder. Whole-number weights keep the sums independent of row order.
+    # larger their share, the louder. It tells of taste only as far as a community drawn at random would
+    # lack it. Whole-number weights keep the sums independent of row order.
     leading, total = F.max("count"), F.sum("count")
-    is_telling = total <= max(MASS_OFFER_SHARE * n_users, TYPICAL_COMMUNITY)
-    weight = F.when(is_telling, F.floor(1000.0 * leading * (leading - 1) / total**1.5)).otherwise(0)
+    rarity = (1 - total / max(n_users, 1)) ** TYPICAL_COMMUNITY
+    weight = F.floor(1e6 * rarity * leading * (leading - 1) / total**1.5)
     for _ in range(sweeps):
         voices = (
             completions.join(users, "user_id")

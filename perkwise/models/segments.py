@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.models.pipelines import in_fixed_order
+from perkwise.models.kmeans import fit_kmeans
 from perkwise.models.preparation import SEED, Scale, fit_scales
 from perkwise.operators.buyers import user_totals
 from perkwise.session import map_concurrently
@@ -19,9 +17,6 @@ from perkwise.sources.tables import small_table
 
 BUYING_HABITS = ("log_frequency", "log_basket")
 
-# With fewer points than this, k-means has many poor local optima, and more starts cost little.
-FEW_POINTS = 500
-
 
 def buying_habits(purchases: DataFrame) -> DataFrame:
     """Per buyer: the count and sum of positive amounts, and the logarithms of that count and their mean."""
@@ -74,31 +69,13 @@ def _points(rows: DataFrame, scales: Sequence[Scale]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*(scale.z_score() for scale in scales))))
 
 
-def fit_segmentations(
-    rows: DataFrame, features: Sequence[str], sizes: Sequence[int], restarts: int = 3, seed: int = SEED
-) -> dict[int, Fit]:
-    """For each number of segments, the best of several k-means starts, since one start can get stuck.
-
-    Segments are numbered by their first feature, from low to high.
-    """
+def fit_segmentations(rows: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int = SEED) -> dict[int, Fit]:
+    """For each number of segments, k-means over all rows. Segments are numbered by their first feature."""
     scales = fit_scales(rows, features)
     if not any(scale.deviation for scale in scales):
         return dict.fromkeys(sizes, Fit(Segmentation(scales, [[0.0] * len(scales)]), inertia=0.0))
-    points = _points(in_fixed_order(rows, *rows.columns), scales).select("features")
-    is_few = points.count() < FEW_POINTS
-
-    def fit(start: tuple[int, int]) -> Fit:
-        k, attempt = start
-        model = KMeans(k=k, seed=seed + attempt, initSteps=k if is_few else 2, maxIter=200, tol=2e-3).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        return Fit(Segmentation(scales, centres), model.summary.trainingCost)
-
-    starts = list(product(sizes, range(4 * restarts if is_few else restarts)))
-    best: dict[int, Fit] = {}
-    for (k, _), result in zip(starts, map_concurrently(rows.sparkSession, fit, starts)):
-        if k not in best or result.inertia < best[k].inertia:
-            best[k] = result
-    return best
+    clusterings = fit_kmeans(rows, [scale.z_score() for scale in scales], sizes, seed)
+    return {k: Fit(Segmentation(scales, sorted(centres)), inertia) for k, (centres, inertia) in clusterings.items()}
 
 
 def segment_users(
@@ -117,7 +94,7 @@ def compare_segment_counts(rows: DataFrame, features: Sequence[str], sizes: Sequ
     ``chosen`` marks the best silhouette, ties going to fewer segments.
     """
     n_users, n_points = rows.agg(F.count("*"), F.count_distinct(*features)).first()
-    fits = fit_segmentations(rows, features, sorted(k for k in sizes if k <= n_points), restarts=2)
+    fits = fit_segmentations(rows, features, sorted(k for k in sizes if k <= n_points))
     scores = map_concurrently(rows.sparkSession, lambda fit: fit.segmentation.silhouette(rows), fits.values())
     silhouettes = dict(zip(fits, scores))
     best = max(silhouettes, key=silhouettes.get, default=None)

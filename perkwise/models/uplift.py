@@ -34,26 +34,30 @@ UPLIFT_INPUTS = _MAIN_INPUTS | {
 
 
 def promotion_contrasts(campaign: Campaign) -> DataFrame:
-    """Each user's spending with and without an offer, from the first rewarded offer to the last.
+    """Each user's spending with and without an offer, from the first offer to the last.
 
-    ``contrast`` is daily spend under an offer minus daily spend in the gaps, and ``evidence_days``
-    its weight; both are 0 without a day of each. ``daily_spend`` and ``daily_squares`` are the sums of
-    the amounts and of their squares per day of the whole log.
+    ``contrast`` is daily spend under a rewarded offer minus daily spend in the gaps without any offer, and
+    ``evidence_days`` its weight; both are 0 without a day of each. Time under only an informational offer
+    counts for neither side. ``daily_spend`` and ``daily_squares`` are the sums of the amounts and of their
+    squares per day of the whole log.
     """
     purchases = campaign.purchases.dropna(subset=["user_id", "ts", "amount"])
     last_ts, log_days = purchases.agg(F.max("ts"), F.greatest(in_days(F.max("ts") - F.min("ts")), F.lit(1.0))).first()
     log_end = instant(last_ts) + interval("1 microsecond")
     period_end = F.least("period_end", log_end)
-    spans = checkpoint(
-        promoted_periods(campaign.rewarded().until(log_end))
-        .groupBy("user_id")
-        .agg(
+
+    def time_under(offers: Campaign, name: str) -> DataFrame:
+        figures = F.struct(
             F.min("period_start").alias("since"),
             F.max(period_end).alias("until"),
-            in_days(F.sum(period_end - F.col("period_start"))).alias("days_on"),
-            F.sum("spend").alias("spend_on"),
+            in_days(F.sum(period_end - F.col("period_start"))).alias("days"),
+            F.sum("spend").alias("spend"),
         )
-    )
+        return promoted_periods(offers.until(log_end)).groupBy("user_id").agg(figures.alias(name))
+
+    both = time_under(campaign, "promoted").join(time_under(campaign.rewarded(), "rewarded"), "user_id")
+    rewarded = ("rewarded.days AS days_on", "rewarded.spend AS spend_on")
+    spans = checkpoint(both.selectExpr("user_id", "promoted.*", *rewarded))
     amount, ts = F.col("amount"), F.col("ts")
     purchases = distinct_purchases(purchases, "user_id", "ts", "amount")
     buying = (
@@ -66,7 +70,8 @@ def promotion_contrasts(campaign: Campaign) -> DataFrame:
         )
     )
     on, spend_on = F.col("days_on"), F.col("spend_on")
-    off, spend_off = in_days(F.col("until") - F.col("since")) - on, F.coalesce("spend_in_span", F.lit(0)) - spend_on
+    off = in_days(F.col("until") - F.col("since")) - F.col("days")
+    spend_off = F.zeroifnull("spend_in_span") - F.col("spend")
     comparable = (on >= 1) & (off >= 1)
     return spans.join(buying, "user_id", "full").select(
         "user_id",

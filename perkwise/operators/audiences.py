@@ -93,6 +93,7 @@ class _WideAccounts:
         digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")) for half in (1, 2)))
         self._classes = self._seen.groupBy(*OFFER).agg(digest.alias("class"))
         self._leaders = checkpoint(self._smallest(self._classes, "class"))
+        self._bitmaps = _bitmaps(self._seen)
 
     def complete(self, narrow: DataFrame) -> DataFrame:
         """Turn the counts of narrow users into full counts for all pairs that are among the nearest."""
@@ -135,15 +136,17 @@ class _WideAccounts:
         return lookup(in_reach, leaders, size, "inner", scatter_by="offer_id").select(*OFFER, *OTHER).distinct()
 
     def _count(self, pairs: DataFrame) -> DataFrame:
-        """The wide accounts that each pair shares, by looking up those of its smaller offer in the other."""
-        is_smaller = F.col("audience") <= F.col("other_audience")
-        sides = {
-            "smaller": F.when(is_smaller, F.col("offer_id")).otherwise(F.col("other_offer_id")),
-            "larger": F.when(is_smaller, F.col("other_offer_id")).otherwise(F.col("offer_id")),
-        }
-        of_smaller, of_larger = (self._seen.select("user_id", F.col("offer_id").alias(side)) for side in sides)
-        pairs = pairs.withColumns(sides)
-        hot_smaller, hot_larger = (find_hot_keys(side, pairs) for side in sides)
-        accounts = hot_smaller.salted_join(pairs, of_smaller, ["smaller"], "inner", scatter_by="larger")
-        shared = hot_larger.salted_join(accounts, of_larger, ["user_id", "larger"], "semi", scatter_by="smaller")
-        return _per_pair(shared, F.count("*"))
+        """The wide accounts that each pair shares, from their bitmaps: 64 accounts in one comparison."""
+        of_other = self._bitmaps.withColumnsRenamed({"offer_id": "other_offer_id", "bits": "other_bits"})
+        words = lookup(pairs, self._bitmaps, ["offer_id"], "inner", scatter_by="other_offer_id")
+        both = lookup(words, of_other, ["other_offer_id", "word"], "inner", scatter_by="offer_id")
+        return _per_pair(both, F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))))
+
+
+def _bitmaps(seen: DataFrame) -> DataFrame:
+    """Each offer's accounts as the ``bits`` of numbered words. The widest accounts share the first words."""
+    accounts = seen.groupBy("user_id").agg((-F.count("*")).alias("widest_first"))
+    numbers = checkpoint(running(accounts, [], ["widest_first", "user_id"], number=sum_so_far(F.lit(1))))
+    numbered = lookup(seen, numbers, ["user_id"], "inner", scatter_by="offer_id")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")
+    return checkpoint(numbered.groupBy("offer_id", F.expr("number div 64").alias("word")).agg(bits))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.functions.clock import interval, started_hours
+from perkwise.functions.clock import in_days, instant, interval, started_hours
 from perkwise.functions.numbers import sum_or_zero
 from perkwise.functions.terms import NUMERIC_TERMS, holds, is_rewarded
 from perkwise.operators.calendars import every_day
@@ -37,10 +37,13 @@ def offer_funnel(campaign: Campaign, *by: str) -> DataFrame:
 def windfall_rewards(campaign: Campaign, history_days: int = 30) -> DataFrame:
     """Per offer, the rewards paid to users whose recent pace of spending would have earned them anyway.
 
-    A high ``windfall_share`` suggests raising the difficulty or narrowing the audience.
+    A high ``windfall_share`` suggests raising the difficulty or narrowing the audience. Early in the purchase
+    log, the pace is taken over the days that the log covers.
     """
     history = {"prior": F.col("start_ts") - interval(f"{history_days} days")}
-    on_pace = F.col("prior_spend") * F.col("duration") >= F.col("difficulty") * float(history_days)
+    log_start = instant(campaign.purchases.agg(F.min("ts")).first()[0])
+    observed = F.least(in_days(F.col("start_ts") - log_start), F.lit(float(history_days)))
+    on_pace = (observed > 0) & (F.col("prior_spend") * F.col("duration") >= F.col("difficulty") * observed)
     paid = F.when(F.col("completed"), F.col("reward"))
     return (
         campaign.rewarded()

@@ -18,6 +18,7 @@ from perkwise.models import (
     response,
     ridge_logistic,
     segments,
+    trial,
 )
 from perkwise.models.features import backtest_cutoff
 from perkwise.models.pipelines import predict
@@ -220,8 +221,19 @@ def offer_uplift_model(spark: SparkSession, data_dir: str, margin: float = 1.0)
     return offer_uplift(load_campaign(spark, data_dir), Tables(spark, data_dir).members, margin)
 
 
-def reward_budget_allocation(spark: SparkSession, data_dir: str, budget_per_member: float = 1.0) -> DataFrame:
-    """The next campaign: at most one offer per member, for the most completions within the budget."""
+def reward_budget_allocation(
+    spark: SparkSession, data_dir: str, budget_per_member: float = 1.0, flawless_only: bool = False
+) -> DataFrame:
+    """The next campaign: at most one offer per member, for the most completions within the budget.
+
+    With ``flawless_only``, usable offers that raise a validation warning are not sent.
+    """
     tables = Tables(spark, data_dir)
     total = budget_per_member * tables.members.count()
-    return budget.plan_campaign(load_campaign(spark, data_dir), tables.offers, tables.members, total)
+    return budget.plan_campaign(load_campaign(spark, data_dir), tables.offers, tables.members, total, flawless_only)
+
+
+def trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra weekly spend that each offer caused in the holdout trial, and how certain that is."""
+    tables = map(Tables(spark, data_dir).read, ("trial_assignments", "trial_purchases", "purchases"))
+    return trial.trial_readout(trial.trial_outcomes(*tables))

@@ -1,4 +1,4 @@
-"""The five raw tables of a loyalty programme and their declared schemas.
+"""The raw tables of a loyalty programme and their declared schemas.
 
 The logs are delivered at least once: rows that share an ``exposure_id`` or ``purchase_id`` are
 exact copies. Apart from ids and arrival times any value may be null, and the catalog is unvalidated.
@@ -25,8 +25,13 @@ SCHEMAS = {
     "purchases": (
         "purchase_id bigint, user_id bigint, ts timestamp_ntz, amount decimal(12,2), logged_ts timestamp_ntz"
     ),
+    "trial_assignments": (
+        "assignment_id bigint, user_id bigint, offer_id string, start_ts timestamp_ntz, holdout boolean"
+    ),
+    "trial_purchases": "purchase_id bigint, user_id bigint, ts timestamp_ntz, amount decimal(12,2)",
 }
-LOG_IDS = {"exposures": "exposure_id", "purchases": "purchase_id"}
+LOG_IDS = {"exposures": "exposure_id", "purchases": "purchase_id", "offer_lines": "line_id"}
+ARRIVAL_TIMES = {"exposures": "logged_ts", "purchases": "logged_ts", "offer_lines": "delivered_ts"}
 
 
 class SchemaMismatchError(ValueError):

@@ -56,7 +56,7 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables) -> str:
-    """Write all five raw tables; those not given are empty."""
+    """Write all raw tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
@@ -154,4 +154,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "members": members,
         "exposures": with_copies(exposures),
         "purchases": with_copies(purchases),
+        "trial_assignments": with_copies([(*row[:4], sometimes_null(rng.random() < 0.4)) for row in exposures]),
+        "trial_purchases": with_copies([row[:4] for row in purchases[::2]]),
     }

@@ -11,8 +11,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from perkwise.models import budget, features, recommendations, segments
-from perkwise.models.pipelines import predict
+from perkwise.models import budget, features, journeys, kmeans, recommendations, segments, uplift
+from perkwise.models.pipelines import in_fixed_order, predict
 from perkwise.operators.campaign import Campaign
 from perkwise.plans.registry import JOBS
 from perkwise.sources.tables import Tables
@@ -241,6 +241,21 @@ def test_removal_effects_match_walking_the_chain(any_spark, awkward_dir):
     np.testing.assert_allclose(found.credit_share, effects / effects.sum(), atol=1e-9)
 
 
+def test_removal_effects_do_not_depend_on_the_blocks(spark, awkward_dir):
+    logs = Tables(spark, awkward_dir).exposures, Tables(spark, awkward_dir).purchases
+    whole, divided = (sorted(journeys.channel_removal_effects(*logs, size).collect()) for size in (512, 4))
+    assert [row.removal_effect for row in divided] == pytest.approx([row.removal_effect for row in whole], abs=1e-12)
+
+
+def test_every_one_of_thousands_of_channels_gets_its_effect(spark):
+    """Each user sees the web and then a channel that nobody else sees, and every second one buys."""
+    shown = [exposure(2 * user + n, user, "b", n, name) for user in range(2000) for n, name in enumerate(["web", str(user)])]
+    bought = [purchase(user, user, 5, "1") for user in range(0, 2000, 2)]
+    found = journeys.channel_removal_effects(frame(spark, shown, "exposures"), frame(spark, bought, "purchases"))
+    expected = {"web": 1.0} | {str(user): 0.0 if user % 2 else 0.001 for user in range(2000)}
+    assert dict(found.select("channel", "removal_effect").collect()) == pytest.approx(expected)
+
+
 def buyer_points(data_dir) -> np.ndarray:
     sales = stated("sales", data_dir).dropna(subset=["user_id", "amount"]).query("amount > 0")
     points = np.log(sales.amount.astype(float).groupby(sales.user_id).agg(["count", "mean"]).to_numpy())
@@ -281,6 +296,23 @@ def test_every_number_of_segments_is_fitted_well(spark, data_dir):
     assert list(found.index[found.chosen]) == [found.silhouette.idxmax()]
 
 
+def test_segments_are_refined_on_the_rows_beyond_the_sample(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 150)
+    points = buyer_points(small_dir)
+    fit = segments.fit_segmentations(frame(spark, points.tolist(), "x double, y double"), ["x", "y"], [3])[3]
+    assert fit.inertia == pytest.approx(squared_distances(points, fit.segmentation.centres).min(axis=1).sum())
+    assert fit.inertia <= 1.1 * least_inertia(points, 3)
+
+
+def test_the_layout_for_seeded_learners_ignores_the_shuffle_setting(spark):
+    def layout(width):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        return sorted(in_fixed_order(session.range(50_000), "id").groupBy(F.spark_partition_id()).sum().collect())
+
+    assert layout(2) == layout(9)
+
+
 def test_identical_buyers_share_one_segment(spark):
     assert segments.segment_users(frame(spark, [(0.1,)] * 3, "x double"), ["x"], k=3).collect() == [(0.1, 0)] * 3
 
@@ -346,6 +378,42 @@ def test_uplift_finds_a_planted_effect_despite_targeting(spark, tmp_path):
     assert women.worth_rewarding.all() and not men.worth_rewarding.any()
 
 
+def test_days_under_an_informational_offer_are_no_control(spark):
+    """The user spends 10 a day under the rewarded offers, 50 a day under the other one, and else 2 a day."""
+    offers = [("b", "bogo", 8, 8, 1.0, ["web"]), ("i", "informational", 0, 0, 1.0, ["web"])]
+    shown = [exposure(day, 1, offer, 24 * day) for day, offer in ((0, "b"), (1, "i"), (4, "b"))]
+    bought = [purchase(day, 1, 24 * day + 1, amount) for day, amount in enumerate([10, 50, 2, 2, 10, 0])]
+    logs = (frame(spark, *table) for table in ((offers, "offers"), (shown, "exposures"), (bought, "purchases")))
+    assert uplift.promotion_contrasts(Campaign.from_logs(*logs)).select("contrast", "evidence_days").collect() == [(8, 1)]
+
+
+def allocation(spark, members, offers, limit):
+    members = frame(spark, enumerate(members), "user_id bigint, eagerness double")
+    plan = budget.allocate(members, frame(spark, offers, "offer_id string, reward bigint, pull double"), limit)
+    return plan.toArrow().to_pandas()
+
+
+def test_a_slightly_cheaper_offer_stays_in_the_running(spark):
+    """The cheaper offer completes nine times in ten, and the budget pays for sending it to everyone."""
+    plan = allocation(spark, [0.0] * 1000, [("cheap", 1000, np.log(9)), ("dear", 1006, 3.0)], 900_000)
+    assert plan.expected_response.sum() > 899 and plan.expected_cost.sum() <= 900_000
+
+
+def test_a_long_ladder_is_climbed_to_within_one_completion_of_the_bound(spark):
+    eagerness, rewards = np.linspace(-4, 1, 60), np.arange(1, 41)
+    plan = allocation(spark, eagerness, [(str(r), int(r), np.log(r)) for r in rewards], 150.0)
+    chance = logistic(eagerness[:, None] + np.log(rewards))
+    # No plan beats the best choices at any one exchange rate between completions and cost.
+    bound = min((chance * (1 - rate * rewards)).max(axis=1).sum() + rate * 150 for rate in np.geomspace(1e-3, 1, 500))
+    assert len(plan) == 60 and plan.expected_cost.sum() <= 150 and plan.expected_response.sum() > bound - 1
+
+
+def test_offers_with_a_warning_are_sent_unless_ruled_out(spark, tmp_path):
+    data_dir = write_tables(tmp_path, offers=[("odd id", "bogo", 1, 1, 1.0, ["web"])], members=[(1, *[None] * 4)])
+    sent = (run("reward_budget_allocation", spark, data_dir, flawless_only=strict).offer_id[0] for strict in (False, True))
+    assert list(sent) == ["odd id", None]
+
+
 @pytest.mark.parametrize("limit", [0.0, 3.0, 9.0, 1000.0])
 def test_allocation_is_optimal_for_what_it_spends(strained_spark, limit):
     members = list(enumerate([-3.0, -1.0, -1.0, 0.2, 2.5]))
