@@ -1,6 +1,6 @@
 """Arithmetic on zone-less timestamps. A day has 24 hours, whatever the session's time zone."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,21 @@ def within_calendar(ts: Column) -> Column:
     return F.when(ts <= instant(datetime.max), ts)
 
 
+def clamped(ts: Column | str) -> Column:
+    """The nearest instant of the years 1 to 9999; the first of them for null."""
+    return F.least(F.greatest(ts, instant(datetime.min)), instant(datetime.max))
+
+
+def month_number(moment: date) -> int:
+    """Months counted from the year 0."""
+    return moment.year * 12 + moment.month - 1
+
+
+def month_start(number: int) -> date:
+    """The first day of the month with this ``month_number``."""
+    return date(number // 12, number % 12 + 1, 1)
+
+
 def day_of(ts: str) -> Column:
     """The date of a timestamp column."""
     return F.col(ts).cast("date")

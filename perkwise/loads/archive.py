@@ -1,5 +1,6 @@
 """The windows and purchases seen so far, for jobs that revise earlier results as events arrive."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from perkwise.operators.campaign import Campaign
 from perkwise.operators.catalog import usable_offers
 from perkwise.operators.windows import attach_terms
 from perkwise.session import map_concurrently
-from perkwise.sources.batch_tables import BatchLog
+from perkwise.sources.batch_tables import BatchLog, never_void
 from perkwise.sources.storage import checkpoint
 
 WINDOW_SCHEMA = (
     "exposure_id bigint, user_id bigint, offer_id string, offer_type string, reward bigint, "
     "difficulty bigint, start_ts timestamp_ntz, end_ts timestamp_ntz"
 )
+WINDOW_SPAN = ("start_ts", "end_ts")
 PURCHASE_SCHEMA = "purchase_id bigint, user_id bigint, ts timestamp_ntz, amount decimal(12,2)"
 
 
@@ -26,11 +28,11 @@ class ActivityArchive:
     A window keeps the terms it was stored with, so the catalog may grow but must not revise an offer.
     """
 
-    def __init__(self, offers: DataFrame, folder: str):
+    def __init__(self, offers: DataFrame, folder: str, is_void: Callable[[int], bool] = never_void):
         self._spark = offers.sparkSession
         self._offers = offers
-        self.windows = BatchLog(self._spark, f"{folder}/windows", WINDOW_SCHEMA)
-        self.purchases = BatchLog(self._spark, f"{folder}/purchases", PURCHASE_SCHEMA)
+        self.windows = BatchLog(self._spark, f"{folder}/windows", WINDOW_SCHEMA, WINDOW_SPAN, is_void)
+        self.purchases = BatchLog(self._spark, f"{folder}/purchases", PURCHASE_SCHEMA, ("ts", "ts"), is_void)
 
     @cached_property
     def _catalog(self) -> DataFrame:
@@ -49,10 +51,9 @@ class ActivityArchive:
         if done is None:
             return self.windows.read()
         nearby = Vicinity(self.purchases.read(first=done + 1), "ts", "ts")
-        earlier = nearby.rows(self.windows.read(last=done), "start_ts", "end_ts")
-        return self.windows.read(first=done + 1).unionByName(earlier)
+        return self.windows.read(first=done + 1).unionByName(nearby.rows(self.windows, last=done))
 
     def campaign(self, windows: DataFrame, nearby: Vicinity | None = None) -> Campaign:
         """The windows with all purchases that lie in their vicinity."""
-        nearby = nearby or Vicinity(windows, "start_ts", "end_ts")
-        return Campaign.from_windows(windows, nearby.rows(self.purchases.read(), "ts", "ts"))
+        nearby = nearby or Vicinity(windows, *WINDOW_SPAN)
+        return Campaign.from_windows(windows, nearby.rows(self.purchases))

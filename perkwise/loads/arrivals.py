@@ -1,52 +1,72 @@
-"""Cut growing logs into batches by arrival time.
+"""Take in the rows of growing logs exactly once, whatever arrival time they carry."""
 
-A batch is numbered by its latest arrival. So the number of the last finished batch tells where to
-resume, even if the log has grown since in the middle of a month.
-"""
-
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from collections.abc import Container, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkwise.functions.clock import instant
+from perkwise.sources.batch_tables import BatchLog
+from perkwise.sources.storage import checkpoint
+from perkwise.sources.tables import ARRIVAL_TIMES, LOG_IDS, SCHEMAS
+
+# More than the calendar has months, so that an intake and a month make one ascending batch number.
+_BATCHES_PER_INTAKE = 1_000_000
+
+
+def batch_number(intake: int, month: int) -> int:
+    """The number of the batch in which an intake reaches a month."""
+    return intake * _BATCHES_PER_INTAKE + month
 
-_TICK = timedelta(microseconds=1)
 
+def rows_of(table: str, events: DataFrame) -> DataFrame:
+    """The rows of one log, among events of several."""
+    return events.where(F.col(LOG_IDS[table]).isNotNull())
 
-def _moment(batch_id: int) -> datetime:
-    return datetime.min + batch_id * _TICK
 
+class Inbox:
+    """A copy of some logs, filed by month of arrival, from which a job takes its batches.
 
-def _since(log: DataFrame, column: str, batch_id: int | None) -> DataFrame:
-    return log if batch_id is None else log.where(F.col(column) > instant(_moment(batch_id)))
+    Each *intake* adds the rows whose ids are new, for all logs in one commit. That fixes the rows and the
+    number of every batch before any result is written, so a retry sees the same batch even if the logs
+    have grown since.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str]):
+        (self._arrival,) = {ARRIVAL_TIMES[table] for table in tables}
+        columns = dict.fromkeys(column for table in tables for column in SCHEMAS[table].split(", "))
+        self.log = BatchLog(spark, folder, ", ".join(columns), span=(self._arrival, self._arrival))
 
-@dataclass(frozen=True)
-class ArrivalBatch:
-    """The rows that arrived after batch ``previous_id``, up to the instant that ``batch_id`` stands for."""
+    def take_in(self, months_per_batch: int = 1, **logs: DataFrame) -> None:
+        """Store the rows of the named logs that no earlier intake has, if there are any."""
+        if months_per_batch < 1:
+            raise ValueError("a batch must cover at least one month")
 
-    column: str
-    previous_id: int | None
-    batch_id: int
+        def together(parts: Iterator[DataFrame]) -> DataFrame:
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-    @property
-    def month(self) -> date:
-        """The first day of the month in which the batch ends."""
-        return _moment(self.batch_id).date().replace(day=1)
+        intake, fresh = len(self.log.batches()), together(iter(logs.values()))
+        if intake:
+            known = self.log.read()
+            fresh = checkpoint(together(log.join(known, LOG_IDS[table], "anti") for table, log in logs.items()))
+            if fresh.isEmpty():
+                return
+        self.log.append(intake, fresh.repartitionByRange(self._arrival), f"by{months_per_batch}")
 
-    def rows(self, log: DataFrame) -> DataFrame:
-        """This batch of the log, by a filter that reaches the file scan."""
-        return _since(log, self.column, self.previous_id).where(F.col(self.column) <= instant(_moment(self.batch_id)))
+    def months(self) -> dict[int, list[int]]:
+        """For each intake, the months in which its rows arrived."""
+        return {intake: self.log.months(intake) for intake in self.log.batches()}
 
+    def arrived_in(self, months: Container[int]) -> DataFrame:
+        """The rows of all intakes that arrived in these months."""
+        return self.log.read_months(months.__contains__)
 
-def arrival_batches(logs: Iterable[DataFrame], column: str, months: int, after: int | None) -> list[ArrivalBatch]:
-    """What arrived since the batch ``after``, in batches of some calendar months, oldest first."""
-    arrivals = reduce(DataFrame.union, (_since(log, column, after).select(column) for log in logs))
-    period = F.floor((F.year(column) * 12 + F.month(column) - 1) / months)
-    ends = sorted((end - datetime.min) // _TICK for _, end in arrivals.groupBy(period).agg(F.max(column)).collect())
-    return [ArrivalBatch(column, *ids) for ids in pairwise([after, *ends])]
+    def batches(self, after: int | None) -> Iterator[tuple[int, DataFrame]]:
+        """Number and rows of each batch after the given one: some months of an intake, the oldest first."""
+        for intake, label in self.log.batches().items():
+            for _, period in groupby(self.log.months(intake), lambda month: month // int(label.removeprefix("by"))):
+                months = list(period)
+                if after is None or batch_number(intake, months[-1]) > after:
+                    rows = self.log.read_months(months.__contains__, intake, intake)
+                    yield batch_number(intake, months[-1]), rows.drop("batch")

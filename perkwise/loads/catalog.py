@@ -1,8 +1,11 @@
 """Stored catalogs built from delivered lines: loaded at once, merged by batch, or with full history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkwise.functions.clock import instant
 from perkwise.functions.terms import TERMS
 from perkwise.operators.catalog import settle_ids
 from perkwise.operators.deliveries import (
@@ -102,23 +105,28 @@ class CatalogStore:
 class CatalogHistory:
     """Every version of each offer's terms, with the period in which it applied.
 
-    The accepted lines are kept too, and a batch rebuilds the versions of just the offers it names.
-    So a delivery may arrive out of order, or a second time under another batch number.
+    The accepted lines are kept too, and a batch rebuilds the versions of just the offers it names, from its
+    earliest delivery on. So a delivery may arrive out of order, or a second time under another batch number.
     """
 
     SCHEMA = f"{SCHEMAS['offers']}, version int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.versions = KeyedTable(spark, f"{folder}/versions", self.SCHEMA, ["id", "version"])
-        self._lines = BatchLog(spark, f"{folder}/accepted_lines", ACCEPTED_SCHEMA)
+        self._lines = BatchLog(spark, f"{folder}/accepted_lines", ACCEPTED_SCHEMA, span=("delivered_ts",) * 2)
 
     def extend(self, batch_id: int, lines: DataFrame) -> None:
         """Close the versions that a batch of delivered lines supersedes, and open the new ones."""
         if self.versions.has(batch_id):
             return
         self._lines.append(batch_id, accepted_lines(review_lines(lines)))
-        named = self._lines.read(batch_id, batch_id).select("id").distinct()
-        known = self._lines.read(last=batch_id)
-        their_lines = checkpoint(lookup(known, named, ["id"], "semi", scatter_by="line_id"))
+        added = self._lines.read(batch_id, batch_id)
+        named, since = added.select("id").distinct(), added.agg(F.min("delivered_ts")).first()[0] or datetime.max
         stored = self.versions.read(lambda versions: versions.join(named, "id", "semi"))
-        self.versions.replace(batch_id, stored, offer_versions(their_lines))
+        # The lines before that are summed up by the versions they opened, which stand in for them.
+        settled = stored.where(F.col("valid_from") < instant(since)).select(
+            "id", *TERMS, F.col("version").cast("long").alias("line_id"), F.col("valid_from").alias("delivered_ts")
+        )
+        recent = self._lines.read(last=batch_id, during=[(since, datetime.max)]).drop("batch")
+        their_lines = lookup(recent, named, ["id"], "semi", scatter_by="line_id").unionByName(settled)
+        self.versions.replace(batch_id, stored, offer_versions(checkpoint(their_lines)))

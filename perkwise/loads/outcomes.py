@@ -1,14 +1,17 @@
 """A stored table of exposure outcomes that stays right as further and late events arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perkwise.functions.clock import month_start
 from perkwise.functions.numbers import sum_or_zero
-from perkwise.loads.archive import ActivityArchive
-from perkwise.loads.arrivals import ArrivalBatch, arrival_batches
+from perkwise.loads.archive import WINDOW_SPAN, ActivityArchive
+from perkwise.loads.arrivals import Inbox, batch_number, rows_of
 from perkwise.loads.vicinity import Vicinity
 from perkwise.operators.campaign import offer_outcomes
-from perkwise.sources.batch_tables import BatchLog, KeyedTable
+from perkwise.sources.batch_tables import BatchLog, KeyedTable, never_void
 
 
 class OutcomeStore:
@@ -24,9 +27,11 @@ class OutcomeStore:
         "reward_paid bigint, changed_in bigint, is_new boolean, earlier_completed_ts timestamp_ntz"
     )
 
-    def __init__(self, offers: DataFrame, folder: str):
-        self.outcomes = KeyedTable(offers.sparkSession, f"{folder}/outcomes", self.SCHEMA, ["exposure_id"])
-        self._archive = ActivityArchive(offers, f"{folder}/archive")
+    def __init__(self, offers: DataFrame, folder: str, is_void: Callable[[int], bool] = never_void):
+        self.outcomes = KeyedTable(
+            offers.sparkSession, f"{folder}/outcomes", self.SCHEMA, ["exposure_id"], span=WINDOW_SPAN, is_void=is_void
+        )
+        self._archive = ActivityArchive(offers, f"{folder}/archive", is_void)
 
     def absorb(self, batch_id: int, exposures: DataFrame, purchases: DataFrame) -> None:
         """Take in a batch of both logs. A batch that was taken in before changes nothing."""
@@ -35,8 +40,8 @@ class OutcomeStore:
         self._archive.add(batch_id, exposures, purchases)
         windows = self._archive.touched_windows(self.outcomes.last_batch())
         result = F.struct("window_spend", "completed_ts", "completed_by")
-        nearby = Vicinity(windows, "start_ts", "end_ts")
-        stored = self.outcomes.read(lambda rows: nearby.rows(rows, "start_ts", "end_ts"))
+        nearby = Vicinity(windows, *WINDOW_SPAN)
+        stored = nearby.current_rows(self.outcomes)
         changed = (
             offer_outcomes(self._archive.campaign(windows, nearby))
             .join(stored.select("exposure_id", result.alias("earlier")), "exposure_id", "left")
@@ -51,20 +56,30 @@ class OutcomeStore:
 
 
 class MonthlyRefresh:
-    """Feeds an ``OutcomeStore`` one month of logged rows per run, and records the runs that are done."""
+    """Feeds an ``OutcomeStore`` one month of logged rows per run, and records the runs that are done.
+
+    When rows are added to a month that has had its run, that run and the later ones become void and are
+    made again, from the outcomes as they stood at the end of the month before. So there is one run per
+    month, and it reports the same however the rows came in.
+    """
 
     RUN_SCHEMA = "run_month date, n_inserted bigint, n_revised bigint, completions bigint, reward_paid bigint"
 
     def __init__(self, offers: DataFrame, folder: str):
-        self.store = OutcomeStore(offers, folder)
-        self._runs = BatchLog(offers.sparkSession, f"{folder}/runs", self.RUN_SCHEMA)
+        self._inbox = Inbox(offers.sparkSession, f"{folder}/inbox", ["exposures", "purchases"])
+        self._planned = self._plan()
+        self.store = OutcomeStore(offers, folder, self._is_void)
+        self._runs = BatchLog(offers.sparkSession, f"{folder}/runs", self.RUN_SCHEMA, is_void=self._is_void)
 
     def catch_up(self, exposures: DataFrame, purchases: DataFrame) -> None:
-        """Take in whatever was logged since the last run, one run per month."""
-        last_run = max(self._runs.batches(), default=None)
-        for run in arrival_batches([exposures, purchases], "logged_ts", months=1, after=last_run):
-            self.store.absorb(run.batch_id, run.rows(exposures), run.rows(purchases))
-            self._runs.append(run.batch_id, self._net_changes(run))
+        """Take in the rows that the logs have gained, and make the runs that are not done."""
+        self._inbox.take_in(exposures=exposures, purchases=purchases)
+        self._planned = self._plan()
+        for batch_id, month in self._planned.items():
+            if not self._runs.has(batch_id):
+                logged = self._inbox.arrived_in([month])
+                self.store.absorb(batch_id, rows_of("exposures", logged), rows_of("purchases", logged))
+                self._runs.append(batch_id, self._net_changes(batch_id, month))
 
     def report(self) -> DataFrame:
         """Per run: the totals of the table after it, and how many outcomes it inserted and revised."""
@@ -78,16 +93,26 @@ class MonthlyRefresh:
             "n_revised",
         )
 
-    def _net_changes(self, run: ArrivalBatch) -> DataFrame:
+    def _plan(self) -> dict[int, int]:
+        """The month of each run that counts, by ascending batch number."""
+        made_by: dict[int, int] = {}
+        for intake, months in self._inbox.months().items():
+            made_by |= {month: intake for month in [*made_by, *months] if months and month >= months[0]}
+        return {batch_number(intake, month): month for month, intake in sorted(made_by.items())}
+
+    def _is_void(self, batch_id: int) -> bool:
+        return batch_id not in self._planned
+
+    def _net_changes(self, batch_id: int, month: int) -> DataFrame:
         def is_set(name: str) -> Column:
             return F.col(name).isNotNull().cast("int")
 
         gained = is_set("completed_ts") - is_set("earlier_completed_ts")
         revised = ~F.col("is_new") & ~F.col("completed_ts").eqNullSafe(F.col("earlier_completed_ts"))
-        written = self.store.outcomes.written_after(run.previous_id)
+        written = self.store.outcomes.written_after(batch_id - 1)
         changes = written.where(F.col("changed_in") == F.col("batch"))
         return changes.agg(
-            F.lit(run.month).alias("run_month"),
+            F.lit(month_start(month)).alias("run_month"),
             F.count_if("is_new").alias("n_inserted"),
             F.count_if(revised).alias("n_revised"),
             sum_or_zero(gained).alias("completions"),

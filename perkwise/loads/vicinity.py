@@ -1,11 +1,10 @@
 """Narrow a stored history to what a new batch can touch, so that a batch's cost does not grow with it."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.functions.clock import instant, month_of
+from perkwise.functions.clock import clamped, month_of
+from perkwise.sources.batch_tables import BatchLog, KeyedTable
 from perkwise.sources.storage import is_small
 
 # Neighbouring stretches are joined beyond this many, to keep the filter short.
@@ -20,26 +19,26 @@ class Vicinity:
     """
 
     def __init__(self, batch: DataFrame, first: Column | str, last: Column | str):
-        spans = batch.select(
-            F.greatest(first, instant(datetime.min)).alias("first"), F.least(last, instant(datetime.max)).alias("last")
-        )
+        spans = batch.select(clamped(first).alias("first"), clamped(last).alias("last"))
         months = sorted(spans.groupBy(month_of("first")).agg(F.min("first"), F.max("last")).collect())
         step = len(months) // MAX_STRETCHES + 1
-        self._stretches = [
+        self.stretches = [
             (months[start][1], max(until for *_, until in months[start : start + step]))
             for start in range(0, len(months), step)
         ]
-        self._users = batch.select("user_id")
-
-    def overlaps(self, first: str, last: str) -> Column:
-        """A stored span of time meets one of the stretches. This filter reaches the file scan."""
-        meets = F.lit(False)
-        for since, until in self._stretches:
-            meets |= (F.col(last) >= instant(since)) & (F.col(first) <= instant(until))
-        return meets
-
-    def rows(self, stored: DataFrame, first: str, last: str) -> DataFrame:
-        """The overlapping stored rows; when a small batch meets a large history, just those of its users."""
-        if not is_small(stored) and is_small(self._users):
-            stored = stored.join(F.broadcast(self._users), "user_id", "semi").select(*stored.columns)
-        return stored.where(self.overlaps(first, last))
+        self._batch = batch
+
+    def of_its_users(self, stored: DataFrame) -> DataFrame:
+        """The stored rows; when a small batch meets a large history, just those of the batch's users."""
+        users = self._batch.select("user_id")
+        if is_small(stored) or not is_small(users):
+            return stored
+        return stored.join(F.broadcast(users), "user_id", "semi").select(*stored.columns)
+
+    def rows(self, log: BatchLog, last: float = float("inf")) -> DataFrame:
+        """The rows of a log that lie in the vicinity, up to the batch ``last``."""
+        return self.of_its_users(log.read(last=last, during=self.stretches))
+
+    def current_rows(self, table: KeyedTable) -> DataFrame:
+        """The rows of a keyed table that lie in the vicinity."""
+        return table.read(self.of_its_users, self.stretches)

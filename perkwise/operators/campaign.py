@@ -38,8 +38,12 @@ class Campaign:
     @classmethod
     def from_logs(cls, offers: DataFrame, exposures: DataFrame, purchases: DataFrame) -> "Campaign":
         """Validate the catalog and apply it to the raw logs, leaving out the unusable exposures."""
-        windows = attach_terms(exposures, usable_offers(offers))
-        return cls(windows, purchases, find_hot_keys("user_id", exposures, purchases))
+        return cls.from_catalog(usable_offers(offers), exposures, purchases)
+
+    @classmethod
+    def from_catalog(cls, catalog: DataFrame, exposures: DataFrame, purchases: DataFrame) -> "Campaign":
+        """Apply a catalog of usable offers to the raw logs."""
+        return cls(attach_terms(exposures, catalog), purchases, find_hot_keys("user_id", exposures, purchases))
 
     @classmethod
     def from_windows(cls, windows: DataFrame, purchases: DataFrame) -> "Campaign":

@@ -36,7 +36,12 @@ def settle_ids(offers: DataFrame) -> DataFrame:
 
 def usable_offers(offers: DataFrame) -> DataFrame:
     """The offers that can be applied to activity: one set of terms per id, and those terms sound."""
-    return settle_ids(offers).where(~F.col("conflicting") & has_sound_terms()).drop("conflicting")
+    return usable_among(settle_ids(offers))
+
+
+def usable_among(settled: DataFrame) -> DataFrame:
+    """The usable offers, from what ``settle_ids`` returns."""
+    return settled.where(~F.col("conflicting") & has_sound_terms()).drop("conflicting")
 
 
 def _broken_rules() -> dict[str, Column]:

@@ -46,19 +46,19 @@ def orphan_exposures(exposures: DataFrame, offers: DataFrame) -> DataFrame:
     ``reason`` is ``missing`` (no offer id), ``unknown`` (not in the catalog), ``conflicting``
     (differing catalog rows) or ``bad_terms``.
     """
-    return _with_offer_problem(exposures, offers).where(F.col("reason").isNotNull()).distinct()
+    return _with_offer_problem(exposures, settle_ids(offers)).where(F.col("reason").isNotNull()).distinct()
 
 
-def unusable_exposures(exposures: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every exposure that gets no window: the orphans, and those with ``no_user`` or ``no_time``."""
+def unusable_exposures(exposures: DataFrame, settled: DataFrame) -> DataFrame:
+    """Every exposure that a settled catalog gives no window: the orphans, and those with ``no_user`` or ``no_time``."""
     incomplete = F.when(F.col("user_id").isNull(), "no_user").when(F.col("start_ts").isNull(), "no_time")
-    explained = _with_offer_problem(exposures, offers).withColumn("reason", F.coalesce("reason", incomplete))
+    explained = _with_offer_problem(exposures, settled).withColumn("reason", F.coalesce("reason", incomplete))
     return explained.where(F.col("reason").isNotNull()).distinct()
 
 
-def _with_offer_problem(exposures: DataFrame, offers: DataFrame) -> DataFrame:
+def _with_offer_problem(exposures: DataFrame, settled: DataFrame) -> DataFrame:
     columns = ["exposure_id", "user_id", "offer_id", "start_ts"]
-    verdicts = settle_ids(offers).select(
+    verdicts = settled.select(
         F.col("id").alias("offer_id"), "conflicting", holds(has_sound_terms()).alias("sound")
     )
     reason = (

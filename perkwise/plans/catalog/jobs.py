@@ -1,12 +1,12 @@
 """Load, check and summarize the offer catalog. Channel lists are returned as sorted text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.functions.terms import NUMERIC_TERMS, channel_text, offer_flags
-from perkwise.loads.arrivals import arrival_batches
+from perkwise.loads.arrivals import Inbox
 from perkwise.loads.catalog import CatalogHistory, CatalogStore, load_catalog, load_sound_files
 from perkwise.operators import catalog, deliveries
 from perkwise.session import map_concurrently
@@ -27,6 +27,13 @@ def _delivered_records(spark: SparkSession, data_dir: str, files: str | None) ->
     return catalog_files.read_offers(spark, files, mode="PERMISSIVE")
 
 
+def _deliveries(lines: DataFrame, folder: str, months: int, done: int | None) -> Iterator[tuple[int, DataFrame]]:
+    """The numbered batches of delivered lines that the job under ``folder`` has still to apply."""
+    inbox = Inbox(lines.sparkSession, f"{folder}/inbox", ["offer_lines"])
+    inbox.take_in(months, offer_lines=lines)
+    return inbox.batches(after=done)
+
+
 def read_offers(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Every non-blank delivered line as a typed record, or else as text in ``corrupt_record``."""
     return _delivered_records(spark, data_dir, files).withColumn("channels", channel_text())
@@ -62,11 +69,11 @@ def catalog_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, months_per_batch: int = 2
 ) -> DataFrame:
     """Merge the deliveries into the exported catalog batch by batch; a rerun resumes where it stopped."""
-    tables = Tables(spark, data_dir)
-    store = CatalogStore(spark, output_folder(spark, output, "merged-catalog"))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "merged-catalog")
+    store = CatalogStore(spark, folder)
     store.seed(tables.offers)
-    for batch in arrival_batches([tables.offer_lines], "delivered_ts", months_per_batch, store.offers.last_batch()):
-        store.merge(batch.batch_id, batch.rows(tables.offer_lines))
+    for batch_id, lines in _deliveries(tables.offer_lines, folder, months_per_batch, store.offers.last_batch()):
+        store.merge(batch_id, lines)
     action = F.when(F.col("line_id").isNull(), "kept").when(F.col("seeded"), "replaced").otherwise("inserted")
     return _flat(store.offers.read().withColumn("action", action), "id", "action", "line_id")
 
@@ -75,10 +82,10 @@ def catalog_history(
     spark: SparkSession, data_dir: str, output: str | None = None, months_per_batch: int = 2
 ) -> DataFrame:
     """Keep every version of each offer's terms, with the period in which it applied."""
-    lines = Tables(spark, data_dir).offer_lines
-    history = CatalogHistory(spark, output_folder(spark, output, "catalog-history"))
-    for batch in arrival_batches([lines], "delivered_ts", months_per_batch, history.versions.last_batch()):
-        history.extend(batch.batch_id, batch.rows(lines))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "catalog-history")
+    history = CatalogHistory(spark, folder)
+    for batch_id, lines in _deliveries(tables.offer_lines, folder, months_per_batch, history.versions.last_batch()):
+        history.extend(batch_id, lines)
     return _flat(history.versions.read(), "id", "version", "valid_from", "valid_to")
 
 

@@ -13,7 +13,7 @@ from perkwise.streaming.purchases import HourlyRevenue, PurchaseVisits, UserTota
 def stream_catalog_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live catalog, with how often and when each offer was delivered."""
     live = LiveCatalog(spark, output_folder(spark, output, "live-catalog"))
-    catalog = backfill(live, arrival="delivered_ts", offer_lines=Tables(spark, data_dir).offer_lines)
+    catalog = backfill(live, offer_lines=Tables(spark, data_dir).offer_lines)
     return catalog.withColumn("channels", channel_text())
 
 

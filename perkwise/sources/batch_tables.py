@@ -8,50 +8,124 @@ overwritten. A table has one writer at a time, and any number of readers.
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perkwise.sources.storage import checkpoint, find, is_small
+from perkwise.functions.clock import clamped, instant, month_number
+from perkwise.sources.storage import checkpoint, find, folder_size, is_small
 from perkwise.sources.tables import small_table
 
 SNAPSHOT_EVERY = 16
-_COMPLETE_BATCH = re.compile(r"(?P<folder>.*/batch=(?P<id>\d+)/write=[^/]+)/_SUCCESS")
+_COMPLETE_WRITE = re.compile(r".*/(?P<write>write=(?P<label>\w+)-\w+)/_SUCCESS")
+
+# The first and the last instant of some stretches of time.
+Stretches = Sequence[tuple[datetime, datetime]]
+
+
+def never_void(batch_id: int) -> bool:
+    """Every complete batch counts."""
+    return False
 
 
 class BatchLog:
-    """An append-only table. Reading adds the column ``batch``."""
+    """An append-only table. Reading adds the column ``batch``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._path = path
-        self._schema = StructType.fromDDL(f"{schema}, batch bigint")
+    With a ``span``, the names of the columns that hold each row's first and last instant, rows are filed
+    by month and sorted by day, so that reading a stretch of time skips the rest of the history. Parquet
+    skips by dates, but not by zone-less timestamps. Batches for which ``is_void`` holds are passed over.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        span: tuple[str, str] | None = None,
+        is_void: Callable[[int], bool] = never_void,
+    ):
+        self._spark, self._path, self._span, self._is_void = spark, path, span, is_void
+        self._schema = schema
+        self._fields = StructType.fromDDL(schema)
+        # A complete batch never changes, so its folder is looked into only once.
+        self._writes: dict[int, re.Match] = {}
+        self._months: dict[int, list[int]] = {}
 
     def batches(self) -> dict[int, str]:
-        """The folder of each complete batch, in order."""
-        markers = map(_COMPLETE_BATCH.fullmatch, find(self._spark, f"{self._path}/batch=*/write=*/_SUCCESS"))
-        return dict(sorted((int(marker["id"]), marker["folder"]) for marker in markers))
+        """The label of each complete batch, in order."""
+        begun = sorted(int(folder.rpartition("=")[2]) for folder in find(self._spark, f"{self._path}/batch=*"))
+        return {n: self._writes[n]["label"] for n in begun if self.has(n) and not self._is_void(n)}
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is complete."""
-        return bool(find(self._spark, f"{self._path}/batch={batch_id}/write=*/_SUCCESS"))
+        if batch_id not in self._writes:
+            for marker in find(self._spark, f"{self._path}/batch={batch_id}/write=*/_SUCCESS"):
+                self._writes[batch_id] = _COMPLETE_WRITE.fullmatch(marker)
+        return batch_id in self._writes
+
+    def months(self, batch_id: int) -> list[int]:
+        """The numbers of the months in which the rows of a complete batch end."""
+        if batch_id not in self._months:
+            folders = find(self._spark, f"{self._folder(batch_id)}/month=*")
+            self._months[batch_id] = sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        return self._months[batch_id]
 
     def append(self, batch_id: int, rows: DataFrame, label: str = "rows") -> None:
         """Store the rows as this batch, unless it is already stored."""
         if self.has(batch_id):
             return
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
+        if self._span:
+            first_day, last_day = (clamped(name).cast("date") for name in self._span)
+            days = {"first_day": first_day, "last_day": last_day, "month": F.year(last_day) * 12 + F.month(last_day) - 1}
+            writer = typed.withColumns(days).sortWithinPartitions("month", "last_day").write.partitionBy("month")
+        else:
+            writer = typed.write
         folder = f"{self._path}/batch={batch_id}/write={label}-{uuid.uuid4().hex}"
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema.fields[:-1]])
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-    def read(self, first: int = 0, last: float = float("inf")) -> DataFrame:
-        """The rows of the complete batches from ``first`` to ``last``."""
-        folders = [folder for batch_id, folder in self.batches().items() if first <= batch_id <= last]
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+    def read(self, first: int = 0, last: float = float("inf"), during: Stretches | None = None) -> DataFrame:
+        """The rows of the batches from ``first`` to ``last``; with ``during``, those whose span meets a stretch."""
+        if during is None:
+            return self._scan([self._folder(n) for n in self.batches() if first <= n <= last])
+        (begins, ends), meets = self._span, F.lit(False)
+        for since, until in ((instant(since), instant(until)) for since, until in during):
+            on_its_days = (F.col("last_day") >= since.cast("date")) & (F.col("first_day") <= until.cast("date"))
+            meets |= on_its_days & (F.col(ends) >= since) & (F.col(begins) <= until)
+
+        def may_meet(month: int) -> bool:
+            return any(month_number(a) <= month and (begins != ends or month <= month_number(b)) for a, b in during)
+
+        return self._scan(self._month_folders(may_meet, first, last), meets)
+
+    def read_months(self, wanted: Callable[[int], bool], first: int = 0, last: float = float("inf")) -> DataFrame:
+        """The rows of the batches from ``first`` to ``last`` that end in a wanted month."""
+        return self._scan(self._month_folders(wanted, first, last))
+
+    def stream(self, n_batches: int, max_bytes: int) -> DataFrame:
+        """The batches that are complete by now, as a stream that takes about ``n_batches`` steps for all."""
+        n_bytes, n_files = folder_size(self._spark, self._path)
+        step = min(n_bytes // n_batches + n_bytes // n_files, max_bytes)
+        reader = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", step)
+        write = F.regexp_extract("_metadata.file_path", "^.*/(write=[^/]*)/", 1)
+        is_complete = write.isin([self._writes[batch_id]["write"] for batch_id in self.batches()])
+        return reader.parquet(self._path, recursiveFileLookup=True).where(is_complete).select(*self._fields.names)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch={batch_id}/{self._writes[batch_id]['write']}"
+
+    def _month_folders(self, wanted: Callable[[int], bool], first: int, last: float) -> list[str]:
+        chosen = (n for n in self.batches() if first <= n <= last)
+        return [f"{self._folder(n)}/month={month}" for n in chosen for month in self.months(n) if wanted(month)]
+
+    def _scan(self, folders: list[str], condition: Column | str = "true") -> DataFrame:
+        schema = f"{self._schema}, batch bigint"
         if not folders:
-            return small_table(self._spark, [], self._schema.toDDL()).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*folders).drop("write")
+            return small_table(self._spark, [], schema).limit(0)
+        reader = self._spark.read.schema(f"{schema}, first_day date, last_day date").option("basePath", self._path)
+        return reader.parquet(*folders).where(condition).select(*self._fields.names, "batch")
 
 
 class KeyedTable:
@@ -68,8 +142,10 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
+        span: tuple[str, str] | None = None,
+        is_void: Callable[[int], bool] = never_void,
     ):
-        self._log = BatchLog(spark, path, f"{schema}, removed boolean")
+        self._log = BatchLog(spark, path, f"{schema}, removed boolean", span, is_void)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -81,10 +157,15 @@ class KeyedTable:
         """The number of the latest batch that has been applied."""
         return max(self._log.batches(), default=None)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may keep just some keys, before the changes are shuffled."""
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, during: Stretches | None = None
+    ) -> DataFrame:
+        """The current rows. ``narrow`` may keep just some keys, before the changes are shuffled.
+
+        ``during`` is as for a ``BatchLog``, and is only for tables in which the span of a key never shrinks.
+        """
         live = self._live_batches()
-        changes = narrow(self._log.read(first=live[0] if live else 0))
+        changes = narrow(self._log.read(first=live[0] if live else 0, during=during))
         return self._current(changes, several_batches=len(live) > 1).drop("batch", "removed")
 
     def written_after(self, batch_id: int | None) -> DataFrame:
@@ -148,5 +229,5 @@ class KeyedTable:
     def _live_batches(self) -> list[int]:
         """The latest snapshot and the batches after it."""
         batches = self._log.batches()
-        start = max((batch_id for batch_id, folder in batches.items() if "/write=snapshot-" in folder), default=0)
+        start = max((batch_id for batch_id, label in batches.items() if label == "snapshot"), default=0)
         return [batch_id for batch_id in batches if batch_id >= start]

@@ -5,6 +5,8 @@ types. Nulls and missing keys pass as null, other keys are ignored, keys are cas
 last of repeated keys wins.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -99,20 +101,33 @@ def write_offers(offers: DataFrame, path: str, file_format: str = "json") -> Non
     if _checked_format(file_format) == "json":
         offers.write.mode("errorifexists").json(path, ignoreNullFields=False)
         return
-    kind = F.col("offer_type")
-    folder = F.when(kind.rlike(PLAIN_FOLDER_NAME), kind).otherwise(F.concat(F.lit("other-"), F.md5(kind)))
-    filed = offers.withColumn("exact_type", kind).withColumn("offer_type", folder)
-    filed.write.mode("errorifexists").partitionBy("offer_type").parquet(path)
+    filed = offers.withColumns({"exact_type": F.col("offer_type"), "offer_type": _folder_name(F.col("offer_type"))})
+    filed.hint("rebalance", "offer_type").write.mode("errorifexists").partitionBy("offer_type").parquet(path)
 
 
 def read_exported_offers(
-    spark: SparkSession, path: str, file_format: str = "json", schema: str = SCHEMAS["offers"]
+    spark: SparkSession,
+    path: str,
+    file_format: str = "json",
+    schema: str = SCHEMAS["offers"],
+    types: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read back what ``write_offers`` wrote, NaN and infinite durations included."""
+    """Read back what ``write_offers`` wrote, NaN and infinite durations included.
+
+    With ``types``, only those offer types are returned, and of a Parquet export only their folders are read.
+    """
     if _checked_format(file_format) == "json":
-        return spark.read.schema(schema).json(path, mode="FAILFAST")
-    filed = spark.read.schema(f"{schema}, exact_type string").parquet(path)
-    return filed.withColumn("offer_type", F.col("exact_type")).select(*StructType.fromDDL(schema).names)
+        offers = spark.read.schema(schema).json(path, mode="FAILFAST")
+    else:
+        filed = spark.read.schema(f"{schema}, exact_type string").parquet(path)
+        if types is not None:
+            filed = filed.where(F.col("offer_type").isin([_folder_name(F.lit(kind)) for kind in types]))
+        offers = filed.withColumn("offer_type", F.col("exact_type")).select(*StructType.fromDDL(schema).names)
+    return offers if types is None else offers.where(F.col("offer_type").isin(list(types)))
+
+
+def _folder_name(kind: Column) -> Column:
+    return F.when(kind.rlike(PLAIN_FOLDER_NAME), kind).otherwise(F.concat(F.lit("other-"), F.md5(kind)))
 
 
 def _checked_format(file_format: str) -> str:

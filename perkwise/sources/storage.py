@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Checkpoint files are compressed; their rows take about this many times the room in memory.
+CHECKPOINT_EXPANSION = 5
 _STEPS_THAT_ADD_NO_ROWS = {"Aggregate", "Filter", "Project", "Sort", "Union", "Window", "WindowGroupLimit"}
 
 
@@ -50,8 +52,7 @@ def _size_bound(spark: SparkSession, plan) -> float:
     name, children = plan.nodeName(), plan.children()
     inputs = [children.apply(i) for i in range(children.size())]
     if name == "LogicalRDD" and (stored := plan.rdd().getCheckpointFile()).isDefined():
-        file_system, location = _file_system(spark, stored.get())
-        return file_system.getContentSummary(location).getLength()
+        return CHECKPOINT_EXPANSION * folder_size(spark, stored.get())[0]
     if not inputs:
         return estimate(plan)
     if name not in _STEPS_THAT_ADD_NO_ROWS:
@@ -93,3 +94,10 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _file_system(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of bytes and of files under a folder."""
+    file_system, location = _file_system(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()

@@ -1,40 +1,24 @@
 """Bring a live table up to date from archived logs, whatever their file layout.
 
-A log whose files are already laid out by arrival needs no inbox: pass it to ``read_log_stream``.
+A log that only ever gains whole new files needs no inbox: pass it to ``read_log_stream``.
 """
 
 from pyspark.sql import DataFrame
 
-from perkwise.loads.arrivals import ArrivalBatch, arrival_batches
-from perkwise.session import map_concurrently
-from perkwise.sources.batch_tables import BatchLog
-from perkwise.sources.tables import SCHEMAS
-from perkwise.streaming.live_table import LiveTable, read_log_stream
+from perkwise.loads.arrivals import Inbox
+from perkwise.streaming.live_table import MAX_BATCH_BYTES, LiveTable
 
 MONTHS_PER_BATCH = 2
 
 
-def backfill(
-    live: LiveTable, arrival: str = "logged_ts", months: int = MONTHS_PER_BATCH, **logs: DataFrame
-) -> DataFrame:
-    """Feed the named logs to the job in order of arrival, some months at a time, and return its table.
+def backfill(live: LiveTable, months: int = MONTHS_PER_BATCH, **logs: DataFrame) -> DataFrame:
+    """Stream the named logs through the job, about ``months`` of arrivals at a time, and return its table.
 
-    Each batch is put in the job's inbox, and the job is resumed from its checkpoint to take it in.
-    Run again, a backfill finishes what was interrupted and adds what has arrived since.
+    Run again, a backfill finishes what was interrupted, and adds every row that the logs have gained.
     """
-    spark, paths = live.spark, {table: f"{live.folder}/inbox/{table}" for table in logs}
-    inboxes = {table: BatchLog(spark, path, SCHEMAS[table]) for table, path in paths.items()}
-
-    def deliver(batch: ArrivalBatch) -> None:
-        map_concurrently(spark, lambda table: inboxes[table].append(batch.batch_id, batch.rows(logs[table])), logs)
-
-    def take_in() -> None:
-        live.start(*(read_log_stream(spark, path, table) for table, path in paths.items())).awaitTermination()
-
-    delivered = set.intersection(*(set(inbox.batches()) for inbox in inboxes.values()))
-    if delivered:
-        take_in()
-    for batch in arrival_batches(logs.values(), arrival, months, after=max(delivered, default=None)):
-        deliver(batch)
-        take_in()
+    inbox = Inbox(live.spark, f"{live.folder}/inbox", list(logs))
+    inbox.take_in(months, **logs)
+    n_periods = len({month // months for intake in inbox.months().values() for month in intake})
+    if n_periods:
+        live.start(inbox.log.stream(n_periods, MAX_BATCH_BYTES)).awaitTermination()
     return live.read()

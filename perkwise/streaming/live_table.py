@@ -5,14 +5,13 @@ a batch number they have seen. Together these make a restart lose and repeat not
 """
 
 from abc import ABC, abstractmethod
-from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perkwise.functions.clock import in_micros, instant
+from perkwise.functions.clock import day_of
 from perkwise.loads.vicinity import Vicinity
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
 from perkwise.sources.storage import checkpoint
@@ -36,6 +35,7 @@ class LiveTable(ABC):
 
     SCHEMA: str
     KEYS: tuple[str, ...]
+    SPAN: tuple[str, str] | None = None
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
         self.spark = spark
@@ -45,7 +45,7 @@ class LiveTable(ABC):
     @cached_property
     def table(self) -> KeyedTable:
         """The stored table. A batch is done once it is in here."""
-        return KeyedTable(self.spark, f"{self.folder}/table", self.SCHEMA, self.KEYS)
+        return KeyedTable(self.spark, f"{self.folder}/table", self.SCHEMA, self.KEYS, span=self.SPAN)
 
     def start(self, stream: DataFrame, *more_streams: DataFrame) -> StreamingQuery:
         """Start the job, or resume it. Several logs are read as one stream, with one checkpoint."""
@@ -63,48 +63,37 @@ class LiveTable(ABC):
         """Bring ``table`` up to date with one batch."""
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            # The job stopped between the table's commit and Spark's, whose state must still catch up.
-            batch.write.format("noop").mode("append").save()
-        else:
+        # The job may have stopped between the table's commit and Spark's.
+        if not self.table.has(batch_id):
             self._apply(batch_id, batch)
 
 
 class LogSummary(LiveTable):
     """A live table to which each event of the log ``LOG`` is added exactly once.
 
-    By default no event or copy is too late. The ids seen would then outgrow any stream state, so they
-    are kept in Parquet, and a batch is checked only against those logged at the same times. If events
-    arrive in ``logged_ts`` order to within ``max_disorder``, a watermark does the job instead.
+    No event or copy is too late. The ids seen would outgrow any stream state, so they are kept in Parquet,
+    filed by the day on which they were logged. Copies share that day, so a batch reads only its own days.
     """
 
     LOG: str
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, max_disorder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
         super().__init__(spark, folder, every)
-        self._max_disorder = max_disorder
-        self._seen = BatchLog(spark, f"{folder}/events", SCHEMAS[self.LOG])
-
-    def start(self, stream: DataFrame) -> StreamingQuery:
-        if self._max_disorder is not None:
-            # A watermark needs a zoned time; reading the log's clock as UTC keeps it free of daylight saving.
-            arrival = F.timestamp_micros(in_micros(F.col("logged_ts") - instant(datetime(1970, 1, 1))))
-            stream = stream.withColumn("arrival", arrival).withWatermark("arrival", self._max_disorder)
-            stream = stream.dropDuplicatesWithinWatermark([LOG_IDS[self.LOG]])
-        return super().start(stream)
+        schema = f"{LOG_IDS[self.LOG]} bigint, logged_on timestamp_ntz"
+        self._seen = BatchLog(spark, f"{folder}/seen", schema, span=("logged_on", "logged_on"))
 
     @abstractmethod
     def _add(self, batch_id: int, events: DataFrame) -> None:
         """Add events to ``table`` that it has not seen before."""
 
     def _apply(self, batch_id: int, batch: DataFrame) -> None:
-        self._add(batch_id, checkpoint(batch) if self._max_disorder else self._unseen(batch_id, batch))
-
-    def _unseen(self, batch_id: int, batch: DataFrame) -> DataFrame:
-        logged_alike = Vicinity(batch, "logged_ts", "logged_ts").overlaps("logged_ts", "logged_ts")
-        earlier = self._seen.read(last=batch_id - 1).where(logged_alike)
-        self._seen.append(batch_id, batch.distinct().join(earlier, LOG_IDS[self.LOG], "anti"))
-        return self._seen.read(batch_id, batch_id)
+        events = batch.withColumn("logged_on", day_of("logged_ts").cast("timestamp_ntz"))
+        self._seen.append(batch_id, events)
+        unseen = batch.distinct()
+        if min(self._seen.batches()) < batch_id:
+            days = Vicinity(events, "logged_on", "logged_on").stretches
+            unseen = unseen.join(self._seen.read(last=batch_id - 1, during=days), LOG_IDS[self.LOG], "anti")
+        self._add(batch_id, unseen)
 
 
 class LogAggregate(LogSummary):

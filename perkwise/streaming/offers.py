@@ -1,5 +1,6 @@
 """Live tables about offers: the catalog, what is being shown, and how users answer."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from perkwise.functions.clock import day_of, instant
 from perkwise.functions.terms import TERMS, holds
 from perkwise.loads.archive import ActivityArchive
+from perkwise.loads.arrivals import rows_of
 from perkwise.loads.catalog import CatalogStore
 from perkwise.loads.outcomes import OutcomeStore
 from perkwise.operators.catalog import usable_offers
@@ -41,8 +43,8 @@ class WeeklyExposures(LogAggregate):
     SCHEMA = "span_start timestamp_ntz, offer_type string, n_exposures bigint, reward_promised bigint"
     KEYS = ("span_start", "offer_type")
 
-    def __init__(self, offers: DataFrame, folder: str, every: str | None = None, max_disorder: str | None = None):
-        super().__init__(offers.sparkSession, folder, every, max_disorder)
+    def __init__(self, offers: DataFrame, folder: str, every: str | None = None):
+        super().__init__(offers.sparkSession, folder, every)
         self._catalog = usable_offers(offers).withColumnRenamed("id", "offer_id")
 
     def _rows(self, events: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ class WeeklyExposures(LogAggregate):
 
 def _each_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The exposures and the purchases in a batch of both logs."""
-    return events.where(F.col("exposure_id").isNotNull()), events.where(F.col("purchase_id").isNotNull())
+    return rows_of("exposures", events), rows_of("purchases", events)
 
 
 class RewardLedger(LiveTable):
@@ -108,17 +110,20 @@ class UnansweredExposures(LiveTable):
         self._archive.add(batch_id, exposures, purchases.where(F.col("amount") > 0))
         before, now = self._advance_clock(batch_id, purchases)
 
-        was_over, is_over = holds(F.col("end_ts") <= before), F.col("end_ts") <= now
-        just_over = self._archive.windows.read().where(before.isNull() | (F.col("end_ts") > before))
+        was_over, is_over = holds(F.col("end_ts") <= instant(before)), F.col("end_ts") <= instant(now)
+        open_meanwhile = self._archive.windows.read(during=[(before or datetime.min, now or datetime.min)])
         reopened = self._archive.touched_windows(self.table.last_batch()).where(was_over)
-        due = just_over.where(is_over).unionByName(reopened)
+        due = open_meanwhile.where(~was_over & is_over).unionByName(reopened)
         answered = F.col("window_count") > 0
         verdicts = self._archive.campaign(due).measure("offer_id").where(~answered | was_over)
         self.table.upsert(batch_id, verdicts, removed=answered)
 
-    def _advance_clock(self, batch_id: int, purchases: DataFrame) -> tuple[Column, Column]:
+    def _advance_clock(self, batch_id: int, purchases: DataFrame) -> tuple[datetime | None, datetime | None]:
         """The latest purchase time before this batch and with it."""
-        self._clock.append(batch_id, purchases.agg(F.max("ts").alias("latest_ts")))
-        earlier = F.when(F.col("batch") < batch_id, F.col("latest_ts"))
-        before, now = self._clock.read().agg(F.max(earlier), F.max("latest_ts")).first()
-        return instant(before), instant(now)
+
+        def reading(after: int | None) -> datetime | None:
+            return None if after is None else self._clock.read(after, after).first().latest_ts
+
+        before = reading(self.table.last_batch())
+        self._clock.append(batch_id, purchases.agg(F.greatest(F.max("ts"), instant(before)).alias("latest_ts")))
+        return before, reading(batch_id)

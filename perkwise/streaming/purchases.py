@@ -85,12 +85,13 @@ class PurchaseVisits(LogSummary):
     LOG = "purchases"
     SCHEMA = "user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_purchases bigint, spend decimal(22,2)"
     KEYS = ("user_id", "first_ts")
+    SPAN = ("first_ts", "last_ts")
 
     def _add(self, batch_id: int, events: DataFrame) -> None:
-        purchases, gap = _as_spans(events), interval(VISIT_GAP)
+        purchases, gap = checkpoint(_as_spans(events)), interval(VISIT_GAP)
         nearby = Vicinity(purchases, F.col("first_ts") - gap, F.col("last_ts") + gap)
         # A visit only grows, so a filter that keeps an outdated row of it keeps the current one too.
-        stored = checkpoint(self.table.read(lambda visits: nearby.rows(visits, "first_ts", "last_ts")))
+        stored = checkpoint(nearby.current_rows(self.table))
         parts = stored.unionByName(purchases, allowMissingColumns=True)
 
         def visits(lane: Lane) -> DataFrame:

@@ -1,11 +1,13 @@
 """Every job against its plain SQL statement: on realistic, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from perkwise.plans.registry import JOBS
 from perkwise.plans.sql import has_sql, sql_for
+from tests.plan_watch import JOB_PROPERTY, watching_plans
 from tests.sql_check import assert_same_rows, run_sql
 
 STATED_IN_SQL = [name for name in JOBS if has_sql(name)]
@@ -19,17 +21,26 @@ SCENARIOS = {
 }
 CASES = [(scenario, name) for scenario in SCENARIOS for name in (JOBS if scenario == "empty" else STATED_IN_SQL)]
 
-# Physical operators that compare all rows with all others, or pass rows through Python.
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+ALL_PAIRS_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin"}
+PYTHON_OPERATOR = re.compile("Python|Pandas|Arrow")
+# The one job that uses Python in its tasks, to multiply the blocks of a matrix.
+MATRIX_JOB = "channel_removal_effects"
 
 
 @pytest.fixture(scope="module")
-def runs(request):
+def plans(spark):
+    with watching_plans(spark) as seen:
+        yield seen
+    assert not any(ALL_PAIRS_OPERATORS & operators for operators in seen.values())
+
+
+@pytest.fixture(scope="module")
+def runs(request, plans):
     """Start the selected cases side by side: on small data they mostly wait for planning."""
 
     def run(name, spark, data_dir):
-        result = JOBS[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
+        return JOBS[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
@@ -43,9 +54,10 @@ def runs(request):
 
 
 @pytest.mark.parametrize(("scenario", "name"), CASES)
-def test_job(request, runs, scenario, name):
-    rows, plan = runs[scenario, name].result()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_job(request, runs, plans, scenario, name):
+    rows, operators = runs[scenario, name].result(), set(plans[name])
+    assert operators and not operators & ALL_PAIRS_OPERATORS
+    assert name == MATRIX_JOB or not any(map(PYTHON_OPERATOR.search, operators))
     if has_sql(name):
         assert_same_rows(rows, run_sql(sql_for(name), request.getfixturevalue(SCENARIOS[scenario][1])))
     else:

@@ -4,21 +4,26 @@ from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from perkwise.loads.activity import load_activity
+from perkwise.loads.archive import ActivityArchive
 from perkwise.loads.catalog import CatalogHistory, CatalogStore, load_catalog
 from perkwise.loads.outcomes import MonthlyRefresh
 from perkwise.loads.vicinity import Vicinity
 from perkwise.plans.registry import JOBS
 from perkwise.plans.sql import sql_for
+from perkwise.session import map_concurrently
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
-from perkwise.sources.storage import output_folder, shared_folder
-from perkwise.sources.tables import SchemaMismatchError, Tables
+from perkwise.sources.catalog_files import read_exported_offers, write_offers
+from perkwise.sources.storage import checkpoint, is_small, output_folder, shared_folder
+from perkwise.sources.tables import SCHEMAS, SchemaMismatchError, Tables
 from tests.outages import Outage, outage_after
-from tests.sample_data import at, awkward_tables, exposure, frame, offer_line, purchase, write_tables
+from tests.plan_watch import rows_scanned
+from tests.sample_data import arrow_table, at, awkward_tables, exposure, frame, offer_line, purchase, write_tables
 from tests.sql_check import assert_same_rows, run_sql
 
 PAIRS = "key string, value bigint"
@@ -46,13 +51,33 @@ def test_a_result_depends_on_no_block_that_an_executor_holds(strained_spark, awk
 
 
 @pytest.mark.parametrize("n_months", [2, 40])
-def test_a_vicinity_keeps_what_a_batch_touches_and_skips_the_gaps(spark, n_months):
+def test_a_vicinity_keeps_what_a_batch_touches_and_skips_the_gaps(spark, tmp_path, n_months):
     history = frame(spark, [purchase(n, 1, 800 * n, "1") for n in range(2 * n_months)], "purchases")
+    log = BatchLog(spark, str(tmp_path), SCHEMAS["purchases"], span=("ts", "ts"))
+    log.append(0, history)
     batch = history.where(F.col("purchase_id") % 2 == 0)
-    kept = set(Vicinity(batch, "ts", "ts").rows(history, "ts", "ts").collect())
+    kept = set(Vicinity(batch, "ts", "ts").rows(log).drop("batch").collect())
     assert set(batch.collect()) <= kept and len(kept) < 2 * n_months - 1
 
 
+def test_a_one_day_batch_reads_no_more_after_twelve_months_than_after_two(spark, tmp_path):
+    archive = ActivityArchive(frame(spark, [("b", "bogo", 8, 8, 2.0, ["web"])], "offers"), str(tmp_path))
+
+    def store(batch_id, days):
+        shown, bought = zip(*((exposure(day, 1, "b", 24 * day), purchase(day, 1, 24 * day, "1")) for day in days))
+        archive.add(batch_id, frame(spark, shown, "exposures").coalesce(1), frame(spark, bought, "purchases").coalesce(1))
+
+    def scanned_for(day):
+        nearby = Vicinity(frame(spark, [purchase(0, 1, 24 * day, "1")], "purchases"), "ts", "ts")
+        return [rows_scanned(nearby.rows(log)) for log in (archive.windows, archive.purchases)]
+
+    store(0, range(305, 366))
+    after_two = scanned_for(350)
+    store(1, range(305))
+    assert scanned_for(350) == after_two == [31, 31]
+    assert scanned_for(15) == [29, 31]
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path / "a log"), PAIRS), frame(spark, [("a", 1)], PAIRS)
     with pytest.raises(PySparkException):
@@ -123,21 +148,79 @@ def test_a_stopped_job_resumes_and_a_repeated_one_changes_nothing(spark, awkward
     assert files_in(tmp_path) == files
 
 
+def part_of_the_logs(folder: Path, is_there) -> str:
+    """The awkward tables with just the log rows for whose id and arrival time ``is_there`` holds."""
+    tables = awkward_tables()
+    for table, arrival in (("offer_lines", 2), ("exposures", -1), ("purchases", -1)):
+        tables[table] = [row for row in tables[table] if is_there(row[0], row[arrival])]
+    return write_tables(folder, **tables)
+
+
 @pytest.mark.parametrize(
     ("job", "writes"),
-    [("catalog_upsert", None), ("outcomes_refresh", 2), ("outcomes_refresh", 3), ("stream_user_totals", 1)],
+    [
+        ("catalog_upsert", None),
+        ("outcomes_refresh", None),
+        ("outcomes_refresh", 3),
+        ("outcomes_refresh", 4),
+        ("stream_user_totals", 1),
+    ],
 )
 def test_a_rerun_takes_in_the_rest_of_an_unfinished_month(spark, awkward_dir, tmp_path, job, writes):
-    tables, output = awkward_tables(), str(tmp_path / "output")
-    for table, arrival in (("offer_lines", 2), ("exposures", -1), ("purchases", -1)):
-        tables[table] = [row for row in tables[table] if row[arrival] < at(1200)]
+    early, output = part_of_the_logs(tmp_path / "early", lambda _, arrival: arrival < at(1200)), str(tmp_path / "output")
     with outage_after(writes), pytest.raises(Outage) if writes else nullcontext():
-        JOBS[job](spark, write_tables(tmp_path / "early", **tables), output=output)
+        JOBS[job](spark, early, output=output)
+    assert_same_rows(JOBS[job](spark, awkward_dir, output=output), run_sql(sql_for(job), awkward_dir))
+
+
+def test_a_rerun_takes_in_rows_with_equal_and_earlier_arrival_times(spark, awkward_dir, tmp_path):
+    """A third of the rows that arrived from March on are added after the first run."""
+    with_gaps = part_of_the_logs(tmp_path / "gaps", lambda number, arrival: number % 3 or arrival < at(1440))
+
+    def run_twice(job):
+        JOBS[job](spark, with_gaps, output=str(tmp_path / job))
+        assert_same_rows(JOBS[job](spark, awkward_dir, output=str(tmp_path / job)), run_sql(sql_for(job), awkward_dir))
+
+    resumable = ["catalog_upsert", "catalog_history", "outcomes_refresh", *(j for j in JOBS if j.startswith("stream_"))]
+    assert len(map_concurrently(spark, run_twice, resumable)) == 10
+
+
+def test_a_half_committed_intake_is_never_streamed(spark, tmp_path):
+    line, output = offer_line(1, 1, "a", "bogo", 5, 5, 7, ["web"]), tmp_path / "output"
+    abandoned = output / "inbox" / "batch=0" / "write=by2-abandoned" / "month=24288"
+    abandoned.mkdir(parents=True)
+    pq.write_table(arrow_table([line], "offer_lines"), abandoned / "part-0.parquet")
+    live = JOBS["stream_catalog_ingest"](spark, write_tables(tmp_path / "data", offer_lines=[line]), output=str(output))
+    assert live.select("id", "n_lines").collect() == [("a", 1)]
+
+
+def test_a_stop_after_the_quarantine_write_repeats_nothing_though_the_log_grows(spark, tmp_path):
+    lines, output = [(1, "catalog.json", at(1), "{"), offer_line(2, 2, "a", "bogo", 5, 5, 7, ["web"])], str(tmp_path / "out")
+    with outage_after(3), pytest.raises(Outage):
+        JOBS["catalog_upsert"](spark, write_tables(tmp_path / "before", offer_lines=lines), output=output)
+    store = CatalogStore(spark, output)
+    assert (store.quarantine.read().count(), store.offers.read().count()) == (1, 0)
+
+    grown = write_tables(tmp_path / "after", offer_lines=[*lines, offer_line(3, 900, "a", "bogo", 6, 6, 7, ["web"])])
+    JOBS["catalog_upsert"](spark, grown, output=output, months_per_batch=1)
+    assert store.quarantine.read().select("line_id").collect() == [(1,)]
+    assert store.offers.read().select("reward", "n_lines").collect() == [(6, 2)]
+
+
+def test_reading_one_offer_type_opens_only_its_folder(spark, tmp_path):
+    kinds = ["bogo", "bogo", "BOGO", "discount", None]
+    write_offers(frame(spark, [("a", kind, 1, 1, 1.0, []) for kind in kinds], "offers"), str(tmp_path / "export"), "parquet")
+    odd_ones = read_exported_offers(spark, str(tmp_path / "export"), "parquet", types=["BOGO"])
+    assert [row.offer_type for row in odd_ones.collect()] == ["BOGO"]
+    assert odd_ones._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 1
+
+
+def test_rows_that_were_multiplied_are_small_only_if_measured_so(spark):
+    def exploded(n):
+        return spark.range(1).select(F.explode(F.sequence(F.col("id"), F.lit(n))))
 
-    found, expected = JOBS[job](spark, awkward_dir, output=output).toArrow(), run_sql(sql_for(job), awkward_dir)
-    # An outcome stored early in a month can be revised later in it, which a single run never sees.
-    comparable = [name for name in found.column_names if name != "n_revised"]
-    assert_same_rows(found.select(comparable), expected.select(comparable))
+    assert not is_small(exploded(3)) and is_small(checkpoint(exploded(3)))
+    assert not is_small(checkpoint(exploded(600_000)))
 
 
 def test_a_late_refund_takes_a_completion_back(spark, tmp_path):

@@ -65,9 +65,9 @@ def test_a_late_purchase_joins_two_visits(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", [HourlyRevenue, UserTotals, PurchaseVisits])
-def test_bounded_state_keeps_late_events_and_drops_distant_copies(spark, tmp_path, kind):
-    live = kind(spark, str(tmp_path / "job"), max_disorder="1 day")
+def test_late_events_are_kept_and_distant_copies_dropped(spark, tmp_path, kind):
+    live = kind(spark, str(tmp_path / "job"))
     first = purchase(1, 1, 10, "1")
     deliver(live, tmp_path / "inbox", purchases=[first, purchase(2, 1, 900, "2")])
-    deliver(live, tmp_path / "inbox", purchases=[first, purchase(3, 1, 10, "4", logged=901)])
-    assert sum(row.n_purchases for row in live.read().collect()) == 3
+    deliver(live, tmp_path / "inbox", purchases=[first, purchase(3, 1, 10, "4", logged=901), purchase(4, 1, 9, "8")])
+    assert sum(row.n_purchases for row in live.read().collect()) == 4
