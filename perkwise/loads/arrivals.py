@@ -52,7 +52,10 @@ class Inbox:
             fresh = checkpoint(together(log.join(known, LOG_IDS[table], "anti") for table, log in logs.items()))
             if fresh.isEmpty():
                 return
-        self.log.append(intake, fresh.repartitionByRange(self._arrival), f"by{months_per_batch}")
+        # Files in order of arrival give a stream batches that touch little of the history. The input split
+        # divides the rows of one instant, however many they are.
+        ordered = fresh.withColumn("split", F.spark_partition_id()).repartitionByRange(self._arrival, "split")
+        self.log.append(intake, ordered, f"by{months_per_batch}")
 
     def months(self) -> dict[int, list[int]]:
         """For each intake, the months in which its rows arrived."""

@@ -115,7 +115,10 @@ def _ladder(offers: DataFrame) -> DataFrame:
 
     is_dent = holds(slope(below, offer) >= slope(offer, above))
     neighbours = {"below": last_before("offer"), "above": next_value("offer"), "rung": sum_so_far(F.lit(1))}
-    while not (rungs := running(rungs.select("reward", "offer"), [], ["reward"], **neighbours)).where(is_dent).isEmpty():
+    while True:
+        rungs = running(rungs.select("reward", "offer"), [], ["reward"], **neighbours)
+        if rungs.where(is_dent).isEmpty():
+            break
         rungs = rungs.where(~is_dent)
     steepness = F.zeroifnull(slope(below, offer))
     base = offer["reward"] + steepness * offer["resistance"]

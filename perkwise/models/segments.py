@@ -69,7 +69,9 @@ def _points(rows: DataFrame, scales: Sequence[Scale]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*(scale.z_score() for scale in scales))))
 
 
-def fit_segmentations(rows: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int = SEED) -> dict[int, Fit]:
+def fit_segmentations(
+    rows: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int = SEED
+) -> dict[int, Fit]:
     """For each number of segments, k-means over all rows. Segments are numbered by their first feature."""
     scales = fit_scales(rows, features)
     if not any(scale.deviation for scale in scales):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkwise.functions.clock import interval
-from perkwise.functions.numbers import money_sum
+from perkwise.functions.numbers import log_size, money_sum
 from perkwise.operators.buyers import distinct_purchases
 from perkwise.operators.campaign import Campaign
 from perkwise.scale.hot_keys import with_group_figures
@@ -48,11 +48,14 @@ def trial_readout(outcomes: DataFrame) -> DataFrame:
         return figures["spend"] - F.col("slope") * figures["earlier_spend"]
 
     slope = F.when(F.min(earlier) < F.max(earlier), F.regr_slope(spend, earlier)).otherwise(0.0)
-    arms = outcomes.groupBy("offer_id").agg(arm(~held_out).alias("sent"), arm(held_out).alias("kept"), slope.alias("slope"))
+    arms = outcomes.groupBy("offer_id").agg(
+        arm(~held_out).alias("sent"), arm(held_out).alias("kept"), slope.alias("slope")
+    )
     sent, kept, own = F.col("sent"), F.col("kept"), adjusted(F.struct(spend, earlier))
     influence = F.when(held_out, (adjusted(kept) - own) / kept["n"]).otherwise((own - adjusted(sent)) / sent["n"])
     effect = adjusted(sent) - adjusted(kept)
-    figures = {"n_offered": sent["n"], "n_held_out": kept["n"], "raw_effect": sent["spend"] - kept["spend"], "effect": effect}
+    raw_effect = sent["spend"] - kept["spend"]
+    figures = {"n_offered": sent["n"], "n_held_out": kept["n"], "raw_effect": raw_effect, "effect": effect}
     return (
         with_group_figures(outcomes, arms, ["offer_id"], scatter_by="user_id")
         .withColumns(figures)
@@ -61,3 +64,24 @@ def trial_readout(outcomes: DataFrame) -> DataFrame:
         .groupBy("offer_id", *figures)
         .agg(F.when(F.col("effect").isNotNull(), F.sqrt(F.sum(F.col("influence") ** 2))).alias("std_error"))
     )
+
+
+def trial_balance(outcomes: DataFrame, planned_share: float) -> DataFrame:
+    """Per offer, two checks that the arms were drawn as planned, without which the readout cannot be trusted.
+
+    ``share_z`` is the number of standard errors between ``holdout_share`` and the plan. ``earlier_spend_gap``
+    is the standardized difference of the arms' log spend before the trial; null if an arm is empty or nothing varies.
+    """
+    if not 0 < planned_share < 1:
+        raise ValueError("the planned holdout share must lie between 0 and 1")
+    held_out, n = F.col("holdout"), F.count("*")
+    sent, kept = (F.when(member, log_size("earlier_spend")) for member in (~held_out, held_out))
+    share = F.count_if(held_out) / n
+    spread = F.sqrt((F.var_pop(sent) + F.var_pop(kept)) / 2)
+    varies = (F.min(sent) < F.max(sent)) | (F.min(kept) < F.max(kept))
+    return outcomes.groupBy("offer_id").agg(
+        n.alias("n_assignments"),
+        share.alias("holdout_share"),
+        ((share - planned_share) / F.sqrt(planned_share * (1 - planned_share) / n)).alias("share_z"),
+        F.when(varies, (F.avg(sent) - F.avg(kept)) / spread).alias("earlier_spend_gap"),
+    )

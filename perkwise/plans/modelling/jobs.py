@@ -233,7 +233,16 @@ def reward_budget_allocation(
     return budget.plan_campaign(load_campaign(spark, data_dir), tables.offers, tables.members, total, flawless_only)
 
 
+def _trial_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return trial.trial_outcomes(tables.read("trial_assignments"), tables.read("trial_purchases"), tables.purchases)
+
+
 def trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra weekly spend that each offer caused in the holdout trial, and how certain that is."""
-    tables = map(Tables(spark, data_dir).read, ("trial_assignments", "trial_purchases", "purchases"))
-    return trial.trial_readout(trial.trial_outcomes(*tables))
+    return trial.trial_readout(_trial_outcomes(spark, data_dir))
+
+
+def trial_balance(spark: SparkSession, data_dir: str, planned_share: float = 0.4) -> DataFrame:
+    """Whether each offer was withheld as often as planned, and from users like those who got it."""
+    return trial.trial_balance(_trial_outcomes(spark, data_dir), planned_share)

@@ -1,13 +1,7 @@
-WITH weeks AS (
-    SELECT offer_id, user_id, holdout,
-        (SELECT coalesce(sum(amount), 0) FROM (SELECT DISTINCT * FROM trial_purchases) p
-         WHERE p.user_id = a.user_id AND ts >= start_ts AND ts < start_ts + INTERVAL 7 DAY)::DOUBLE AS y,
-        (SELECT coalesce(sum(amount), 0) FROM (SELECT DISTINCT * FROM purchases) p
-         WHERE p.user_id = a.user_id)::DOUBLE AS x
-    FROM (SELECT DISTINCT * FROM trial_assignments WHERE COLUMNS(*) IS NOT NULL) a
-), adjusted AS (
+-- uses: trial_weeks
+WITH adjusted AS (
     SELECT *, y - x * if(min(x) OVER offer < max(x) OVER offer, regr_slope(y, x) OVER offer, 0) AS z
-    FROM weeks WINDOW offer AS (PARTITION BY offer_id)
+    FROM trial_weeks WINDOW offer AS (PARTITION BY offer_id)
 ), influences AS (
     SELECT offer_id, user_id, if(holdout, -1, 1) * (z - avg(z) OVER arm) / count(*) OVER arm AS influence
     FROM adjusted WINDOW arm AS (PARTITION BY offer_id, holdout)

@@ -79,7 +79,8 @@ class BatchLog:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
         if self._span:
             first_day, last_day = (clamped(name).cast("date") for name in self._span)
-            days = {"first_day": first_day, "last_day": last_day, "month": F.year(last_day) * 12 + F.month(last_day) - 1}
+            month = F.year(last_day) * 12 + F.month(last_day) - 1
+            days = {"first_day": first_day, "last_day": last_day, "month": month}
             writer = typed.withColumns(days).sortWithinPartitions("month", "last_day").write.partitionBy("month")
         else:
             writer = typed.write

@@ -35,14 +35,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are known to fit ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
+def size_bound(rows: DataFrame) -> float:
+    """About how many bytes the rows take at most, which is infinite if that is unknown. Runs no job.
 
     Spark's own estimate does not grow through steps that multiply rows, and a checkpoint inherits it.
-    So checkpoints are measured, and a plan with such a step is never small: store it first.
+    So checkpoints are measured, and a plan with such a step has no bound until it is stored.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_bound(rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return _size_bound(rows.sparkSession, rows._jdf.queryExecution().optimizedPlan())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are known to fit ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size_bound(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _size_bound(spark: SparkSession, plan) -> float:
@@ -61,10 +65,9 @@ def _size_bound(spark: SparkSession, plan) -> float:
     return narrowing * sum(_size_bound(spark, step) for step in inputs)
 
 
-def partition_count(rows: DataFrame) -> int:
-    """The number of tasks that read the files, checkpoints and other inputs of ``rows``. Runs no job."""
-    inputs = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    return sum(inputs.apply(i).execute().getNumPartitions() for i in range(inputs.size()))
+def partition_count(stored: DataFrame) -> int:
+    """The number of partitions of a checkpoint. Runs no job."""
+    return stored._jdf.queryExecution().toRdd().getNumPartitions()
 
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:

@@ -8,13 +8,11 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perkwise.functions.clock import day_of
 from perkwise.loads.vicinity import Vicinity
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
-from perkwise.sources.storage import checkpoint
 from perkwise.sources.tables import LOG_IDS, SCHEMAS
 
 MAX_BATCH_BYTES = 64 << 30
@@ -23,7 +21,8 @@ MAX_BATCH_BYTES = 64 << 30
 def read_log_stream(spark: SparkSession, path: str, table: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive anywhere under ``path``, with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(path, recursiveFileLookup=True)
+    # By default Spark passes over files that are dated a week before the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(path, recursiveFileLookup=True)
 
 
 class LiveTable(ABC):

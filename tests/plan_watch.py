@@ -16,6 +16,11 @@ def operators_of(rows: DataFrame) -> set[str]:
     return {line.lstrip(" :+-!*").split(" ")[0].split("(")[0] for line in lines}
 
 
+def uses_python(operators: set[str]) -> bool:
+    """Whether rows pass through Python in any of these operators."""
+    return any(word in name for name in operators for word in ("Python", "Pandas", "Arrow"))
+
+
 @contextmanager
 def watching_plans(spark: SparkSession):
     """Collect the operators of every action and write, by the ``JOB_PROPERTY`` of the thread that ran it."""
@@ -32,7 +37,8 @@ def watching_plans(spark: SparkSession):
     with ExitStack() as patches:
         for name in ACTIONS:
             patches.enter_context(patch.object(frame, name, watched(getattr(frame, name), lambda rows: rows)))
-        patches.enter_context(patch.object(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet, lambda w: w._df)))
+        write = watched(DataFrameWriter.parquet, lambda writer: writer._df)
+        patches.enter_context(patch.object(DataFrameWriter, "parquet", write))
         yield seen
 
 

@@ -1,13 +1,12 @@
 """Every job against its plain SQL statement: on realistic, awkward and empty tables."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from perkwise.plans.registry import JOBS
 from perkwise.plans.sql import has_sql, sql_for
-from tests.plan_watch import JOB_PROPERTY, watching_plans
+from tests.plan_watch import JOB_PROPERTY, uses_python, watching_plans
 from tests.sql_check import assert_same_rows, run_sql
 
 STATED_IN_SQL = [name for name in JOBS if has_sql(name)]
@@ -22,7 +21,6 @@ SCENARIOS = {
 CASES = [(scenario, name) for scenario in SCENARIOS for name in (JOBS if scenario == "empty" else STATED_IN_SQL)]
 
 ALL_PAIRS_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin"}
-PYTHON_OPERATOR = re.compile("Python|Pandas|Arrow")
 # The one job that uses Python in its tasks, to multiply the blocks of a matrix.
 MATRIX_JOB = "channel_removal_effects"
 
@@ -57,7 +55,7 @@ def runs(request, plans):
 def test_job(request, runs, plans, scenario, name):
     rows, operators = runs[scenario, name].result(), set(plans[name])
     assert operators and not operators & ALL_PAIRS_OPERATORS
-    assert name == MATRIX_JOB or not any(map(PYTHON_OPERATOR.search, operators))
+    assert name == MATRIX_JOB or not uses_python(operators)
     if has_sql(name):
         assert_same_rows(rows, run_sql(sql_for(name), request.getfixturevalue(SCENARIOS[scenario][1])))
     else:

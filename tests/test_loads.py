@@ -65,7 +65,8 @@ def test_a_one_day_batch_reads_no_more_after_twelve_months_than_after_two(spark,
 
     def store(batch_id, days):
         shown, bought = zip(*((exposure(day, 1, "b", 24 * day), purchase(day, 1, 24 * day, "1")) for day in days))
-        archive.add(batch_id, frame(spark, shown, "exposures").coalesce(1), frame(spark, bought, "purchases").coalesce(1))
+        logs = frame(spark, shown, "exposures"), frame(spark, bought, "purchases")
+        archive.add(batch_id, *(log.coalesce(1) for log in logs))
 
     def scanned_for(day):
         nearby = Vicinity(frame(spark, [purchase(0, 1, 24 * day, "1")], "purchases"), "ts", "ts")
@@ -167,7 +168,8 @@ def part_of_the_logs(folder: Path, is_there) -> str:
     ],
 )
 def test_a_rerun_takes_in_the_rest_of_an_unfinished_month(spark, awkward_dir, tmp_path, job, writes):
-    early, output = part_of_the_logs(tmp_path / "early", lambda _, arrival: arrival < at(1200)), str(tmp_path / "output")
+    early = part_of_the_logs(tmp_path / "early", lambda _, arrival: arrival < at(1200))
+    output = str(tmp_path / "output")
     with outage_after(writes), pytest.raises(Outage) if writes else nullcontext():
         JOBS[job](spark, early, output=output)
     assert_same_rows(JOBS[job](spark, awkward_dir, output=output), run_sql(sql_for(job), awkward_dir))
@@ -195,7 +197,8 @@ def test_a_half_committed_intake_is_never_streamed(spark, tmp_path):
 
 
 def test_a_stop_after_the_quarantine_write_repeats_nothing_though_the_log_grows(spark, tmp_path):
-    lines, output = [(1, "catalog.json", at(1), "{"), offer_line(2, 2, "a", "bogo", 5, 5, 7, ["web"])], str(tmp_path / "out")
+    lines = [(1, "catalog.json", at(1), "{"), offer_line(2, 2, "a", "bogo", 5, 5, 7, ["web"])]
+    output = str(tmp_path / "output")
     with outage_after(3), pytest.raises(Outage):
         JOBS["catalog_upsert"](spark, write_tables(tmp_path / "before", offer_lines=lines), output=output)
     store = CatalogStore(spark, output)
@@ -209,7 +212,8 @@ def test_a_stop_after_the_quarantine_write_repeats_nothing_though_the_log_grows(
 
 def test_reading_one_offer_type_opens_only_its_folder(spark, tmp_path):
     kinds = ["bogo", "bogo", "BOGO", "discount", None]
-    write_offers(frame(spark, [("a", kind, 1, 1, 1.0, []) for kind in kinds], "offers"), str(tmp_path / "export"), "parquet")
+    offers = frame(spark, [("a", kind, 1, 1, 1.0, []) for kind in kinds], "offers")
+    write_offers(offers, str(tmp_path / "export"), "parquet")
     odd_ones = read_exported_offers(spark, str(tmp_path / "export"), "parquet", types=["BOGO"])
     assert [row.offer_type for row in odd_ones.collect()] == ["BOGO"]
     assert odd_ones._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 1

@@ -249,7 +249,8 @@ def test_removal_effects_do_not_depend_on_the_blocks(spark, awkward_dir):
 
 def test_every_one_of_thousands_of_channels_gets_its_effect(spark):
     """Each user sees the web and then a channel that nobody else sees, and every second one buys."""
-    shown = [exposure(2 * user + n, user, "b", n, name) for user in range(2000) for n, name in enumerate(["web", str(user)])]
+    seen = [(user, hour, channel) for user in range(2000) for hour, channel in enumerate(["web", str(user)])]
+    shown = [exposure(number, user, "b", hour, channel) for number, (user, hour, channel) in enumerate(seen)]
     bought = [purchase(user, user, 5, "1") for user in range(0, 2000, 2)]
     found = journeys.channel_removal_effects(frame(spark, shown, "exposures"), frame(spark, bought, "purchases"))
     expected = {"web": 1.0} | {str(user): 0.0 if user % 2 else 0.001 for user in range(2000)}
@@ -384,7 +385,8 @@ def test_days_under_an_informational_offer_are_no_control(spark):
     shown = [exposure(day, 1, offer, 24 * day) for day, offer in ((0, "b"), (1, "i"), (4, "b"))]
     bought = [purchase(day, 1, 24 * day + 1, amount) for day, amount in enumerate([10, 50, 2, 2, 10, 0])]
     logs = (frame(spark, *table) for table in ((offers, "offers"), (shown, "exposures"), (bought, "purchases")))
-    assert uplift.promotion_contrasts(Campaign.from_logs(*logs)).select("contrast", "evidence_days").collect() == [(8, 1)]
+    contrasts = uplift.promotion_contrasts(Campaign.from_logs(*logs))
+    assert contrasts.select("contrast", "evidence_days").collect() == [(8, 1)]
 
 
 def allocation(spark, members, offers, limit):
@@ -410,7 +412,8 @@ def test_a_long_ladder_is_climbed_to_within_one_completion_of_the_bound(spark):
 
 def test_offers_with_a_warning_are_sent_unless_ruled_out(spark, tmp_path):
     data_dir = write_tables(tmp_path, offers=[("odd id", "bogo", 1, 1, 1.0, ["web"])], members=[(1, *[None] * 4)])
-    sent = (run("reward_budget_allocation", spark, data_dir, flawless_only=strict).offer_id[0] for strict in (False, True))
+    plans = (run("reward_budget_allocation", spark, data_dir, flawless_only=strict) for strict in (False, True))
+    sent = (plan.offer_id[0] for plan in plans)
     assert list(sent) == ["odd id", None]
 
 

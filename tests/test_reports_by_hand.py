@@ -56,7 +56,11 @@ EXPECTED = {
     # Wilson's lower bound for 2 of 4 is (0.5 + 0.4802 - 1.96 * 0.350036) / 1.9604.
     "offer_leaderboard": [("b", 4, 2, 16, 0.150036, 1), ("d", 1, 0, 0, 0.0, 2)],
     "exposure_fatigue": [(0, False, 2, 2, 1.0), (1, False, 2, 0, 0.0), (2, True, 1, 0, 0.0)],
-    "offer_funnel": [("bogo", "web", 4, 3, 3, 2), ("discount", "email", 1, 1, 0, 0), ("informational", "email", 1, 1, 0, 0)],
+    "offer_funnel": [
+        ("bogo", "web", 4, 3, 3, 2),
+        ("discount", "email", 1, 1, 0, 0),
+        ("informational", "email", 1, 1, 0, 0),
+    ],
     # User 1 spent 2 in the ten hours that the log covers, a pace of 9.6 in the offer's two days.
     "windfall_rewards": [("b", 2, 16, 8, 0.5), ("d", 0, 0, 0, None)],
     "user_rfm": [(1, 0, 3, Decimal(11), 4, 4, 4), (2, 2, 2, Decimal(8), 2, 2, 2), (3, 3, 1, Decimal(4), 1, 1, 1)],
