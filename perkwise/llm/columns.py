@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.sources.storage import partition_count
+from perkwise.sources.storage import size_bound
 
 WORD = r"[^\x20\x09-\x0D]+"
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -55,6 +56,6 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input of fewer splits than cores out to all cores, ahead of costly work on each row."""
+    """Deal an input that is too small for a split per core out to all cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if partition_count(rows) < cores else rows
+    return rows.repartition(cores) if size_bound(rows) < cores * SMALLEST_SPLIT_BYTES else rows

@@ -69,7 +69,8 @@ def embedding_groups(
     if not 0 < threshold <= 1 or not 0 < recall <= 1:
         raise ValueError("threshold and recall must be above 0 and at most 1")
     rows = _linkable(embeddings)
-    copies = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+    by_vector = rows.dropna(subset="vector").groupBy("vector")
+    copies = by_vector.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     distinct = checkpoint(copies.withColumn("node", F.monotonically_increasing_id()))
 
     cells = _cells_to_visit(distinct, threshold, recall, max_sample)
@@ -148,7 +149,8 @@ def _tile_links(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.nda
     node, copies, home, is_resident = numbers(tile, "node", "copies", "home", "resident")
     n_visitors = len(node) - is_resident.sum()
     vectors = unit_rows(tile["vector"].flatten().to_numpy().reshape(len(node), -1))
-    close = (vectors[:n_visitors] @ vectors[n_visitors:].T >= threshold) & (node[:n_visitors, None] != node[n_visitors:])
+    cosines = vectors[:n_visitors] @ vectors[n_visitors:].T
+    close = (cosines >= threshold) & (node[:n_visitors, None] != node[n_visitors:])
     if not close.any():
         return
     # Two vectors that visit each other meet twice. Their link is counted where the smaller one is the visitor.
@@ -182,7 +184,8 @@ def link_recall(
         vectors = [side["vector"].combine_chunks() for side in (block, shard)]
         lengths = [side.value_lengths().to_numpy() for side in vectors]
         left, right = (_matrix(side, lengths[0].max()) for side in vectors)
-        comparable = np.equal.outer(*lengths) & np.not_equal.outer(block["vec_id"].to_numpy(), shard["vec_id"].to_numpy())
+        ids = [side["vec_id"].to_numpy() for side in (block, shard)]
+        comparable = np.equal.outer(*lengths) & np.not_equal.outer(*ids)
         return pa.table({"n_true": [np.count_nonzero(comparable & (left @ right.T >= threshold))]})
 
     is_query = F.col("vec_id") % query_step == 0

@@ -66,10 +66,13 @@ class Shard:
         rows = np.split(lists.value_parent_indices().to_numpy()[order], starts[1:])
         impacts = np.split(table["weights"].combine_chunks().flatten().to_numpy()[order], starts[1:])
         self._postings = {
-            term: Postings(*posting, len(self._ids)) for term, *posting in zip(terms[order[starts]].tolist(), rows, impacts)
+            term: Postings(*posting, len(self._ids))
+            for term, *posting in zip(terms[order[starts]].tolist(), rows, impacts)
         }
 
-    def search(self, own_id: int, terms: Sequence[int], weights: Sequence[int], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, own_id: int, terms: Sequence[int], weights: Sequence[int], k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows other than ``own_id``; the smaller id wins a tie."""
         query = [(self._postings[term], weight) for term, weight in zip(terms, weights) if term in self._postings]
         rows, scores = self._competitive(query, k + 1)

@@ -23,6 +23,10 @@ class Encoding:
     classes: tuple[str, ...]
     shape: str
 
+    def as_struct(self) -> Column:
+        """The name and the classes, as a literal."""
+        return F.struct(F.lit(self.name).alias("name"), F.lit([*self.classes]).alias("classes"))
+
 
 _ALPHANUMERIC = (string.ascii_uppercase, string.ascii_lowercase, string.digits)
 # From narrow to wide; a token gets the first that fits. Single-case alphabets ask for digits among the
@@ -93,7 +97,8 @@ def runs_test(levels: Column) -> Column:
     def z_score(signs: Column) -> Column:
         runs = 1 + (n - 1 - _neighbour_products(signs)) / 2
         expected = 1 + (n * n - F.pow(_sum(signs), 2)) / (2 * n)
-        return let(expected, lambda mean: F.try_divide(runs - mean, F.sqrt(F.try_divide((mean - 1) * (mean - 2), n - 1))))
+        variance = let(expected, lambda mean: F.try_divide((mean - 1) * (mean - 2), n - 1))
+        return F.try_divide(runs - expected, F.sqrt(variance))
 
     return two_sided_normal_tail(let(F.transform(levels, lambda level: F.signum(level)), z_score))
 
@@ -117,10 +122,7 @@ def randomness_battery(token: Column) -> Column:
     """
 
     def infer(text: Column) -> Column:
-        fits = (
-            F.when(text.rlike(f"^{e.shape}$"), F.struct(F.lit(e.name).alias("name"), F.lit([*e.classes]).alias("classes")))
-            for e in ENCODINGS
-        )
+        fits = (F.when(text.rlike(f"^{encoding.shape}$"), encoding.as_struct()) for encoding in ENCODINGS)
         return let(F.coalesce(*fits), lambda encoding: _tested(text, encoding))
 
     return let(F.translate(token, "-_", "+/"), infer)
@@ -135,7 +137,8 @@ def _tested(token: Column, encoding: Column) -> Column:
         )
         # Short tokens show their bias in whole classes, long ones in single symbols; Bonferroni joins the two.
         groupings = F.array(encoding["classes"], F.split(alphabet, ""))
-        uniform = F.least(2 * F.array_min(F.transform(groupings, lambda cells: uniformity_test(token, cells))), F.lit(1.0))
+        smaller = F.array_min(F.transform(groupings, lambda cells: uniformity_test(token, cells)))
+        uniform = F.least(2 * smaller, F.lit(1.0))
         return let(
             levels,
             lambda bound: F.struct(

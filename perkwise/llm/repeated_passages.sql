@@ -3,7 +3,8 @@ WITH bytes AS (
     SELECT doc_id, unnest(range(len(pairs))) AS place, unnest(pairs) AS byte
     FROM (SELECT doc_id, regexp_extract_all(hex(text), '..') AS pairs FROM documents)
 ), windows AS (
-    SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS ahead
+    SELECT *,
+        string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING) ahead
     FROM bytes
 ), repeats AS (
     SELECT doc_id, place, byte, length(ahead) = 100 AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS repeated

@@ -65,7 +65,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     followed = running(changes, ["list_name", "pattern"], ["valid_from"], next_change=next_value("valid_from"))
     action = F.element_at(F.lit([*ACTIONS]), F.col("ruling.strength").cast("int"))
-    intervals = followed.withColumns({"blocked": action == "block", "valid_to": F.least("next_change", "ruling.expires_at")})
+    valid_to = F.least("next_change", "ruling.expires_at")
+    intervals = followed.withColumns({"blocked": action == "block", "valid_to": valid_to})
     lasts = F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True))
     return intervals.where((action != "remove") & lasts).select(*VERDICT, *sizes)
 
@@ -91,7 +92,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     # An interval has no fetch, and nulls sort first: it comes before the fetches of its first instant.
     as_of = running(timeline, key, ["at", "fetch"], latest=last_before("entry"))
     is_active = F.col("latest").isNotNull() & F.coalesce(F.col("at") < F.col("latest.valid_to"), F.lit(True))
-    verdicts = as_of.where(F.col("fetch").isNotNull() & is_active).groupBy("fetch").agg(F.max("latest").alias("verdict"))
+    matches = as_of.where(F.col("fetch").isNotNull() & is_active)
+    verdicts = matches.groupBy("fetch").agg(F.max("latest").alias("verdict"))
 
     rows = captures.drop(*VERDICT).select(F.struct("url", "fetched_at").alias("fetch"), F.struct("*").alias("row"))
     rows = rows.withColumn("lot", F.hash(F.col("row").cast("string")))

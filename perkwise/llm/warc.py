@@ -24,10 +24,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from perkwise.llm.archive_records import VERSION_BLOCK, ArcRecord, read_arc, read_warc, split_http, warc_record
 from perkwise.scale.hot_keys import lookup
-from perkwise.sources.storage import checkpoint, exists, partition_count, qualified
+from perkwise.sources.storage import checkpoint, exists, qualified
 
 SMALLEST_REVISIT_BYTES = 100
 COMPRESSION_LEVEL = 3
+TASKS_PER_CORE = 32
 BATCH_BYTES = 8 << 20
 BATCH_RECORDS = 10_000
 HTTP_RESPONSE = "application/http; msgtype=response"
@@ -58,7 +59,8 @@ def index_arc_files(files: DataFrame) -> DataFrame:
             for record in read_arc(stream):
                 head, payload = split_http(record.block)
                 described = _described(path, {k.lower(): v for k, v in _warc_fields(path, record).items()}, head)
-                yield described | {"offset": record.offset, "payload_bytes": len(payload), "truncated": record.truncated}
+                extent = {"offset": record.offset, "payload_bytes": len(payload), "truncated": record.truncated}
+                yield described | extent
 
     return _map_files(files, records, _INDEX)
 
@@ -80,8 +82,9 @@ def convert_arc_files(
     spark = files.sparkSession
     if exists(spark, output):
         raise FileExistsError(f"{output} already exists")
-    n_tasks = max(partition_count(files), spark.sparkContext.defaultParallelism)
-    files = checkpoint(files.select("path").dropna().distinct().repartition(n_tasks))
+    files = checkpoint(files.select("path").dropna().distinct())
+    n_tasks = min(files.count(), TASKS_PER_CORE * spark.sparkContext.defaultParallelism) or 1
+    files = files.repartition(n_tasks)
 
     is_whole_response = (F.col("record_type") == "response") & ~F.col("truncated")
     responses = index_arc_files(files).where(is_whole_response & (F.col("payload_bytes") >= smallest_revisit))

@@ -19,7 +19,8 @@ def run_on(spark, folder, texts):
 def test_every_stages_decisions_take_effect(spark, tmp_path):
     texts = [(n, prose(n, 40), ["a", "b", None][n % 3]) for n in range(60)]
     texts += [(60, "You idiot. I will kill you, moron.", "a"), (61, prose(0, 40).upper().lower(), "b"), texts[1]]
-    texts += [(62, f"{prose(62, 4000)} password=hunter22", "a"), (63, None, "a"), (64, "", "a"), (None, prose(65, 9), "a")]
+    texts += [(62, f"{prose(62, 4000)} password=hunter22", "a")]
+    texts += [(63, None, "a"), (64, "", "a"), (None, prose(65, 9), "a")]
     *stages, packed = run_on(spark, tmp_path, texts)
     assert all(stage.dtypes == spark.read.parquet(str(tmp_path / "documents.parquet")).dtypes for stage in stages)
     polite, distinct, redacted, mixed = (stage.collect() for stage in stages)
@@ -29,7 +30,8 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     (edited,) = set(redacted) - set(distinct)
     assert len(redacted) == len(distinct) and edited.text.endswith(" [REDACTED]") and edited.n_chars == len(edited.text)
     words_before, words_after = (sum(len((row.text or "").split()) for row in rows) for rows in (redacted, mixed))
-    assert set(mixed) <= set(redacted) and max(Counter(mixed).values()) == 2 and abs(words_after - 1.5 * words_before) < 2050
+    assert set(mixed) <= set(redacted) and max(Counter(mixed).values()) == 2
+    assert abs(words_after - 1.5 * words_before) < 2050
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == Counter(row.doc_id for row in mixed)
 
 

@@ -58,7 +58,8 @@ def test_odd_vectors_have_defined_results(spark):
     rows += [(3, [1.0, 1.0, 0.0]), (4, [1.0, 1.0, 0.1]), (5, [7.0]), *enumerate(unlinkable, 10)]
     expected = [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), (None, 3, 1, False), (None, 0, None, False)]
     expected += [(3, 1, 3, True), (4, 1, 3, False), *((n, 0, n, True) for n in [5, *range(10, 22)])]
-    assert in_order(embedding_groups(with_clashing_columns(table(spark, rows, EMBEDDINGS))).collect()) == in_order(expected)
+    groups = embedding_groups(with_clashing_columns(table(spark, rows, EMBEDDINGS)))
+    assert in_order(groups.collect()) == in_order(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -44,11 +44,15 @@ def test_terms_with_small_bounds_are_only_probed():
 
 def test_shards_and_blocks_merge_to_the_exact_result(spark):
     rng = random.Random(1)
-    vectors = {i: {term: rng.randint(-3, 3) for term in rng.sample(range(12), rng.randrange(9))} for i in range(-20, 160)}
+    vectors = {
+        i: {term: rng.randint(-3, 3) for term in rng.sample(range(12), rng.randrange(9))} for i in range(-20, 160)
+    }
     vectors |= dict.fromkeys(range(200, 290), vectors[5])
-    rows = with_clashing_columns(table(spark, [*vectors.items(), (5, vectors[5]), (None, {1: 9}), (999, None)], VECTORS))
+    odd_rows = [(5, vectors[5]), (None, {1: 9}), (999, None)]
+    rows = with_clashing_columns(table(spark, [*vectors.items(), *odd_rows], VECTORS))
     found = top_k(rows.where("vec_id % 7 = 5"), rows, 6, shard_postings=200, block_queries=15)
-    expected = [(q, rank, *hit) for q in vectors if q > 0 and q % 7 == 5 for rank, hit in enumerate(best(q, vectors[q], vectors, 6), 1)]
+    queries = [q for q in vectors if q > 0 and q % 7 == 5]
+    expected = [(q, rank, *hit) for q in queries for rank, hit in enumerate(best(q, vectors[q], vectors, 6), 1)]
     assert sorted(found.collect()) == sorted(expected)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from perkwise.llm.mixing import mix_documents, plan_mix, source_targets
 from tests.llm.corpus_data import DOCUMENTS, in_order, table, with_clashing_columns
-from tests.plan_watch import watching_plans
+from tests.plan_watch import uses_python, watching_plans
 
 
 def reshared(sizes, weights, budget, max_copies):
@@ -29,20 +29,22 @@ def test_targets_equal_resharing_the_excess(strained_spark, named, budget):
     sizes = {"": 40, "B": 900, "a": 10, "a10": 0, "a2": 300, "￮": 70, "😀": 500, None: 200}
     sources = table(strained_spark, reversed(sizes.items()), "source string, source_size long")
     found = source_targets(sources, named or (5, 2, 1), budget, 2).select("source", "target")
-    assert dict(found.collect()) == pytest.approx(reshared(sizes, named or dict(zip(sizes, cycle((5, 2, 1)))), budget, 2))
+    weights = named or dict(zip(sizes, cycle((5, 2, 1))))
+    assert dict(found.collect()) == pytest.approx(reshared(sizes, weights, budget, 2))
 
 
 def awkward_documents():
     rng = random.Random(2)
     rows = [(n, "w\t" * rng.choice([1, 5, 5, 40]), rng.choice(["hot", "hot", "a", "b", None])) for n in range(600)]
-    return [*rows, rows[0], rows[0], (700, None, "a"), (701, " ", "void"), (None, "a\xa0b c", "b"), (702, "w " * 9000, "z")]
+    rows += [rows[0], rows[0], (700, None, "a"), (701, " ", "void")]
+    return [*rows, (None, "a\xa0b c", "b"), (702, "w " * 9000, "z")]
 
 
 def test_every_source_lands_within_half_a_document_whatever_the_layout(spark):
     rows = awkward_documents()
     with watching_plans(spark) as plans:
         plan = plan_mix(with_clashing_columns(table(spark, rows, DOCUMENTS)), (5, 2, 1), 1.5, fan_in=8).collect()
-    assert not [name for name in set().union(*plans.values()) if "Python" in name or "Arrow" in name or "Pandas" in name]
+    assert not any(map(uses_python, plans.values()))
     sizes = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, source in rows]
     assert in_order(row[:3] for row in plan) == in_order(sizes)
     for source in {row.source for row in plan}:

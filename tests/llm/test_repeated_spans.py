@@ -21,7 +21,7 @@ def collection(strings) -> np.ndarray:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text("ab", max_size=14), min_size=1, max_size=5), min_size=1, max_size=4), st.integers(1, 16))
+@given(st.lists(st.lists(st.text("ab", max_size=14), min_size=1), min_size=1, max_size=4), st.integers(1, 16))
 def test_merging_shards_equals_sorting_all_suffixes(shards, depth):
     joined = collection(string for shard in shards for string in shard).tobytes()
     suffixes = sorted((joined[start : joined.index(0, start)], start) for start in range(len(joined)))
@@ -66,13 +66,16 @@ def awkward_texts():
     notice, long_text = "Subscribe to our newsletter for more stories like this one.", prose(0, 30_000)
     rows = [(n, f"{prose(n, 12)} {notice} {prose(-n - 500, 12)}") for n in range(100, 160)]
     rows += [(n, prose(7, 60)) for n in range(200, 240)]
-    rows += [(1, None), (2, ""), (3, "é" * 24 + "a"), (4, "é" * 24 + "a"), (5, "ü" * 25), (6, "ü" * 25), (-7, "\0" * 70)]
+    rows += [(1, None), (2, ""), (-7, "\0" * 70)]
+    rows += [(3, "é" * 24 + "a"), (4, "é" * 24 + "a"), (5, "ü" * 25), (6, "ü" * 25), (23, "ö" + "ü" * 26)]
     rows += [(8, "\0" * 60), (9, long_text), (10, long_text[:5000] + "#" + long_text[-9000:]), (11, prose(11, 30) * 2)]
     rows += [(12, prose(12, 30)), (12, prose(12, 30)), (12, prose(7, 20)), (None, prose(12, 30)), (None, prose(13, 30))]
-    return [*rows, (20, "a" * 30 + "b" * 19), (21, "c" * 40), (22, "a" * 30 + "b" * 19 + "c" * 40), (23, "ö" + "ü" * 26)]
+    return [*rows, (20, "a" * 30 + "b" * 19), (21, "c" * 40), (22, "a" * 30 + "b" * 19 + "c" * 40)]
 
 
-@pytest.mark.parametrize(("length", "options"), [(50, {}), (50, {"lot_bytes": 30_000, "crowd": 5}), (11, {"lot_bytes": 90_000})])
+@pytest.mark.parametrize(
+    ("length", "options"), [(50, {}), (50, {"lot_bytes": 30_000, "crowd": 5}), (11, {"lot_bytes": 90_000})]
+)
 def test_removal_matches_brute_force(spark, length, options):
     found = remove_repeated_spans(with_clashing_columns(table(spark, awkward_texts(), TEXTS)), length, **options)
     plain = ((row.doc_id, [tuple(span) for span in row.removed], bytes(row.kept)) for row in found.collect())

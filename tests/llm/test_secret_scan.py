@@ -16,7 +16,7 @@ from perkwise.llm import jobs
 from perkwise.llm.randomness import chi_squared_tail, randomness_battery, two_sided_normal_tail
 from perkwise.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.corpus_data import TEXTS, in_order, prose, table, with_clashing_columns
-from tests.plan_watch import watching_plans
+from tests.plan_watch import uses_python, watching_plans
 
 BASE62 = string.ascii_letters + string.digits
 PATTERNS = {
@@ -54,13 +54,13 @@ def pattern_spans(text):
 
 def test_pattern_spans_match_python(spark):
     rng = random.Random(3)
-    parts = ["token", "ToKeN", "api_key", "apikey", "paſſwd", "=", " = ", ":", '"', " ", "\n", "😀", "é", "AKIA", "abc", "AB12" * 4]
+    parts = ["token", "ToKeN", "api_key", "apikey", "paſſwd", "=", " = ", *':" \n😀é', "AKIA", "abc", "AB12" * 4]
     rows = [(n, "".join(rng.choices([*parts, "0a1b2c3d4e5f"], k=60))) for n in range(300)]
     rows += [(1, None), (None, ""), rows[0], (2, "token=token = abcdefgh"), (3, "f" * 23), (4, "f" * 24)]
     rows += [(5, "😀 secret: 'hunter22' " * 3000 + prose(1, 20_000) + " AKIA" + "Q" * 16)]
     with watching_plans(spark) as plans:
         found = scan_secrets(with_clashing_columns(table(spark, rows, TEXTS))).collect()
-    assert not [name for name in set().union(*plans.values()) if "Python" in name or "Arrow" in name or "Pandas" in name]
+    assert not any(map(uses_python, plans.values()))
     of_patterns = ((doc_id, [tuple(span) for span in spans if span.kind != "random"]) for doc_id, spans in found)
     assert in_order(of_patterns) == in_order((doc_id, pattern_spans(text)) for doc_id, text in rows)
 
@@ -76,15 +76,21 @@ def test_random_tokens_get_their_encoding_and_fair_p_values(spark):
     alphabets = {"decimal": string.digits, "base16": "0123456789ABCDEF", "base32": string.ascii_uppercase + "234567"}
     alphabets |= {"base36": string.ascii_lowercase + string.digits, "base62": BASE62}
     rows = [(name, random_token(seed, alphabet)) for name, alphabet in alphabets.items() for seed in range(300)]
-    tested = table(spark, rows, "drawn_from string, token string").withColumn("tests", randomness_battery(F.col("token")))
+    tokens = table(spark, rows, "drawn_from string, token string")
+    tested = tokens.withColumn("tests", randomness_battery(F.col("token")))
     shares = (F.avg(F.expr(sql).cast("int")) for sql in ("tests.encoding = drawn_from", "tests.p_value < 0.05"))
     for _, recognised, rejected in tested.groupBy("drawn_from").agg(*shares).collect():
         assert recognised > 0.95 and rejected < 0.09
 
 
 def test_each_test_of_the_battery_sees_its_own_kind_of_structure(spark):
-    tokens = {"p_uniform": random_token(1, "0f", 40), "p_runs": "08192a3b4c5d6e7f" * 2, "p_serial": "0123456789abcdeffedcba9876543210"}
-    assert max(spark.range(1).select(*(randomness_battery(F.lit(t))[name] for name, t in tokens.items())).first()) < 1e-4
+    tokens = {
+        "p_uniform": random_token(1, "0f", 40),
+        "p_runs": "08192a3b4c5d6e7f" * 2,
+        "p_serial": "0123456789abcdeffedcba9876543210",
+    }
+    p_values = spark.range(1).select(*(randomness_battery(F.lit(token))[name] for name, token in tokens.items()))
+    assert max(p_values.first()) < 1e-4
 
 
 def test_random_tokens_are_reported_and_ordinary_ones_cleared(spark):

@@ -42,7 +42,8 @@ def test_components_of_a_long_path_and_a_large_star(strained_spark):
     path = random.Random(1).sample(range(-60, 60), 120)
     edges = [*pairwise(path), *((leaf, 999) for leaf in range(500, 900)), (2000, 2000), (3001, 3000), (3000, 3001)]
     found = connected_components(table(strained_spark, edges, "a long, b long")).collect()
-    expected = [*((node, -60) for node in range(-59, 60)), *((node, 500) for node in [*range(501, 900), 999]), (3001, 3000)]
+    expected = [(node, -60) for node in range(-59, 60)] + [(node, 500) for node in [*range(501, 900), 999]]
+    expected.append((3001, 3000))
     assert sorted(found) == expected
 
 
@@ -62,8 +63,9 @@ def awkward_texts():
     story = prose(1, 900)
     rows = [(n, f"{story} {prose(n, n % 9)}") for n in range(100, 140)] + [(n, prose(2, 50)) for n in range(50, 80)]
     rows += [(n, prose(n, 30)) for n in range(200, 210)]
-    rows += [(3, None), (2, ""), (4, " \t\x0b"), (5, "ONE two"), (6, "one\nTWO"), (7, "É\xa0x"), (8, "é\xa0x"), (9, prose(9, 70_000))]
-    return [*rows, rows[0], (2, None), (200, prose(3, 30)), (None, prose(2, 50)), (None, prose(4, 30)), (None, prose(4, 30))]
+    rows += [(3, None), (2, ""), (4, " \t\x0b"), (5, "ONE two"), (6, "one\nTWO"), (7, "É\xa0x"), (8, "é\xa0x")]
+    rows += [(9, prose(9, 70_000)), rows[0], (2, None), (200, prose(3, 30))]
+    return [*rows, (None, prose(2, 50)), (None, prose(4, 30)), (None, prose(4, 30))]
 
 
 def test_groups_match_brute_force(any_spark):

@@ -2,7 +2,7 @@
 
 import random
 
-from perkwise.llm.url_lists import VERDICT, judge_captures, validity_intervals
+from perkwise.llm.url_lists import ACTIONS, VERDICT, judge_captures, validity_intervals
 from tests.llm.corpus_data import in_order, table, with_clashing_columns
 from tests.sample_data import at
 
@@ -17,7 +17,8 @@ def entries(spark, rows):
 def test_entries_become_intervals(spark):
     history = [("block", 1, None), ("block", 1, None), ("remove", 3, None), ("allow", 5, None), ("BLOCK", 5, 6)]
     history += [("allow", 8, None), ("block", None, None), ("ponder", 9, None), (None, 9, None)]
-    rows = [("a", "Bad.example.", *change) for change in history] + [("a", None, "block", 1, None), ("a", "x", "block", 2, 2)]
+    rows = [("a", "Bad.example.", *change) for change in history]
+    rows += [("a", None, "block", 1, None), ("a", "x", "block", 2, 2)]
     found = validity_intervals(with_clashing_columns(entries(spark, rows))).select(*VERDICT).orderBy("valid_from")
     expected = [(True, at(1), at(3)), (True, at(5), at(6)), (False, at(8), None)]
     assert found.collect() == [(blocked, "a", "bad.example", *interval) for blocked, *interval in expected]
@@ -55,7 +56,7 @@ def test_verdicts_equal_replaying_the_lists(strained_spark):
     rng = random.Random(5)
     hosts, paths = ["hot.example", "hot.example", "a.hot.example", "b.example"], ["", "/x", "/x/y", "/z"]
     changes = {(rng.choice("pq"), rng.choice(hosts), rng.choice(paths), rng.randrange(60)) for _ in range(120)}
-    changes = {key: (rng.choice(["block", "allow", "remove"]), rng.choice([None, key[3] + 4])) for key in sorted(changes)}
+    changes = {key: (rng.choice(ACTIONS), rng.choice([None, key[3] + 4])) for key in sorted(changes)}
     fetches = [(rng.choice(hosts), rng.choice(paths), rng.randrange(70)) for _ in range(900)]
 
     def replay(host, path, hour):
@@ -70,8 +71,9 @@ def test_verdicts_equal_replaying_the_lists(strained_spark):
         ]
         return max(active)[2:] if active else (False, None, None)
 
-    listed = entries(strained_spark, [(n, h + p, action, t, until) for (n, h, p, t), (action, until) in changes.items()])
-    captures = table(strained_spark, [(n, f"http://{h}{p}?{n}", at(t)) for n, (h, p, t) in enumerate(fetches)], CAPTURES)
+    listed = entries(strained_spark, [(n, h + p, what, t, until) for (n, h, p, t), (what, until) in changes.items()])
+    rows = [(n, f"http://{host}{path}?{n}", at(hour)) for n, (host, path, hour) in enumerate(fetches)]
+    captures = table(strained_spark, rows, CAPTURES)
     found = judge_captures(captures, listed).orderBy("page_id").select(*VERDICT[:3]).collect()
     assert found == [replay(*fetch) for fetch in fetches]
 

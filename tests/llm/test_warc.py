@@ -61,10 +61,12 @@ def test_conversion_keeps_every_record_and_stores_each_payload_once(any_spark, t
     shared, small, long_page = b"s" * 100, b"t" * 99, prose(1, 200_000).encode()
     pages = {"late": shared, "small 1": small, "long": long_page, "empty": b""}
     first = arc_file(1, *((f"http://a.example/{name}", HEAD + page) for name, page in pages.items()))
-    others = [("dns:a.example", b"192.0.2.7"), ("ftp://a.example/f", shared), ("http://a.example/small 2", HEAD + small)]
+    others = [("dns:a.example", b"192.0.2.7"), ("ftp://a.example/f", shared)]
+    others += [("http://a.example/small 2", HEAD + small)]
     second = arc_file(2, ("http://a.example/early", HEAD + shared, "19970101000000"), *others)
     (tmp_path / "old files").mkdir()
-    (tmp_path / "old files" / "a 100%.arc").write_bytes(first + arc_record(1, "http://a.example/late", HEAD + shared) + b"?")
+    repeated = arc_record(1, "http://a.example/late", HEAD + shared)
+    (tmp_path / "old files" / "a 100%.arc").write_bytes(first + repeated + b"?")
     (tmp_path / "old files" / "b.arc.gz").write_bytes(gzip.compress(second[:90]) + gzip.compress(second[90:]))
 
     files = warc.archive_files(any_spark, str(tmp_path / "old files"))
@@ -100,4 +102,5 @@ def test_converting_again_writes_the_same_bytes_but_never_over_a_folder(spark, t
 
 
 def test_no_files_give_no_records(spark, tmp_path):
-    assert warc.read_warc_files(warc.convert_arc_files(table(spark, [], "path string"), str(tmp_path / "new"))).isEmpty()
+    written = warc.convert_arc_files(table(spark, [], "path string"), str(tmp_path / "new"))
+    assert warc.read_warc_files(written).isEmpty()
