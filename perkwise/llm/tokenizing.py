@@ -2,8 +2,10 @@
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+import string
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,16 +14,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from perkwise.llm.arrays import gathered, offsets_of, portions, ranges, to_binary
+from perkwise.llm.arrays import from_binary, gathered, offsets_of, portions, ranges, to_binary
 from perkwise.llm.columns import as_id, spread, utf8
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 ENCODED_BYTES_AT_ONCE = 64 << 10
-REMEMBERED_WORDS = 1 << 20
-# The split pattern of word-level BPE vocabularies. No match of it holds white space or looks beyond itself.
-WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+REMEMBERED_WORDS = 1 << 19
+
+_LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+# The first steps of a word-level BPE. None of them looks across white space.
+_WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,62 +45,96 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def ignores_spacing(definition: str) -> bool:
-    """Whether a tokenizer is known to encode a text as it encodes its space-separated words, one by one."""
+def encodes_by_word(definition: str) -> bool:
+    """Whether this is a word-level BPE, which encodes a text as it encodes its words one by one."""
     parts = json.loads(definition)
-    normalizers = (parts.get("normalizer") or {}).get("normalizers", [None])
-    splitter = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
-    wordwise = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+    splitters = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
     return (
-        all(step in wordwise for step in normalizers)
-        and (splitter.get("type"), splitter.get("behavior"), splitter.get("invert")) == ("Split", "Removed", True)
-        and splitter["pattern"] == {"Regex": WORD_SPLIT}
-        and all(token["content"].split() == [token["content"]] for token in parts["added_tokens"])
+        (parts.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
+        and len(splitters) == len(_WORD_SPLITTERS)
+        and all(expected.items() <= found.items() for expected, found in zip(_WORD_SPLITTERS, splitters))
+        and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in parts["added_tokens"])
     )
 
 
-class _Encoder:
-    """Encodes columns of texts. ``by_word``, it encodes each distinct word once, which is far faster."""
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = array("I"), array("q", [0])
+    for more in lists:
+        ids.extend(more)
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
-    def __init__(self, definition: str, by_word: bool):
+
+class _Memo:
+    """Wraps a function from strings to id lists, so that it sees each distinct string about once."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
+        self._strings, self._ids = pa.array([], pa.string()), _id_lists([])
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        coded = strings.dictionary_encode()
+        asked_as = pc.index_in(self._strings, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._strings) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        if len(self._strings) < REMEMBERED_WORDS:
+            self._strings, self._ids = pa.concat_arrays([self._strings, new]), ids
+        return ids.take(places[coded.indices.to_numpy()])
+
+
+class Encoder:
+    """Encodes a column of texts with any tokenizer."""
+
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the offsets at which those of each text begin."""
-        if not self._by_word:
-            ids = self._encode_each(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        parts = portions(pc.binary_length(texts).to_numpy() + 1, ENCODED_BYTES_AT_ONCE)
+        encode_all = self._tokenizer.encode_batch_fast
+        batches = (encode_all(texts[part].to_pylist(), add_special_tokens=False) for part in parts)
+        return _id_lists(encoding.ids for batch in batches for encoding in batch)
+
+
+class WordEncoder(Encoder):
+    """The same ids from a word-level BPE, several times as fast.
+
+    Each distinct word is encoded once. Most are Latin letters with perhaps some punctuation after them,
+    and such letters go straight to the BPE model, spelled as the tokenizer's first steps would spell them.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = re.findall(_LATIN_LETTER, bytes(range(256)).decode("latin-1"))
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in letters}
+        self._of_letters, self._of_rest = _Memo(self._encode_letters), _Memo(super().encode)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
-        return self._ids.take(places)
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for part in portions(pc.binary_length(texts).to_numpy() + 1, ENCODED_BYTES_AT_ONCE):
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-            lengths += map(len, lists)
-        return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths, np.int64)), np.concatenate(ids))
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        trimmed = pc.ascii_rtrim(words, string.punctuation)
+        letters = pc.if_else(pc.match_substring_regex(trimmed, f"^{_LATIN_LETTER}+$"), trimmed, "")
+        data, offsets = from_binary(words)
+        cuts = np.repeat(offsets, 2)[:-1]
+        cuts[1::2] += pc.binary_length(letters).to_numpy()
+        rest = to_binary(data, cuts)[1::2].cast(pa.string())
+        halves = pa.concat_arrays([self._of_letters(pc.ascii_lower(letters)), self._of_rest(rest)])
+        joined = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        return pa.LargeListArray.from_arrays(joined.offsets[::2], joined.values)
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        tokenize, spelled = self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False)
+        return _id_lists([token.id for token in tokenize(word.translate(self._spelling))] for word in spelled)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, piece_length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -100,18 +147,18 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, piece_length: int =
     if piece_length < 1:
         raise ValueError("a piece must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = ignores_spacing(definition)
+    new_encoder = WordEncoder if encodes_by_word(definition) else Encoder
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in gathered(batches, TEXT_BYTES_AT_ONCE):
-            encoder = encoder or _Encoder(definition, by_word)
+            encoder = encoder or new_encoder(definition)
             for part in portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
-                ids, offsets = encoder.encode(batch["text"][part].cast(pa.string()))
-                ended = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False)
-                yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, piece_length)
+                ids = encoder.encode(batch["text"][part].cast(pa.string()))
+                ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype(ID_TYPE, copy=False)
+                yield _cut(batch["doc_id"][part], ended, ids.value_lengths().to_numpy() + 1, piece_length)
 
     return spread(documents.select(as_id("doc_id"), utf8().alias("text"))).mapInArrow(tokenize, PIECE_SCHEMA)
 
