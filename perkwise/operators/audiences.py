@@ -10,6 +10,7 @@ then formed, by prefix filtering (Xiao, Wang, Lin and Shang, "Top-k Set Similari
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perkwise.functions.numbers import sum_or_zero
 from perkwise.scale.hot_keys import HotKeys, lookup, shuffle_width
 from perkwise.scale.running import running, sum_so_far
 from perkwise.sources.storage import checkpoint
@@ -33,8 +34,7 @@ def offer_audience_overlap(exposures: DataFrame, k: int = 5, wide_above: int = W
 
     shared = _shared_narrow_users(wide.select(seen, hot=False))
     if wide:
-        accounts = _WideAccounts(wide.salted_join(seen, widths, ["user_id"], "inner", "offer_id"), wide, k)
-        shared = accounts.complete(checkpoint(shared))
+        shared = _WideAccounts(seen, widths, wide, k).complete(checkpoint(shared))
     return _nearest(shared, k).select("offer_id", "place", "other_offer_id", "shared_users", "jaccard")
 
 
@@ -54,7 +54,7 @@ def _nearest(shared: DataFrame, k: int) -> DataFrame:
 
 
 def _as_other(offers: DataFrame) -> DataFrame:
-    return offers.withColumnsRenamed(dict(zip((*OFFER, "remaining"), (*OTHER, "other_remaining"))))
+    return offers.withColumnsRenamed({name: f"other_{name}" for name in (*OFFER, "remaining", "accounts", "bits")})
 
 
 def _per_pair(pairs: DataFrame, shared_users: Column) -> DataFrame:
@@ -80,31 +80,44 @@ class _WideAccounts:
     Offers seen by the same wide accounts form a *class*. To an offer that shares no narrow user with
     them, the members of a class differ only in audience size: the smaller, the more similar. So only
     the ``k + 1`` smallest, its *leaders*, can become anyone's neighbours through wide accounts alone.
+
+    Accounts are numbered from the widest down, and kept as bitmaps. An offer's ``accounts`` are the first
+    word of its bitmap and the number of bits beyond. For most pairs that settles what they share.
     """
 
-    def __init__(self, seen: DataFrame, wide: HotKeys, k: int):
+    def __init__(self, seen: DataFrame, widths: DataFrame, wide: HotKeys, k: int):
         self._wide, self._k = wide, k
+        widest_first = widths.withColumn("width", -F.col("width"))
+        numbers = running(widest_first, [], ["width", "user_id"], number=sum_so_far(F.lit(1))).drop("width")
+        seen = wide.salted_join(seen, numbers, ["user_id"], "inner", "offer_id")
         # "remaining" counts an offer's accounts that are at least as wide as this one.
-        widest_first = seen.withColumn("width", -F.col("width"))
-        self._seen = checkpoint(
-            running(widest_first, ["offer_id"], ["width", "user_id"], remaining=sum_so_far(F.lit(1))).drop("width")
-        )
+        self._seen = checkpoint(running(seen, ["offer_id"], ["number"], remaining=sum_so_far(F.lit(1))))
+
+        word, bit = F.expr("(number - 1) div 64"), F.expr("shiftleft(1L, int(number % 64))")
+        first_word = F.bit_or(F.when(word == 0, bit).otherwise(0)).alias("first_word")
+        accounts = F.struct(first_word, F.count_if(word > 0).alias("n_beyond")).alias("accounts")
         # A class is named by a 128-bit digest of its accounts, so that they need not be listed.
         digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")) for half in (1, 2)))
-        self._classes = self._seen.groupBy(*OFFER).agg(digest.alias("class"))
+        self._classes = checkpoint(self._seen.groupBy(*OFFER).agg(digest.alias("class"), accounts))
+        self._accounts = self._classes.select("offer_id", "accounts")
         self._leaders = checkpoint(self._smallest(self._classes, "class"))
-        self._bitmaps = _bitmaps(self._seen)
+        further = self._seen.where(word > 0).groupBy("offer_id", word.alias("word"))
+        self._further_words = further.agg(F.bit_or(bit).alias("bits"))
 
     def complete(self, narrow: DataFrame) -> DataFrame:
         """Turn the counts of narrow users into full counts for all pairs that are among the nearest."""
         likely = narrow.unionByName(self._likely_pairs(), allowMissingColumns=True)
-        likely = checkpoint(_per_pair(likely, F.sum("shared_users")))
-        best = checkpoint(_nearest(_per_pair(likely.union(self._count(likely)), F.sum("shared_users")), self._k))
+        likely = self._with_accounts(_per_pair(likely, sum_or_zero("shared_users")), "other_offer_id")
+        likely = lookup(likely, _as_other(self._accounts), ["other_offer_id"], "left", scatter_by="offer_id")
+        best = checkpoint(_nearest(self._with_wide_counts(likely), self._k))
         bars = best.where(F.col("place") == self._k).select("offer_id", F.col("jaccard").alias("bar"))
         # A challenger that also shares narrow users is undercounted here, but was counted in full above.
-        challengers = self._count(checkpoint(self._challengers(bars)))
+        challengers = self._with_wide_counts(self._challengers(bars).withColumn("shared_users", F.lit(0)))
         return _per_pair(challengers.union(best.select(*challengers.columns)), F.max("shared_users"))
 
+    def _with_accounts(self, offers: DataFrame, scatter_by: str) -> DataFrame:
+        return lookup(offers, self._accounts, ["offer_id"], "left", scatter_by)
+
     def _smallest(self, offers: DataFrame, within: str) -> DataFrame:
         return _first(offers, self._k + 1, within, "audience", "offer_id").select(within, *OFFER)
 
@@ -122,31 +135,37 @@ class _WideAccounts:
         """The pairs of an offer and a leader that could reach the offer's bar.
 
         Two offers share no more accounts than remain to either from their narrowest common one. That
-        bound is tested against each account's distinct sizes first, before any leader is paired.
+        bound is tested against each account's distinct sizes first, before any leader is paired. The
+        bitmaps then weed out the pairs as they are formed, before they are shuffled.
         """
         size = ["user_id", "other_audience", "other_remaining"]
-        leaders = _as_other(lookup(self._seen, self._leaders, ["offer_id"], "semi", scatter_by="user_id"))
-        hopeful = lookup(self._seen, bars, ["offer_id"], "inner", scatter_by="user_id")
+        seen = self._with_accounts(self._seen, "user_id")
+        leaders = checkpoint(_as_other(lookup(seen, self._leaders, ["offer_id"], "semi", scatter_by="user_id")))
+        hopeful = lookup(seen, bars, ["offer_id"], "inner", scatter_by="user_id")
         hopeful = hopeful.where(F.col("remaining") / F.col("audience") >= F.col("bar"))
         in_reach = checkpoint(
             self._wide.salted_join(hopeful, leaders.select(*size).distinct(), ["user_id"], "inner", "offer_id")
             .where(_jaccard(F.least("remaining", "other_remaining")) >= F.col("bar"))
             .transform(_spread, "offer_id")
         )
-        return lookup(in_reach, leaders, size, "inner", scatter_by="offer_id").select(*OFFER, *OTHER).distinct()
-
-    def _count(self, pairs: DataFrame) -> DataFrame:
-        """The wide accounts that each pair shares, from their bitmaps: 64 accounts in one comparison."""
-        of_other = self._bitmaps.withColumnsRenamed({"offer_id": "other_offer_id", "bits": "other_bits"})
-        words = lookup(pairs, self._bitmaps, ["offer_id"], "inner", scatter_by="other_offer_id")
-        both = lookup(words, of_other, ["other_offer_id", "word"], "inner", scatter_by="offer_id")
-        return _per_pair(both, F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))))
-
-
-def _bitmaps(seen: DataFrame) -> DataFrame:
-    """Each offer's accounts as the ``bits`` of numbered words. The widest accounts share the first words."""
-    accounts = seen.groupBy("user_id").agg((-F.count("*")).alias("widest_first"))
-    numbers = checkpoint(running(accounts, [], ["widest_first", "user_id"], number=sum_so_far(F.lit(1))))
-    numbered = lookup(seen, numbers, ["user_id"], "inner", scatter_by="offer_id")
-    bits = F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")
-    return checkpoint(numbered.groupBy("offer_id", F.expr("number div 64").alias("word")).agg(bits))
+        pairs = lookup(in_reach, leaders, size, "inner", scatter_by="offer_id")
+        in_the_running = _jaccard(_shared_in_first_word() + _most_shared_beyond()) >= F.col("bar")
+        return pairs.where(in_the_running).select(*OFFER, *OTHER, "accounts", "other_accounts").distinct()
+
+    def _with_wide_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add the wide accounts that each distinct pair shares to its ``shared_users``."""
+        pairs, is_open = checkpoint(pairs), _most_shared_beyond() > 0
+        counted = [*OFFER, *OTHER, (F.col("shared_users") + _shared_in_first_word()).alias("shared_users")]
+        words = lookup(pairs.where(is_open), self._further_words, ["offer_id"], "inner", scatter_by="other_offer_id")
+        both = lookup(words, _as_other(self._further_words), ["other_offer_id", "word"], "inner", scatter_by="offer_id")
+        beyond = both.select(*OFFER, *OTHER, F.expr("bit_count(bits & other_bits)"))
+        completed = _per_pair(pairs.where(is_open).select(counted).union(beyond), F.sum("shared_users"))
+        return pairs.where(~is_open).select(counted).union(completed)
+
+
+def _shared_in_first_word() -> Column:
+    return F.zeroifnull(F.expr("bit_count(accounts.first_word & other_accounts.first_word)"))
+
+
+def _most_shared_beyond() -> Column:
+    return F.least(F.zeroifnull("accounts.n_beyond"), F.zeroifnull("other_accounts.n_beyond"))

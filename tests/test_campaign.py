@@ -12,6 +12,7 @@ from perkwise.plans.campaign import jobs
 from perkwise.plans.shared import load_campaign
 from perkwise.plans.sql import sql_for
 from perkwise.scale.hot_keys import HotKeys
+from perkwise.session import map_concurrently
 from perkwise.sources.tables import Tables
 from tests.sample_data import at, exposure, frame, purchase, write_tables
 from tests.sql_check import assert_same_rows, run_sql
@@ -90,13 +91,24 @@ def test_every_exposure_is_either_used_or_set_aside(spark, awkward_dir, tmp_path
     assert sorted(accounted.collect()) == sorted(tables.exposures.select("exposure_id").distinct().collect())
 
 
-@pytest.mark.parametrize("wide_above", [0, 3, 40])
-def test_audience_overlap_is_exact_whoever_counts_as_wide(any_spark, tmp_path, wide_above):
+def test_audience_overlap_is_exact_whoever_counts_as_wide(any_spark, tmp_path):
     rng = random.Random(3)
     sizes = [150, 90, 60, 12, *rng.choices([1, 2, 3, 5], k=70)]
     seen = [(user, f"offer {offer}") for user, size in enumerate(sizes) for offer in rng.sample(range(160), size)]
     data_dir = write_tables(tmp_path, exposures=[exposure(n, *pair, 1) for n, pair in enumerate(seen)])
-    found = offer_audience_overlap(Tables(any_spark, data_dir).exposures, wide_above=wide_above)
+
+    def overlap(wide_above):
+        return offer_audience_overlap(Tables(any_spark, data_dir).exposures, wide_above=wide_above).toArrow()
+
+    for found in map_concurrently(any_spark, overlap, [0, 3, 40]):
+        assert_same_rows(found, run_sql(sql_for("offer_audience_overlap"), data_dir))
+
+
+def test_audience_overlap_is_exact_when_bitmaps_take_several_words(spark, tmp_path):
+    rng = random.Random(6)
+    seen = [(user, f"offer {offer}") for user in range(200) for offer in rng.sample(range(90), rng.choice([2, 6, 30]))]
+    data_dir = write_tables(tmp_path, exposures=[exposure(n, *pair, 1) for n, pair in enumerate(seen)])
+    found = offer_audience_overlap(Tables(spark, data_dir).exposures, wide_above=2)
     assert_same_rows(found, run_sql(sql_for("offer_audience_overlap"), data_dir))
 
 
