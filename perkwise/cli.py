@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from perkwise.plans.registry import JOBS
 from perkwise.session import build_session
@@ -19,12 +19,12 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="perkwise", description="Promotional-offer analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs and their options")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'list'")
+    run.add_argument("job", choices=jobs, metavar="JOB", help="a name from 'list'")
     run.add_argument("--data", required=True, help="the folder of the raw Parquet tables")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -34,17 +34,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """List or run the given jobs, each a function of a session, a data folder and its options."""
+    parser = _parser(jobs)
     request = parser.parse_args(arguments)
     if request.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             options = list(inspect.signature(job).parameters.values())[2:]
             print(name, *(f"[{option.name}={json.dumps(option.default)}]" for option in options))
             print("   ", inspect.getdoc(job).splitlines()[0])
         return
 
-    job, options = JOBS[request.job], dict(request.set)
+    job, options = jobs[request.job], dict(request.set)
     try:
         inspect.signature(job).bind(None, request.data, **options)
     except TypeError as error:

@@ -1,6 +1,6 @@
 """Take in the rows of growing logs exactly once, whatever arrival time they carry."""
 
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.sources.batch_tables import BatchLog
-from perkwise.sources.storage import checkpoint
+from perkwise.sources.storage import checkpoint, folder_size
 from perkwise.sources.tables import ARRIVAL_TIMES, LOG_IDS, SCHEMAS
 
 # More than the calendar has months, so that an intake and a month make one ascending batch number.
@@ -35,41 +35,51 @@ class Inbox:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str]):
         (self._arrival,) = {ARRIVAL_TIMES[table] for table in tables}
-        columns = dict.fromkeys(column for table in tables for column in SCHEMAS[table].split(", "))
-        self.log = BatchLog(spark, folder, ", ".join(columns), span=(self._arrival, self._arrival))
+        self._spark, self._folder = spark, folder
+        self._schema = ", ".join(dict.fromkeys(column for table in tables for column in SCHEMAS[table].split(", ")))
+        self._log = BatchLog(spark, folder, self._schema, span=(self._arrival, self._arrival))
 
     def take_in(self, months_per_batch: int = 1, **logs: DataFrame) -> None:
         """Store the rows of the named logs that no earlier intake has, if there are any."""
         if months_per_batch < 1:
             raise ValueError("a batch must cover at least one month")
 
-        def together(parts: Iterator[DataFrame]) -> DataFrame:
+        def together(parts: Iterable[DataFrame]) -> DataFrame:
             return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-        intake, fresh = len(self.log.batches()), together(iter(logs.values()))
+        intake, fresh = len(self._log.batches()), together(logs.values())
         if intake:
-            known = self.log.read()
+            known = self._log.read()
             fresh = checkpoint(together(log.join(known, LOG_IDS[table], "anti") for table, log in logs.items()))
             if fresh.isEmpty():
                 return
         # Files in order of arrival give a stream batches that touch little of the history. The input split
         # divides the rows of one instant, however many they are.
         ordered = fresh.withColumn("split", F.spark_partition_id()).repartitionByRange(self._arrival, "split")
-        self.log.append(intake, ordered, f"by{months_per_batch}")
+        self._log.append(intake, ordered, f"by{months_per_batch}")
 
     def months(self) -> dict[int, list[int]]:
         """For each intake, the months in which its rows arrived."""
-        return {intake: self.log.months(intake) for intake in self.log.batches()}
+        return {intake: self._log.months(intake) for intake in self._log.batches()}
 
     def arrived_in(self, months: Container[int]) -> DataFrame:
         """The rows of all intakes that arrived in these months."""
-        return self.log.read_months(months.__contains__)
+        return self._log.read_months(months.__contains__)
 
     def batches(self, after: int | None) -> Iterator[tuple[int, DataFrame]]:
         """Number and rows of each batch after the given one: some months of an intake, the oldest first."""
-        for intake, label in self.log.batches().items():
-            for _, period in groupby(self.log.months(intake), lambda month: month // int(label.removeprefix("by"))):
+        for intake, label in self._log.batches().items():
+            for _, period in groupby(self._log.months(intake), lambda month: month // int(label.removeprefix("by"))):
                 months = list(period)
                 if after is None or batch_number(intake, months[-1]) > after:
-                    rows = self.log.read_months(months.__contains__, intake, intake)
+                    rows = self._log.read_months(months.__contains__, intake, intake)
                     yield batch_number(intake, months[-1]), rows.drop("batch")
+
+    def stream(self, n_batches: int, max_bytes: int) -> DataFrame:
+        """The intakes so far as a stream of about ``n_batches`` steps, without what a failed intake left behind."""
+        n_bytes, n_files = folder_size(self._spark, self._folder)
+        step = min(n_bytes // n_batches + n_bytes // n_files, max_bytes)
+        reader = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", step)
+        events = reader.parquet(self._folder, recursiveFileLookup=True)
+        committed = [self._log.folder(intake).rpartition("/")[2] for intake in self._log.batches()]
+        return events.where(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).isin(committed)).select("*")

@@ -17,6 +17,7 @@ from perkwise.operators.deliveries import (
     review_lines,
 )
 from perkwise.scale.hot_keys import lookup
+from perkwise.session import run_together
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
 from perkwise.sources.catalog_files import parse_offer_lines, read_exported_offers, write_offers
 from perkwise.sources.storage import checkpoint, exists
@@ -35,8 +36,11 @@ def load_catalog(lines: DataFrame, folder: str) -> DataFrame:
     if exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
     reviewed = checkpoint(review_lines(lines))
-    rejected_lines(reviewed).write.parquet(f"{folder}/quarantine")
-    write_offers(latest_lines(accepted_lines(reviewed)), f"{folder}/catalog", "parquet")
+    run_together(
+        spark,
+        lambda: rejected_lines(reviewed).write.parquet(f"{folder}/quarantine"),
+        lambda: write_offers(latest_lines(accepted_lines(reviewed)), f"{folder}/catalog", "parquet"),
+    )
     return read_exported_offers(spark, f"{folder}/catalog", "parquet", ACCEPTED_SCHEMA)
 
 

@@ -6,7 +6,7 @@ from perkwise.loads.activity import load_activity
 from perkwise.loads.outcomes import MonthlyRefresh
 from perkwise.operators import attribution, audiences, campaign, campaign_reports, catalog, windows
 from perkwise.plans.shared import load_campaign
-from perkwise.session import map_concurrently
+from perkwise.session import run_together
 from perkwise.sources.storage import checkpoint, output_folder
 from perkwise.sources.tables import Tables
 
@@ -20,11 +20,11 @@ def campaign_report(spark: SparkSession, data_dir: str, by: str = "offer_type",
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output, "campaign-report")
     settled = checkpoint(catalog.settle_ids(tables.offers))
-    steps = [
+    _, usable = run_together(
+        spark,
         lambda: windows.unusable_exposures(tables.exposures, settled).write.parquet(f"{folder}/set_aside"),
         lambda: campaign.Campaign.from_catalog(catalog.usable_among(settled), tables.exposures, tables.purchases),
-    ]
-    _, usable = map_concurrently(spark, lambda step: step(), steps)
+    )
     return campaign.campaign_summary(campaign.offer_outcomes(usable, by), by)
 
 

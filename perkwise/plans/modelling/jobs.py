@@ -28,6 +28,7 @@ from perkwise.models.uplift import offer_uplift
 from perkwise.operators.buyers import member_totals
 from perkwise.operators.campaign import campaign_summary, offer_outcomes
 from perkwise.plans.shared import load_campaign
+from perkwise.session import run_together
 from perkwise.sources.storage import checkpoint, output_folder
 from perkwise.sources.tables import Tables, small_table
 
@@ -101,10 +102,11 @@ def response_model(spark: SparkSession, data_dir: str, output: str | None = None
     folder = output_folder(spark, output, "response-model")
     rows = _split_by_user(response_features(spark, data_dir))
     model = response.fit_response_model(train_side(rows))
-    model.save(f"{folder}/model")
     scored = predict(model, rows).select("exposure_id", "split", "label", "score")
     test_metrics = evaluation.classification_metrics(scored.where(F.col("split") == "test"), "label", "score")
-    test_metrics.write.parquet(f"{folder}/test_metrics")
+    run_together(
+        spark, lambda: model.save(f"{folder}/model"), lambda: test_metrics.write.parquet(f"{folder}/test_metrics")
+    )
     return scored
 
 

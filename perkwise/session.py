@@ -32,3 +32,8 @@ def map_concurrently(spark: SparkSession, job: Callable, inputs: Iterable) -> li
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
         return [future.result() for future in started]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, and return their results."""
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perkwise.functions.clock import clamped, instant, month_number
-from perkwise.sources.storage import checkpoint, find, folder_size, is_small
+from perkwise.sources.storage import checkpoint, find, is_small
 from perkwise.sources.tables import small_table
 
 SNAPSHOT_EVERY = 16
@@ -68,7 +68,7 @@ class BatchLog:
     def months(self, batch_id: int) -> list[int]:
         """The numbers of the months in which the rows of a complete batch end."""
         if batch_id not in self._months:
-            folders = find(self._spark, f"{self._folder(batch_id)}/month=*")
+            folders = find(self._spark, f"{self.folder(batch_id)}/month=*")
             self._months[batch_id] = sorted(int(folder.rpartition("=")[2]) for folder in folders)
         return self._months[batch_id]
 
@@ -90,7 +90,7 @@ class BatchLog:
     def read(self, first: int = 0, last: float = float("inf"), during: Stretches | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``; with ``during``, those whose span meets a stretch."""
         if during is None:
-            return self._scan([self._folder(n) for n in self.batches() if first <= n <= last])
+            return self._scan([self.folder(n) for n in self.batches() if first <= n <= last])
         (begins, ends), meets = self._span, F.lit(False)
         for since, until in ((instant(since), instant(until)) for since, until in during):
             on_its_days = (F.col("last_day") >= since.cast("date")) & (F.col("first_day") <= until.cast("date"))
@@ -105,21 +105,13 @@ class BatchLog:
         """The rows of the batches from ``first`` to ``last`` that end in a wanted month."""
         return self._scan(self._month_folders(wanted, first, last))
 
-    def stream(self, n_batches: int, max_bytes: int) -> DataFrame:
-        """The batches that are complete by now, as a stream that takes about ``n_batches`` steps for all."""
-        n_bytes, n_files = folder_size(self._spark, self._path)
-        step = min(n_bytes // n_batches + n_bytes // n_files, max_bytes)
-        reader = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", step)
-        write = F.regexp_extract("_metadata.file_path", "^.*/(write=[^/]*)/", 1)
-        is_complete = write.isin([self._writes[batch_id]["write"] for batch_id in self.batches()])
-        return reader.parquet(self._path, recursiveFileLookup=True).where(is_complete).select(*self._fields.names)
-
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """The one folder that holds a complete batch."""
         return f"{self._path}/batch={batch_id}/{self._writes[batch_id]['write']}"
 
     def _month_folders(self, wanted: Callable[[int], bool], first: int, last: float) -> list[str]:
         chosen = (n for n in self.batches() if first <= n <= last)
-        return [f"{self._folder(n)}/month={month}" for n in chosen for month in self.months(n) if wanted(month)]
+        return [f"{self.folder(n)}/month={month}" for n in chosen for month in self.months(n) if wanted(month)]
 
     def _scan(self, folders: list[str], condition: Column | str = "true") -> DataFrame:
         schema = f"{self._schema}, batch bigint"

@@ -20,5 +20,5 @@ def backfill(live: LiveTable, months: int = MONTHS_PER_BATCH, **logs: DataFrame)
     inbox.take_in(months, **logs)
     n_periods = len({month // months for intake in inbox.months().values() for month in intake})
     if n_periods:
-        live.start(inbox.log.stream(n_periods, MAX_BATCH_BYTES)).awaitTermination()
+        live.start(inbox.stream(n_periods, MAX_BATCH_BYTES)).awaitTermination()
     return live.read()
