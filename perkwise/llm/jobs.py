@@ -113,3 +113,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "n_clauses", "clause_weight")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        repeated_passages,
+        nearest_embeddings,
+        embedding_groups,
+        source_mix,
+        secret_report,
+        packed_sequences,
+        simhash_groups,
+        toxicity_scores,
+    )
+}
