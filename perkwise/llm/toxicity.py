@@ -51,7 +51,7 @@ class ToxicityModel:
                 readings = (reader.read(value.as_py()) for value in texts)
                 yield pa.array([(len(weights), sum(weights), n_tokens) for weights, n_tokens in readings], fields)
 
-        return match_clauses(text)
+        return match_clauses(F.make_valid_utf8(text))
 
     def probability(self, matches: Column) -> Column:
         """The chance that a text with these matches is toxic."""

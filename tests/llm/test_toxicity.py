@@ -58,6 +58,11 @@ def test_odd_rows_are_scored_and_only_the_toxic_ones_dropped(spark):
     assert kept.dtypes == documents.dtypes and {row.doc_id for row in kept.collect()} == {1, 2, None, 5}
 
 
+def test_bytes_that_are_no_utf8_do_not_hide_an_insult(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, 'you ' || string(X'FF') || 'idiot' AS text")
+    assert score_toxicity(broken).first().clause_weight == 2
+
+
 def test_a_family_of_insults_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     rng = random.Random(4)
 
