@@ -74,10 +74,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     digest = F.xxhash64(text_or_empty()).alias("digest")
     grouped = _grouped(documents, shingle_words, max_distance, BUCKET_SIZE, tie_breakers=[digest])
-    keepers = grouped.select(F.struct("first.doc_id", "first.digest").alias("key")).distinct()
-    rows = documents.select(F.struct(as_id("doc_id"), digest).alias("key"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.withColumn("place", place).where("place = 1").join(keepers, "key", "semi").select("row.*")
+    # Plain keys without nulls let the window and the join share one shuffle of the texts.
+    identity = [F.isnull("doc_id").alias("unnamed"), F.zeroifnull(as_id("doc_id")).alias("number")]
+    key = ["unnamed", "number", "digest"]
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    keepers = grouped.where(is_first).select(*identity, "digest")
+    rows = documents.select(*identity, digest, F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return rows.join(keepers, key, "semi").withColumn("place", place).where("place = 1").select("row.*")
 
 
 def _grouped(
