@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from perkwise.llm.arrays import from_binary, gathered, offsets_of, portions, ranges, to_binary
+from perkwise.llm.arrays import from_binary, offsets_of, portions, ranges, to_binary
 from perkwise.llm.columns import as_id, spread, utf8
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 ENCODED_BYTES_AT_ONCE = 64 << 10
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
 
 _LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 # The first steps of a word-level BPE. None of them looks across white space.
@@ -66,20 +66,20 @@ def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
 
 
 class _Memo:
-    """Wraps a function from strings to id lists, so that it sees each distinct string about once."""
+    """Remembers the id lists of the first strings it meets, which in a corpus are the frequent ones."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
-        self._encode = encode
+    def __init__(self):
         self._strings, self._ids = pa.array([], pa.string()), _id_lists([])
 
-    def __call__(self, strings: pa.Array) -> pa.Array:
+    def ids_of(self, strings: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The id lists of the strings; ``encode`` is asked for each distinct one that is not remembered."""
         coded = strings.dictionary_encode()
         asked_as = pc.index_in(self._strings, coded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(coded.dictionary), -1)
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._strings) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        ids = pa.concat_arrays([self._ids, encode(new)])
         if len(self._strings) < REMEMBERED_WORDS:
             self._strings, self._ids = pa.concat_arrays([self._strings, new]), ids
         return ids.take(places[coded.indices.to_numpy()])
@@ -113,7 +113,7 @@ class WordEncoder(Encoder):
         normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
         letters = re.findall(_LATIN_LETTER, bytes(range(256)).decode("latin-1"))
         self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in letters}
-        self._of_letters, self._of_rest = _Memo(self._encode_letters), _Memo(super().encode)
+        self._known_letters, self._known_rests = _Memo(), _Memo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
@@ -128,7 +128,8 @@ class WordEncoder(Encoder):
         cuts = np.repeat(offsets, 2)[:-1]
         cuts[1::2] += pc.binary_length(letters).to_numpy()
         rest = to_binary(data, cuts)[1::2].cast(pa.string())
-        halves = pa.concat_arrays([self._of_letters(pc.ascii_lower(letters)), self._of_rest(rest)])
+        of_letters = self._known_letters.ids_of(pc.ascii_lower(letters), self._encode_letters)
+        halves = pa.concat_arrays([of_letters, self._known_rests.ids_of(rest, super().encode)])
         joined = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
         return pa.LargeListArray.from_arrays(joined.offsets[::2], joined.values)
 
@@ -153,12 +154,14 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, piece_length: int =
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
-        for batch in gathered(batches, TEXT_BYTES_AT_ONCE):
+        for batch in batches:
             encoder = encoder or new_encoder(definition)
             for part in portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
                 ids = encoder.encode(batch["text"][part].cast(pa.string()))
                 ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype(ID_TYPE, copy=False)
                 yield _cut(batch["doc_id"][part], ended, ids.value_lengths().to_numpy() + 1, piece_length)
+                # Workers share the executor's memory, and Arrow's allocator would hold on to what it has freed.
+                pa.default_memory_pool().release_unused()
 
     return spread(documents.select(as_id("doc_id"), utf8().alias("text"))).mapInArrow(tokenize, PIECE_SCHEMA)
 
