@@ -83,7 +83,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     fetches = captures.select("url", "fetched_at").dropna().distinct()
     key = ["pattern", "list_name"]
     probes = _with_patterns(fetches, *intervals.agg(F.max("n_labels"), F.max("n_segments")).first())
-    listed = lookup(probes, intervals.select(*key).distinct(), ["pattern"], "inner", scatter_by="fetch")
+    listed = checkpoint(lookup(probes, intervals.select(*key).distinct(), ["pattern"], "inner", scatter_by="fetch"))
 
     entry = F.struct("n_labels", "n_segments", *VERDICT).alias("entry")
     timeline = intervals.select(*key, F.col("valid_from").alias("at"), entry).unionByName(
