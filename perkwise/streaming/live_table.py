@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perkwise.functions.clock import day_of
 from perkwise.loads.vicinity import Vicinity
+from perkwise.session import run_together
 from perkwise.sources.batch_tables import BatchLog, KeyedTable
 from perkwise.sources.tables import LOG_IDS, SCHEMAS
 
@@ -87,12 +88,15 @@ class LogSummary(LiveTable):
 
     def _apply(self, batch_id: int, batch: DataFrame) -> None:
         events = batch.withColumn("logged_on", day_of("logged_ts").cast("timestamp_ntz"))
-        self._seen.append(batch_id, events)
-        unseen = batch.distinct()
-        if min(self._seen.batches()) < batch_id:
+
+        def unseen() -> DataFrame:
+            if self.table.last_batch() is None:
+                return batch.distinct()
             days = Vicinity(events, "logged_on", "logged_on").stretches
-            unseen = unseen.join(self._seen.read(last=batch_id - 1, during=days), LOG_IDS[self.LOG], "anti")
-        self._add(batch_id, unseen)
+            return batch.distinct().join(self._seen.read(last=batch_id - 1, during=days), LOG_IDS[self.LOG], "anti")
+
+        fresh, _ = run_together(self.spark, unseen, lambda: self._seen.append(batch_id, events))
+        self._add(batch_id, fresh)
 
 
 class LogAggregate(LogSummary):
