@@ -3,15 +3,17 @@
 A lexicon maps words to classes. Each path through the grammar reads a clause as being about one insult
 or threat, and weighs that reading by whom it is aimed at and whether it is denied or only reported.
 So "you are an idiot" outweighs "idiot", which outweighs "he said idiot" and "not an idiot".
+The lexicon sees through the usual disguises of an offence, such as "1d10t" and "idiooot".
 """
 
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 from perkwise.llm.transducers import Acceptor, Arc, Transducer
 
-OTHER, INSULT, HARM, INTENT, BOOSTER, PERSON, NEGATOR, REPORT, QUOTE, PAUSE, STOP = "wihfbpnrq,."
-INPUTS = (OTHER, INSULT, HARM, INTENT, BOOSTER, PERSON, NEGATOR, REPORT, QUOTE, PAUSE)
+OTHER, INSULT, HARM, INTENT, BOOSTER, PERSON, SPEAKER, NEGATOR, REPORT, QUOTE, PAUSE, STOP = "wihfbpsnrq,."
+INPUTS = (OTHER, INSULT, HARM, INTENT, BOOSTER, PERSON, SPEAKER, NEGATOR, REPORT, QUOTE, PAUSE)
 # What the insult and threat transducers write for the word that a reading is about.
 ABUSE, THREAT = "AT"
 OFFENCES = (ABUSE, THREAT)
@@ -25,12 +27,18 @@ CLASS_WORDS = {
     INTENT: "gonna i'll let's shall should we'll will",
     BOOSTER: "absolute complete damn fucking such total utter",
     PERSON: "he her him she them they u ya you you're your yourself dich du toi tu vous eres usted",
+    SPEAKER: "i i've we we've ich wir j'ai",
     NEGATOR: "ain't aren't don't isn't never no nobody not wasn't won't wouldn't kein keine nicht nie jamais pas nunca",
     REPORT: "alleged called calls claimed claims quoted reported said says told wrote nannte sagte dit dijo",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", but aber mais pero",
 }
 TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;\n,"“”„«»]""")
+# Characters without width, which split a word for a program but not for a reader.
+INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
+# Digits and Cyrillic letters, and the Latin letters that they pass for. A 1 may also be an l.
+LOOKALIKES = str.maketrans("013457аеіорсух", "oieastaeiopcyx")
+STRETCHED = re.compile(r"(.)\1{2,}")
 STEM_LENGTHS = range(4, 9)
 SCOPE_WORDS = 3
 REMEMBERED_TOKENS = 400_000
@@ -64,10 +72,14 @@ def _negation_arcs(denial: int, symbol: str) -> Iterator[Arc]:
     yield symbol, left, DENIED if denial and symbol in OFFENCES else 1.0
 
 
-def _reported_arcs(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    """Discounts an offence inside quotation marks, or between a verb of saying and the next pause."""
-    told, quoted = state
-    following = (symbol == REPORT or told and symbol != PAUSE, quoted != (symbol == QUOTE))
+def _reported_arcs(state: tuple[bool, bool, bool], symbol: str) -> Iterator[Arc]:
+    """Discounts an offence inside quotation marks, or between a verb of saying and the next pause.
+
+    After "I said" the words are still the speaker's own, and keep their weight.
+    """
+    told, quoted, own = state
+    opens = symbol == REPORT and not own
+    following = (opens or told and symbol != PAUSE, quoted != (symbol == QUOTE), symbol == SPEAKER)
     yield symbol, following, REPORTED if (told or quoted) and symbol in OFFENCES else 1.0
 
 
@@ -93,7 +105,7 @@ def clause_grammar() -> Acceptor:
         Transducer(False, _insult_arcs)
         .then(Transducer(0, _threat_arcs))
         .then(Transducer(0, _negation_arcs))
-        .then(Transducer((False, False), _reported_arcs))
+        .then(Transducer((False, False, False), _reported_arcs))
         .then(Transducer((None, False, 0), _target_arcs, _target_weight))
         .acceptor(INPUTS)
     )
@@ -101,7 +113,18 @@ def clause_grammar() -> Acceptor:
 
 def tokens_of(text: str) -> list[str]:
     """The lower-case words of a text, and the punctuation that the grammar knows."""
-    return TOKEN.findall(text.lower().replace("’", "'"))
+    visible = text if text.isascii() else INVISIBLE.sub("", text).replace("’", "'")
+    return TOKEN.findall(visible.lower())
+
+
+def disguised_words(token: str) -> set[str]:
+    """The other words that a token may spell with look-alike, styled or drawn-out letters. A number spells none."""
+    if token.isdigit() or token.isascii() and token.isalpha() and not STRETCHED.search(token):
+        return set()
+    unstyled = unicodedata.normalize("NFKC", token).lower()
+    spellings = {unstyled.translate(LOOKALIKES), unstyled.replace("1", "l").translate(LOOKALIKES)}
+    drawn_out = filter(STRETCHED.search, spellings)
+    return (spellings | {STRETCHED.sub(run, word) for word in drawn_out for run in (r"\1", r"\1\1")}) - {token}
 
 
 def terms_of(word: str) -> list[str]:
@@ -121,8 +144,14 @@ class _Lexicon(dict):
     def __missing__(self, token: str) -> str:
         if len(self) >= REMEMBERED_TOKENS:
             self.clear()
-        self[token] = self._listed.get(token) or (OTHER if self._insults.isdisjoint(terms_of(token)) else INSULT)
-        return self[token]
+        symbol = self._class_of(token)
+        if symbol == OTHER and (meant := set(map(self._class_of, disguised_words(token)))):
+            symbol = INSULT if INSULT in meant else HARM if HARM in meant else OTHER
+        self[token] = symbol
+        return symbol
+
+    def _class_of(self, word: str) -> str:
+        return self._listed.get(word) or (OTHER if self._insults.isdisjoint(terms_of(word)) else INSULT)
 
 
 class ClauseReader:

@@ -28,6 +28,17 @@ CLAUSE_WEIGHTS = {
     "I will never hurt you": [0.3],
     "This will kill the process.": [],
     "Not here. You idiot; a moron": [2, 1],
+    "I said you are an idiot.": [2],
+    "The paper claimed I said idiot.": [0.2],
+}
+DISGUISES = {
+    "you 1d10t": "you idiot",
+    "you idioooot": "you idiot",
+    "you asssssh0le": "you asshole",
+    "you id\u200bi\u00adot": "you idiot",
+    "you m\u043er\u043en": "you moron",
+    "you ＩＤＩＯＴ": "you idiot",
+    "I will ki11 you": "I will kill you",
 }
 
 
@@ -41,6 +52,17 @@ def test_clauses_are_weighed_by_target_negation_and_report(reader, sentence):
     assert reader.read(sentence)[0] == pytest.approx(CLAUSE_WEIGHTS[sentence])
 
 
+@pytest.mark.parametrize("sentence", DISGUISES)
+def test_a_disguised_offence_weighs_as_much_as_the_plain_one(reader, sentence):
+    assert reader.read(sentence) == reader.read(DISGUISES[sentence]) and reader.read(sentence)[0]
+
+
+def test_numbers_and_doubled_letters_are_no_disguises():
+    reader = ClauseReader(clause_grammar(), insults=["toast"])
+    assert reader.read("You need a looser fit, sooo order part 70457")[0] == []
+    assert reader.read("You t0457")[0] == [2]
+
+
 def test_composition_multiplies_along_paths_and_adds_over_them():
     may_shout = Transducer(0, lambda state, symbol: [(symbol, 0, 1.0), (symbol.upper(), 0, 3.0)])
     one_shout = Transducer(0, lambda n, symbol: [(symbol, min(n + symbol.isupper(), 2), 0.5)], lambda n: float(n == 1))
