@@ -22,6 +22,7 @@ def trial_outcomes(assignments: DataFrame, trial_purchases: DataFrame, earlier_p
     earlier = distinct_purchases(earlier_purchases, "user_id", "amount")
     earlier = earlier.groupBy("user_id").agg(money_sum("amount").alias("earlier_spend"))
     return trial.with_users(trial.measure("offer_id", "holdout"), earlier).select(
+        F.col("exposure_id").alias("assignment_id"),
         "offer_id",
         "user_id",
         "holdout",
@@ -30,8 +31,8 @@ def trial_outcomes(assignments: DataFrame, trial_purchases: DataFrame, earlier_p
     )
 
 
-def trial_readout(outcomes: DataFrame) -> DataFrame:
-    """Per offer: the sizes of both arms, and the extra weekly spend that sending it causes.
+def trial_readout(outcomes: DataFrame, by: str = "offer_id") -> DataFrame:
+    """Per offer, or other group ``by``: the sizes of both arms, and the extra weekly spend that sending causes.
 
     ``raw_effect`` is the difference of the arms' means. ``effect`` first takes out of each spend what earlier
     spend predicts, which removes much of the noise and none of the effect. Its ``std_error`` treats all weeks
@@ -48,20 +49,18 @@ def trial_readout(outcomes: DataFrame) -> DataFrame:
         return figures["spend"] - F.col("slope") * figures["earlier_spend"]
 
     slope = F.when(F.min(earlier) < F.max(earlier), F.regr_slope(spend, earlier)).otherwise(0.0)
-    arms = outcomes.groupBy("offer_id").agg(
-        arm(~held_out).alias("sent"), arm(held_out).alias("kept"), slope.alias("slope")
-    )
+    arms = outcomes.groupBy(by).agg(arm(~held_out).alias("sent"), arm(held_out).alias("kept"), slope.alias("slope"))
     sent, kept, own = F.col("sent"), F.col("kept"), adjusted(F.struct(spend, earlier))
     influence = F.when(held_out, (adjusted(kept) - own) / kept["n"]).otherwise((own - adjusted(sent)) / sent["n"])
     effect = adjusted(sent) - adjusted(kept)
     raw_effect = sent["spend"] - kept["spend"]
     figures = {"n_offered": sent["n"], "n_held_out": kept["n"], "raw_effect": raw_effect, "effect": effect}
     return (
-        with_group_figures(outcomes, arms, ["offer_id"], scatter_by="user_id")
+        with_group_figures(outcomes, arms, [by], scatter_by="user_id")
         .withColumns(figures)
-        .groupBy("offer_id", *figures, "user_id")
+        .groupBy(by, *figures, "user_id")
         .agg(F.sum(influence).alias("influence"))
-        .groupBy("offer_id", *figures)
+        .groupBy(by, *figures)
         .agg(F.when(F.col("effect").isNotNull(), F.sqrt(F.sum(F.col("influence") ** 2))).alias("std_error"))
     )
 

@@ -19,6 +19,7 @@ from perkwise.models import (
     ridge_logistic,
     segments,
     trial,
+    trial_uplift,
 )
 from perkwise.models.features import backtest_cutoff
 from perkwise.models.pipelines import predict
@@ -248,3 +249,19 @@ def trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_balance(spark: SparkSession, data_dir: str, planned_share: float = 0.4) -> DataFrame:
     """Whether each offer was withheld as often as planned, and from users like those who got it."""
     return trial.trial_balance(_trial_outcomes(spark, data_dir), planned_share)
+
+
+def _trial_with_uplift(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables, outcomes = Tables(spark, data_dir), checkpoint(_trial_outcomes(spark, data_dir))
+    return outcomes, trial_uplift.user_uplift(outcomes, trial_uplift.user_traits(tables.members, tables.purchases))
+
+
+def trial_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra weekly spend that an offer causes for each user, learned from the holdout trial."""
+    _, scored = _trial_with_uplift(spark, data_dir)
+    return scored
+
+
+def trial_uplift_gains(spark: SparkSession, data_dir: str, bands: int = 5) -> DataFrame:
+    """What offers really brought among unseen users, by band of predicted uplift: how far down sending pays."""
+    return trial_uplift.uplift_gains(*_trial_with_uplift(spark, data_dir), bands)
