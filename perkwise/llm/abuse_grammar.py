@@ -38,7 +38,8 @@ TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;\n,"“”„«»]""")
 INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 # Digits and Cyrillic letters, and the Latin letters that they pass for. A 1 may also be an l.
 LOOKALIKES = str.maketrans("013457аеіорсух", "oieastaeiopcyx")
-STRETCHED = re.compile(r"(.)\1{2,}")
+STRETCHED = re.compile(r"(.)\1\1+")
+SUSPICIOUS = re.compile(f"[{''.join(map(chr, LOOKALIKES))}]|{STRETCHED.pattern}")
 STEM_LENGTHS = range(4, 9)
 SCOPE_WORDS = 3
 REMEMBERED_TOKENS = 400_000
@@ -119,9 +120,9 @@ def tokens_of(text: str) -> list[str]:
 
 def disguised_words(token: str) -> set[str]:
     """The other words that a token may spell with look-alike, styled or drawn-out letters. A number spells none."""
-    if token.isdigit() or token.isascii() and token.isalpha() and not STRETCHED.search(token):
-        return set()
     unstyled = unicodedata.normalize("NFKC", token).lower()
+    if token.isdigit() or unstyled == token and not SUSPICIOUS.search(token):
+        return set()
     spellings = {unstyled.translate(LOOKALIKES), unstyled.replace("1", "l").translate(LOOKALIKES)}
     drawn_out = filter(STRETCHED.search, spellings)
     return (spellings | {STRETCHED.sub(run, word) for word in drawn_out for run in (r"\1", r"\1\1")}) - {token}
@@ -145,7 +146,8 @@ class _Lexicon(dict):
         if len(self) >= REMEMBERED_TOKENS:
             self.clear()
         symbol = self._class_of(token)
-        if symbol == OTHER and (meant := set(map(self._class_of, disguised_words(token)))):
+        if symbol == OTHER and (words := disguised_words(token)):
+            meant = set(map(self._class_of, words))
             symbol = INSULT if INSULT in meant else HARM if HARM in meant else OTHER
         self[token] = symbol
         return symbol
