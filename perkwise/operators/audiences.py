@@ -10,16 +10,16 @@ then formed, by prefix filtering (Xiao, Wang, Lin and Shang, "Top-k Set Similari
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkwise.functions.numbers import sum_or_zero
 from perkwise.scale.hot_keys import HotKeys, lookup, shuffle_width
 from perkwise.scale.running import running, sum_so_far
 from perkwise.sources.storage import checkpoint
 
 WIDE_USER_OFFERS = 128
+WORD_BITS = 64
 
-# An offer travels with its audience size, which spares joining the size to every pair.
-OFFER = ("offer_id", "audience")
-OTHER = ("other_offer_id", "other_audience")
+# An offer travels with what is known of its audience, which spares joining that to every pair.
+OFFER = ("offer_id", "audience", "bits", "n_further")
+OTHER = tuple(f"other_{name}" for name in OFFER)
 
 
 def offer_audience_overlap(exposures: DataFrame, k: int = 5, wide_above: int = WIDE_USER_OFFERS) -> DataFrame:
@@ -29,12 +29,10 @@ def offer_audience_overlap(exposures: DataFrame, k: int = 5, wide_above: int = W
     """
     seen = checkpoint(exposures.select("user_id", "offer_id").dropna().distinct())
     widths = seen.groupBy("user_id").agg(F.count("*").alias("width")).where(F.col("width") > wide_above)
-    sizes = seen.groupBy("offer_id").agg(F.count("*").alias("audience"))
-    seen, wide = lookup(seen, sizes, ["offer_id"], "inner", scatter_by="user_id"), HotKeys.of(widths)
-
-    shared = _shared_narrow_users(wide.select(seen, hot=False))
-    if wide:
-        shared = _WideAccounts(seen, widths, wide, k).complete(checkpoint(shared))
+    if wide := HotKeys.of(widths):
+        shared = _WideAccounts(seen, widths, wide, k).contenders()
+    else:
+        shared = _shared_narrow_users(seen, seen.groupBy("offer_id").agg(F.count("*").alias("audience")))
     return _nearest(shared, k).select("offer_id", "place", "other_offer_id", "shared_users", "jaccard")
 
 
@@ -54,7 +52,7 @@ def _nearest(shared: DataFrame, k: int) -> DataFrame:
 
 
 def _as_other(offers: DataFrame) -> DataFrame:
-    return offers.withColumnsRenamed({name: f"other_{name}" for name in (*OFFER, "remaining", "accounts", "bits")})
+    return offers.withColumnsRenamed({name: f"other_{name}" for name in (*OFFER, "remaining", "further_bits")})
 
 
 def _per_pair(pairs: DataFrame, shared_users: Column) -> DataFrame:
@@ -66,106 +64,128 @@ def _spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), by)
 
 
-def _shared_narrow_users(seen: DataFrame) -> DataFrame:
-    """Count shared users once per pair of offers, and list each pair in both directions."""
-    lists = _spread(seen, "user_id").groupBy("user_id").agg(F.collect_list(F.struct(*OFFER)).alias("offers"))
-    pairs = _as_other(lists.select("offers", F.inline("offers"))).select(*OTHER, F.inline("offers"))
-    counts = _per_pair(pairs.where(F.col("offer_id") < F.col("other_offer_id")), F.count("*"))
-    return counts.select(F.stack(F.lit(2), *OFFER, *OTHER, *OTHER, *OFFER).alias(*OFFER, *OTHER), "shared_users")
+def _shared_narrow_users(seen: DataFrame, offers: DataFrame) -> DataFrame:
+    """Count shared users once per pair of ``offers``, and list each pair in both directions."""
+    own, other = offers.columns, _as_other(offers).columns
+    described = _spread(lookup(seen, offers, ["offer_id"], "inner", scatter_by="user_id"), "user_id")
+    lists = described.groupBy("user_id").agg(F.collect_list(F.struct(*own)).alias("offers"))
+    pairs = _as_other(lists.select("offers", F.inline("offers"))).select(*other, F.inline("offers"))
+    counts = pairs.where("offer_id < other_offer_id").groupBy(*own, *other).agg(F.count("*").alias("shared_users"))
+    return counts.select(F.stack(F.lit(2), *own, *other, *other, *own).alias(*own, *other), "shared_users")
 
 
 class _WideAccounts:
-    """The offers that wide accounts saw.
+    """The search for neighbours when some accounts are wide.
 
     Offers seen by the same wide accounts form a *class*. To an offer that shares no narrow user with
     them, the members of a class differ only in audience size: the smaller, the more similar. So only
     the ``k + 1`` smallest, its *leaders*, can become anyone's neighbours through wide accounts alone.
 
-    Accounts are numbered from the widest down, and kept as bitmaps. An offer's ``accounts`` are the first
-    word of its bitmap and the number of bits beyond. For most pairs that settles what they share.
+    Accounts are numbered from the widest down. An offer carries the first 64 as ``bits``, so a pair
+    counts those without a join. Only a pair whose offers both have *further* accounts looks them up.
     """
 
     def __init__(self, seen: DataFrame, widths: DataFrame, wide: HotKeys, k: int):
         self._wide, self._k = wide, k
-        widest_first = widths.withColumn("width", -F.col("width"))
-        numbers = running(widest_first, [], ["width", "user_id"], number=sum_so_far(F.lit(1))).drop("width")
-        seen = wide.salted_join(seen, numbers, ["user_id"], "inner", "offer_id")
-        # "remaining" counts an offer's accounts that are at least as wide as this one.
-        self._seen = checkpoint(running(seen, ["offer_id"], ["number"], remaining=sum_so_far(F.lit(1))))
-
-        word, bit = F.expr("(number - 1) div 64"), F.expr("shiftleft(1L, int(number % 64))")
-        first_word = F.bit_or(F.when(word == 0, bit).otherwise(0)).alias("first_word")
-        accounts = F.struct(first_word, F.count_if(word > 0).alias("n_beyond")).alias("accounts")
-        # A class is named by a 128-bit digest of its accounts, so that they need not be listed.
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")) for half in (1, 2)))
-        self._classes = checkpoint(self._seen.groupBy(*OFFER).agg(digest.alias("class"), accounts))
-        self._accounts = self._classes.select("offer_id", "accounts")
-        self._leaders = checkpoint(self._smallest(self._classes, "class"))
-        further = self._seen.where(word > 0).groupBy("offer_id", word.alias("word"))
-        self._further_words = further.agg(F.bit_or(bit).alias("bits"))
-
-    def complete(self, narrow: DataFrame) -> DataFrame:
-        """Turn the counts of narrow users into full counts for all pairs that are among the nearest."""
-        likely = narrow.unionByName(self._likely_pairs(), allowMissingColumns=True)
-        likely = self._with_accounts(_per_pair(likely, sum_or_zero("shared_users")), "other_offer_id")
-        likely = lookup(likely, _as_other(self._accounts), ["other_offer_id"], "left", scatter_by="offer_id")
-        best = checkpoint(_nearest(self._with_wide_counts(likely), self._k))
-        bars = best.where(F.col("place") == self._k).select("offer_id", F.col("jaccard").alias("bar"))
-        # A challenger that also shares narrow users is undercounted here, but was counted in full above.
-        challengers = self._with_wide_counts(self._challengers(bars).withColumn("shared_users", F.lit(0)))
-        return _per_pair(challengers.union(best.select(*challengers.columns)), F.max("shared_users"))
-
-    def _with_accounts(self, offers: DataFrame, scatter_by: str) -> DataFrame:
-        return lookup(offers, self._accounts, ["offer_id"], "left", scatter_by)
-
-    def _smallest(self, offers: DataFrame, within: str) -> DataFrame:
-        return _first(offers, self._k + 1, within, "audience", "offer_id").select(within, *OFFER)
+        widest = [row.user_id for row in widths.orderBy(F.desc("width"), "user_id").take(WORD_BITS + 1)]
+        self._widest = F.lit(widest[:WORD_BITS])
+        self._further = checkpoint(self._further_accounts(seen, widths)) if len(widest) > WORD_BITS else None
+        self._narrow = wide.select(seen, hot=False)
+        self._offers = checkpoint(self._described_offers(seen))
+        self._classed = self._offers.where("bits != 0 OR n_further > 0")
+        leaders = _first(self._classed, k + 1, "class", "audience", "offer_id")
+        self._leaders = checkpoint(_as_other(self._by_account(leaders)).drop("place", "number"))
+
+    def contenders(self) -> DataFrame:
+        """At most ``3 * k`` pairs per offer with their ``shared_users``, among them its ``k`` nearest.
+
+        A pair that is found through wide accounts lacks its narrow users. If it has any, it is either among
+        the nearest of the narrow pairs, and counted in full there, or ``k`` of those are nearer.
+        """
+        narrow = _shared_narrow_users(self._narrow, self._offers.select(*OFFER))
+        known = checkpoint(self._nearest(narrow, F.col("shared_users")).union(self._nearest(self._likely_pairs())))
+        last = _spread(known.where(F.col("place") == self._k), "offer_id")
+        challengers = self._nearest(self._challengers(last.groupBy(*OFFER).agg(F.max("jaccard").alias("bar"))))
+        return _per_pair(known.union(challengers).repartition("offer_id"), F.max("shared_users"))
+
+    def _further_accounts(self, seen: DataFrame, widths: DataFrame) -> DataFrame:
+        """The offers of the accounts after the first 64, as ``_by_account`` lists them but not counting those 64."""
+        ranked = running(widths.withColumn("width", -F.col("width")), [], ["width", "user_id"], n=sum_so_far(F.lit(1)))
+        numbers = ranked.select("user_id", (F.col("n") - 1).alias("number")).where(F.col("number") >= WORD_BITS)
+        numbered = self._wide.salted_join(seen, numbers, ["user_id"], "inner", "offer_id")
+        return running(numbered, ["offer_id"], ["number"], remaining=sum_so_far(F.lit(1)))
+
+    def _described_offers(self, seen: DataFrame) -> DataFrame:
+        """The columns ``OFFER``, and the ``class``. A 128-bit digest stands for the further accounts in its name."""
+        position = F.array_position(self._widest, F.col("user_id")).cast("int")
+        by_wide = self._wide.select(seen, hot=True).withColumn("position", position)
+        bits, is_further = F.expr("bit_or(if(position > 0, shiftleft(1L, position - 1), 0))"), F.col("position") == 0
+        digest = (F.bit_xor(F.when(is_further, F.xxhash64(F.lit(half), "user_id"))) for half in (1, 2))
+        return by_wide.unionByName(self._narrow, allowMissingColumns=True).groupBy("offer_id").agg(
+            F.count("*").alias("audience"),
+            bits.alias("bits"),
+            F.count_if(is_further).alias("n_further"),
+            F.struct(bits, *digest).alias("class"),
+        )
+
+    def _by_account(self, offers: DataFrame) -> DataFrame:
+        """A row per offer and wide account. ``remaining`` counts the offer's accounts up to that ``number``."""
+        listed = offers.select("*", F.posexplode(self._widest).alias("number", "user_id"))
+        remaining = F.expr(f"bit_count(shiftleft(bits, {WORD_BITS - 1} - number))")
+        first = listed.where("getbit(bits, number) = 1").withColumn("remaining", remaining)
+        if self._further is None:
+            return first
+        further = lookup(self._further, offers, ["offer_id"], "inner", scatter_by="user_id")
+        return first.unionByName(further.withColumn("remaining", F.col("remaining") + F.bit_count("bits")))
 
     def _likely_pairs(self) -> DataFrame:
         """Each offer with the leaders of its class and with the smallest offers of each of its accounts.
 
-        That gives an offer ``k`` neighbours, and so a bar, unless it has fewer altogether.
+        That gives an offer ``k`` neighbours, and so a bar, unless its accounts have no more to give.
         """
-        in_class = lookup(self._classes, _as_other(self._leaders), ["class"], "inner", scatter_by="offer_id")
-        smallest = _as_other(self._smallest(self._seen, "user_id"))
-        by_account = self._wide.salted_join(self._seen, smallest, ["user_id"], "inner", "offer_id")
-        return in_class.select(*OFFER, *OTHER).union(by_account.select(*OFFER, *OTHER))
+        each_once = self._leaders.where("other_remaining = 1")
+        in_class = lookup(self._classed, each_once, ["class"], "inner", scatter_by="offer_id")
+        smallest = _first(self._leaders, self._k + 1, "user_id", "other_audience", "other_offer_id").drop("class")
+        seen = self._by_account(_spread(self._classed, "offer_id"))
+        by_account = self._wide.salted_join(seen, smallest, ["user_id"], "inner", "offer_id")
+        return in_class.select(*OFFER, *OTHER).union(by_account.select(*OFFER, *OTHER)).distinct()
 
     def _challengers(self, bars: DataFrame) -> DataFrame:
-        """The pairs of an offer and a leader that could reach the offer's bar.
+        """The distinct pairs of an offer and a leader that could reach the offer's bar.
 
         Two offers share no more accounts than remain to either from their narrowest common one. That
-        bound is tested against each account's distinct sizes first, before any leader is paired. The
-        bitmaps then weed out the pairs as they are formed, before they are shuffled.
+        bound is tested against each account's distinct sizes first, before any leader is paired. The bits
+        then weed out the pairs as they are formed: those that fall short, and those that a narrower account forms.
         """
         size = ["user_id", "other_audience", "other_remaining"]
-        seen = self._with_accounts(self._seen, "user_id")
-        leaders = checkpoint(_as_other(lookup(seen, self._leaders, ["offer_id"], "semi", scatter_by="user_id")))
-        hopeful = lookup(seen, bars, ["offer_id"], "inner", scatter_by="user_id")
-        hopeful = hopeful.where(F.col("remaining") / F.col("audience") >= F.col("bar"))
-        in_reach = checkpoint(
-            self._wide.salted_join(hopeful, leaders.select(*size).distinct(), ["user_id"], "inner", "offer_id")
-            .where(_jaccard(F.least("remaining", "other_remaining")) >= F.col("bar"))
-            .transform(_spread, "offer_id")
-        )
-        pairs = lookup(in_reach, leaders, size, "inner", scatter_by="offer_id")
-        in_the_running = _jaccard(_shared_in_first_word() + _most_shared_beyond()) >= F.col("bar")
-        return pairs.where(in_the_running).select(*OFFER, *OTHER, "accounts", "other_accounts").distinct()
-
-    def _with_wide_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add the wide accounts that each distinct pair shares to its ``shared_users``."""
-        pairs, is_open = checkpoint(pairs), _most_shared_beyond() > 0
-        counted = [*OFFER, *OTHER, (F.col("shared_users") + _shared_in_first_word()).alias("shared_users")]
-        words = lookup(pairs.where(is_open), self._further_words, ["offer_id"], "inner", scatter_by="other_offer_id")
-        both = lookup(words, _as_other(self._further_words), ["other_offer_id", "word"], "inner", scatter_by="offer_id")
-        beyond = both.select(*OFFER, *OTHER, F.expr("bit_count(bits & other_bits)"))
-        completed = _per_pair(pairs.where(is_open).select(counted).union(beyond), F.sum("shared_users"))
-        return pairs.where(~is_open).select(counted).union(completed)
-
-
-def _shared_in_first_word() -> Column:
-    return F.zeroifnull(F.expr("bit_count(accounts.first_word & other_accounts.first_word)"))
-
-
-def _most_shared_beyond() -> Column:
-    return F.least(F.zeroifnull("accounts.n_beyond"), F.zeroifnull("other_accounts.n_beyond"))
+        hopeful = self._by_account(bars).where("remaining / audience >= bar")
+        sized = self._wide.salted_join(hopeful, self._leaders.select(size).distinct(), ["user_id"], "inner", "offer_id")
+        in_reach = sized.where(_jaccard(F.least("remaining", "other_remaining")) >= F.col("bar"))
+        is_narrowest = F.expr(f"number >= {WORD_BITS} OR shiftrightunsigned(bits & other_bits, int(number)) = 1")
+        in_the_running = _jaccard(_shared_bits() + _most_shared_further()) >= F.col("bar")
+        formed = lookup(in_reach, self._leaders.drop("class"), size, "inner", scatter_by="offer_id")
+        pairs = formed.where(is_narrowest & in_the_running).select(*OFFER, *OTHER)
+        return pairs if self._further is None else pairs.distinct()
+
+    def _nearest(self, pairs: DataFrame, narrow_users: Column | int = 0) -> DataFrame:
+        """Each offer's ``k`` nearest among distinct pairs, by their ``narrow_users`` and all wide accounts."""
+        counted = pairs.select(*OFFER, *OTHER, (_shared_bits().cast("long") + narrow_users).alias("shared_users"))
+        return _nearest(counted if self._further is None else self._with_further_counts(counted), self._k)
+
+    def _with_further_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add the further accounts that each pair shares to its ``shared_users``, comparing 64 at a time."""
+        by_word = self._further.groupBy("offer_id", F.expr(f"number div {WORD_BITS}").alias("word"))
+        words = by_word.agg(F.expr(f"bit_or(shiftleft(1L, int(number % {WORD_BITS})))").alias("further_bits"))
+        pairs, is_open = checkpoint(pairs), _most_shared_further() > 0
+        own = lookup(pairs.where(is_open), words, ["offer_id"], "inner", scatter_by="other_offer_id")
+        both = lookup(own, _as_other(words), ["other_offer_id", "word"], "inner", scatter_by="offer_id")
+        further = both.select(*OFFER, *OTHER, F.expr("bit_count(further_bits & other_further_bits)"))
+        return pairs.where(~is_open).union(_per_pair(pairs.where(is_open).union(further), F.sum("shared_users")))
+
+
+def _shared_bits() -> Column:
+    return F.expr("bit_count(bits & other_bits)")
+
+
+def _most_shared_further() -> Column:
+    return F.least("n_further", "other_n_further")

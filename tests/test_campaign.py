@@ -112,6 +112,16 @@ def test_audience_overlap_is_exact_when_bitmaps_take_several_words(spark, tmp_pa
     assert_same_rows(found, run_sql(sql_for("offer_audience_overlap"), data_dir))
 
 
+def test_audience_overlap_is_exact_when_many_wide_accounts_share_their_offers(spark, tmp_path):
+    rng = random.Random(8)
+    popularity = [1 / (offer + 10) for offer in range(400)]
+    sizes = [*[60] * 64, *[3] * 300]
+    seen = [(user, f"o{n}") for user, size in enumerate(sizes) for n in rng.choices(range(400), popularity, k=size)]
+    data_dir = write_tables(tmp_path, exposures=[exposure(n, *pair, 1) for n, pair in enumerate(seen)])
+    found = offer_audience_overlap(Tables(spark, data_dir).exposures, wide_above=3)
+    assert_same_rows(found, run_sql(sql_for("offer_audience_overlap"), data_dir))
+
+
 def _plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
