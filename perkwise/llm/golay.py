@@ -14,9 +14,8 @@ CHECK_BITS = 11
 INDEX_BITS = WORD_BITS - CHECK_BITS
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b1100_0111_0101
-# The lowest bit and the width of the three segments of a fingerprint.
-SEGMENTS = ((0, 22), (22, 21), (43, 21))
-REACH = 2
+FINGERPRINT_BITS = 64
+FEWEST_SEGMENTS = 3
 
 _BITS = 1 << np.arange(WORD_BITS, dtype=np.int64)
 _STEPS = np.concatenate([[0], _BITS])
@@ -44,17 +43,25 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
     return np.sort((words[:, None] ^ _STEPS ^ errors) >> CHECK_BITS, axis=1)
 
 
-def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Up to 18 keys per fingerprint, and the fingerprint of each. Any two within ``REACH`` bits share a key.
+def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to six keys per segment, and the fingerprint of each. Any two within ``max_distance`` bits share a key.
 
-    Two errors cannot touch all three segments. So a key joins one segment as it is to a codeword near
-    the next one, which makes 33 bits or more and keeps chance meetings rare among billions of texts.
+    The fingerprint is read as a ring with more segments than errors. By the cycle lemma, some segment
+    then has no error, and the two after it have at most two. So a key joins one segment as it is to a
+    codeword near the bits that follow. That makes at least 33 bits up to distance 2, 28 at 3 and 24 at 4.
     """
-    segments = [(fingerprints >> low) & ((1 << width) - 1) for low, width in SEGMENTS]
-    keys, owners = [], []
-    for number, intact in enumerate(segments):
-        indices = nearby_codewords(segments[(number + 1) % len(segments)])
+    n_segments = max(max_distance + 1, FEWEST_SEGMENTS)
+    bounds = [FINGERPRINT_BITS * number // n_segments for number in range(n_segments + 3)]
+    ring, keys, owners = fingerprints.view(np.uint64), [], []
+
+    def stretch(low: int, high: int) -> np.ndarray:
+        turned = ring >> low % FINGERPRINT_BITS | ring << -low % FINGERPRINT_BITS
+        return turned.view(np.int64) & ((1 << high - low) - 1)
+
+    for number in range(n_segments):
+        start, end, _, limit = bounds[number : number + 4]
+        indices = nearby_codewords(stretch(end, min(end + WORD_BITS, limit)))
         row, column = np.nonzero(np.diff(indices, axis=1, prepend=-1))
-        keys.append((number << WORD_BITS | intact[row]) << INDEX_BITS | indices[row, column])
+        keys.append((number << WORD_BITS | stretch(start, end)[row]) << INDEX_BITS | indices[row, column])
         owners.append(fingerprints[row])
     return np.concatenate(keys), np.concatenate(owners)

@@ -6,6 +6,7 @@ bit distance, and only a spanning forest of the verified links leaves a task.
 
 from collections.abc import Iterator, Sequence
 from itertools import islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 from perkwise.llm.arrays import numbers, portions, ranges
 from perkwise.llm.columns import as_id, spread, text_or_empty, utf8
 from perkwise.llm.components import FOREST_SCHEMA, least_of_component, star_forest
-from perkwise.llm.golay import REACH, fuzzy_keys
+from perkwise.llm.golay import fuzzy_keys
 from perkwise.scale.hot_keys import lookup
 from perkwise.sources.storage import checkpoint
 
 BITS = 64
 SEED = 42
-# A fingerprint and its one-bit neighbours: no finer bucket can hold more.
-BUCKET_SIZE = BITS + 1
+USUAL_DISTANCE = 2
+LARGEST_DISTANCE = 4
 HASHES_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 21
 
@@ -54,11 +55,11 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = REACH, bucket_size: int = BUCKET_SIZE
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = USUAL_DISTANCE, bucket_size: int | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, and as ``component_id`` the smallest id linked to it by any chain.
 
-    Fingerprints link when they differ in at most ``max_distance`` bits, which may be 0, 1 or 2. No link
+    Fingerprints link when they differ in at most ``max_distance`` bits, which may be 0 to 4. No link
     is missed, whatever ``bucket_size`` is. Null and blank texts have fingerprint 0 and link like any
     other, and long texts are read whole. Repeated rows each get a result row. A row without an id links
     too, but names no group: ``component_id`` is null if its group has no id at all.
@@ -67,13 +68,13 @@ def near_duplicate_groups(
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = REACH) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = USUAL_DISTANCE) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     The smallest id stays, null last. Among rows with the same id, their content decides.
     """
     digest = F.xxhash64(text_or_empty()).alias("digest")
-    grouped = _grouped(documents, shingle_words, max_distance, BUCKET_SIZE, tie_breakers=[digest])
+    grouped = _grouped(documents, shingle_words, max_distance, tie_breakers=[digest])
     # Plain keys without nulls let the window and the join share one shuffle of the texts.
     identity = [F.isnull("doc_id").alias("unnamed"), F.zeroifnull(as_id("doc_id")).alias("number")]
     key = ["unnamed", "number", "digest"]
@@ -85,11 +86,15 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
 
 def _grouped(
-    documents: DataFrame, shingle_words: int, max_distance: int, bucket_size: int, tie_breakers: Sequence[Column] = ()
+    documents: DataFrame,
+    shingle_words: int,
+    max_distance: int,
+    bucket_size: int | None = None,
+    tie_breakers: Sequence[Column] = (),
 ) -> DataFrame:
     """Each row's id and fingerprint, with the id and tie breakers of the ``first`` row of its group."""
-    if shingle_words < 1 or not 0 <= max_distance <= REACH:
-        raise ValueError(f"shingles need at least one word, and the distance must be between 0 and {REACH}")
+    if shingle_words < 1 or not 0 <= max_distance <= LARGEST_DISTANCE:
+        raise ValueError(f"shingles need at least one word, and the distance must be between 0 and {LARGEST_DISTANCE}")
     simhash = fingerprint(utf8(), shingle_words).alias("fingerprint")
     prints = checkpoint(spread(documents.select("doc_id", "text")).select(as_id("doc_id"), *tie_breakers, simhash))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *prints.columns[:-1])
@@ -100,16 +105,24 @@ def _grouped(
     return lookup(prints, firsts, ["fingerprint"], "inner", scatter_by="doc_id")
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = REACH, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, max_distance: int = USUAL_DISTANCE, bucket_size: int | None = None
+) -> DataFrame:
     """Edges that connect distinct fingerprints exactly as their links of up to ``max_distance`` bits do.
 
     A family of near copies can crowd a Golay key with any number of fingerprints. Those of a key with
-    more than ``bucket_size`` meet at their one-bit neighbours instead, where buckets cannot grow.
+    more than ``bucket_size`` meet halfway instead, at the words within half the distance. No more than 65
+    can meet at one word, or 2,081 above distance 2, and that is the default ``bucket_size``.
     """
-    keyed = fingerprints.mapInArrow(_with_keys, "key long, fingerprint long")
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*fuzzy_keys(*numbers(batch, "fingerprint"), max_distance)], ["key", "fingerprint"])
+
+    radius = (max_distance + 1) // 2
+    bucket_size = bucket_size or sum(comb(BITS, n_flips) for n_flips in range(radius + 1))
+    keyed = fingerprints.mapInArrow(with_keys, "key long, fingerprint long")
     crowded = checkpoint(keyed.groupBy("key").count().where(F.col("count") > bucket_size).select("key"))
-    flips = [F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(BITS))]
-    neighbour = F.explode(F.array(*(F.col("fingerprint").bitwiseXOR(flip) for flip in flips)))
     in_crowds = keyed.join(crowded, "key", "semi").select("fingerprint").distinct()
 
     def buckets(rows: DataFrame) -> DataFrame:
@@ -122,13 +135,18 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = REACH, bucket
             for part in portions(np.diff(members.offsets.to_numpy()).astype(np.int64) ** 2, PAIRS_AT_ONCE):
                 yield pa.record_batch(list(_verified_forest(members[part], max_distance)), ["node", "root"])
 
-    finer = buckets(in_crowds.select(neighbour.alias("key"), "fingerprint"))
+    finer = buckets(_words_around(in_crowds, radius))
     return buckets(keyed.join(crowded, "key", "anti")).union(finer).mapInArrow(verify, FOREST_SCHEMA)
 
 
-def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch(list(fuzzy_keys(*numbers(batch, "fingerprint"))), ["key", "fingerprint"])
+def _words_around(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``key`` that differs from it in at most ``radius`` bits."""
+    words = fingerprints.withColumns({"key": F.col("fingerprint"), "bit": F.lit(BITS)})
+    for _ in range(radius):
+        # Bits are flipped from the highest down, so each word comes once. Bit -1 flips nothing.
+        words = words.withColumn("bit", F.explode(F.expr("sequence(-1, greatest(bit - 1, -1))")))
+        words = words.withColumn("key", F.expr("if(bit < 0, key, key ^ shiftleft(1L, bit))"))
+    return words.select("key", "fingerprint")
 
 
 def _verified_forest(buckets: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

@@ -29,13 +29,15 @@ def test_a_word_has_one_nearby_codeword_or_six():
     assert {len(set(row)) for row in indices.tolist()} == {1, 6} and indices.max() < 4096
 
 
-def test_fingerprints_within_two_bits_always_share_a_key():
-    bits = (np.uint64(1) << np.arange(64, dtype=np.uint64)).view(np.int64)
-    flips = np.array([*bits, *(a | b for a, b in combinations(bits, 2))])
-    for centre in [0, -1, *np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 30)]:
-        keys, owners = golay.fuzzy_keys(flips ^ centre)
-        own_keys, _ = golay.fuzzy_keys(np.array([centre]))
-        assert len(own_keys) <= 18 and len(set(owners[np.isin(keys, own_keys)])) == len(flips)
+@pytest.mark.parametrize(("max_distance", "n_centres"), [(2, 32), (3, 4), (4, 1)])
+def test_fingerprints_within_the_distance_always_share_a_key(max_distance, n_centres):
+    bits = [1 << bit for bit in range(64)]
+    errors = [sum(chosen) for weight in range(1, max_distance + 1) for chosen in combinations(bits, weight)]
+    flips = np.array(errors, np.uint64).view(np.int64)
+    for centre in [*np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 30), 0, -1][:n_centres]:
+        keys, owners = golay.fuzzy_keys(flips ^ centre, max_distance)
+        own_keys, _ = golay.fuzzy_keys(np.array([centre]), max_distance)
+        assert len(own_keys) <= 6 * (max_distance + 1) and len(set(owners[np.isin(keys, own_keys)])) == len(flips)
 
 
 def test_components_of_a_long_path_and_a_large_star(strained_spark):
@@ -47,11 +49,12 @@ def test_components_of_a_long_path_and_a_large_star(strained_spark):
     assert sorted(found) == expected
 
 
-@pytest.mark.parametrize(("max_distance", "bucket_size"), [(2, 65), (2, 3), (1, 3)])
+@pytest.mark.parametrize(("max_distance", "bucket_size"), [(2, 65), (2, 3), (1, 3), (3, None), (4, 30)])
 def test_no_link_is_lost_in_a_crowd(spark, max_distance, bucket_size):
     rng = random.Random(2)
     centres = [rng.getrandbits(64) for _ in range(3)]
-    near = {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for centre in centres * 150}
+    reach = max(5, 2 * max_distance)
+    near = {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(reach))) for centre in centres * 150}
     prints = sorted(value - 2**63 for value in near)
     links = fingerprint_links(table(spark, zip(prints), "fingerprint long"), max_distance, bucket_size)
     roots = dict(connected_components(links).collect())
@@ -91,7 +94,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_a_distance_beyond_the_codes_reach_is_refused(spark):
     with pytest.raises(ValueError, match="distance"):
-        near_duplicate_groups(table(spark, [], TEXTS), max_distance=3)
+        near_duplicate_groups(table(spark, [], TEXTS), max_distance=5)
 
 
 def test_the_job_spells_fingerprints_in_hex(spark, tiny_dir):
