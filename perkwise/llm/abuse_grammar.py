@@ -3,7 +3,7 @@
 A lexicon maps words to classes. Each path through the grammar reads a clause as being about one insult
 or threat, and weighs that reading by whom it is aimed at and whether it is denied or only reported.
 So "you are an idiot" outweighs "idiot", which outweighs "he said idiot" and "not an idiot".
-The lexicon sees through the usual disguises of an offence, such as "1d10t" and "idiooot".
+The lexicon sees through the usual disguises of an offence, such as "1d10t", "$cum", "idiooot" and "i.d.i.o.t".
 """
 
 import re
@@ -33,13 +33,16 @@ CLASS_WORDS = {
     QUOTE: '" “ ” „ « »',
     PAUSE: ", but aber mais pero",
 }
-TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;\n,"“”„«»]""")
+# A word spelled out letter by letter, any other word with the symbols that pass for letters, or punctuation.
+TOKEN = re.compile(r"""[\w$@](?:(?:[.*-]\w\b){3,}|[\w$@]*(?:'\w+)?)|[.!?;\n,"“”„«»]""")
+SEPARATOR = re.compile("[.*_-]")
+SYMBOL = re.compile("[$@]")
 # Characters without width, which split a word for a program but not for a reader.
 INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
-# Digits and Cyrillic letters, and the Latin letters that they pass for. A 1 may also be an l.
-LOOKALIKES = str.maketrans("013457аеіорсух", "oieastaeiopcyx")
+# Digits, symbols and Cyrillic letters, and the Latin letters that they pass for. A 1 may also be an l.
+LOOKALIKES = str.maketrans("013457$@аеіорсух", "oieastsaaeiopcyx")
 STRETCHED = re.compile(r"(.)\1\1+")
-SUSPICIOUS = re.compile(f"[{''.join(map(chr, LOOKALIKES))}]|{STRETCHED.pattern}")
+SUSPICIOUS = re.compile(f"[{''.join(map(chr, LOOKALIKES))}]|{SEPARATOR.pattern}|{STRETCHED.pattern}")
 STEM_LENGTHS = range(4, 9)
 SCOPE_WORDS = 3
 REMEMBERED_TOKENS = 400_000
@@ -119,11 +122,16 @@ def tokens_of(text: str) -> list[str]:
 
 
 def disguised_words(token: str) -> set[str]:
-    """The other words that a token may spell with look-alike, styled or drawn-out letters. A number spells none."""
+    """The other words that a token may spell with look-alike, styled, separated or drawn-out letters.
+
+    A number spells none. A symbol may also just stand beside a word, as in "@name".
+    """
     unstyled = unicodedata.normalize("NFKC", token).lower()
     if token.isdigit() or unstyled == token and not SUSPICIOUS.search(token):
         return set()
-    spellings = {unstyled.translate(LOOKALIKES), unstyled.replace("1", "l").translate(LOOKALIKES)}
+    joined = SEPARATOR.sub("", unstyled)
+    words = (word for word in {joined, *SYMBOL.split(joined)} if any(map(str.isalpha, word)))
+    spellings = {word.replace("1", one).translate(LOOKALIKES) for word in words for one in "il"}
     drawn_out = filter(STRETCHED.search, spellings)
     return (spellings | {STRETCHED.sub(run, word) for word in drawn_out for run in (r"\1", r"\1\1")}) - {token}
 

@@ -39,6 +39,13 @@ DISGUISES = {
     "you m\u043er\u043en": "you moron",
     "you ＩＤＩＯＴ": "you idiot",
     "I will ki11 you": "I will kill you",
+    "you $cum": "you scum",
+    "you b@$tard": "you bastard",
+    "you @moron": "you moron",
+    "you i.d.i.o.t. Go": "you idiot. Go",
+    "you m-0-r-o-n": "you moron",
+    "you j_e_r_k": "you jerk",
+    "I will not k*i*l*l you": "I will not kill you",
 }
 
 
@@ -63,6 +70,12 @@ def test_numbers_and_doubled_letters_are_no_disguises():
     assert reader.read("You t0457")[0] == [2]
 
 
+def test_prices_addresses_and_abbreviations_are_no_disguises():
+    reader = ClauseReader(clause_grammar(), insults=["toast", "sites"])
+    assert reader.read("You owe $1735 or $70457 for v7.0.4.5.7, so r.s.v.p. to us@example.org")[0] == []
+    assert reader.read("Not plan a.Idiot")[0] == [1]
+
+
 def test_composition_multiplies_along_paths_and_adds_over_them():
     may_shout = Transducer(0, lambda state, symbol: [(symbol, 0, 1.0), (symbol.upper(), 0, 3.0)])
     one_shout = Transducer(0, lambda n, symbol: [(symbol, min(n + symbol.isupper(), 2), 0.5)], lambda n: float(n == 1))
