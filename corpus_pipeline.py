@@ -2,16 +2,18 @@
 
 Toxic documents go, one of each group of near duplicates stays, secrets are redacted, the sources are
 mixed to their weights, and what is taken is packed. Each stage's result is written to shared storage
-and read back, so a lost executor never repeats an earlier stage.
+and read back, so neither a lost executor nor a restart repeats an earlier stage.
 
 All stages but the last return their input's columns, any extra ones included. They read whole texts,
 take null texts as empty, accept null and repeated ids, and give an empty result for an empty table.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perkwise.llm import jobs, mixing, secret_scan, simhash, toxicity
-from perkwise.sources.storage import output_folder
+from perkwise.sources.storage import exists, output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +51,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, keeping each result in a folder under ``output``."""
+    """Apply the stages to the documents in ``sf_dir``, keeping each result in a folder under ``output``.
+
+    Given the ``output`` of an earlier run, it goes on after that run's last finished stage, so other
+    documents need another ``output``. Without one, every run starts afresh in a new folder.
+    """
     folder = output_folder(spark, output, "corpus")
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path = stage_folder(spark, folder, name)
+        if not exists(spark, path):
+            writer = stage(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
+
+
+def stage_folder(spark: SparkSession, output: str, name: str) -> str:
+    """Where a stage's result is or will be. A half-written attempt stays as it is, and the next goes beside it."""
+    attempts = (f"{output}/{name}-retry{n}" if n else f"{output}/{name}" for n in count())
+    return next(path for path in attempts if exists(spark, f"{path}/_SUCCESS") or not exists(spark, path))

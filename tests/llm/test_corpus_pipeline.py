@@ -2,6 +2,10 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus_data import prose, table, with_clashing_columns
 
@@ -37,3 +41,24 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert all(stage.isEmpty() for stage in run_on(spark, tmp_path, []))
+
+
+def test_a_restart_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name):
+        def mark(spark, docs, data_dir):
+            calls.append(name)
+            fails = calls == ["a", "b"]
+            return docs.withColumn("text", F.concat("text", F.raise_error("stopped") if fails else F.lit(name)))
+
+        return name, mark
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    table(spark, [(1, "", None, None, 0)], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    output = str(tmp_path / "stages")
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), output).select("text").collect() == [("abc",)]
+    assert calls == ["a", "b", "b", "c"] and corpus_pipeline.stage_folder(spark, output, "b") == f"{output}/b-retry1"
