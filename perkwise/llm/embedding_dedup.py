@@ -19,7 +19,7 @@ from perkwise.llm.arrays import numbers, offsets_of, ranges, run_starts, whole_g
 from perkwise.llm.blocks import search_in_blocks
 from perkwise.llm.columns import as_id, is_finite_vector
 from perkwise.llm.components import least_of_component, star_forest
-from perkwise.llm.multi_index import MultiIndex, unit_rows
+from perkwise.llm.multi_index import TRIAL_VECTORS, MultiIndex, unit_rows
 from perkwise.scale.hot_keys import lookup
 from perkwise.sources.storage import checkpoint
 
@@ -60,7 +60,7 @@ def embedding_groups(
 
     No link has a cosine below ``threshold``. The search is deep enough to find the share ``recall`` of the
     pairs right at the threshold, and more of the closer ones. The index is fitted on at most ``max_sample``
-    vectors, drawn by hash, and holds all of them.
+    vectors, drawn by hash, and holds all of them. The depth is tried out on further vectors, which the fit never saw.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
     vectors link only with those of their own length. Repeated rows link with each other. A row without
@@ -90,15 +90,17 @@ def embedding_groups(
 
 def _cells_to_visit(distinct: DataFrame, threshold: float, recall: float, max_sample: int) -> Column:
     """Fit an index whose grid grows with the table, and list for each ``vector`` the cells it must visit."""
-    n_codewords = min(math.isqrt(distinct.count() // CELL_VECTORS), max_sample // SAMPLED_PER_CODEWORD) or 1
-    n_sampled = min(max(n_codewords * SAMPLED_PER_CODEWORD, MIN_SAMPLE), max_sample)
+    n_vectors = distinct.count()
+    n_codewords = min(math.isqrt(n_vectors // CELL_VECTORS), max_sample // SAMPLED_PER_CODEWORD) or 1
+    n_held_out = min(TRIAL_VECTORS, n_vectors // 2)
+    n_sampled = min(max(n_codewords * SAMPLED_PER_CODEWORD, MIN_SAMPLE), max_sample) + n_held_out
     drawn = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(n_sampled).toArrow()[0].combine_chunks()
     if not len(drawn):
         return F.array().cast("array<long>")
     width = int(np.median(drawn.value_lengths()))
-    sample = _matrix(drawn, width)
-    index = MultiIndex.fit(sample, n_codewords)
-    n_visits = index.cells_for_recall(sample, threshold, recall)
+    fitted, held_out = np.split(_matrix(drawn, width), [len(drawn) - n_held_out])
+    index = MultiIndex.fit(fitted, n_codewords)
+    n_visits = index.cells_for_recall(held_out, threshold, recall)
 
     @F.arrow_udf("array<long>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:

@@ -80,19 +80,21 @@ class MultiIndex:
             frontier[each, row] = to_rows[each, row] + to_columns[each, column + 1]
         return cells
 
-    def cells_for_recall(self, sample: np.ndarray, threshold: float, recall: float, seed: int = 0) -> int:
+    def cells_for_recall(self, held_out: np.ndarray, threshold: float, recall: float, seed: int = 0) -> int:
         """How many cells each vector must visit for this share of the pairs at or above ``threshold`` to meet.
 
-        The share must hold for the sample's own links, found by brute force, and for the hardest case:
-        partners placed exactly at the threshold, in directions in which the sample varies.
+        The share must hold for the links within ``held_out``, found by brute force, and for the hardest case:
+        partners placed exactly at the threshold, in directions in which these vectors vary. They must have had
+        no part in the fit: a fitted vector has pulled its codewords toward itself, and is met too easily.
         """
-        random, trial = np.random.default_rng(seed), sample[:TRIAL_VECTORS]
+        random, trial = np.random.default_rng(seed), held_out[:TRIAL_VECTORS]
         drift = random.permutation(trial) - random.permutation(trial)
         aside = unit_rows(drift - trial * (drift * trial).sum(axis=1, keepdims=True))
         at_threshold = unit_rows(threshold * trial + np.sqrt(1 - threshold**2) * aside)
         links = random.permutation(np.argwhere(np.triu(trial @ trial.T >= threshold, 1)))[:TRIAL_VECTORS]
         trials = [(trial, at_threshold), (trial[links[:, 0]], trial[links[:, 1]])]
-        return max(self._cells_to_meet(left, right, recall) for left, right in trials if len(left))
+        depths = (self._cells_to_meet(left, right, recall) for left, right in trials if len(left))
+        return max(depths, default=self.n_cells)
 
     def _cells_to_meet(self, left: np.ndarray, right: np.ndarray, recall: float) -> int:
         """Two vectors meet as soon as either visits the cell that the other lies in."""

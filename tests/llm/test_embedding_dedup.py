@@ -1,6 +1,7 @@
 """Links and groups against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from perkwise.llm import jobs
@@ -41,6 +42,16 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_is_linked
     assert link_recall(embeddings, groups).first() == (*expected, pytest.approx(expected[0] / expected[1]))
 
 
+def test_recall_just_above_the_threshold_holds_on_a_large_table(spark):
+    rng, n_pairs = np.random.default_rng(3), 50_000
+    originals = unit_rows(rng.normal(size=(n_pairs, 64)))
+    vectors = np.vstack([originals, turned(originals, rng.uniform(0.95, 0.96, n_pairs), rng)]).astype(np.float32)
+    embeddings = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    component = embedding_groups(embeddings).toArrow().sort_by("vec_id")["component_id"].to_numpy()
+    assert (component[:n_pairs] == np.arange(n_pairs)).all()
+    assert (component[n_pairs:] == component[:n_pairs]).mean() >= 0.97
+
+
 def test_crowds_and_copies_are_counted_exactly_across_tiles(strained_spark):
     rng = np.random.default_rng(2)
     others = unit_rows(rng.normal(size=(200, 16)))
@@ -66,6 +77,11 @@ def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(table(spark, [], EMBEDDINGS)).isEmpty()
 
 
+def test_a_single_distinct_vector_is_grouped_with_its_copies(spark):
+    groups = embedding_groups(table(spark, [(1, [1.0, 2.0]), (2, [1.0, 2.0])], EMBEDDINGS))
+    assert sorted(groups.collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_the_job_keeps_vectors_that_resemble_no_other(spark, tiny_dir):
     vectors = jobs.read_table(spark, tiny_dir, "embeddings").toArrow().sort_by("vec_id")["embedding"].to_pylist()
     alone = ~true_links(np.array(vectors)).any(axis=1)
