@@ -1,7 +1,7 @@
 """Find and redact credentials, with built-in functions only.
 
-Three patterns catch the well-known shapes. Every other long token is a suspect until the randomness
-battery shows that it has structure. Benjamini-Hochberg control over the whole corpus decides which
+Three patterns catch the well-known shapes. Every other token of 16 or more characters is a suspect until the
+randomness battery shows that it has structure. Benjamini-Hochberg control over the whole corpus decides which
 suspects are cleared, so that random strings make up at most a set share of them. It is applied per
 encoding and length band: the many easy verdicts on long tokens must not lower the bar for short ones.
 
@@ -20,7 +20,12 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 SHORTEST_VALUE = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
-SUSPECT = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+# In fewer characters than these, the battery cannot tell an ordinary word from a random key.
+SUSPECT = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+# Ordinary words abound below this length. They get a band of their own, or they would lower the bar for longer keys.
+SHORT_BAND_END = 20
+# In that band the battery is too weak for names like expectedClassName. Under 0.3% of base62 keys have their shape.
+JOINED_WORDS = "^[/_-]*+(?:[A-Z]?[a-z]++[/_-]*+)++$"
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -36,7 +41,7 @@ def _evidence(token: Column) -> Column:
     """A token's ``stratum``, and its p-value as a ``grade`` of the grid: the higher, the more structure."""
 
     def describe(tests: Column) -> Column:
-        band = F.length(F.bin(F.length(token)))
+        band = F.when(F.length(token) < SHORT_BAND_END, 0).otherwise(F.length(F.bin(F.length(token))))
         grade = F.least(F.floor(-F.log2(tests["p_value"]) * GRID_STEPS), F.lit(GRID_END))
         return F.struct(F.concat_ws("/", tests["encoding"], band).alias("stratum"), grade.alias("grade"))
 
@@ -89,7 +94,8 @@ def secret_spans(text: Column, grades: Mapping[str, int]) -> Column:
 
     def is_random(token: Column) -> Column:
         cleared = let(_evidence(token), lambda e: e["grade"] >= F.try_element_at(bars, e["stratum"]))
-        return ~F.coalesce(cleared, F.lit(False))
+        is_name = (F.length(token) < SHORT_BAND_END) & token.rlike(JOINED_WORDS)
+        return ~is_name & ~F.coalesce(cleared, F.lit(False))
 
     def listed(span: Column, covered_to: Column) -> Column:
         is_news = (span["order"] < len(PATTERN_KINDS)) | (span["end"] > covered_to)

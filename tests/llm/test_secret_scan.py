@@ -101,6 +101,26 @@ def test_random_tokens_are_reported_and_ordinary_ones_cleared(spark):
     assert sum(reported) >= 196
 
 
+def test_keys_of_16_to_19_characters_are_redacted_and_words_as_long_are_kept(spark):
+    words = ["responsibilities", "characterization", "misunderstanding", "telecommunications", "incomprehensibility"]
+    words += ["Geschwindigkeiten", "Krankenversicherung", "desafortunadamente", "state-of-the-art", "MAX_RETRY_ATTEMPTS"]
+    words += ["RankingEvaluator", "expectedClassName", "indexToStringPath", "getElementsByName"]
+    # The keys are made up for the test.
+    alphabets = (BASE62, string.ascii_uppercase + "234567")
+    keys = [random_token(seed, alphabet, 16 + seed % 4) for alphabet in alphabets for seed in range(8)]
+    texts = [f"é {token}." for token in words + keys]
+    redacted = [text for _, text in sorted(redact_secrets(table(spark, enumerate(texts), TEXTS)).collect())]
+    assert redacted == texts[: len(words)] + ["é [REDACTED]."] * len(keys)
+
+
+def test_short_words_do_not_lower_the_bar_for_longer_keys(spark):
+    # The keys and words are made up for the test.
+    keys = [(seed, random_token(seed, length=24)) for seed in range(200)]
+    words = [(None, random_token(seed, string.ascii_lowercase, 17)) for seed in range(1000)]
+    found = dict(scan_secrets(table(spark, keys + words, TEXTS)).where(F.size("spans") > 0).collect())
+    assert found == {seed: [("random", 0, 24)] for seed, _ in keys}
+
+
 def test_redaction_replaces_overlapping_spans_once_and_touches_nothing_else(spark):
     filler, digest = "😀" + prose(1, 700), random_token(1, "0123456789abcdef", 40)
     edits = {
