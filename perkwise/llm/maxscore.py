@@ -3,15 +3,19 @@
 Each shard of the rows is indexed by term. A query traverses the postings of its essential terms only:
 the others together cannot lift a row to the k-th best score known. They are just probed, for the rows
 that are still competitive. The shards' best rows are then merged. Weights may be negative.
+
+Scores are summed as longs where the lengths of the vectors rule out an overflow, and else as Python integers.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from perkwise.llm.arrays import run_starts
 from perkwise.llm.blocks import search_in_blocks
@@ -20,10 +24,36 @@ from perkwise.sources.storage import checkpoint
 
 SHARD_POSTINGS = 1 << 20
 BLOCK_QUERIES = 2_048
-# Below this squared length, no inner product of two vectors, nor any part of one, overflows a long.
-MAX_SQUARED_LENGTH = 9e18
+# If the lengths of two vectors multiply to less, neither their inner product nor any part of it overflows a long.
+SAFE_LENGTH_PRODUCT = 9e18
+
+_HITS = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "width": pa.int64(), "digits": pa.binary(), "score": pa.int64()}
+)
+
+
+def _lengths(table: pa.Table) -> np.ndarray:
+    """The Euclidean length of each row's ``weights``."""
+    lists = table["weights"].combine_chunks()
+    squares = lists.flatten().to_numpy().astype(np.float64) ** 2
+    return np.sqrt(np.bincount(lists.value_parent_indices().to_numpy(), squares, len(lists)))
+
+
+def _sortable(scores: np.ndarray) -> list:
+    """Columns ``width``, ``digits`` and ``score``, which together sort like the scores, however large.
+
+    A score that fits a long has width 0. Any other is given by its bytes, and by their number with its sign.
+    """
+
+    def parts(score: int) -> tuple[int, bytes | None, int | None]:
+        if -(2**63) <= score < 2**63:
+            return 0, None, score
+        width = score.bit_length() // 8 + 1
+        return width if score > 0 else -width, score.to_bytes(width, signed=True), None
 
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+    if scores.dtype == object and len(scores):
+        return [*map(list, zip(*map(parts, scores)))]
+    return [np.zeros(len(scores), np.int64), pa.nulls(len(scores), pa.binary()), scores.astype(np.int64)]
 
 
 class Postings:
@@ -34,7 +64,7 @@ class Postings:
         self._rows, self._impacts = rows, impacts
         if 2 * len(rows) >= n_rows:
             # A list this full takes less room, and needs no search, when it is addressed by row.
-            self._rows, self._impacts = None, np.zeros(n_rows, np.int64)
+            self._rows, self._impacts = None, np.zeros(n_rows, impacts.dtype)
             self._impacts[rows] = impacts
 
     def bound(self, weight: int) -> int:
@@ -57,15 +87,21 @@ class Shard:
     """An inverted index over rows of ``vec_id``, ``terms`` and ``weights``."""
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by("vec_id")
-        self._ids = table["vec_id"].to_numpy()
-        lists = table["terms"].combine_chunks()
+        self._table = table.sort_by("vec_id")
+        self._ids = self._table["vec_id"].to_numpy()
+        self._longest = float(_lengths(table).max(initial=1))
+        self._postings: dict[type, dict[int, Postings]] = {}
+
+    def _index(self, dtype: type) -> dict[int, Postings]:
+        """The postings of each term, as longs or, for ``object``, as Python integers."""
+        lists = self._table["terms"].combine_chunks()
         terms = lists.flatten().to_numpy()
         order = np.argsort(terms, kind="stable")
         starts = run_starts(terms[order])
         rows = np.split(lists.value_parent_indices().to_numpy()[order], starts[1:])
-        impacts = np.split(table["weights"].combine_chunks().flatten().to_numpy()[order], starts[1:])
-        self._postings = {
+        weights = self._table["weights"].combine_chunks().flatten().to_numpy()[order]
+        impacts = np.split(np.frompyfunc(int, 1, 1)(weights) if dtype is object else weights.astype(dtype), starts[1:])
+        return {
             term: Postings(*posting, len(self._ids))
             for term, *posting in zip(terms[order[starts]].tolist(), rows, impacts)
         }
@@ -74,18 +110,22 @@ class Shard:
         self, own_id: int, terms: Sequence[int], weights: Sequence[int], k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows other than ``own_id``; the smaller id wins a tie."""
-        query = [(self._postings[term], weight) for term, weight in zip(terms, weights) if term in self._postings]
-        rows, scores = self._competitive(query, k + 1)
-        best = np.lexsort((rows, -scores))[: k + 1]
+        dtype = np.int64 if max(math.hypot(*weights), 1) * self._longest < SAFE_LENGTH_PRODUCT else object
+        if dtype not in self._postings:
+            self._postings[dtype] = self._index(dtype)
+        postings = self._postings[dtype]
+        query = [(postings[term], int(weight)) for term, weight in zip(terms, weights) if term in postings]
+        rows, scores = self._competitive(query, k + 1, dtype)
+        best = np.argsort(-scores, kind="stable")[: k + 1]
         best = best[self._ids[rows[best]] != own_id][:k]
         return self._ids[rows[best]], scores[best]
 
-    def _competitive(self, query: list[tuple[Postings, int]], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows with their full scores, among them all that reach the k-th best score."""
+    def _competitive(self, query: list[tuple[Postings, int]], k: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """Rows in ascending order with their full scores, among them all that reach the k-th best score."""
         query.sort(key=lambda term: -term[0].bound(term[1]))
         # headroom[i] bounds what the terms from i on can add to any row.
         headroom = [*accumulate((postings.bound(weight) for postings, weight in reversed(query)), initial=0)][::-1]
-        scores, threshold, n_essential = np.zeros(len(self._ids), np.int64), None, 0
+        scores, threshold, n_essential = np.zeros(len(self._ids), dtype), None, 0
         while n_essential < len(query) and (threshold is None or headroom[n_essential] >= threshold):
             postings, weight = query[n_essential]
             postings.traverse(weight, scores)
@@ -114,10 +154,16 @@ class Shard:
 def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """``vec_id`` and a ``vector`` that maps each dimension of ``embedding`` to ``floor(scale * x)``.
 
-    Embeddings that are null, or hold a null or non-finite component, are left out.
+    The weights are whole numbers kept as doubles, since a long cannot hold them all. Embeddings that are
+    null, or hold a null or non-finite component, are left out.
     """
+
+    def whole(x: Column) -> Column:
+        # Spark's floor stops at the ends of a long. From 2**52 on, every double is whole already.
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
     embedding = F.col("embedding").cast("array<double>")
-    entries = F.transform(embedding, lambda x, dimension: F.struct(dimension, F.floor(x * scale)))
+    entries = F.transform(embedding, lambda x, dimension: F.struct(dimension, whole(x * scale)))
     finite = embeddings.where(is_finite_vector(embedding))
     return finite.select("vec_id", F.map_from_entries(entries).alias("vector"))
 
@@ -134,32 +180,38 @@ def top_k(
     Both sides have ``vec_id`` and a sparse or dense ``vector``, a map from integer terms to integer
     weights. Absent terms and null weights count as 0. A query never finds its own id, and the smaller id
     wins a tie. Rows that share an id count once, with the greatest of their vectors. Rows without an id or
-    a vector take no part, nor do vectors so long (3e9) that their scores might not fit a long.
+    a vector take no part. A hit whose score does not fit a long has its exact rank, and a null ``score``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def search(block: pa.Table, table: pa.Table) -> pa.Table:
+    def hits_in(block: pa.Table, table: pa.Table) -> pa.Table:
         if not block.num_rows or not table.num_rows:
             return _HITS.empty_table()
         shard = Shard(table)
         ids, scores = zip(*(shard.search(q["vec_id"], q["terms"], q["weights"], k) for q in block.to_pylist()))
         askers = np.repeat(block["vec_id"].to_numpy(), [*map(len, ids)])
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _HITS.names)
+        return pa.table([askers, np.concatenate(ids), *_sortable(np.concatenate(scores))], schema=_HITS)
+
+    def search(block: pa.Table, table: pa.Table) -> pa.Table:
+        # Very long vectors are indexed apart, so that the others keep the fast arithmetic.
+        is_long = _lengths(table) >= math.sqrt(SAFE_LENGTH_PRODUCT)
+        return pa.concat_tables(hits_in(block, table.filter(part)) for part in (~is_long, is_long))
 
     rows = _stored(candidates)
     shard_rows = shard_postings // int(1 + (rows.agg(F.avg(F.size("terms"))).first()[0] or 0)) + 1
-    schema = "query_id long, vec_id long, score long"
+    schema = "query_id long, vec_id long, width long, digits binary, score long"
     hits = search_in_blocks(_stored(queries), rows, search, schema, block_queries, shard_rows)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best_first = Window.partitionBy("query_id").orderBy(*map(F.desc, ("width", "digits", "score")), "vec_id")
+    rank = F.row_number().over(best_first)
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _stored(vectors: DataFrame) -> DataFrame:
     """One row per usable id, with the ``terms`` whose ``weights`` are not zero."""
-    entries = F.filter(F.map_entries(F.col("vector").cast("map<long,long>")), lambda entry: entry["value"] != 0)
-    squared = F.aggregate(F.map_values("vector"), F.lit(0.0), lambda total, w: total + F.pow(F.zeroifnull(w), 2))
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared < MAX_SQUARED_LENGTH))
+    weight = "double" if vectors.select("vector").schema[0].dataType.valueType == DoubleType() else "long"
+    entries = F.filter(F.map_entries(F.col("vector").cast(f"map<long,{weight}>")), lambda entry: entry["value"] != 0)
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
     listed = usable.select(as_id("vec_id"), entries.alias("entries"))
     vector = F.struct(F.col("entries.key").alias("terms"), F.col("entries.value").alias("weights"))
     return checkpoint(listed.groupBy("vec_id").agg(F.max(vector).alias("vector")).select("vec_id", "vector.*"))

@@ -1,9 +1,11 @@
 """Top-k search against scoring every pair."""
 
+import math
 import random
 from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -61,7 +63,29 @@ def test_unusable_embeddings_take_no_part_and_few_candidates_are_all_returned(sp
     embeddings = [(0, [0.5, -0.01]), (1, [0.0, 0.0]), (2, [-0.5]), (3, []), *enumerate(odd, 4)]
     vectors = quantize(with_clashing_columns(table(spark, embeddings, EMBEDDINGS)))
     found = top_k(vectors.where("vec_id IN (0, 5)"), vectors, 20)
-    assert sorted(found.collect()) == [(0, 1, 1, 0), (0, 2, 3, 0), (0, 3, 2, -1024)]
+    assert sorted(found.collect()) == [(0, 1, 8, None), (0, 2, 1, 0), (0, 3, 3, 0), (0, 4, 2, -1024)]
+
+
+def ranked(vectors, k):
+    hits = [(q, rank, *hit) for q in vectors for rank, hit in enumerate(best(q, vectors[q], vectors, k), 1)]
+    return sorted((*hit, score if -(2**63) <= score < 2**63 else None) for *hit, score in hits)
+
+
+@pytest.mark.parametrize("k", [3, 60])
+def test_very_long_embeddings_are_ranked_exactly_as_queries_and_as_candidates(spark, k):
+    rng = random.Random(2)
+    values = [[size * rng.uniform(-1, 1) for _ in range(3)] for size in [1] * 30 + [1e8, 1e12, 1e17, 1e30, 3e38] * 4]
+    values += [[1e30, 1.0, 0.0], [1e30, 2.0, 0.0], [-1e30, 1.0, 0.0], [-1e30, 2.0, 0.0], [0.0, 1.0, 0.0], [0.0], []]
+    embeddings = table(spark, enumerate(values), EMBEDDINGS)
+    vectors = {i: {term: math.floor(64 * x) for term, x in enumerate(row)} for i, row in embeddings.collect()}
+    rows = quantize(embeddings)
+    assert sorted(top_k(rows, rows, k, shard_postings=100).collect()) == ranked(vectors, k)
+
+
+def test_scores_are_exact_up_to_the_ends_of_a_long(spark):
+    vectors = dict(enumerate([{0: 1, 1: 1}, {0: 2**63 - 1}, {0: 2**63 - 1, 1: 1}, {0: -(2**63), 1: -1}, {0: -(2**63)}]))
+    rows = table(spark, vectors.items(), VECTORS)
+    assert sorted(top_k(rows, rows, 4, shard_postings=1).collect()) == ranked(vectors, 4)
 
 
 def test_an_empty_side_gives_no_hits(spark):
