@@ -1,6 +1,6 @@
 """Take in the rows of growing logs exactly once, whatever arrival time they carry."""
 
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -62,9 +62,9 @@ class Inbox:
         """For each intake, the months in which its rows arrived."""
         return {intake: self._log.months(intake) for intake in self._log.batches()}
 
-    def arrived_in(self, months: Container[int]) -> DataFrame:
+    def arrived_in(self, months: Collection[int]) -> DataFrame:
         """The rows of all intakes that arrived in these months."""
-        return self._log.read_months(months.__contains__)
+        return self._log.read_months(months)
 
     def batches(self, after: int | None) -> Iterator[tuple[int, DataFrame]]:
         """Number and rows of each batch after the given one: some months of an intake, the oldest first."""
@@ -72,7 +72,7 @@ class Inbox:
             for _, period in groupby(self._log.months(intake), lambda month: month // int(label.removeprefix("by"))):
                 months = list(period)
                 if after is None or batch_number(intake, months[-1]) > after:
-                    rows = self._log.read_months(months.__contains__, intake, intake)
+                    rows = self._log.read_months(months, intake, intake)
                     yield batch_number(intake, months[-1]), rows.drop("batch")
 
     def stream(self, n_batches: int, max_bytes: int) -> DataFrame:

@@ -7,7 +7,7 @@ overwritten. A table has one writer at a time, and any number of readers.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -90,34 +90,33 @@ class BatchLog:
     def read(self, first: int = 0, last: float = float("inf"), during: Stretches | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``; with ``during``, those whose span meets a stretch."""
         if during is None:
-            return self._scan([self.folder(n) for n in self.batches() if first <= n <= last])
-        (begins, ends), meets = self._span, F.lit(False)
-        for since, until in ((instant(since), instant(until)) for since, until in during):
+            return self._scan(first, last)
+        (begins, ends), in_its_months, meets = self._span, F.lit(False), F.lit(False)
+        for start, end in during:
+            # A row is filed where it ends, so one that lasts a while may lie in any later month.
+            last_month = month_number(end if begins == ends else datetime.max)
+            in_its_months |= F.col("month").between(month_number(start), last_month)
+            since, until = instant(start), instant(end)
             on_its_days = (F.col("last_day") >= since.cast("date")) & (F.col("first_day") <= until.cast("date"))
             meets |= on_its_days & (F.col(ends) >= since) & (F.col(begins) <= until)
+        return self._scan(first, last, in_its_months & meets)
 
-        def may_meet(month: int) -> bool:
-            return any(month_number(a) <= month and (begins != ends or month <= month_number(b)) for a, b in during)
-
-        return self._scan(self._month_folders(may_meet, first, last), meets)
-
-    def read_months(self, wanted: Callable[[int], bool], first: int = 0, last: float = float("inf")) -> DataFrame:
+    def read_months(self, wanted: Collection[int], first: int = 0, last: float = float("inf")) -> DataFrame:
         """The rows of the batches from ``first`` to ``last`` that end in a wanted month."""
-        return self._scan(self._month_folders(wanted, first, last))
+        return self._scan(first, last, F.col("month").isin([*wanted]))
 
     def folder(self, batch_id: int) -> str:
         """The one folder that holds a complete batch."""
         return f"{self._path}/batch={batch_id}/{self._writes[batch_id]['write']}"
 
-    def _month_folders(self, wanted: Callable[[int], bool], first: int, last: float) -> list[str]:
-        chosen = (n for n in self.batches() if first <= n <= last)
-        return [f"{self.folder(n)}/month={month}" for n in chosen for month in self.months(n) if wanted(month)]
-
-    def _scan(self, folders: list[str], condition: Column | str = "true") -> DataFrame:
+    def _scan(self, first: int, last: float, condition: Column | str = "true") -> DataFrame:
+        folders = [self.folder(n) for n in self.batches() if first <= n <= last]
         schema = f"{self._schema}, batch bigint"
         if not folders:
             return small_table(self._spark, [], schema).limit(0)
-        reader = self._spark.read.schema(f"{schema}, first_day date, last_day date").option("basePath", self._path)
+        if self._span:
+            schema += ", first_day date, last_day date, month int"
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*folders).where(condition).select(*self._fields.names, "batch")
 
 

@@ -79,6 +79,19 @@ def test_a_one_day_batch_reads_no_more_after_twelve_months_than_after_two(spark,
     assert scanned_for(15) == [29, 31]
 
 
+def test_months_are_skipped_by_partition_pruning(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMAS["purchases"], span=("ts", "ts"))
+    log.append(0, frame(spark, [], "purchases"))
+    assert log.read_months([0]).isEmpty()
+    log.append(1, frame(spark, [purchase(n, 1, 800 * n, "1") for n in range(3)], "purchases"))
+    for rows in (log.read(during=[(at(790), at(810))]), log.read_months(log.months(1)[1:2])):
+        assert [(row.purchase_id, row.batch) for row in rows.collect()] == [(1, 1)]
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert "month" in scan.metadata().apply("PartitionFilters")
+        assert scan.metrics().apply("numFiles").value() == 1
+    assert log.read(during=[]).isEmpty() and log.read_months([]).isEmpty()
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path / "a log"), PAIRS), frame(spark, [("a", 1)], PAIRS)
     with pytest.raises(PySparkException):
