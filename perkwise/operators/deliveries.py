@@ -79,7 +79,7 @@ def offer_versions(accepted: DataFrame) -> DataFrame:
     deliveries = latest_lines(accepted.withColumn("channels", F.sort_array("channels")), "delivered_ts")
 
     def versions(lane: Lane) -> DataFrame:
-        compared = lane.running(lane.rows(deliveries), ["delivered_ts"], previous=last_before(terms))
+        compared = lane.running(lane.gathered_rows(deliveries), ["delivered_ts"], previous=last_before(terms))
         changes = compared.where(~terms.eqNullSafe(F.col("previous"))).drop("previous")
         return lane.running(
             changes, ["delivered_ts"], version=sum_so_far(F.lit(1)), valid_to=next_value("delivered_ts")

@@ -43,24 +43,32 @@ class HotKeys:
     """The hot values of one column, each with the number of parts to cut it into.
 
     A few are ``listed`` as literals, so that filters on them reach the file scan. More are kept in a
-    ``table``, which is broadcast only if its counted size allows.
+    ``table``, which is broadcast only if its counted size allows. ``n_rows`` is about how many rows all
+    keys have together, or 0 if that is unknown.
     """
 
     column: str
     listed: Mapping[object, int] = field(default_factory=dict)
     table: DataFrame | None = None
+    n_rows: float = 0
 
     @classmethod
     def of(cls, sizes: DataFrame) -> "HotKeys":
-        """Freeze a frame of distinct keys and their row counts, so that all its users see the same set."""
+        """Freeze a frame of distinct keys and their row counts, so that all its users see the same set.
+
+        A row without a key, if there is one, counts the rows of all keys.
+        """
         spark, (column, n_rows) = sizes.sparkSession, sizes.columns
         n_salts = F.ceil(F.col(n_rows) * SALTS_PER_HOT_KEY / hot_key_rows(spark))
-        keys = sizes.select(column, F.least(n_salts, F.lit(4 * shuffle_width(spark))).cast("int").alias(_N_SALTS))
-        first = keys.take(MAX_LISTED_KEYS + 1)
-        if len(first) <= MAX_LISTED_KEYS:
-            return cls(column, dict(sorted(first)))
-        table = checkpoint(keys)
-        return cls(column, table=F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table)
+        sizes = sizes.withColumn(_N_SALTS, F.least(n_salts, F.lit(4 * shuffle_width(spark))).cast("int"))
+        first = sizes.take(MAX_LISTED_KEYS + 2)
+        listed = sorted((key, salts) for key, _, salts in first if key is not None)
+        if len(listed) <= MAX_LISTED_KEYS:
+            return cls(column, dict(listed), n_rows=sum(size for key, size, _ in first if key is None))
+        sizes, is_total = checkpoint(sizes), F.col(column).isNull()
+        n_keys, total = sizes.agg(F.count(column), F.sum(F.when(is_total, F.col(n_rows)))).first()
+        table = sizes.where(~is_total).drop(n_rows)
+        return cls(column, table=F.broadcast(table) if n_keys <= MAX_BROADCAST_KEYS else table, n_rows=total or 0)
 
     def __bool__(self) -> bool:
         return bool(self.listed) or self.table is not None
@@ -105,7 +113,7 @@ class HotKeys:
 
 
 def find_hot_keys(column: str, rows: DataFrame, partners: DataFrame | None = None) -> HotKeys:
-    """The values of ``column`` with too many rows for one task.
+    """The values of ``column`` with too many rows for one task, and the number of rows in all.
 
     If ``rows`` will be joined to ``partners``, the rows of both count, and a key is also hot when
     the join would compare too many pairs.
@@ -119,9 +127,9 @@ def find_hot_keys(column: str, rows: DataFrame, partners: DataFrame | None = Non
     return HotKeys.of(
         sides.where(F.col(column).isNotNull())
         .sample(fraction, seed=0)
-        .groupBy(column)
+        .rollup(column)
         .agg((F.count("*") / fraction).alias("n_rows"), n_pairs.alias("n_pairs"))
-        .where((F.col("n_rows") > limit) | (F.col("n_pairs") > limit * PAIRS_PER_ROW))
+        .where(F.col(column).isNull() | (F.col("n_rows") > limit) | (F.col("n_pairs") > limit * PAIRS_PER_ROW))
         .drop("n_pairs")
     )
 

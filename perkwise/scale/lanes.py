@@ -4,6 +4,7 @@ In the ordinary lane a table is shuffled by the key once, and removing copies, j
 and grouping all reuse that shuffle. In the hot lane no step ever gathers a key in one task.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame
 from perkwise.scale.hot_keys import HotKeys
 from perkwise.scale.running import Measure, running, running_in_place
 
+TASK_ROWS_SETTING = "spark.perkwise.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Lane:
@@ -24,10 +28,25 @@ class Lane:
         """The rows of ``table`` whose key is in this lane."""
         return self.keys.select(table, self.is_hot)
 
+    def gathered_rows(self, table: DataFrame) -> DataFrame:
+        """Like ``rows``; ordinary keys are shuffled into tasks whose size does not grow with the input.
+
+        Spark sizes tasks by compressed shuffle bytes, but the steps that reuse this shuffle hold some
+        thirty times as much. So once the rows outgrow one task per core, their number sets the tasks.
+        """
+        rows, spark = self.rows(table), table.sparkSession
+        if self.is_hot:
+            return rows
+        n_cores = spark.sparkContext.defaultParallelism
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        n_waves = math.ceil(self.keys.n_rows / (n_cores * task_rows))
+        if n_waves <= 1:
+            return rows.repartition(self.keys.column)
+        return rows.repartition(n_waves * n_cores, self.keys.column)
+
     def distinct_rows(self, table: DataFrame) -> DataFrame:
-        """Like ``rows``, with copies removed."""
-        rows = self.rows(table)
-        return (rows if self.is_hot else rows.repartition(self.keys.column)).distinct()
+        """Like ``gathered_rows``, with copies removed."""
+        return self.gathered_rows(table).distinct()
 
     def running(
         self, rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), **measures: Measure

@@ -96,7 +96,7 @@ class PurchaseVisits(LogSummary):
 
         def visits(lane: Lane) -> DataFrame:
             return (
-                number_islands(lane, lane.rows(parts), ["first_ts", "purchase_id"], F.col("last_ts") + gap)
+                number_islands(lane, lane.gathered_rows(parts), ["first_ts", "purchase_id"], F.col("last_ts") + gap)
                 .groupBy("user_id", "island")
                 .agg(*(how.alias(name) for name, how in _span_aggregates().items()))
             )

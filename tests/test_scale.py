@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from perkwise.scale import hot_keys, range_maxima
 from perkwise.scale.hot_keys import SALT, find_hot_keys, lookup, with_group_figures
-from perkwise.scale.lanes import by_lane
+from perkwise.scale.lanes import TASK_ROWS_SETTING, Lane, by_lane
 from perkwise.scale.running import (
     last_before,
     max_before,
@@ -102,6 +102,18 @@ def test_lanes_divide_the_rows(strained_spark, max_listed):
     assert Counter(map(tuple, tagged.collect())) == {(1, True): 150, (2, False): 3}
 
 
+@pytest.mark.parametrize("rows_per_core", [200, 1_000])
+def test_more_rows_make_more_tasks_not_larger_ones(spark, max_listed, rows_per_core):
+    session = spark.newSession()
+    session.conf.set(hot_keys.HOT_KEY_ROWS_SETTING, "100")
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    n_rows = rows_per_core * spark.sparkContext.defaultParallelism
+    rows = session.range(-150, n_rows).select(F.greatest("id", F.lit(-1)).alias("key"))
+    ordinary = Lane(find_hot_keys("key", rows), is_hot=False).distinct_rows(rows)
+    tasks = Counter(ordinary.select(F.spark_partition_id()).collect())
+    assert tasks.total() == n_rows and max(tasks.values()) < 150
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_null_safe_join(any_spark, how):
     facts = frame(any_spark, enumerate([1] * 200 + [None] * 200 + [2, 2, 3]), "id bigint, key bigint")
