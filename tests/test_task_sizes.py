@@ -14,6 +14,7 @@ TASK_ROWS = 100
 PER_USER_JOBS = [
     "fit_response_model",
     "response_features",
+    "response_model",
 ]
 
 
