@@ -15,6 +15,7 @@ PER_USER_JOBS = [
     "fit_response_model",
     "response_features",
     "response_model",
+    "response_model_tuning",
 ]
 
 
