@@ -16,6 +16,7 @@ PER_USER_JOBS = [
     "response_features",
     "response_model",
     "response_model_tuning",
+    "reward_budget_allocation",
 ]
 
 
