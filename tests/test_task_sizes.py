@@ -17,6 +17,7 @@ PER_USER_JOBS = [
     "response_model",
     "response_model_tuning",
     "reward_budget_allocation",
+    "score_calibration",
 ]
 
 
