@@ -18,6 +18,7 @@ PER_USER_JOBS = [
     "response_model_tuning",
     "reward_budget_allocation",
     "score_calibration",
+    "score_gains",
 ]
 
 
