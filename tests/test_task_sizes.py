@@ -20,6 +20,7 @@ PER_USER_JOBS = [
     "score_calibration",
     "score_gains",
     "score_ranking_quality",
+    "window_spend_model",
 ]
 
 
