@@ -21,6 +21,7 @@ PER_USER_JOBS = [
     "score_gains",
     "score_ranking_quality",
     "window_spend_model",
+    "channel_removal_effects",
 ]
 
 
