@@ -22,6 +22,7 @@ PER_USER_JOBS = [
     "score_ranking_quality",
     "window_spend_model",
     "channel_removal_effects",
+    "trial_readout",
 ]
 
 
