@@ -23,6 +23,7 @@ PER_USER_JOBS = [
     "window_spend_model",
     "channel_removal_effects",
     "trial_readout",
+    "trial_uplift_gains",
 ]
 
 
