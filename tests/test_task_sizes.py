@@ -24,6 +24,7 @@ PER_USER_JOBS = [
     "channel_removal_effects",
     "trial_readout",
     "trial_uplift_gains",
+    "trial_uplift_model",
 ]
 
 
