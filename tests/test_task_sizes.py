@@ -25,6 +25,7 @@ PER_USER_JOBS = [
     "trial_readout",
     "trial_uplift_gains",
     "trial_uplift_model",
+    "response_tree_model",
 ]
 
 
