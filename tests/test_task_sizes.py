@@ -27,6 +27,7 @@ PER_USER_JOBS = [
     "trial_uplift_model",
     "response_tree_model",
     "score_open_exposures",
+    "windfall_rewards",
 ]
 
 
