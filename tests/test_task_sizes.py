@@ -28,6 +28,7 @@ PER_USER_JOBS = [
     "response_tree_model",
     "score_open_exposures",
     "windfall_rewards",
+    "exposure_fatigue",
 ]
 
 
