@@ -54,7 +54,7 @@ class JoinedLedger:
         reached = F.col("so_far") >= F.col("target")
         return (
             self._join(self.windows.withColumns(instants), "earliest", "left")
-            .withColumn("so_far", so_far)
+            .withColumns({"so_far": so_far, "place": F.row_number().over(in_order)})
             .groupBy(*self.windows.columns)
             .agg(
                 *(F.count(values).alias(f"{name}_count") for name, values in spans.items()),
@@ -62,7 +62,8 @@ class JoinedLedger:
                 F.max("so_far").alias("peak_cents"),
                 F.max(spans["window"]).alias("largest_cents"),
                 F.min(F.when(reached, ts)).alias("reached_ts"),
-                F.min(F.when(reached, F.struct("ts", "purchase_id")))["purchase_id"].alias("reached_by"),
+                # Choosing by a number, not by a struct, keeps this a hash aggregate.
+                F.min_by("purchase_id", F.when(reached, F.col("place"))).alias("reached_by"),
             )
         )
 

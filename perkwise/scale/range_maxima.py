@@ -3,16 +3,19 @@
 Joining each range to all the values inside it is quadratic when a key has many of both. Instead the
 values are grouped into blocks of 128, the blocks' maxima into further blocks, and so on. Any range is
 then covered by at most two pieces of a block per level, and the pieces are fetched by an equi-join.
+Where no key has many ranges the join is linear, so the ranges are broadcast and no row is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkwise.scale.hot_keys import find_hot_keys
+from perkwise.scale.hot_keys import MAX_BROADCAST_KEYS, PAIRS_PER_ROW, find_hot_keys
 from perkwise.sources.storage import checkpoint
 
 BLOCK_BITS = 7
 LEVEL_BITS = 4
+# Comparing a row with this many ranges costs about as much as the two shuffles that make blocks of it.
+FEW_RANGES = 2 * PAIRS_PER_ROW
 
 
 def _shift_right(value: Column, bits: Column) -> Column:
@@ -32,7 +35,12 @@ class RangeMaxima:
     """
 
     def __init__(self, rows: DataFrame, ranges: DataFrame, key: str, *values: str):
-        self._rows, self._key = rows, key
+        self._rows, self._key, self._pairs = rows, key, None
+        most, total = ranges.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
+        if total is None or (most <= FEW_RANGES and total <= MAX_BROADCAST_KEYS):
+            inside = F.col("position").between(F.col("first"), F.col("last"))
+            self._pairs = rows.join(F.broadcast(ranges), key).where(inside)
+            return
         furthest = rows.agg(F.max(F.abs("position"))).first()[0] or 1
         self._levels = range(-(-furthest.bit_length() // BLOCK_BITS))
         self._blocks = checkpoint(self._build_blocks(values))
@@ -42,12 +50,17 @@ class RangeMaxima:
 
     def greatest(self, value: str) -> DataFrame:
         """``range_id`` and, as ``greatest``, the maximum of ``value`` within the range."""
+        if self._pairs is not None:
+            return self._pairs.groupBy("range_id").agg(F.max(value).alias("greatest"))
         pieces = self._with_blocks(self._pieces, "inner")
         return pieces.groupBy("range_id").agg(F.max(self._piece_maximum(value)).alias("greatest"))
 
     def first_reaching(self, value: str) -> DataFrame:
         """``range_id`` with the first row of the range whose ``value`` is at least the range's ``target``."""
         target, level, first = F.col("target"), F.col("level"), F.col("first")
+        if self._pairs is not None:
+            earliest = (F.min_by(name, "position").alias(name) for name in self._rows.columns)
+            return self._pairs.where(F.col(value) >= target).groupBy("range_id").agg(*earliest)
         # The answer lies in the earliest piece that reaches the target. A piece's start and level are
         # packed into one number, which keeps this a hash aggregate.
         packing = level * BLOCK_BITS + LEVEL_BITS

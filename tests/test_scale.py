@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from perkwise.operators.campaign import Campaign, offer_outcomes
+from perkwise.plans.shared import load_campaign
 from perkwise.scale import hot_keys, range_maxima
 from perkwise.scale.hot_keys import SALT, find_hot_keys, lookup, with_group_figures
 from perkwise.scale.lanes import TASK_ROWS_SETTING, Lane, by_lane
@@ -18,6 +20,8 @@ from perkwise.scale.running import (
     sum_of_all,
     sum_so_far,
 )
+from perkwise.sources.storage import checkpoint
+from tests.plan_watch import operators_of
 from tests.sample_data import frame
 
 
@@ -76,6 +80,30 @@ def test_range_maxima_match_a_scan(strained_spark, monkeypatch, block_bits, firs
     assert dict(maxima.first_reaching("v").select("range_id", "position").collect()) == first_hits
 
 
+def test_a_few_ranges_are_answered_without_shuffling_the_rows(strained_spark):
+    rows = frame(strained_spark, [(1, n, n % 100) for n in range(1, 301)], "key bigint, position bigint, v int")
+    ranges = [(1, 1, 90, 210, 95), (2, 1, 100, 120, 21), (3, 1, 5, 4, 0), (4, 2, 1, 9, 0)]
+    asked = frame(strained_spark, ranges, "range_id bigint, key bigint, first bigint, last bigint, target bigint")
+    maxima = range_maxima.RangeMaxima(rows, asked, "key", "v")
+    assert dict(maxima.greatest("v").collect()) == {1: 99, 2: 20}
+    assert maxima.first_reaching("v").collect() == [(1, 1, 95, 95)]
+    assert "SortMergeJoin" not in operators_of(maxima.first_reaching("v"))
+
+
+def test_outcomes_are_the_same_with_and_without_blocks(strained_spark, awkward_dir, monkeypatch):
+    def outcomes(few_ranges):
+        monkeypatch.setattr(range_maxima, "FEW_RANGES", few_ranges)
+        return Counter(offer_outcomes(load_campaign(strained_spark, awkward_dir)).drop("end_ts").collect())
+
+    assert outcomes(0) == outcomes(10_000)
+
+
+def test_the_completing_purchase_is_found_without_a_further_sort(spark, awkward_dir):
+    campaign = load_campaign(spark, awkward_dir)
+    outcomes = offer_outcomes(Campaign(checkpoint(campaign.windows), campaign.purchases, campaign.busy))
+    assert "SortAggregate" not in operators_of(outcomes.select("completed_by"))
+
+
 def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):
     def log(**sizes):
         keys = frame(spark, sizes.items(), "key string, n int")
