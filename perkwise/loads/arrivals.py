@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.sources.batch_tables import BatchLog
-from perkwise.sources.storage import checkpoint, folder_size
+from perkwise.sources.storage import checkpoint, date_in_order, folder_size
 from perkwise.sources.tables import ARRIVAL_TIMES, LOG_IDS, SCHEMAS
 
 # More than the calendar has months, so that an intake and a month make one ascending batch number.
@@ -57,6 +57,8 @@ class Inbox:
         # divides the rows of one instant, however many they are.
         ordered = fresh.withColumn("split", F.spark_partition_id()).repartitionByRange(self._arrival, "split")
         self._log.append(intake, ordered, f"by{months_per_batch}")
+        # A stream takes the oldest files first, and the tasks that wrote these finished in any order.
+        date_in_order(self._spark, f"{self._log.folder(intake)}/month=*/part-*")
 
     def months(self) -> dict[int, list[int]]:
         """For each intake, the months in which its rows arrived."""

@@ -107,6 +107,8 @@ class BatchLog:
 
     def folder(self, batch_id: int) -> str:
         """The one folder that holds a complete batch."""
+        if not self.has(batch_id):
+            raise KeyError(f"batch {batch_id} is not complete")
         return f"{self._path}/batch={batch_id}/{self._writes[batch_id]['write']}"
 
     def _scan(self, first: int, last: float, condition: Column | str = "true") -> DataFrame:
@@ -196,10 +198,9 @@ class KeyedTable:
         record = F.struct(*stored.columns)
         before, after = stored.select(record.alias("old")), rows.select(record.alias("new"))
         either = F.coalesce("new", "old")
+        same_key = [F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in self._keys]
         differences = (
-            before.unionByName(after, allowMissingColumns=True)
-            .groupBy(*(either[key] for key in self._keys))
-            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            before.join(after, same_key, "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
             .select(either.alias("record"), F.col("new").isNull().alias("is_gone"))
         )

@@ -99,6 +99,15 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def date_in_order(spark: SparkSession, pattern: str) -> None:
+    """Date the matching files a millisecond apart in the order of their paths, if the file system allows it."""
+    file_system, location = _file_system(spark, pattern)
+    files = sorted(file_system.globStatus(location) or (), key=lambda status: status.getPath().toString())
+    earliest = min((status.getModificationTime() for status in files), default=0)
+    for moment, status in enumerate(files, earliest):
+        file_system.setTimes(status.getPath(), moment, -1)
+
+
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of bytes and of files under a folder."""
     file_system, location = _file_system(spark, path)

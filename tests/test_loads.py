@@ -113,6 +113,15 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every
         table.upsert(1, frame(spark, [], PAIRS))
 
 
+def test_replacing_rows_writes_only_the_differences(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    before, after = {None: 1, "same": None, "changed": 2, "gone": 3}, {None: 1, "same": None, "changed": 4, "new": 5}
+    table.upsert(0, frame(spark, before.items(), PAIRS))
+    table.replace(1, table.read(), frame(spark, after.items(), PAIRS))
+    assert dict(table.read().collect()) == after
+    assert sorted(table.written_after(0).collect()) == [("changed", 4, 1), ("new", 5, 1)]
+
+
 def test_catalog_load_quarantines_with_reasons_and_never_overwrites(spark, tmp_path):
     rows = [
         offer_line(1, 1, "a", "bogo", 5, 5, 7, ["web"]),

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from perkwise.functions.terms import channel_text
+from perkwise.loads.arrivals import Inbox
 from perkwise.plans.sql import sql_for
 from perkwise.sources.tables import Tables
 from perkwise.streaming.live_table import read_log_stream
 from perkwise.streaming.offers import LiveCatalog, RewardLedger, UnansweredExposures, WeeklyExposures
 from perkwise.streaming.purchases import HourlyRevenue, PurchaseVisits, UserTotals
 from tests.outages import outage_after
-from tests.sample_data import arrow_table, at, awkward_tables, purchase
+from tests.sample_data import arrow_table, at, awkward_tables, frame, purchase
 from tests.sql_check import assert_same_rows, run_sql
 
 LIVE_TABLES = {
@@ -56,6 +57,21 @@ def test_shuffled_arrival_with_an_outage_between_the_two_commits(spark, awkward_
     assert_same_rows(result, run_sql(sql_for(name), awkward_dir))
 
 
+def test_an_inbox_is_streamed_in_order_of_arrival(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    inbox, batches = Inbox(session, str(tmp_path / "inbox"), ["purchases"]), []
+    inbox.take_in(purchases=frame(session, [purchase(n, 1, 10 * n, "1") for n in range(800)], "purchases"))
+
+    def record(batch, _):
+        batches.append(sorted(row.purchase_id for row in batch.collect()))
+
+    writer = inbox.stream(6, 1 << 30).writeStream.trigger(availableNow=True).foreachBatch(record)
+    writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
+    assert len(batches) > 3 and [n for batch in batches for n in batch] == list(range(800))
+
+
 def test_a_late_purchase_joins_two_visits(spark, tmp_path):
     live = PurchaseVisits(spark, str(tmp_path / "job"))
     deliver(live, tmp_path / "inbox", purchases=[purchase(1, 1, 10, "1"), purchase(2, 1, 11, "2")])
