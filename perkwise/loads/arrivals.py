@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkwise.sources.batch_tables import BatchLog
-from perkwise.sources.storage import checkpoint, date_in_order, folder_size
+from perkwise.sources.storage import checkpoint, date_in_order, find, folder_size
 from perkwise.sources.tables import ARRIVAL_TIMES, LOG_IDS, SCHEMAS
 
 # More than the calendar has months, so that an intake and a month make one ascending batch number.
@@ -84,4 +84,7 @@ class Inbox:
         reader = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", step)
         events = reader.parquet(self._folder, recursiveFileLookup=True)
         committed = [self._log.folder(intake).rpartition("/")[2] for intake in self._log.batches()]
+        # The filter takes the path apart for every row, which costs several times as much as reading the row.
+        if len(find(self._spark, f"{self._folder}/batch=*/write=*")) == len(committed):
+            return events
         return events.where(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).isin(committed)).select("*")

@@ -72,6 +72,18 @@ def test_an_inbox_is_streamed_in_order_of_arrival(spark, tmp_path):
     assert len(batches) > 3 and [n for batch in batches for n in batch] == list(range(800))
 
 
+def test_file_paths_are_checked_only_after_a_failed_intake(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path), ["purchases"])
+    inbox.take_in(purchases=frame(spark, [purchase(1, 1, 10, "1")], "purchases"))
+
+    def checks_paths():
+        return "_metadata" in inbox.stream(1, 1 << 30)._jdf.queryExecution().analyzed().toString()
+
+    assert not checks_paths()
+    (tmp_path / "batch=1" / "write=by1-abandoned").mkdir(parents=True)
+    assert checks_paths()
+
+
 def test_a_late_purchase_joins_two_visits(spark, tmp_path):
     live = PurchaseVisits(spark, str(tmp_path / "job"))
     deliver(live, tmp_path / "inbox", purchases=[purchase(1, 1, 10, "1"), purchase(2, 1, 11, "2")])
