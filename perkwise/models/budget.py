@@ -24,6 +24,7 @@ from perkwise.operators.buyers import member_totals
 from perkwise.operators.campaign import Campaign
 from perkwise.operators.catalog import flawless_offers, usable_offers
 from perkwise.scale.hot_keys import lookup
+from perkwise.scale.lanes import gathered, task_count
 from perkwise.scale.running import last_before, max_before, next_value, running, sum_so_far
 from perkwise.sources.storage import checkpoint
 
@@ -77,10 +78,14 @@ def allocate(members: DataFrame, offers: DataFrame, budget: float) -> DataFrame:
         F.when(is_certain, -1.0).otherwise(F.col("base") + F.col("slope") * _odds("eagerness")).alias("price"),
     )
     extra_cost = F.col("option.expected_cost") - F.col("fallback.expected_cost")
-    ranked = running(checkpoint(upgrades), [], ["price", "rung", "user_id"], spent=sum_so_far(extra_cost))
+    # Upgrades repeat a few offers and compress to almost nothing, so their number has to size the tasks.
+    upgrades = checkpoint(upgrades)
+    n_upgrades = upgrades.count()
+    n_tasks = task_count(members.sparkSession, n_upgrades)
+    ranked = running(upgrades, [], ["price", "rung", "user_id"], n_tasks, spent=sum_so_far(extra_cost))
     at_first_refusal = F.min_by("fallback", F.when(F.col("spent") > budget, F.col("rung")))
     chosen = F.coalesce(at_first_refusal, F.max_by("option", "rung")).alias("option")
-    return ranked.groupBy("user_id").agg(chosen).select("user_id", "option.*")
+    return gathered(ranked, "user_id", n_upgrades).groupBy("user_id").agg(chosen).select("user_id", "option.*")
 
 
 def _odds(margin: Column | str) -> Column:

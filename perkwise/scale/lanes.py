@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from perkwise.scale.hot_keys import HotKeys
 from perkwise.scale.running import Measure, running, running_in_place
@@ -17,6 +17,20 @@ TASK_ROWS_SETTING = "spark.perkwise.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 
+def task_count(spark: SparkSession, n_rows: float) -> int | None:
+    """The tasks that so many rows need, or None if one task per core holds them and Spark may choose."""
+    n_cores = spark.sparkContext.defaultParallelism
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    n_waves = math.ceil(n_rows / (n_cores * task_rows))
+    return n_waves * n_cores if n_waves > 1 else None
+
+
+def gathered(rows: DataFrame, key: str, n_rows: float) -> DataFrame:
+    """The rows shuffled by ``key`` into as many tasks as ``n_rows`` need."""
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, key) if n_tasks else rows.repartition(key)
+
+
 @dataclass(frozen=True)
 class Lane:
     """Either the hot keys or all the others. Rows with a null key are in neither lane."""
@@ -34,15 +48,8 @@ class Lane:
         Spark sizes tasks by compressed shuffle bytes, but the steps that reuse this shuffle hold some
         thirty times as much. So once the rows outgrow one task per core, their number sets the tasks.
         """
-        rows, spark = self.rows(table), table.sparkSession
-        if self.is_hot:
-            return rows
-        n_cores = spark.sparkContext.defaultParallelism
-        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-        n_waves = math.ceil(self.keys.n_rows / (n_cores * task_rows))
-        if n_waves <= 1:
-            return rows.repartition(self.keys.column)
-        return rows.repartition(n_waves * n_cores, self.keys.column)
+        rows = self.rows(table)
+        return rows if self.is_hot else gathered(rows, self.keys.column, self.keys.n_rows)
 
     def distinct_rows(self, table: DataFrame) -> DataFrame:
         """Like ``gathered_rows``, with copies removed."""

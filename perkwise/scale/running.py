@@ -84,13 +84,17 @@ def running_in_place(
     )
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_tasks: int | None = None, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, taken over each key's rows in ascending ``order``.
 
     Null is a key like any other. Range bounds come from sampling and could differ if they were
-    drawn again, so the ranges are checkpointed when this function is called.
+    drawn again, so the ranges are checkpointed when this function is called. Without ``n_tasks``
+    Spark sizes them by compressed bytes, which makes them too large where wide rows compress well.
     """
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(n_tasks, *keys, *order) if n_tasks else rows.repartitionByRange(*keys, *order)
+    ranged = checkpoint(ranged.withColumn(_RANGE, F.spark_partition_id()))
     piece = [_RANGE, *keys]
     n_ranges = partition_count(ranged)
     if n_ranges <= 1:

@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from perkwise.models import budget
 from perkwise.plans.registry import JOBS
 from perkwise.scale.hot_keys import HOT_KEY_ROWS_SETTING
 from perkwise.scale.lanes import TASK_ROWS_SETTING, Lane
+from perkwise.scale.running import running
 from tests.sample_data import at, exposure, purchase, write_tables
 
 TASK_ROWS = 100
@@ -65,3 +67,26 @@ def test_no_task_gathers_far_more_rows_than_configured(spark, many_users_dir, mo
     (rows,) = stopped.value.args
     tasks = Counter(rows.select(F.spark_partition_id()).collect())
     assert max(tasks.values()) < 2 * TASK_ROWS < tasks.total()
+
+
+def test_a_budget_is_ranked_and_granted_in_small_tasks_with_the_same_result(spark, monkeypatch):
+    def allocated(session):
+        n_members = 2 * TASK_ROWS * spark.sparkContext.defaultParallelism
+        members = session.range(n_members).select(F.col("id").alias("user_id"), F.sin("id").alias("eagerness"))
+        ladder = [("small", 1, -2.0), ("medium", 3, -1.0), ("large", 9, 0.0)]
+        offers = session.createDataFrame(ladder, "offer_id string, reward long, pull double")
+        return budget.allocate(members, offers, n_members)
+
+    def watched(*arguments, **measures):
+        rankings.append(running(*arguments, **measures))
+        return rankings[-1]
+
+    expected, rankings, session = allocated(spark).collect(), [], spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, str(TASK_ROWS))
+    monkeypatch.setattr(budget, "running", watched)
+    plan = allocated(session)
+    for rows in (rankings[-1], plan):
+        tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+        assert max(tasks.values()) < 2 * TASK_ROWS <= tasks.total()
+    assert sorted(plan.collect()) == sorted(expected)
+    assert len({row.offer_id for row in expected}) > 1
